@@ -1,0 +1,35 @@
+"""Replaying stored history in arrival order, to see what a live job would have made of it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.sources.folders import scratch_folder
+from tillhouse.streaming.runner import Mode, Runner
+
+
+def replay(history: DataFrame, deliveries: int, start: Callable[[Runner, str], None]) -> Runner:
+    """Hand a job the rows in about equal deliveries by ``seq``, with its own allowance for disorder in force.
+
+    ``start`` gets a runner and the path of the growing table. The job is stopped and resumed between
+    deliveries and drained after the last. The returned runner knows how many rows came late.
+    """
+    spark = history.sparkSession
+    shares = [number / deliveries for number in range(1, deliveries)]
+    bounds = history.agg(F.percentile_approx("seq", shares)).first()[0] if shares else None
+    delivery = sum(((F.col("seq") > bound).cast("int") for bound in bounds or ()), F.lit(0))
+
+    folder = scratch_folder(spark)
+    waiting, delivered = folder / "waiting", (folder / "delivered").make_folder()
+    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+
+    runner = Runner.scratch(spark, Mode.CATCH_UP, keep_late=False)
+    for number in range(deliveries):
+        name = f"delivery={number}"
+        if (waiting / name).exists():
+            (waiting / name).move_to(delivered / name)
+        if number == deliveries - 1:
+            runner.mode = Mode.DRAIN
+        start(runner, delivered.path)
+    return runner
