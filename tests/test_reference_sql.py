@@ -1,0 +1,87 @@
+"""Every ready-made query that SQL can state must agree with DuckDB, on odd rows and under duress."""
+
+import sys
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.comparing import assert_matches_sql
+from tests.odd_rows import write_in_parts
+from tillhouse.commands import ready_made_queries
+from tillhouse.operators.timeline import SLICE_ROWS_SETTING
+from tillhouse.session import configured
+from tillhouse.streaming.runner import Job, Runner
+
+QUERIES = ready_made_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+STREAMING = [
+    name
+    for name in STATEMENTS
+    if name.endswith(("_stream", "_end_to_end"))
+    or name in ("raw_log_archive", "snapshot_then_changes", "changelog_current_rows")
+]
+BATCH = [name for name in STATEMENTS if name not in STREAMING]
+
+# In these summaries ts is the moment of writing.
+WALL_CLOCK = {"province_stats_stream": ["ts"], "keyword_stats_stream": ["ts"]}
+
+
+@pytest.fixture(scope="module")
+def odd_dir_in_parts(odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("parts")
+    write_in_parts(Path(odd_dir), folder, parts=8)
+    return str(folder)
+
+
+@pytest.fixture
+def interruptions(monkeypatch):
+    """Make jobs read in several batches, and crash them after a batch is written but before it is checkpointed.
+
+    The crash hits the second batch of each run: one in mid-input, and on a drain the one that closes all windows.
+    """
+    scratch, write, run_to_end = Runner.scratch, Job.write, Job._run_to_end
+    batches_to_crash = {}
+
+    def limited_scratch(*arguments, **options):
+        runner = scratch(*arguments, **options)
+        runner.batch_limit = 4
+        return runner
+
+    def write_then_crash(job, rows, sink, *arguments):
+        def failing_sink(batch, commit):
+            sink(batch, commit)
+            batches_to_crash[job] -= 1
+            if batches_to_crash[job] == 0:
+                raise RuntimeError("planned crash")
+
+        write(job, rows, failing_sink, *arguments)
+
+    def run_and_restart(job, writer):
+        batches_to_crash[job] = 2
+        try:
+            run_to_end(job, writer)
+        except StreamingQueryException as error:
+            if "planned crash" not in str(error):
+                raise
+            run_to_end(job, writer)
+
+    monkeypatch.setattr(Runner, "scratch", limited_scratch)
+    monkeypatch.setattr(Job, "write", write_then_crash)
+    monkeypatch.setattr(Job, "_run_to_end", run_and_restart)
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_batch_query_with_hot_keys_sliced(spark, odd_dir, name):
+    with configured(spark, {SLICE_ROWS_SETTING: "8"}):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", STREAMING)
+@pytest.mark.usefixtures("interruptions")
+def test_streaming_query_across_batches_and_crashes(spark, odd_dir, odd_dir_in_parts, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir_in_parts), STATEMENTS[name], odd_dir, WALL_CLOCK.get(name, ()))

@@ -112,12 +112,9 @@ def sku_parents() -> dict[str, Column]:
 
 
 def with_product(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the SKU's name and price, and the ids and names of its family, brand and category.
-
-    The four dimensions are joined with each other first, so that the facts go through one join.
-    """
-    products = dimensions(SKUS).withColumns(sku_parents() | {"sku_price": amount(F.col("price"))}).drop("price")
-    products = lookup(products, "spu_id", dimensions(SPUS), spu_name=F.col("spu_name"))
-    products = lookup(products, "tm_id", dimensions(BRANDS), tm_name=F.col("tm_name"))
-    products = lookup(products, "category3_id", dimensions(CATEGORIES), category3_name=F.col("name"))
-    return lookup(facts, "sku_id", products, **{name: F.col(name) for name in products.columns if name != "id"})
+    """Add the SKU's name and price, and the ids and names of its family, brand and category."""
+    sku = {"sku_name": F.col("sku_name"), "sku_price": amount(F.col("price")), **sku_parents()}
+    facts = lookup(facts, "sku_id", dimensions(SKUS), **sku)
+    facts = lookup(facts, "spu_id", dimensions(SPUS), spu_name=F.col("spu_name"))
+    facts = lookup(facts, "tm_id", dimensions(BRANDS), tm_name=F.col("tm_name"))
+    return lookup(facts, "category3_id", dimensions(CATEGORIES), category3_name=F.col("name"))

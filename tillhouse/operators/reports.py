@@ -14,13 +14,16 @@ from tillhouse.operators.relational import top_rows, union_all
 from tillhouse.schemas import MONEY_SUM
 
 
+def _including_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add a row of nulls for each day, so that it is reported even if nothing happened."""
+    calendar = F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("dt")
+    return union_all(rows, rows.sparkSession.range(1, numPartitions=1).select(calendar)) if days else rows
+
+
 def gmv(product_stats: DataFrame, always: Sequence[date] = ()) -> DataFrame:
     """The total order value. The days in ``always`` are reported even without orders, as 0."""
     ordered = product_stats.where(F.col("order_ct") > 0).select("dt", "order_amount")
-    calendar = product_stats.sparkSession.range(1).select(
-        F.explode(F.array(*map(F.lit, always)).cast("array<date>")).alias("dt")
-    )
-    return union_all(ordered, calendar).groupBy("dt").agg(money_total("order_amount").alias("gmv"))
+    return _including_days(ordered, always).groupBy("dt").agg(money_total("order_amount").alias("gmv"))
 
 
 def _top_sellers(product_stats: DataFrame, key: str, name: str, limit: int, *more: Column) -> DataFrame:
@@ -78,8 +81,8 @@ def new_vs_old(visitor_stats: DataFrame) -> DataFrame:
     )
 
 
-def hourly_traffic(visitor_stats: DataFrame) -> DataFrame:
-    """Visitors, new visitors, views and bounces for all 24 hours; a quiet hour holds zeros."""
+def hourly_traffic(visitor_stats: DataFrame, always: Sequence[date] = ()) -> DataFrame:
+    """Visitors, new visitors, views and bounces for all 24 hours of each day with views or in ``always``."""
     counts = {
         "uv_ct": F.col("uv_ct"),
         "new_uv": F.when(F.col("is_new") == "1", F.col("uv_ct")),
@@ -89,7 +92,8 @@ def hourly_traffic(visitor_stats: DataFrame) -> DataFrame:
     busy = visitor_stats.groupBy("dt", hour_text(F.col("stt")).alias("busy_hr")).agg(
         *[total(value).alias(name) for name, value in counts.items()]
     )
-    every_hour = busy.withColumn("hr", F.explode(F.lit([f"{hour:02d}" for hour in range(24)])))
+    hours = F.lit([f"{hour:02d}" for hour in range(24)])
+    every_hour = _including_days(busy, always).withColumn("hr", F.explode(hours))
     return every_hour.groupBy("dt", "hr").agg(
         *[total(F.when(F.col("hr") == F.col("busy_hr"), F.col(name))).alias(name) for name in counts]
     )

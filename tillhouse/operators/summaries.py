@@ -76,7 +76,8 @@ def product_sums() -> list[Column]:
     counted = ("display", "click", "favor", "cart", "comment", "order", "payment", "refund")
     return [
         *[total(of(source)).alias(f"{source}_ct") for source in counted],
-        *[money_total(of(s, F.col("amount"))).alias(f"{s}_amount") for s in ("order", "payment", "refund")],
+        # Left null where there is none: most groups have no amount, and wide decimals are costly to carry.
+        *[F.sum(of(source, F.col("amount"))).alias(f"{source}_amount") for source in ("order", "payment", "refund")],
         total(of("order", F.col("sku_num"))).alias("order_sku_num"),
         total(of("comment", F.col("good").cast("int"))).alias("good_comment_ct"),
         F.min("ts").alias("ts"),

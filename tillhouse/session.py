@@ -9,17 +9,25 @@ from pyspark.sql import SparkSession
 
 _MAX_PARALLEL_JOBS = 8
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Splitting a hot join key is worth it even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Linked jobs run the same few hundred generated classes in every micro-batch. Unless all of them stay
+    # cached, and are shared between the jobs, they are compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "tillhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Master, memory and parallelism are left to ``spark-submit`` unless given here."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    # Splitting a hot join key is worth it even where that costs the next step another shuffle.
-    builder = builder.config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -35,6 +35,10 @@ class Location:
     def _files(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def is_posix(self) -> bool:
+        """Whether this lies on a local or mounted disk."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

@@ -86,11 +86,12 @@ class Table:
 
     def append(self, rows: DataFrame, commit: Commit | None = None) -> "Table":
         """Add rows, unless the table already has this commit."""
-        return self._write(rows, commit, replaces=lambda day, written: False)
+        return self._write(self._folded(rows), commit, replaces=lambda day, written: False)
 
     def replace(self, rows: DataFrame, commit: Commit | None = None, clear: Iterable[date] = ()) -> "Table":
         """Replace the days that occur in ``rows`` or in ``clear``; a table without days is replaced whole."""
         cleared = {_NO_DAY, *map(str, clear)}
+        rows = _in_full_files(self._folded(rows))
         return self._write(rows, commit, replaces=lambda day, written: day in written or day in cleared)
 
     def obsolete(self) -> list[str]:
@@ -102,8 +103,10 @@ class Table:
             folder.path for key, folder in self._folders("*").items() if key not in used
         ]
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.fold(rows) if self.fold else rows
+
     def _write(self, rows: DataFrame, commit: Commit | None, replaces: Callable[[str, Mapping], bool]) -> "Table":
-        rows = self.fold(rows) if self.fold else rows
         manifest = self.manifest() or Manifest(rows.schema.jsonValue())
         if manifest.has(commit):
             return self
@@ -123,15 +126,14 @@ class Table:
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in declared}:
             raise ValueError(f"{self.root.path} holds {declared.simpleString()}, not {rows.schema.simpleString()}")
         name = unique_name()
-        by_day = ["dt"] if "dt" in rows.columns else []
-        sized = rows.hint("rebalance", *by_day).withColumn("write", F.lit(name))
-        sized.write.mode("append").partitionBy(*by_day, "write").parquet(self.root.path)
+        writer = rows.withColumn("write", F.lit(name)).write.partitionBy(*_day_column(rows), "write")
+        writer.mode("append").parquet(self.root.path)
         return {day: {name: folder.size()} for (day, _), folder in self._folders(name).items()}
 
     def _compact(self, manifest: Manifest) -> None:
         crowded = {day: _small_tail(sizes) for day, sizes in manifest.writes.items() if len(sizes) > self.max_writes}
         if crowded:
-            merged = self._store(manifest, self._read(manifest, crowded))
+            merged = self._store(manifest, _in_full_files(self._read(manifest, crowded)))
             for day, names in crowded.items():
                 kept = {name: size for name, size in manifest.writes[day].items() if name not in names}
                 manifest.writes[day] = kept | merged.get(day, {})
@@ -147,7 +149,7 @@ class Table:
             return no_rows(self.root.spark, schema)
         rows = self.root.spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths)
         rows = rows.select(*schema.names)
-        return self.fold(rows) if self.fold and len(paths) > len(writes) else rows
+        return self._folded(rows) if len(paths) > len(writes) else rows
 
     def _folders(self, name_pattern: str) -> dict[tuple[str, str], Location]:
         """The folders of matching writes, by day and write name."""
@@ -175,6 +177,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
 
 
+def _day_column(rows: DataFrame) -> list[str]:
+    return ["dt"] if "dt" in rows.columns else []
+
+
+def _in_full_files(rows: DataFrame) -> DataFrame:
+    """Gather each day's rows into as few tasks as their size allows."""
+    return rows.hint("rebalance", *_day_column(rows))
+
+
 def _manifest_name(manifest: Manifest) -> str:
     return f"{manifest.version:012d}.json"
 

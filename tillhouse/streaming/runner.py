@@ -39,6 +39,16 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+
+# On a POSIX file system renames are atomic and Hadoop keeps checksums of its own. Spark's safeguards for
+# other stores would only add several helper processes per checkpoint file.
+_POSIX_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _STARTING = threading.Lock()
 
 
@@ -271,6 +281,8 @@ class Job:
         """A query copies the session's settings as it starts, so the defaults need to hold only for that moment."""
         with _STARTING:
             defaults = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_STATE_DEFAULTS)
+            if self.folder.is_posix():
+                defaults |= _POSIX_DEFAULTS
             if is_local(self.spark):
                 defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
             unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
