@@ -75,10 +75,16 @@ def interruptions(monkeypatch):
     monkeypatch.setattr(Job, "_run_to_end", run_and_restart)
 
 
+@pytest.fixture(autouse=True)
+def tiny_slices(spark):
+    """Make a key hot from a few rows on, so that it is sliced in batch and spread over lanes on streams."""
+    with configured(spark, {SLICE_ROWS_SETTING: "40"}):
+        yield
+
+
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_query_with_hot_keys_sliced(spark, odd_dir, name):
-    with configured(spark, {SLICE_ROWS_SETTING: "8"}):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
 @pytest.mark.parametrize("name", STREAMING)

@@ -1,6 +1,6 @@
 """Audits that show what the live jobs lose or get wrong without saying so."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import divide_whole, money_total, total
 from tillhouse.functions.times import SECOND_MS, local_day, millis, on_calendar
 from tillhouse.operators import dimensions as dims
 from tillhouse.operators import orders
-from tillhouse.operators.relational import join_summary, union_all
+from tillhouse.operators.relational import join_summary, present, union_all
 from tillhouse.operators.timeline import Timeline, highest
 from tillhouse.schemas import MONEY
 
@@ -30,15 +30,17 @@ def lateness(topics: Mapping[str, DataFrame], allowances: Mapping[str, timedelta
     A row's lag is how far its time lies behind the greatest time that arrived before it.
     """
 
-    def arrivals(name: str, rows: DataFrame) -> DataFrame:
-        if "ts" in rows.columns:
-            rows = rows.dropna(subset="ts").select("seq", on_calendar(F.col("ts")).alias("ts"), F.lit(1).alias("count"))
-        else:
-            rows = orders.timed(rows).groupBy("seq", "ts").count()
-        return rows.withColumn("topic", F.lit(name))
+    def arrivals(rows: DataFrame) -> DataFrame:
+        if "ts" not in rows.columns:
+            return orders.timed(rows).groupBy("seq", "ts").count()
+        return rows.where(present("ts")).select("seq", on_calendar(F.col("ts")).alias("ts"), F.lit(1).alias("count"))
 
+    def of_all_topics(read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return union_all(*[read(rows).withColumn("topic", F.lit(name)) for name, rows in topics.items()])
+
+    positions = of_all_topics(lambda rows: rows.select("seq", F.lit(0).cast("bigint").alias("ts")))
     # Among rows of equal seq the earlier times come first, and so make no other row lag.
-    feed = Timeline.of(union_all(*[arrivals(name, rows) for name, rows in topics.items()]), ["topic"], ["seq", "ts"])
+    feed = Timeline.of(of_all_topics(arrivals), ["topic"], ["seq", "ts"], like=positions)
     lag = F.greatest(F.col("clock") - F.col("ts"), F.lit(0))
     allowance = F.coalesce(*[F.when(F.col("topic") == name, millis(allowances[name])) for name in topics])
     return (
@@ -82,7 +84,7 @@ def join_losses(order_info: DataFrame, order_detail: DataFrame, payment_info: Da
     payments = join_summary(payments, with_lines, ["order_id"], "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("has_lines").isNull(), "no_lines"))
     )
-    return lines.unionByName(payments.drop("has_lines")).dropna(subset="reason")
+    return lines.unionByName(payments.drop("has_lines")).where(present("reason"))
 
 
 def dimension_misses(lines: DataFrame, dimensions: dims.Dimensions) -> DataFrame:
@@ -123,7 +125,7 @@ def unreconciled_orders(
 
     def entries(rows: DataFrame, order_id: str, **amounts: Column) -> DataFrame:
         named = [value.alias(name) for name, value in amounts.items()]
-        return rows.select("id", F.col(order_id).alias("order_id"), *named).dropna(subset="order_id").distinct()
+        return rows.select("id", F.col(order_id).alias("order_id"), *named).where(present("order_id")).distinct()
 
     ledger = union_all(
         entries(order_info, "id", due=F.col("total_amount"), itemised=F.col("feight_fee"), is_header=F.lit(True)),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import local_day
 from tillhouse.operators.dimensions import lookup, sku_parents
+from tillhouse.operators.relational import present
 from tillhouse.operators.visitors import timed_views
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
@@ -34,7 +35,7 @@ def active_devices(sketches: DataFrame, days: int = 7) -> DataFrame:
             F.sum(F.when(is_own, F.hll_sketch_estimate("devices"))).alias("day_devices"),
             F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("week_devices"),
         )
-        .dropna(subset="pv_ct")
+        .where(present("pv_ct"))
     )
 
 

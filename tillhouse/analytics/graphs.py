@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import local_day
 from tillhouse.functions.views import clicked_sku, is_product_page
-from tillhouse.operators.relational import join_summary, union_all
+from tillhouse.operators.relational import join_summary, present, union_all
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.visitors import timed_views
 from tillhouse.sources.folders import materialize
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def device_groups(views: DataFrame) -> DataFrame:
     """Each device with the group that shared logins link it to: its lowest ``mid``, devices and users."""
     links = materialize(views.select("mid", F.nullif("common.uid", F.lit("")).alias("uid")).distinct())
-    logins = links.dropna(subset="uid")
+    logins = links.where(present("uid"))
     # A user is represented by their lowest device, which leaves a graph of devices alone.
     homes = logins.groupBy("uid").agg(F.min("mid").alias("home"))
     edges = join_summary(logins, homes, ["uid"]).where(F.col("mid") != F.col("home")).select("home", "mid")
@@ -88,7 +88,7 @@ def browse_rank(views: DataFrame, rounds: int = 20) -> DataFrame:
     """PageRank of the clicked SKUs, where a device's step from one SKU to another on the same day is an edge."""
     clicks = timed_views(views).where(is_product_page())
     clicks = clicks.select("mid", local_day(F.col("ts")).alias("dt"), "ts", "seq", clicked_sku().alias("target"))
-    browsing = Timeline.of(clicks.dropna(subset="target"), ["mid", "dt"], ["ts", "seq"])
+    browsing = Timeline.of(clicks.where(present("target")), ["mid", "dt"], ["ts", "seq"])
     steps = browsing.with_earlier(previous=browsing.latest("target")).rows
     steps = materialize(steps.groupBy(F.col("previous.target").alias("source"), "target").agg(F.count("*").alias("weight")))
     nodes = steps.select(F.col("target").alias("node")).distinct()

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dashboard import bounce_percent
 from tillhouse.functions.numbers import total
-from tillhouse.functions.times import local_day, millis, on_calendar
+from tillhouse.functions.times import floor_to, local_day, millis, on_calendar
 from tillhouse.functions.views import SEGMENT, clicked_sku, displayed_sku, is_entry, segment
+from tillhouse.operators.relational import broadcast_if_few, join_summary
 from tillhouse.operators.timeline import Timeline, descending, highest, summed
 from tillhouse.operators.visitors import judge_entries, timed_views
+from tillhouse.sources.folders import materialize
 
 CHECKOUT_STEPS = ("good_detail", "cart", "trade", "payment")
 
@@ -133,32 +135,43 @@ def busiest_devices(views: DataFrame, span: timedelta = timedelta(minutes=1), li
 
     A view raises its device's load when it happens and lowers it a span later, so the load is a running sum.
     """
-    views = timed_views(views)
-    moment = on_calendar(F.col("ts"))
-    shifts = (
-        views.select("mid", F.stack(F.lit(2), moment, F.lit(1), moment + millis(span), F.lit(-1)).alias("at", "shift"))
+    views = timed_views(views).select("mid", on_calendar(F.col("ts")).alias("ts"), "common.uid")
+    shifts = materialize(
+        join_summary(views, _contenders(views, span, limit), ["mid"], "left_semi")
+        .select("mid", F.stack(F.lit(2), "ts", F.lit(1), F.col("ts") + millis(span), F.lit(-1)).alias("at", "shift"))
         .groupBy("mid", "at")
         .agg(F.sum("shift").alias("shift"), F.count_if(F.col("shift") > 0).alias("pv_ct"))
     )
-    loads = Timeline.of(shifts, ["mid"], ["at"], like=views.select("mid", moment.alias("at")))
-    loads = loads.with_earlier(before=summed(F.col("shift"))).rows.where(F.col("pv_ct") > 0)
+    loads = Timeline.of(shifts, ["mid"], ["at"]).with_earlier(before=summed(F.col("shift"))).rows
     load = F.coalesce("before", F.lit(0)) + F.col("shift")
     peak = F.max(F.struct(load.alias("ct"), descending("at").alias("back_at")))
     order = [F.desc("peak_ct"), F.asc("mid")]
     top = (
-        loads.groupBy("mid")
+        loads.where(F.col("pv_ct") > 0)
+        .groupBy("mid")
         .agg(peak["ct"].alias("peak_ct"), descending(peak["back_at"]).alias("peak_ts"), F.sum("pv_ct").alias("pv_ct"))
         .orderBy(*order)
         .limit(limit)
         .withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
     )
     return (
-        views.join(F.broadcast(top), "mid")
+        views.join(broadcast_if_few(top, limit), "mid")
         .groupBy("rank_no", "mid", "peak_ct", "peak_ts", "pv_ct")
-        .agg(F.count_distinct(F.nullif("common.uid", F.lit(""))).alias("user_ct"))
+        .agg(F.count_distinct(F.nullif("uid", F.lit(""))).alias("user_ct"))
     )
 
 
+def _contenders(views: DataFrame, span: timedelta, limit: int) -> DataFrame:
+    """The only devices that can be among the busiest.
+
+    Any span lies within two aligned ones, so a device's peak is between one and two times its fullest of those.
+    """
+    aligned = views.groupBy("mid", floor_to(F.col("ts"), millis(span))).count()
+    devices = materialize(aligned.groupBy("mid").agg(F.max("count").alias("fullest")))
+    to_beat = devices.orderBy(F.desc("fullest")).limit(limit).agg(F.min("fullest")).scalar()
+    return devices.where(2 * F.col("fullest") >= to_beat).select("mid")
+
+
 def traffic_cube(views: DataFrame) -> DataFrame:
     """Each day's traffic for every subset of the segment columns; ``rolled_up`` has a bit for each left out.
 

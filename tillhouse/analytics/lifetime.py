@@ -9,6 +9,7 @@ from tillhouse.functions.numbers import money_total, total
 from tillhouse.functions.times import day_start, local_day
 from tillhouse.operators.changes import distinct_changes, is_allowed, typed_inserts
 from tillhouse.operators.orders import timed
+from tillhouse.operators.relational import present
 from tillhouse.schemas import DB_CHANGES, ORDER_DETAIL
 from tillhouse.sources.folders import Location
 from tillhouse.sources.tables import Commit, Table
@@ -30,7 +31,7 @@ def _add_up(totals: DataFrame) -> DataFrame:
 
 
 def _as_totals(lines: DataFrame) -> DataFrame:
-    return timed(lines.dropna(subset="sku_id")).select(
+    return timed(lines.where(present("sku_id"))).select(
         "sku_id",
         F.lit(1).alias("line_ct"),
         F.col("sku_num").alias("units"),

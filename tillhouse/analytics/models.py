@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import divide_whole, money_total, whole_number
 from tillhouse.functions.times import day_start, local_day, local_hour
 from tillhouse.functions.views import clicked_sku, is_product_page
 from tillhouse.operators import orders
-from tillhouse.operators.relational import join_summary, top_rows, union_all
+from tillhouse.operators.relational import join_summary, present, top_rows, union_all
 from tillhouse.operators.timeline import Timeline, summed
 from tillhouse.operators.visitors import judge_entries
 from tillhouse.sources.folders import materialize
@@ -136,7 +136,7 @@ def _ranked_offers(clicks: DataFrame, seen: DataFrame) -> DataFrame:
 def buyer_segments(order_info: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
     """Each buyer's recency, orders and amount, and their k-means ``segment`` by these three, standardised."""
     buyers = materialize(
-        orders.distinct_orders(order_info.dropna(subset="user_id"))
+        orders.distinct_orders(order_info.where(present("user_id")))
         .groupBy("user_id")
         .agg(
             F.datediff(F.lit(as_of), local_day(F.max("ts"))).alias("recency_days"),

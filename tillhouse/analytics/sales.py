@@ -1,9 +1,7 @@
-"""Sales analyses: amounts on an honest basis, breakdowns, conversion, attribution and baskets."""
+"""Sales analyses: amounts on an honest basis, breakdowns, conversion and attribution."""
 
 from datetime import date, timedelta
-from math import ceil
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tillhouse.functions.times import age_years, local_day, millis, parse_date
 from tillhouse.functions.views import is_search
 from tillhouse.operators import orders
 from tillhouse.operators.dimensions import lookup, sku_parents
-from tillhouse.operators.relational import join_summary, union_all
+from tillhouse.operators.relational import present, union_all
 from tillhouse.operators.summaries import product_sums, product_totals
 from tillhouse.operators.timeline import Timeline, descending, highest
 from tillhouse.operators.visitors import timed_views
@@ -126,7 +124,7 @@ def action_conversion(
     wishes = orders.timed(actions.where(F.col("kind").isin("cart", "favor")))
     wishes = wishes.select("user_id", "sku_id", "ts", "kind", "id").distinct()
     bought = orders.stored_lines(order_info, order_detail).select("user_id", "sku_id", "ts").distinct()
-    events = materialize(union_all(wishes, bought).dropna(subset=["user_id", "sku_id"]))
+    events = materialize(union_all(wishes, bought).where(present("user_id", "sku_id")))
 
     # Looking ahead. A purchase has no kind and so comes first among the events of its second.
     ahead = Timeline.of(events.withColumn("back_ts", descending("ts")), ["user_id", "sku_id"], ["back_ts", "kind", "id"])
@@ -137,36 +135,3 @@ def action_conversion(
         .groupBy(_day(), "kind", "sku_id")
         .agg(F.count("*").alias("action_ct"), F.count_if(converted).alias("converted_ct"))
     )
-
-
-def frequent_sku_sets(order_detail: DataFrame, min_orders: int = 3, one_in: int = 10_000) -> DataFrame:
-    """The pairs and triples of SKUs found in at least ``min_orders`` orders and in one of every ``one_in``.
-
-    Sets are grown only from frequent ones, never listed per order. PrefixSpan does that when each basket is
-    a sequence of one item set; unlike FP-growth it stops at three items, so a large basket that was ordered
-    a few times does not unfold into all its subsets. The share bounds the number of frequent SKUs.
-    """
-    items = materialize(order_detail.select("order_id", "sku_id").dropna().distinct())
-    basket_ct = items.agg(F.count_distinct("order_id")).first()[0]
-    needed = max(min_orders, ceil(basket_ct / one_in))
-    frequent = materialize(items.groupBy("sku_id").agg(F.count("*").alias("ct")).where(F.col("ct") >= needed))
-    baskets = materialize(
-        join_summary(items, frequent, ["sku_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("sku_id").alias("skus"))
-        .where(F.array_size("skus") > 1)
-        .select(F.array("skus").alias("sequence"))
-    )
-    support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    found = PrefixSpan(minSupport=support, maxPatternLength=3).findFrequentSequentialPatterns(baskets)
-
-    names = ("sku_a", "sku_b", "sku_c")
-    skus = F.sort_array(F.col("sequence")[0])
-    sets = found.select(*[F.get(skus, i).alias(name) for i, name in enumerate(names)], F.col("freq").alias("order_ct"))
-    sets = sets.where(F.col("sku_b").isNotNull() & (F.col("order_ct") >= needed))
-    lift = F.col("order_ct") / basket_ct
-    for name in names:
-        shares = frequent.select(F.col("sku_id").alias(name), (F.col("ct") / basket_ct).alias(f"{name}_share"))
-        sets = sets.join(shares, name, "left")
-        lift /= F.coalesce(f"{name}_share", F.lit(1.0))
-    return sets.select(*names, "order_ct", lift.alias("lift"))

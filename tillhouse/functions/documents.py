@@ -1,8 +1,10 @@
 """Strict JSON with forgiving fields.
 
 A document is one complete JSON object or nothing. Inside it every scalar is read as its text, so ``7`` and
-``"7"`` are alike, and a field of the wrong shape is null without costing any other field. ``from_json``
-gives none of these guarantees; Spark's variant type does, with the two corrections made here.
+``"7"`` are alike, and a field of the wrong shape is null without costing any other field.
+
+``from_json`` is fast, but rounds unquoted fractions and gives up on a whole array for one odd element. It
+therefore reads only the documents in which neither can happen, and Spark's variant type reads the rest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,32 +12,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from tillhouse.functions.numbers import amount, whole_number
+from tillhouse.schemas import LONG, struct_of
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-_MAYBE_FRACTION = r'"\s*:\s*-?[0-9]+[.eE]'
+_NO_FRACTION = r"^(?>[^:]*:(?!\s*-?[0-9]+[.eE]))*+[^:]*\z"
 _UP_TO_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
 _FRACTION = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
 
 
-def parse_document(text: Column) -> Column:
-    """The JSON value that makes up the whole text, as a variant; null if there is none.
+def with_object(rows: DataFrame, name: str, text: Column, schema: StructType, exact: bool = True) -> DataFrame:
+    """Add the JSON object in a text as a struct, with text wherever ``schema`` has a number; null if it is none.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as
-    the head of an array whose second element is the text's own hash: only a text with nothing but white
-    space around one value leaves the hash in that place. The parser also normalises ``12.50`` to
-    ``12.5``, so unquoted fractions are quoted first and keep every digit.
+    Without ``exact``, which saves a pass over the text, an unquoted fraction reads as the nearest double.
     """
-    exact = F.when(
-        text.rlike(_MAYBE_FRACTION), F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, '$1"$2"')
-    ).otherwise(text)
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    texts, seal = _as_text(schema), F.xxhash64(text)
+    attempt_schema = struct_of("fault", pair=ArrayType(StructType([*texts, StructField("_seal", LONG)])))
+    attempt = F.from_json(F.concat(F.lit('{"pair":'), _sealed(text, seal), F.lit("}")), attempt_schema, _STRICT)
+    rows = with_parsed(rows, "attempt", F.when(text.rlike(_NO_FRACTION), attempt) if exact else attempt)
+    succeeded = F.col("attempt.fault").isNull() & (F.get("attempt.pair", 1)["_seal"] == seal)
+
+    # A variant would turn 12.50 into 12.5, so fractions are quoted first.
+    pair = F.try_parse_json(_sealed(F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, '$1"$2"'), seal))
+    parsed = F.when(succeeded, F.get("attempt.pair", 0).dropFields("_seal")).when(
+        F.try_variant_get(pair, "$[1]._seal", "bigint") == seal, F.try_variant_get(pair, "$[0]", texts.simpleString())
+    )
+    return with_parsed(rows, name, parsed).drop("attempt")
 
 
-def json_field(document: Column, path: str, data_type: DataType) -> Column:
-    """The part of a document at a JSON path, with text wherever ``data_type`` has a number."""
-    return F.try_variant_get(document, path, _as_text(data_type).simpleString())
+def _sealed(text: Column, seal: Column) -> Column:
+    """The text as the head of a JSON array whose second element holds the text's hash.
+
+    Spark's parsers stop after the first value and ignore what follows. Only a text that is one value, with
+    nothing but white space around it, leaves its hash in the second place.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
 
 
 def typed(text: Column, data_type: DataType) -> Column:
@@ -76,7 +87,7 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def decode(records: DataFrame, schema: StructType) -> DataFrame:
     """Typed rows out of JSON records. ``seq`` is the record's; a record that is no object gives nulls."""
     body = StructType([field for field in schema if field.name != "seq"])
-    parsed = with_parsed(records, "fields", json_field(parse_document(F.col("value")), "$", body))
+    parsed = with_object(records, "fields", F.col("value"), body)
     return parsed.select("seq", *typed_fields(F.col("fields"), body))
 
 

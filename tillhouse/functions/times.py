@@ -40,13 +40,14 @@ def interval(duration: timedelta) -> str:
     return f"{millis(duration)} milliseconds"
 
 
-def _utc_offset_text() -> str:
-    return SparkSession.active().conf.get(UTC_OFFSET_SETTING, DEFAULT_UTC_OFFSET)
+def _local_epoch() -> Column:
+    return F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")
 
 
 def utc_offset() -> timedelta:
     """How far the shop's clocks are ahead of UTC."""
-    return datetime.strptime(_utc_offset_text(), "%z").utcoffset()
+    text = SparkSession.active().conf.get(UTC_OFFSET_SETTING, DEFAULT_UTC_OFFSET)
+    return datetime.strptime(text, "%z").utcoffset()
 
 
 def day_start(day: date) -> int:
@@ -61,8 +62,8 @@ def floor_to(moment: Column, step_ms: int) -> Column:
 
 def parse_datetime(text: Column) -> Column:
     """The moment of a ``yyyy-MM-dd HH:mm:ss`` text; null for anything else, such as 30 February."""
-    zoned = F.concat(text, F.lit(_utc_offset_text())).try_cast("timestamp_ltz")
-    return F.when(text.rlike(_DATE_PATTERN + _TIME_PATTERN + r"\z"), F.unix_millis(zoned))
+    seconds = (text.try_cast("timestamp_ntz") - _local_epoch()).cast("bigint")
+    return F.when(text.rlike(_DATE_PATTERN + _TIME_PATTERN + r"\z"), seconds * SECOND_MS - millis(utc_offset()))
 
 
 def parse_date(text: Column) -> Column:
@@ -81,8 +82,7 @@ def _local_steps(moment: Column, step_ms: int) -> Column:
 
 def format_datetime(moment: Column) -> Column:
     """A moment, cut down to the second, as ``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", _local_steps(moment, SECOND_MS), epoch).cast("string")
+    return F.timestamp_add("SECOND", _local_steps(moment, SECOND_MS), _local_epoch()).cast("string")
 
 
 def local_day(moment: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.documents import json_field, parse_document, typed_fields, with_parsed, without_nulls
+from tillhouse.functions.documents import typed_fields, with_object, without_nulls
 from tillhouse.schemas import TEXT_MAP, struct_of
 
 SHOP_DATABASES = ("shop",)
@@ -39,7 +39,7 @@ def is_allowed(databases: Sequence[str] = SHOP_DATABASES, tables: Sequence[str]
 
 def parse_captured(captured: DataFrame, *keep: Column | str) -> DataFrame:
     """Every captured record in the columns of a change; ``change_type`` is null if the payload is unusable."""
-    parsed = with_parsed(captured, "body", json_field(parse_document(F.col("payload")), "$", _PAYLOAD))
+    parsed = with_object(captured, "body", F.col("payload"), _PAYLOAD)
     return parsed.select(
         "seq",
         F.col("captured_at").alias("timestamp"),
@@ -104,7 +104,7 @@ def decode_envelopes(records: DataFrame, *keep: Column | str) -> DataFrame:
 
     Rows of a bulk reload, which a second capture tool marks 'bootstrap-insert', are plain inserts.
     """
-    parsed = with_parsed(records, "body", json_field(parse_document(F.col("value")), "$", _ENVELOPE))
+    parsed = with_object(records, "body", F.col("value"), _ENVELOPE)
     change_type = F.when(F.col("body.type") == "bootstrap-insert", "insert").otherwise(F.col("body.type"))
     return parsed.where(F.col("body.data").isNotNull()).select(
         "seq",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.changes import changed_id
+from tillhouse.operators.relational import present
 from tillhouse.operators.routing import DEFAULT_KEY, dimension_definitions
 from tillhouse.schemas import LONG, TEXT, TEXT_MAP, struct_of
 from tillhouse.sources.folders import Location
@@ -79,7 +80,7 @@ class DimensionTable:
         pairs = [part for i, name in enumerate(self.definition.columns) for part in (F.lit(name), f"value_{i}")]
         values = F.explode(F.create_map(*pairs).cast(TEXT_MAP)).alias("column_name", "column_value")
         cells = self._live_rows().select(F.lit(self.definition.name).alias("sink_table"), "row_key", values)
-        return cells.dropna(subset="column_value")
+        return cells.where(present("column_value"))
 
     def _positions(self) -> range:
         return range(len(self.definition.columns))
@@ -99,7 +100,7 @@ class DimensionTable:
     ) -> None:
         cells = [part for value in values for part in (value, F.when(value.isNotNull(), written))]
         edits = rows.select(key, written, deleted, *cells).toDF(*self._stored_schema().names)
-        self.table.append(edits.dropna(subset="row_key"), commit)
+        self.table.append(edits.where(present("row_key")), commit)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         cells = []

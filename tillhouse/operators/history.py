@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import amount, whole_number
 from tillhouse.functions.times import local_day
 from tillhouse.operators.changes import changed_id
 from tillhouse.operators.dimensions import lookup
-from tillhouse.operators.relational import union_all
+from tillhouse.operators.relational import present, union_all
 from tillhouse.operators.timeline import Timeline, summed
 from tillhouse.sources.folders import materialize
 
@@ -20,7 +20,7 @@ def row_images(changes: DataFrame) -> DataFrame:
     images = changes.select(
         "table_name", changed_id().alias("row_id"), F.col("seq").alias("last_seq"), image.alias("image")
     )
-    return images.dropna(subset="row_id")
+    return images.where(present("row_id"))
 
 
 def latest_images(images: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def version_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     edits = changes.select(
         changed_id().alias("id"), "seq", F.when(F.col("change_type") != "delete", written).alias("state")
     )
-    states = union_all(materialize(edits.dropna(subset="id")), stored.select("id", F.struct(*columns).alias("state")))
+    states = union_all(materialize(edits.where(present("id"))), stored.select("id", F.struct(*columns).alias("state")))
 
     history = Timeline.of(states, ["id"], ["seq"])
     starts = F.col("state").isNotNull()
@@ -72,7 +72,7 @@ def status_transitions(order_changes: DataFrame) -> DataFrame:
         F.unix_millis("timestamp").alias("ts"),
         F.col("after")["order_status"].alias("status"),
     )
-    history = Timeline.of(materialize(statuses.dropna(subset=["id", "status"])), ["id"], ["seq"])
+    history = Timeline.of(materialize(statuses.where(present("id", "status"))), ["id"], ["seq"])
     moves = (
         history.with_earlier(previous=history.latest("status"))
         .transform(lambda rows: rows.where(~F.col("status").eqNullSafe(F.col("previous.status"))))

@@ -6,7 +6,7 @@ Inputs are topic records whose ``value`` is one raw line.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import json_field, parse_document, typed, with_parsed
+from tillhouse.functions.documents import typed, with_object, with_parsed
 from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.times import format_datetime, local_day
 from tillhouse.schemas import COMMON_FIELDS, DISPLAYS, LONG, PAGE, PAGE_LOG, struct_of
@@ -29,13 +29,12 @@ def log_records(app_log: DataFrame) -> DataFrame:
 
 
 def _with_event(records: DataFrame) -> DataFrame:
-    documents = with_parsed(records, "document", parse_document(F.col("value")))
-    events = with_parsed(documents, "event", json_field(F.col("document"), "$", _EVENT))
+    events = with_object(records, "event", F.col("value"), _EVENT, exact=False)
     return events.withColumn("ts", whole_number(F.col("event.ts")))
 
 
 def parse_log(records: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, its known fields as ``event``, ``ts``, and the ``reason`` why a line is unusable."""
+    """Add a line's known fields as ``event``, its ``ts``, and the ``reason`` why it is unusable, if it is."""
     reason = (
         F.when(F.col("event").isNull(), "not_object")
         .when(F.col("event.common").isNull(), "no_common")
@@ -74,7 +73,8 @@ def split_log(records: DataFrame, upheld_claims: DataFrame) -> DataFrame:
     usable = F.col("reason").isNull()
     refuted = usable & (F.col("event.common.is_new") == "1") & F.col("upheld").isNull()
     is_start = F.coalesce("event.start", F.lit("")) != ""
-    lines = lines.withColumns(
+    is_rewritten = refuted | (F.array_size("event.displays") > 0)
+    lines = with_parsed(lines, "document", F.when(is_rewritten, F.try_parse_json("value"))).withColumns(
         {
             "is_new": F.when(refuted, "0").otherwise(F.col("event.common.is_new")),
             "kind": F.when(~usable, "dirty").when(is_start, "start").otherwise("page"),

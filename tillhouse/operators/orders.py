@@ -1,10 +1,13 @@
 """Orders, their lines and their payments: the time-bounded joins, in batch and on streams."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.documents import with_parsed
 from tillhouse.functions.numbers import amount
 from tillhouse.functions.times import date_text, day_key, hour_text, millis, parse_datetime
 from tillhouse.operators.dimensions import Dimensions, lookup, with_product, with_province, with_user
@@ -36,7 +39,7 @@ def created_at() -> Column:
 
 def timed(facts: DataFrame) -> DataFrame:
     """The facts with a valid ``create_time``, which is added as ``ts``."""
-    return facts.withColumn("ts", created_at()).where(F.col("ts").isNotNull())
+    return with_parsed(facts, "ts", created_at()).where(F.col("ts").isNotNull())
 
 
 def untimed(facts: DataFrame) -> DataFrame:
@@ -52,29 +55,48 @@ def with_date_parts(headers: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """How a stream join, which Spark cannot split by itself, spreads the rows of an order over tasks.
+
+    One side's rows are dealt to the order's lanes by ``seq``, and the other side's rows wait in each lane.
+    Orders that are hot on a side get ``hot`` lanes with that side dealt; all others get ``usual`` lanes.
+    """
+
+    usual: int = 1
+    hot_on_right: Sequence[int] = ()
+    hot_on_left: Sequence[int] = ()
+    hot: int = 256
+
+    def count(self, order_id: Column) -> Column:
+        return F.when(order_id.isin(*self.hot_on_right, *self.hot_on_left), self.hot).otherwise(self.usual)
+
+    def assign(self, rows: DataFrame, is_left: bool) -> DataFrame:
+        """Add ``lane`` to the rows of one side."""
+        order_id = F.col("order_id")
+        count = self.count(order_id)
+        is_dealt = order_id.isin(*self.hot_on_left) == is_left
+        lanes = F.when(is_dealt, F.array(F.pmod(F.hash("seq"), count))).otherwise(F.sequence(F.lit(0), count - 1))
+        return rows.withColumn("lane", F.explode(lanes))
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,
     earliest: timedelta,
     latest: timedelta,
     how: str = "inner",
-    lanes: int = 1,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """Join on ``order_id`` where the right row is ``earliest`` to ``latest`` after the left, ends included.
 
     The two sides' columns are reached as ``left.<name>`` and ``right.<name>``. Streams compare their
     watermarked ``event_time``, so that Spark forgets rows that can no longer match; tables compare ``ts``.
-
-    Spark cannot split a hot key of a stream join by itself. With several ``lanes`` the right rows of an
-    order are spread over them by ``seq``, and every left row waits in each.
     """
     on = F.col("left.order_id") == F.col("right.order_id")
-    if lanes > 1:
+    if lanes:
         on &= F.col("left.lane") == F.col("right.lane")
-        left = left.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-        right = right.withColumn("lane", F.pmod(F.hash("seq"), F.lit(lanes)))
-    else:
-        left = left.withColumn("lane", F.lit(0))
+        left, right = lanes.assign(left, is_left=True), lanes.assign(right, is_left=False)
     if left.isStreaming:
         start = F.col("left.event_time")
         on &= F.col("right.event_time").between(start + _interval_of(earliest), start + _interval_of(latest))
@@ -88,7 +110,7 @@ def _interval_of(duration: timedelta) -> Column:
 
 
 def join_lines(
-    headers: DataFrame, lines: DataFrame, tolerance: timedelta = LINE_TOLERANCE, lanes: int = 1
+    headers: DataFrame, lines: DataFrame, tolerance: timedelta = LINE_TOLERANCE, lanes: Lanes | None = None
 ) -> DataFrame:
     """Timed lines with the columns and time of their timed header.
 
@@ -143,7 +165,7 @@ def widen_lines(lines: DataFrame, dimensions: Dimensions, age_on: date | None =
 
 
 def join_payments(
-    payments: DataFrame, wide_lines: DataFrame, within: timedelta = PAYMENT_WINDOW, lanes: int = 1
+    payments: DataFrame, wide_lines: DataFrame, within: timedelta = PAYMENT_WINDOW, lanes: Lanes | None = None
 ) -> DataFrame:
     """Each timed payment with each timed wide line of its order, as ``seq`` and ``schemas.PAYMENT_WIDE``.
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
@@ -14,6 +15,11 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this condition is pushed into the scan."""
+    return reduce(and_, [F.col(name).isNotNull() for name in columns])
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with an aggregate that has one row per key. Null keys match each other.
 
@@ -26,9 +32,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(keyed, F.struct(*keys) == F.col("summary_key"), how).drop("summary_key")
 
 
-def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast a column of whole numbers if their counted bound is small; otherwise leave the join to shuffle."""
-    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows if the proven bound on their number is small; otherwise leave the join to shuffle."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
 def top_rows(rows: DataFrame, per: str, order: Sequence[Column], limit: int) -> DataFrame:

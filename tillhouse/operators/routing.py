@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import change_data, is_allowed, parse_captured
+from tillhouse.operators.relational import present
 
 # The values of a rule's sink_type that lead somewhere.
 FACT_SINK = "kafka"
@@ -63,7 +64,7 @@ def unrouted(captured: DataFrame, rule_edits: DataFrame) -> DataFrame:
         .when(F.col("change_type").isNull(), "bad_payload")
         .otherwise(F.col("reason"))
     )
-    return records.select("seq", "topic", "payload", reason.alias("reason")).dropna(subset="reason").distinct()
+    return records.select("seq", "topic", "payload", reason.alias("reason")).where(present("reason")).distinct()
 
 
 def dimension_definitions(rule_edits: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def dimension_definitions(rule_edits: DataFrame) -> DataFrame:
         F.coalesce("sink_extend", F.lit("")).alias("options"),
     )
     return (
-        rules.dropna(subset=["sink_table", "sink_columns"])
+        rules.where(present("sink_table", "sink_columns"))
         .groupBy(F.col("sink_table").alias("name"))
         .agg(F.min_by(definition, "seq").alias("first"))
         .select("name", "first.*")

@@ -9,7 +9,7 @@ decides only where to cut; the result is exact, and the rows are still shuffled
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
@@ -56,7 +56,7 @@ class Timeline:
         """
         cuts = _cut_points((rows if like is None else like).select(*keys, *order), keys, order)
         if cuts is None:
-            return cls(rows.withColumn("slice", F.lit(None).cast("int")), keys, order, False)
+            return cls(rows.withColumn("slice", F.lit(0)), keys, order, False)
         return cls(_number_slices(rows, keys, order, *cuts), keys, order, True)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
@@ -77,7 +77,7 @@ class Timeline:
 
         earlier_slices = _earlier_rows(self.keys, ["slice"])
         carried = (
-            self.rows.where(F.col("slice").isNotNull())
+            self.rows.where("is_cut")
             .groupBy(*self.keys, "slice")
             .agg(*[r.aggregate(r.value).alias(name) for name, r in running.items()])
             .select(
@@ -92,6 +92,11 @@ class Timeline:
         return replace(self, rows=rows.withColumns(totals).drop("carried_to", "carried"))
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task may be given."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def descending(whole_number: Column | str) -> Column:
     """A value that sorts in reverse, for timelines that look ahead. Applied twice it is the original."""
     return F.bitwise_not(whole_number)
@@ -105,13 +110,13 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     """The sorted cuts of each large key, about ``MAX_SLICES`` at most in all, and the length of the longest list."""
     spark = rows.sparkSession
     row_count = rows.count()
-    slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), row_count // MAX_SLICES)
-    if row_count <= slice_rows:
+    rows_per_slice = max(slice_rows(spark), row_count // MAX_SLICES)
+    if row_count <= rows_per_slice:
         return None
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    step = min(_SAMPLES_PER_SLICE, rows_per_slice)
     # Collected, so that every use and every retry of a task sees the same cuts.
     cuts = (
-        rows.sample(step / slice_rows, seed=0)
+        rows.sample(step / rows_per_slice, seed=0)
         .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("place") % step == 0)
         .groupBy(F.struct(*keys).alias("cut_key"))
@@ -126,9 +131,12 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
 def _number_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Add ``slice``: how many of its key's cuts a row has reached, by binary search; null for an uncut key."""
+    """Add ``is_cut`` and ``slice``: how many of its key's cuts a row has reached, by binary search.
+
+    Never filter on ``slice``: the optimizer would inline each step of the search into the next.
+    """
     rows = rows.join(F.broadcast(cuts), F.struct(*keys) == F.col("cut_key"), "left")
-    rows = rows.withColumn("slice", F.when(F.col("cuts").isNotNull(), 0))
+    rows = rows.withColumns({"is_cut": F.col("cuts").isNotNull(), "slice": F.lit(0)})
     for power in reversed(range(most_cuts.bit_length())):
         further = F.col("slice") + 2**power
         reached = F.get("cuts", further - 1) <= F.struct(*order)

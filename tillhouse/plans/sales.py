@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import lifetime, sales
+from tillhouse.analytics import baskets, lifetime, sales
 from tillhouse.backfill import History
 from tillhouse.plans import sql_parts as sql
 from tillhouse.plans.dates import AS_OF
@@ -101,7 +101,7 @@ GROUP BY ALL
 
 def frequent_sku_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and triples of SKUs that are often ordered together, with their lift."""
-    return sales.frequent_sku_sets(read_input(spark, data_dir, "order_detail"))
+    return baskets.frequent_sku_sets(read_input(spark, data_dir, "order_detail"))
 
 
 FREQUENT_SKU_SETS_SQL = """

@@ -83,13 +83,12 @@ def ingest_changes(
 
 
 def _publish_snapshot_once(job: Job, database: str, table: str, path: str, publish: Handler) -> None:
-    notes = job.folder / "snapshots" / table
-    if (notes / "done").exists():
-        return
-    if not (notes / "writer").exists():
-        notes.publish_text("writer", unique_name())
-    publish(feed.snapshot_changes(job.spark.read.parquet(path), database, table), Commit((notes / "writer").read_text()))
-    notes.publish_text("done", "")
+    def publish_snapshot() -> str:
+        commit = Commit(job.decide_once(f"snapshot-writer-{table}", unique_name))
+        publish(feed.snapshot_changes(job.spark.read.parquet(path), database, table), commit)
+        return "published"
+
+    job.decide_once(f"snapshot-{table}", publish_snapshot)
 
 
 def _read_rules(runner: Runner, path: str) -> DataFrame:

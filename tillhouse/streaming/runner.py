@@ -37,6 +37,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -83,7 +84,7 @@ class Runner:
     batch_limit: int | None = None
     idle_after: timedelta | None = None
     late_rows: Counter[str] = field(default_factory=Counter, init=False)
-    live_jobs: list["Job"] = field(default_factory=list, init=False)
+    jobs: list["Job"] = field(default_factory=list, init=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, mode: Mode = Mode.DRAIN, keep_late: bool = True) -> "Runner":
@@ -106,16 +107,16 @@ class Runner:
         in_parallel(self.spark, lambda start: start(self, **options), jobs)
 
     def wait(self, until: Callable[[], bool] = lambda: False) -> None:
-        """Watch the live jobs until one of them ends or fails, or ``until`` holds; then stop them all."""
+        """Watch the jobs until one of them ends or fails, or ``until`` holds; then stop them all."""
         try:
-            while self.live_jobs and all(job.query.isActive for job in self.live_jobs) and not until():
-                for job in self.live_jobs:
+            while self.jobs and all(job.query.isActive for job in self.jobs) and not until():
+                for job in self.jobs:
                     job.report_late_rows()
                     if self.idle_after is not None and job.watermarks:
                         job.heartbeat(time.time_ns() // 1_000_000 - millis(self.idle_after))
                 time.sleep(self.trigger_every.total_seconds())
         finally:
-            jobs, self.live_jobs = self.live_jobs, []
+            jobs, self.jobs = self.jobs, []
             failures = [job.query.exception() for job in jobs if not job.query.isActive]
             for job in jobs:
                 job.query.stop()
@@ -179,8 +180,10 @@ class Job:
             F.lit(True).alias("is_heartbeat"),
         )
         is_data = F.col("is_heartbeat").isNull()
+        # A batch without heartbeats is planned without the union, and must still give the same state schema.
+        nullable = {c.name: F.when(F.col("ts").isNotNull(), F.col(c.name)) for c in rows.schema if not c.nullable}
         return (
-            rows.withColumn("event_time", timestamp)
+            rows.withColumns({**nullable, "event_time": timestamp})
             .unionByName(beats, allowMissingColumns=True)
             .withWatermark("event_time", interval(delay))
             .observe(f"input_{self.watermarks}", F.count_if(is_data).alias("rows"))
@@ -192,6 +195,13 @@ class Job:
         """Let state keyed by a timestamp column be forgotten, where no output waits for the watermark."""
         return rows if self.runner.keep_late else rows.withWatermark(column, interval(after))
 
+    def decide_once(self, name: str, decide: Callable[[], str]) -> str:
+        """A text that is worked out at the job's first start, and is the same after every restart."""
+        notes = self.folder / "notes"
+        if not (notes / name).exists():
+            notes.publish_text(name, decide())
+        return (notes / name).read_text()
+
     def heartbeat(self, moment_ms: int) -> None:
         """Tell the job that all its inputs have reached a moment, even those that sent no row."""
         self._send_heartbeat(str(moment_ms))
@@ -247,7 +257,6 @@ class Job:
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
         if self.runner.mode == Mode.LIVE:
             self._start(writer.queryName(self.name).trigger(processingTime=interval(self.runner.trigger_every)))
-            self.runner.live_jobs.append(self)
             return
         writer = writer.trigger(availableNow=True)
         if self.runner.mode == Mode.DRAIN and self.watermarks:
@@ -281,6 +290,8 @@ class Job:
         """A query copies the session's settings as it starts, so the defaults need to hold only for that moment."""
         with _STARTING:
             defaults = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_STATE_DEFAULTS)
+            # Of two JSON fields with one name the last counts, whichever parser reads them.
+            defaults["spark.sql.variant.allowDuplicateKeys"] = "true"
             if self.folder.is_posix():
                 defaults |= _POSIX_DEFAULTS
             if is_local(self.spark):
@@ -288,6 +299,8 @@ class Job:
             unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
             with configured(self.spark, unset):
                 self.query = writer.start()
+            if self not in self.runner.jobs:
+                self.runner.jobs.append(self)
 
     def _run_to_end(self, writer: DataStreamWriter) -> None:
         self._start(writer)

@@ -21,7 +21,7 @@ from tillhouse.sources.folders import Location
 from tillhouse.sources.tables import Table, no_rows
 from tillhouse.sources.topics import Broker, is_topic, to_json_records
 from tillhouse.streaming import names
-from tillhouse.streaming.orders import JOIN_LANES
+from tillhouse.streaming.lanes import plan_lanes
 from tillhouse.streaming.runner import Job, Runner
 from tillhouse.streaming.summaries import store_windows
 from tillhouse.streaming.traffic import page_views
@@ -107,7 +107,7 @@ def _joined_lines(job: Job, headers: str, lines: str, allowed_disorder: timedelt
     return orders.join_lines(
         job.watermarked(orders.timed(job.rows(headers, ORDER_INFO)), allowed_disorder),
         job.watermarked(orders.timed(job.rows(lines, ORDER_DETAIL)), allowed_disorder),
-        lanes=lanes,
+        lanes=plan_lanes(job, lines, usual=lanes),
     )
 
 
@@ -118,7 +118,7 @@ def tick_sales(
     headers: str = names.ORDER_INFO,
     lines: str = names.ORDER_DETAIL,
     allowed_disorder: timedelta = _PATIENCE,
-    lanes: int = JOIN_LANES,
+    lanes: int = 1,
 ) -> None:
     """Keep the sales ticker: order value so far today, every ten seconds. Late orders correct stored totals."""
     job = runner.job("tick-sales")
@@ -148,7 +148,7 @@ def estimate_brand_orders(
     headers: str = names.ORDER_INFO,
     lines: str = names.ORDER_DETAIL,
     allowed_disorder: timedelta = _PATIENCE,
-    lanes: int = JOIN_LANES,
+    lanes: int = 1,
 ) -> None:
     """Keep sketches of each brand's distinct orders and buyers per day, of fixed size whatever the sales."""
     job = runner.job("estimate-brand-orders")
