@@ -30,7 +30,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     actual, expected = bag(actual), bag(expected)
     extra, missing = actual - expected, expected - actual
     assert not extra and not missing, (
-        f"{extra.total()} unexpected rows, such as {list(extra)[:3]}; {missing.total()} missing, such as {list(missing)[:3]}"
+        f"{extra.total()} unexpected rows, such as {list(extra)[:3]}; "
+        f"{missing.total()} missing, such as {list(missing)[:3]}"
     )
 
 

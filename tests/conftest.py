@@ -15,8 +15,6 @@ from tillhouse.streaming.runner import Mode, Runner
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        # Tests are many and short, so quick compilation pays more than fast compiled code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # Far from the shop's zone and with daylight saving, neither of which may show in any result.

@@ -19,14 +19,16 @@ _MIDNIGHT = DAY // 2
 def _page_log() -> list[dict]:
     shown = [{"item": "7", "item_type": "sku_id"}, None, {"item": " 7", "item_type": "sku_id"}, {"item": "7"}]
     return [
-        *[view(1 + i, _EPOCH + at, came_from, "reset") for i, (at, came_from) in enumerate([(-25, None), (-16, "home")])],
+        *[view(1, _EPOCH - 25, mid="reset"), view(2, _EPOCH - 16, "home", "reset")],
         *[view(3, _EPOCH - 0.001, mid="reset"), view(4, _EPOCH, mid="reset"), click(5, _EPOCH - DAY, 7, mid="reset")],
-        *[view(10, 0, mid="slow"), view(11, 10, "home", "slow"), view(12, 20, mid="slow"), view(13, 29.999, "x", "slow")],
+        *[view(10, 0, mid="slow"), view(11, 10, "home", "slow")],
+        *[view(12, 20, mid="slow"), view(13, 29.999, "home", "slow")],
         *[view(20, 0, "home", "tied"), view(21, 0, mid="tied"), view(22, 40, "", "tied"), view(23, 40, "home", "tied")],
         *[view(30, _MIDNIGHT - 1, mid="night", during_time=-5), view(31, _MIDNIGHT + 1, "home", "night")],
         *[view(40 + i, 100, "home" if i % 7 == 3 else None, "stuck", {"is_new": "1"}) for i in range(120)],
         *[view(200, 5, mid="") | {"displays": shown}, click(201, 6, "007", mid=""), click(202, 7, "1,6", mid="")],
-        *[view(210, 9) | {"common": None}, view(211, 9), view(212, 9) | {"displays": []}, view(213, 9) | {"page": None}],
+        *[view(210, 9) | {"common": None}, view(211, 9)],
+        *[view(212, 9) | {"displays": []}, view(213, 9) | {"page": None}],
         *[view(220, None, common={"is_new": "1"}), view(221, None, common={"is_new": "1"})],
         *[search(230, -1800, "TV tv\n4k Élvé ＸＬ 😀红色手机壳手机", common={"uid": "5"}), search(231, 1, "")],
         search(232, 2, "红色手机壳们" * 20),
@@ -36,7 +38,8 @@ def _page_log() -> list[dict]:
 def _app_log() -> list[dict]:
     good = '{"common":{"mid":"odd","is_new":1},"page":{"page_id":"home"},"ts":%s}'
     lines = [
-        *["", " ", "{x", "[1]", '"text"', "{}", "two\nlines\r\n", '{"common":3,"ts":1}', '{"common":{"mid":""},"ts":1}'],
+        *["", " ", "{x", "[1]", '"text"', "{}", "two\nlines\r\n"],
+        *['{"common":3,"ts":1}', '{"common":{"mid":""},"ts":1}'],
         *[good % NOON_MS + tail for tail in (" junk", "{}", ",1", "]")],
         *[good % ts for ts in ("null", "1.0", '"+1"', '"1 "', "1234567890123456789")],
         '{"common":{"mid":"odd","is\\u005fnew":"\\u0031"},"start":{},"displays":[{"item":1}],"ts":"0"}',
@@ -69,8 +72,13 @@ def _db_changes() -> list[dict]:
         *[("nameless", "u", {"id": 1}), ("keyless", "c", {"id": 1, "a": 2})],
     ]
     records = [captured(100 + i, *change, at=i) for i, change in enumerate(changes)]
-    strays = [{"topic": "a.shop.b.c"}, {"topic": "db.Shop.sku_info"}, {"payload": "[]"}, {"topic": "reload", "payload": reload}]
-    return records + records[:3] * 2 + [captured(90 + i, "sku_info", "c", {"id": 1}, **stray) for i, stray in enumerate(strays)]
+    strays = [
+        captured(90, "sku_info", "c", {"id": 1}, topic="a.shop.b.c"),
+        captured(91, "sku_info", "c", {"id": 1}, topic="db.Shop.sku_info"),
+        captured(92, "sku_info", "c", payload="[]"),
+        captured(93, "sku_info", "c", topic="reload", payload=reload),
+    ]
+    return records + records[:3] * 2 + strays
 
 
 def odd_rows() -> dict[str, list[dict]]:

@@ -5,16 +5,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, bag
+from tests.comparing import assert_matches_sql, assert_same_rows, bag, duck
 from tests.rows import captured, deliver, frame, line, time_text, view
 from tillhouse import cli, commands
 from tillhouse.analytics import lifetime
 from tillhouse.backfill import SUMMARIES, backfill
+from tillhouse.details import rebuild_details
 from tillhouse.operators import reports
+from tillhouse.plans.summaries import TRADE_LAYERS_END_TO_END_SQL, TRAFFIC_LAYERS_END_TO_END_SQL
 from tillhouse.sources.folders import Location
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import FolderBroker
+from tillhouse.streaming import traffic
 
 ONE_DAY = date(2024, 3, 1)
 
@@ -52,6 +55,21 @@ def test_a_backfill_refuses_inputs_of_another_shape(spark, folder):
         backfill(spark, data_dir=folder.path, warehouse=folder.path, tables=["visitor_stats"])
 
 
+def test_a_backfill_from_the_raw_archive_and_feed_gives_what_the_live_layers_must(spark, odd_dir, runner, folder):
+    archive, details = (folder / "archive").path, (folder / "details").path
+    traffic.archive_raw_log(runner, lines=input_path(odd_dir, "app_log"), archive=archive)
+    feed = {"captured": input_path(odd_dir, "db_changes"), "rules": input_path(odd_dir, "route_rules")}
+    rebuild_details(spark, lines=archive, **feed, data_dir=details)
+    backfill(spark, data_dir=details, dimensions=odd_dir, lexicon=input_path(odd_dir, "lexicon"), warehouse=folder.path)
+
+    hours = reports.hourly_by_flag(Table(folder / "visitor_stats").read())
+    assert_matches_sql(hours, TRAFFIC_LAYERS_END_TO_END_SQL, odd_dir)
+    trade = reports.daily_trade(Table(folder / "product_stats").read())
+    expected = duck(odd_dir).sql(TRADE_LAYERS_END_TO_END_SQL).fetchall()
+    # Displays and clicks add rows of zeros for SKUs that saw no trade.
+    assert_same_rows(*[[row for row in rows if any(row[2:])] for rows in (trade.collect(), expected)])
+
+
 @pytest.mark.parametrize("name", commands.REPORTS)
 def test_a_report_for_one_day_reads_only_that_day(spark, warehouse, name):
     table, answer = commands.REPORTS[name]

@@ -7,9 +7,10 @@ from tillhouse.plans import estimates, tickers
 from tillhouse.plans import sql_parts as sql
 
 
-def assert_close_counts(estimated, exact):
+def assert_close_counts(result, statement, data_dir):
     """Rows of two keys and an exact count, then estimates that must be within 5% or 2."""
-    estimated, exact = ({tuple(row[:3]): row[3:] for row in rows} for rows in (estimated, exact))
+    estimated = {row[:3]: row[3:] for row in result.collect()}
+    exact = {row[:3]: row[3:] for row in duck(data_dir).sql(statement).fetchall()}
     assert estimated.keys() == exact.keys()
     for key, truths in exact.items():
         assert all(abs(guess - truth) <= max(0.05 * truth, 2) for guess, truth in zip(estimated[key], truths)), key
@@ -21,7 +22,7 @@ def test_active_devices(spark, tables_dir):
                (SELECT count(DISTINCT mid) FROM {sql.VIEWS} w
                 WHERE w.ch IS NOT DISTINCT FROM v.ch AND v.dt - w.dt BETWEEN 0 AND 6)
         FROM {sql.VIEWS} v GROUP BY dt, ch"""
-    assert_close_counts(estimates.approx_active_devices(spark, tables_dir).collect(), duck(tables_dir).sql(exact).fetchall())
+    assert_close_counts(estimates.approx_active_devices(spark, tables_dir), exact, tables_dir)
 
 
 def test_a_sketch_of_many_devices_stays_small_and_close(spark):
@@ -33,7 +34,7 @@ def test_a_sketch_of_many_devices_stays_small_and_close(spark):
 def test_brand_orders(spark, odd_dir):
     exact = f"""SELECT dt, tm_id, count(*), count(DISTINCT order_id), count(DISTINCT user_id)
                 FROM {sql.LINES} {sql.WITH_PRODUCT} GROUP BY ALL"""
-    assert_close_counts(tickers.approx_brand_orders_stream(spark, odd_dir).collect(), duck(odd_dir).sql(exact).fetchall())
+    assert_close_counts(tickers.approx_brand_orders_stream(spark, odd_dir), exact, odd_dir)
 
 
 def test_dwell_quantiles_are_values_near_their_rank(spark, tables_dir):

@@ -39,7 +39,8 @@ def test_time_texts_survive_a_round_trip_through_gaps_in_other_calendars(evaluat
 
 def test_days_turn_at_the_shops_midnight_and_wild_clocks_stay_on_the_calendar(evaluate):
     midnight = times.day_start(date(2024, 3, 2))
-    expected = {midnight - 1: date(2024, 3, 1), midnight: date(2024, 3, 2), 2**63 - 1: date.max, -(2**62): date(1, 1, 2)}
+    expected = {midnight - 1: date(2024, 3, 1), midnight: date(2024, 3, 2)}
+    expected |= {2**63 - 1: date.max, -(2**62): date(1, 1, 2)}
     assert evaluate(times.local_day, expected) == expected
 
 

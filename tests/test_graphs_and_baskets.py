@@ -37,7 +37,7 @@ def test_device_groups_follow_chains_of_any_length(spark):
     assert_same_rows(device_groups(frame(spark, "page_log", views)), expected)
 
 
-def test_browse_rank_is_twenty_rounds_of_page_rank(spark):
+def test_browse_rank_is_twenty_iterations_of_page_rank(spark):
     draw = random.Random(5)
     walks = {(mid, day): draw.choices(range(25), k=draw.randint(1, 5)) for mid in "abcdefg" for day in (0, 1)}
     steps = [(mid, day, sku) for (mid, day), walk in walks.items() for sku in walk]

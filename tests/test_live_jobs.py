@@ -71,6 +71,13 @@ def test_unique_visits_take_yesterdays_stragglers_and_forget_older_days(runner,
     assert runner.late_rows == {"find-unique-visits": 1}
 
 
+def test_a_clock_far_in_the_future_makes_no_other_row_late(runner, tmp_path):
+    for delivery in ([view(1, 0), view(2, 100 * 365 * DAY)], [view(3, DAY)]):
+        traffic.find_unique_visits(runner, views=deliver(tmp_path, "page_log", *delivery))
+    assert published_seqs(runner, names.UNIQUE_VISITS) == [1, 3]
+    assert runner.early_rows == {"find-unique-visits": 1}
+
+
 def test_entries_wait_across_restarts_and_late_views_are_reported(runner, tmp_path):
     traffic.find_bounces(runner, views=deliver(tmp_path, "page_log", view(1, 8, mid="stays"), view(2, 8, mid="leaves")))
     assert published_seqs(runner, names.BOUNCES) == []
@@ -104,8 +111,8 @@ def test_a_window_waits_for_the_slowest_input_and_a_heartbeat_stands_in_for_a_si
 
 def test_the_order_join_forgets_old_headers_and_sets_bad_times_aside(runner, odd_dir, tmp_path):
     def run(headers, lines):
-        inputs = {"headers": deliver(tmp_path, "order_info", *headers), "lines": deliver(tmp_path, "order_detail", *lines)}
-        orders.widen_orders(runner, **inputs, dimensions=odd_dir, lanes=3)
+        paths = deliver(tmp_path, "order_info", *headers), deliver(tmp_path, "order_detail", *lines)
+        orders.widen_orders(runner, headers=paths[0], lines=paths[1], dimensions=odd_dir, lanes=3)
 
     run([header(1, 0), header(2, 0, create_time="soon")], [line(1, 1, 0)])
     run([header(3, 60)], [line(2, 1, 0), line(3, 1, 5), line(4, 3, 60)])
@@ -164,7 +171,8 @@ def test_counts_are_updated_as_lines_arrive(runner, tmp_path):
 
 def test_sql_can_window_the_page_table(runner, tmp_path):
     lines = [raw_line(seq, {"page": {}, "ts": moment(at)}) for seq, at in enumerate((0, 9.999, 10, 60))]
-    sql = "SELECT unix_millis(window.start) AS start, count(*) AS ct FROM pages GROUP BY window(event_time, '10 seconds')"
+    sql = """SELECT unix_millis(window.start) AS start, count(*) AS ct
+             FROM pages GROUP BY window(event_time, '10 seconds')"""
     traffic.query_page_table(runner, lines=deliver(tmp_path, "app_log", *lines), name="pages", sql=sql)
     assert published(runner, names.QUERY_RESULTS) == [{"start": moment(0), "ct": 2}, {"start": moment(10), "ct": 1}]
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparing import duck
+from tests.comparing import assert_same_rows, duck
 from tests.rows import DAY, click, frame, header, view
 from tillhouse.analytics import models
 from tillhouse.plans import models as plans
@@ -86,9 +86,10 @@ def test_buyer_segments_are_tight_clusters(spark, tables_dir):
     buyers = plans.buyer_segments(spark, tables_dir).toPandas()
     exact = f"""SELECT user_id, DATE '{AS_OF}' - {sql.day('max(ts)')}, count(*), {sql.money_sum('total_amount')}
                 FROM (SELECT DISTINCT * FROM {sql.ORDERS}) WHERE user_id NOTNULL AND ts NOTNULL GROUP BY user_id"""
-    assert sorted(buyers.drop(columns="segment").itertuples(index=False)) == sorted(duck(tables_dir).sql(exact).fetchall())
+    assert_same_rows(buyers.drop(columns="segment").itertuples(index=False), duck(tables_dir).sql(exact).fetchall())
 
-    raw = np.column_stack([buyers.recency_days, np.log1p(buyers.order_ct), np.log1p(buyers.amount.astype(float).clip(0))])
+    spend = buyers.amount.astype(float).clip(0)
+    raw = np.column_stack([buyers.recency_days, np.log1p(buyers.order_ct), np.log1p(spend)])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     means = np.array([points[buyers.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

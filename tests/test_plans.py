@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import frame, header, line
+from tests.rows import captured, frame, header, line
 from tillhouse import backfill
 from tillhouse.operators import orders
-from tillhouse.operators.dimensions import lookup
+from tillhouse.operators.changes import normalize
+from tillhouse.operators.dimension_store import DimensionStore
+from tillhouse.operators.dimensions import USERS, lookup, needed_by, stored_dimensions
 from tillhouse.operators.relational import join_summary, top_rows
 from tillhouse.session import configured
 
@@ -64,6 +66,16 @@ def test_the_lines_of_a_hot_order_are_split_and_meet_its_repeated_header_once(sp
     assert joined.agg(F.count("*"), F.sum("copies")).first() == (50_000, 50_000 * 5_000)
 
 
+def test_a_small_batch_picks_its_dimension_rows_before_they_are_merged(spark, folder):
+    store = DimensionStore(folder)
+    users = store.load(USERS, frame(spark, "dim_user_info", [{"id": "1"}, {"id": "2"}]))
+    users.upsert(normalize(frame(spark, "db_changes", [captured(1, "user_info", "u", {"id": 1, "gender": "F"})])))
+    needed = needed_by(stored_dimensions(store), spark.range(1, 2).toDF("user_id"), 1)(USERS)
+    plan = plan_of(needed)
+    assert plan.index("Exchange hashpartitioning(row_key") < plan.index("BroadcastHashJoin")
+    assert needed.select("id", "gender").collect() == [("1", "F")]
+
+
 def test_rankings_are_cut_down_before_the_shuffle(skewed):
     assert ", Partial" in plan_of(top_rows(skewed, "key", [F.desc("id")], 10))
 

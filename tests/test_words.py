@@ -18,7 +18,8 @@ def cut(spark):
     def run(cutter, texts, words):
         rows = spark.range(1).select(F.explode(F.lit(list(texts))).alias("text")).withColumn("phrase", F.col("text"))
         result = {text: [] for text in texts}
-        for row in explode_words(rows, frame(spark, "lexicon", [{"word": w} for w in words]), cutter).sort("pos").collect():
+        lexicon = frame(spark, "lexicon", [{"word": word} for word in words])
+        for row in explode_words(rows, lexicon, cutter).sort("pos").collect():
             result[row.phrase].append(row.word)
         return result
 

@@ -97,7 +97,11 @@ def dimension_misses(lines: DataFrame, dimensions: dims.Dimensions) -> DataFrame
         fault = F.struct(F.lit(dim).alias("dim"), F.col(key).cast("string").alias("missing_id"))
         return F.when(F.col(f"has_{dim}").isNull(), fault)
 
-    parents = {"spu": ("spu_id", dims.SPUS), "trademark": ("tm_id", dims.BRANDS), "category3": ("category3_id", dims.CATEGORIES)}
+    parents = {
+        "spu": ("spu_id", dims.SPUS),
+        "trademark": ("tm_id", dims.BRANDS),
+        "category3": ("category3_id", dims.CATEGORIES),
+    }
     skus = dimensions(dims.SKUS)
     for dim, (key, table) in parents.items():
         skus = skus.join(dimensions(table).select(F.col("id").alias(key), F.lit(True).alias(f"has_{dim}")), key, "left")

@@ -42,7 +42,8 @@ def frequent_sku_sets(
         occurrences = _extend(occurrences, members[-1])
         counts = occurrences.groupBy(*members).agg(F.sum("copies").alias("order_ct"))
         if giants:
-            counts = _add_giants(counts.where(F.col("order_ct") + len(giants) >= needed), members, items.where(in_giant))
+            candidates = counts.where(F.col("order_ct") + len(giants) >= needed)
+            counts = _add_giants(candidates, members, items.where(in_giant))
         found.append(materialize(counts.where(F.col("order_ct") >= needed)))
         occurrences = occurrences.join(found[-1], members, "left_semi")
     return _with_lift(union_all(*found), popular, basket_ct)
@@ -50,7 +51,8 @@ def frequent_sku_sets(
 
 def _distinct_baskets(items: DataFrame) -> DataFrame:
     """Each basket once, with its ``copies``. Rare SKUs come first, which leaves a best-seller little to extend by."""
-    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("ct", "sku_id")))["sku_id"].alias("skus"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("ct", "sku_id")))["sku_id"]
+    baskets = items.groupBy("order_id").agg(rarest_first.alias("skus"))
     baskets = baskets.where(F.array_size("skus") > 1).groupBy("skus").agg(F.count("*").alias("copies"))
     return materialize(baskets).withColumn("taken", F.lit(0))
 
@@ -80,4 +82,5 @@ def _with_lift(sets: DataFrame, popular: DataFrame, basket_ct: int) -> DataFrame
         sets = sets.join(shares, member, "left")
         lift /= F.coalesce(f"{member}_share", F.lit(1.0))
     ascending = F.array_sort(F.array(*_MEMBERS))
-    return sets.select(*[ascending[i].alias(member) for i, member in enumerate(_MEMBERS)], "order_ct", lift.alias("lift"))
+    members = [ascending[place].alias(member) for place, member in enumerate(_MEMBERS)]
+    return sets.select(*members, "order_ct", lift.alias("lift"))

@@ -1,7 +1,7 @@
 """Graphs in the click log: devices linked by logins, and SKUs linked by browsing.
 
-Each round of an iteration is written to the shared scratch space, so plans stay short and a lost executor
-costs one round at most.
+Iterations write their progress to the shared scratch space, so plans stay short and a lost executor costs
+only the last few steps.
 """
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,14 @@ from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.visitors import timed_views
 from tillhouse.sources.folders import materialize
 
+_ITERATIONS_PER_CHECKPOINT = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the nodes of undirected edges ``a``-``b`` without loops: ``node`` and a label of its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or
-    itself, with the lowest hash. The graph shrinks by a constant share each round, whatever its diameter,
+    itself, with the lowest hash. The graph shrinks by a constant share each time, whatever its diameter,
     and a node with many links costs only a partial aggregate and a splittable join.
     """
     merges = []
@@ -59,37 +61,50 @@ def device_groups(views: DataFrame) -> DataFrame:
     return join_summary(devices.select("mid", "component"), groups, ["component"]).drop("component")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each ``node`` after exactly ``rounds`` rounds over edges ``source``, ``target``, ``weight``.
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of each ``node`` after exactly so many iterations over edges ``source``, ``target``, ``weight``.
 
-    What does not flow along an edge, by damping or for want of one, is shared evenly among all nodes. Since
-    scores add up to 1, that is 1 less what did flow.
+    A score is what flowed in along edges, plus an even share of all that did not flow. The even share is kept
+    as one more node, the null one. That makes an iteration a single join and sum, with no total to collect.
     """
     nodes = materialize(nodes)
-    node_ct = nodes.count()
-    if not node_ct:
-        return nodes.withColumn("score", F.lit(0.0))
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    passed_on = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(join_summary(edges, outflow, ["source"]).select("source", "target", passed_on))
+    node_ct = max(nodes.count(), 1)
+    shares = materialize(_flow_shares(nodes, edges, damping, node_ct))
+
+    even_share = F.lit(None).cast(nodes.schema["node"].dataType).alias("source")
+    held = nodes.sparkSession.range(1, numPartitions=1).select(even_share, F.lit(1 / node_ct).alias("amount"))
+    for done in range(1, iterations + 1):
+        flows = join_summary(shares, held, ["source"]).groupBy(F.col("target").alias("source"))
+        held = flows.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+        if done % _ITERATIONS_PER_CHECKPOINT == 0:
+            held = materialize(held)
+
+    score = F.coalesce("amount", F.lit(0.0)) + held.where(F.col("source").isNull()).agg(F.sum("amount")).scalar()
+    return nodes.join(held.withColumnRenamed("source", "node"), "node", "left").select("node", score.alias("score"))
 
-    inflow, even_share = nodes.withColumn("inflow", F.lit(0.0)), 1 / node_ct
-    for _ in range(rounds):
-        score = F.coalesce("inflow", F.lit(0.0)) + even_share
-        flows = shares.join(inflow.withColumnRenamed("node", "source"), "source", "left")
-        inflow = flows.groupBy(F.col("target").alias("node")).agg(F.sum(score * F.col("share")).alias("inflow"))
-        inflow = materialize(inflow)
-        even_share = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0.0)) / node_ct
-    scored = nodes.join(inflow, "node", "left")
-    return scored.select("node", (F.coalesce("inflow", F.lit(0.0)) + even_share).alias("score"))
 
+def _flow_shares(nodes: DataFrame, edges: DataFrame, damping: float, node_ct: int) -> DataFrame:
+    """The ``share`` of each ``source``'s amount that reaches each ``target``, the null node included."""
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    along_edges = join_summary(edges, outflow, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    left_over = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    to_all = nodes.toDF("source").join(outflow, "source", "left").select("source", (left_over / node_ct).alias("share"))
+    of_nodes = union_all(along_edges, to_all)
+    # Every node holds the even share, so it flows wherever any node's own amount does.
+    return union_all(of_nodes, of_nodes.groupBy("target").agg(F.sum("share").alias("share")))
 
-def browse_rank(views: DataFrame, rounds: int = 20) -> DataFrame:
+
+def browse_rank(views: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the clicked SKUs, where a device's step from one SKU to another on the same day is an edge."""
     clicks = timed_views(views).where(is_product_page())
     clicks = clicks.select("mid", local_day(F.col("ts")).alias("dt"), "ts", "seq", clicked_sku().alias("target"))
     browsing = Timeline.of(clicks.where(present("target")), ["mid", "dt"], ["ts", "seq"])
-    steps = browsing.with_earlier(previous=browsing.latest("target")).rows
-    steps = materialize(steps.groupBy(F.col("previous.target").alias("source"), "target").agg(F.count("*").alias("weight")))
-    nodes = steps.select(F.col("target").alias("node")).distinct()
-    return page_rank(nodes, steps.where(F.col("source") != F.col("target")), rounds).withColumnRenamed("node", "sku_id")
+    steps = materialize(
+        browsing.with_earlier(previous=browsing.latest("target"))
+        .rows.groupBy(F.col("previous.target").alias("source"), "target")
+        .agg(F.count("*").alias("weight"))
+    )
+    nodes, edges = steps.select(F.col("target").alias("node")).distinct(), steps.where("source != target")
+    return page_rank(nodes, edges, iterations).withColumnRenamed("node", "sku_id")

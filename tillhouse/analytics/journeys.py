@@ -68,7 +68,9 @@ def page_transitions(views: DataFrame) -> DataFrame:
 def landing_bounce_rates(views: DataFrame) -> DataFrame:
     """Entries, bounces and bounce rate per channel and landing page."""
     entries = judge_entries(views, F.col("common.ch").alias("ch"), F.col("page.page_id").alias("landing_page"))
-    counts = entries.groupBy("ch", "landing_page").agg(F.count("*").alias("sv_ct"), F.count_if("bounced").alias("uj_ct"))
+    counts = entries.groupBy("ch", "landing_page").agg(
+        F.count("*").alias("sv_ct"), F.count_if("bounced").alias("uj_ct")
+    )
     return counts.withColumn("bounce_pct", bounce_percent(F.col("uj_ct"), F.col("sv_ct")).cast("decimal(5,2)"))
 
 
@@ -183,7 +185,9 @@ def traffic_cube(views: DataFrame) -> DataFrame:
         timed_views(views)
         .groupBy(_day(), "mid", *segment())
         .agg(
-            F.count("*").alias("pv_ct"), F.count_if(is_entry()).alias("sv_ct"), total("page.during_time").alias("dur_sum")
+            F.count("*").alias("pv_ct"),
+            F.count_if(is_entry()).alias("sv_ct"),
+            total("page.during_time").alias("dur_sum"),
         )
         .repartition("dt", "mid")
     )

@@ -99,7 +99,7 @@ def recommend_skus(views: DataFrame, split_day: date, limit: int = 10) -> DataFr
     depths = seen.groupBy("user_id").agg((F.count("*") + limit).alias("depth"))
     lists = union_all(join_summary(seen.withColumnRenamed("sku_id", "origin"), depths, ["user_id"]), depths)
     lists = join_summary(lists, offers.groupBy("origin").agg(F.count("*").alias("length")), ["origin"])
-    places = lists.select("user_id", "origin", F.explode(F.sequence(F.lit(1), F.least("depth", "length"))).alias("place"))
+    places = lists.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("depth", "length"))))
     unseen = (
         union_all(join_summary(places, offers, ["origin", "place"]), seen.withColumn("is_seen", F.lit(True)))
         .groupBy("user_id", "sku_id")
@@ -145,8 +145,8 @@ def buyer_segments(order_info: DataFrame, as_of: date, segments: int = 5) -> Dat
         )
     )
     raw = {"recency": F.col("recency_days"), "frequency": F.log1p("order_ct"), "spend": _log_amount("amount")}
-    moments = buyers.agg(*[F.struct(F.avg(value), F.stddev_pop(value)).alias(name) for name, value in raw.items()]).first()
-    scaled = {name: (raw[name] - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread}
+    moments = buyers.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in raw.values()]).first()
+    scaled = {name: (raw[name] - mean) / spread for name, (mean, spread) in zip(raw, moments) if spread}
     if not scaled:
         return buyers.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(buyers.withColumns(scaled))

@@ -47,7 +47,8 @@ def sku_scorecard(product_measures: DataFrame) -> DataFrame:
     )
     return totals.select(
         "sku_id",
-        *("display_ct", "click_ct", "favor_ct", "cart_ct", "order_ct", "paid_order_ct", "refund_order_ct", "comment_ct"),
+        *("display_ct", "click_ct", "favor_ct", "cart_ct"),
+        *("order_ct", "paid_order_ct", "refund_order_ct", "comment_ct"),
         F.try_divide("click_ct", "display_ct").alias("click_rate"),
         F.try_divide("paid_order_ct", "order_ct").alias("pay_rate"),
         F.try_divide("refund_order_ct", "order_ct").alias("refund_rate"),
@@ -127,7 +128,8 @@ def action_conversion(
     events = materialize(union_all(wishes, bought).where(present("user_id", "sku_id")))
 
     # Looking ahead. A purchase has no kind and so comes first among the events of its second.
-    ahead = Timeline.of(events.withColumn("back_ts", descending("ts")), ["user_id", "sku_id"], ["back_ts", "kind", "id"])
+    events = events.withColumn("back_ts", descending("ts"))
+    ahead = Timeline.of(events, ["user_id", "sku_id"], ["back_ts", "kind", "id"])
     ahead = ahead.with_earlier(purchase=highest(F.when(F.col("kind").isNull(), F.col("back_ts"))))
     converted = descending("purchase") - F.col("ts") <= millis(within)
     return (

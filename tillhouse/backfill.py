@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import day_start, millis
 from tillhouse.operators import measures, orders, summaries
-from tillhouse.operators.dimensions import Dimensions, input_dimensions, with_province
+from tillhouse.operators.dimensions import Dimensions, dimensions_at, with_province
 from tillhouse.operators.relational import union_all
 from tillhouse.operators.visitors import BOUNCE_TIMEOUT, timed_views
 from tillhouse.operators.words import search_phrases
+from tillhouse.schemas import LEXICON
 from tillhouse.session import in_parallel
 from tillhouse.sources.folders import Location
-from tillhouse.sources.inputs import check_inputs, read_input
+from tillhouse.sources.inputs import check_inputs, input_path, read_input
 from tillhouse.sources.tables import Table
 
 _FACTS = ("order_info", "order_detail", "payment_info", "sku_actions")
@@ -26,13 +27,16 @@ _FACTS = ("order_info", "order_detail", "payment_info", "sku_actions")
 class History:
     """The input tables, narrowed to what the days from ``first_day`` to ``last_day`` depend on.
 
-    The bounds are plain comparisons on stored columns, so that Parquet skips the rest.
+    The bounds are plain comparisons on stored columns, so that Parquet skips the rest. Dimensions and
+    lexicon are the ones in ``data_dir`` unless other paths are given.
     """
 
     spark: SparkSession
     data_dir: str
     first_day: date | None = None
     last_day: date | None = None
+    dimensions_path: str | None = None
+    lexicon_path: str | None = None
 
     def views(self) -> DataFrame:
         """The days' page views, and those just after that may save an entry from bouncing."""
@@ -58,13 +62,13 @@ class History:
         return orders.stored_lines(self.facts("order_info"), self.facts("order_detail"))
 
     def product_measures(self) -> DataFrame:
-        return measures.stored_product_measures(self.views(), *map(self.facts, _FACTS))
+        return union_all(measures.page_measures(self.views()), measures.stored_trade_measures(*map(self.facts, _FACTS)))
 
     def dimensions(self) -> Dimensions:
-        return input_dimensions(Location(self.spark, self.data_dir))
+        return dimensions_at(Location(self.spark, self.dimensions_path or self.data_dir))
 
     def lexicon(self) -> DataFrame:
-        return read_input(self.spark, self.data_dir, "lexicon")
+        return self.spark.read.schema(LEXICON).parquet(self.lexicon_path or input_path(self.data_dir, "lexicon"))
 
 
 def visitor_stats(history: History) -> DataFrame:
@@ -119,13 +123,18 @@ def backfill(
     first_day: date | None = None,
     last_day: date | None = None,
     tables: Sequence[str] = tuple(SUMMARIES),
+    dimensions: str | None = None,
+    lexicon: str | None = None,
 ) -> None:
     """Rebuild the summary tables for a range of days, by default all, with no row dropped as late.
 
     Each table switches to its new days in one step and keeps all others, so a run can be stopped and repeated.
+    ``dimensions``, such as the live store, and ``lexicon`` take the place of those in ``data_dir``.
     """
-    check_inputs(spark, data_dir, *sorted({name for table in tables for name in SUMMARIES[table].inputs}))
-    history = History(spark, data_dir, first_day, last_day)
+    inputs = {name for table in tables for name in SUMMARIES[table].inputs}
+    elsewhere = {"dim_sku_info": dimensions, "dim_base": dimensions, "lexicon": lexicon}
+    check_inputs(spark, data_dir, *sorted(name for name in inputs if not elsewhere.get(name)))
+    history = History(spark, data_dir, first_day, last_day, dimensions, lexicon)
     first, last = first_day or date.min, last_day or date.max
 
     def rebuild(name: str) -> None:
@@ -143,7 +152,10 @@ def control_totals(spark: SparkSession, *, warehouse: str, tables: Sequence[str]
 
     def totals(name: str) -> DataFrame:
         rows = Table(Location(spark, warehouse) / name).read()
-        amounts = [money_total(c if c in rows.columns else F.lit(0)).alias(c) for c in ("order_amount", "payment_amount")]
+        amounts = [
+            money_total(amount if amount in rows.columns else F.lit(0)).alias(amount)
+            for amount in ("order_amount", "payment_amount")
+        ]
         return rows.groupBy(F.lit(name).alias("summary_table"), "dt").agg(
             F.count("*").alias("row_ct"),
             F.count_distinct("stt").alias("window_ct"),

@@ -11,7 +11,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import backfill, commands
+from tillhouse import backfill, commands, details
 from tillhouse.analytics import lifetime
 from tillhouse.session import build_session
 from tillhouse.sources.folders import Location
@@ -51,6 +51,7 @@ STREAMING_JOBS = (
 )
 
 BATCH_JOBS = (
+    details.rebuild_details,
     backfill.backfill,
     backfill.control_totals,
     lifetime.merge_sku_totals,
@@ -114,6 +115,7 @@ def _streaming_options() -> argparse.ArgumentParser:
     parser.add_argument("--trigger-every", type=duration, default=Runner.trigger_every)
     parser.add_argument("--batch-limit", type=int, help="most files or Kafka records per input and micro-batch")
     parser.add_argument("--idle-after", type=duration, help="assume that no input lags the wall clock by more")
+    parser.add_argument("--max-clock-lead", type=duration, default=Runner.max_clock_lead)
     return parser
 
 
@@ -149,10 +151,8 @@ def _runner(spark: SparkSession, given: argparse.Namespace) -> Runner:
         broker = KafkaBroker(spark, given.kafka, given.kafka_options)
     else:
         broker = FolderBroker(Location(spark, given.topics))
-    checkpoints = Location(spark, given.checkpoints)
-    return Runner(
-        broker, checkpoints, given.mode, given.keep_late, given.trigger_every, given.batch_limit, given.idle_after
-    )
+    settings = ("mode", "keep_late", "trigger_every", "batch_limit", "idle_after", "max_clock_lead")
+    return Runner(broker, Location(spark, given.checkpoints), **{name: getattr(given, name) for name in settings})
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -72,8 +72,12 @@ class DimensionTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        names = self.definition.columns
-        return self._live_rows().select(*[F.col(f"value_{i}").alias(name) for i, name in enumerate(names)])
+        # Taking the key from row_key lets a filter on it run before the merge.
+        stored = {
+            name: "row_key" if name == self.definition.key else f"value_{i}"
+            for i, name in enumerate(self.definition.columns)
+        }
+        return self._live_rows().select(*stored.values()).toDF(*stored)
 
     def cells(self) -> DataFrame:
         """The current non-null values as ``sink_table``, ``row_key``, ``column_name`` and ``column_value``."""

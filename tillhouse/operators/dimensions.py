@@ -1,6 +1,6 @@
 """Looking facts up in the dimensions.
 
-No lookup forces a broadcast. Spark broadcasts a dimension while its measured size allows, and otherwise
+No dimension is broadcast by force. Spark broadcasts one while its measured size allows, and otherwise
 shuffles it and splits the hot keys.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import amount, whole_number
 from tillhouse.functions.times import age_years, parse_date
 from tillhouse.operators.dimension_store import DimensionStore
+from tillhouse.operators.relational import MAX_BROADCAST_ROWS
 from tillhouse.schemas import DIM_SKU_INFO, DIM_USER_INFO, TEXT
 from tillhouse.sources.folders import Location
-from tillhouse.sources.inputs import input_path, read_input
+from tillhouse.sources.inputs import read_input
 
 USERS = "dim_user_info"
 SKUS = "dim_sku_info"
@@ -68,13 +69,29 @@ def stored_dimensions(store: DimensionStore) -> Dimensions:
 
 def dimensions_at(folder: Location) -> Dimensions:
     """The dimensions in a folder, which holds either the input tables or a dimension store."""
-    if Location(folder.spark, input_path(folder.path, SKUS)).exists():
+    if folder.glob("dim_*.parquet"):
         return input_dimensions(folder)
     if not folder.exists():
         raise FileNotFoundError(f"no dimensions at {folder.path}")
     return stored_dimensions(DimensionStore(folder))
 
 
+def needed_by(dimensions: Dimensions, facts: DataFrame, fact_count: int) -> Dimensions:
+    """The dimensions with users and SKUs cut down to those of a micro-batch, if that is small enough to broadcast.
+
+    A dimension far larger than the batch is then only scanned, and neither merged nor shuffled.
+    """
+
+    def read(name: str) -> DataFrame:
+        key = {USERS: "user_id", SKUS: "sku_id"}.get(name)
+        if key is None or fact_count > MAX_BROADCAST_ROWS:
+            return dimensions(name)
+        wanted = facts.select(F.col(key).cast(TEXT).alias("id"))
+        return dimensions(name).join(F.broadcast(wanted), "id", "left_semi")
+
+    return read
+
+
 def numeric_id() -> Column:
     """The integer whose decimal text is a dimension row's ``id``; '007' is no such text."""
     number = F.col("id").try_cast("bigint")

@@ -63,32 +63,48 @@ def new_visitor_claims(records: DataFrame) -> DataFrame:
     return claims.select("event.common.mid", "seq")
 
 
-def split_log(records: DataFrame, upheld_claims: DataFrame) -> DataFrame:
-    """Turn raw lines into rows of ``log_type`` 'start', 'page', 'display' or 'dirty', with JSON in ``value``.
-
-    A line keeps its claim to be a new visitor only if its ``seq`` is in ``upheld_claims``. Only lines that
-    lose their claim are rewritten, and fields that the warehouse does not know always pass through.
-    """
+def _judged_lines(records: DataFrame, upheld_claims: DataFrame) -> DataFrame:
+    """Parsed lines with their ``kind`` and repaired ``is_new``; a claim stands only if its ``seq`` is upheld."""
     lines = parse_log(records.join(upheld_claims.select("seq", F.lit(True).alias("upheld")), "seq", "left"))
     usable = F.col("reason").isNull()
     refuted = usable & (F.col("event.common.is_new") == "1") & F.col("upheld").isNull()
     is_start = F.coalesce("event.start", F.lit("")) != ""
-    is_rewritten = refuted | (F.array_size("event.displays") > 0)
-    lines = with_parsed(lines, "document", F.when(is_rewritten, F.try_parse_json("value"))).withColumns(
+    return lines.withColumns(
         {
+            "refuted": refuted,
             "is_new": F.when(refuted, "0").otherwise(F.col("event.common.is_new")),
             "kind": F.when(~usable, "dirty").when(is_start, "start").otherwise("page"),
-            "line": F.when(refuted, _as_returning_visitor(F.col("document"))).otherwise(F.col("value")),
         }
     )
+
+
+def split_log(records: DataFrame, upheld_claims: DataFrame) -> DataFrame:
+    """Turn raw lines into rows of ``log_type`` 'start', 'page', 'display' or 'dirty', with JSON in ``value``.
+
+    A line keeps its claim to be a new visitor only if its ``seq`` is in ``upheld_claims``. Only lines that
+    lose their claim are rewritten, and fields that the warehouse does not know always pass through.
+    """
+    refuted = F.col("refuted")
+    document = F.when(refuted | (F.array_size("event.displays") > 0), F.try_parse_json("value"))
+    lines = with_parsed(_judged_lines(records, upheld_claims), "document", document)
+
+    line = F.when(refuted, _as_returning_visitor(F.col("document"))).otherwise(F.col("value"))
     displays = F.coalesce(F.when(F.col("kind") == "page", _displays_as_json()), F.array())
     parts = lines.select(
-        "seq", "timestamp", "kind", "reason", F.posexplode(F.concat(F.array("line"), displays)).alias("pos", "value")
+        "seq", "timestamp", "kind", "reason", F.posexplode(F.concat(F.array(line), displays)).alias("pos", "value")
     )
     log_type = F.when(F.col("pos") > 0, "display").otherwise(F.col("kind"))
     return parts.select("seq", "timestamp", log_type.alias("log_type"), "reason", "value")
 
 
+def cleaned_views(records: DataFrame) -> DataFrame:
+    """The page views that cleaning finds in a stored raw log, as a table of ``schemas.PAGE_LOG``."""
+    upheld = new_visitor_claims(records).groupBy("mid").agg(F.min("seq").alias("seq"))
+    pages = _judged_lines(records, upheld).where(F.col("kind") == "page")
+    repaired = pages.withColumn("event", F.col("event").withField("common.is_new", F.col("is_new")))
+    return _as_views(repaired).drop("value")
+
+
 def _with_fields(fields: Column, **values: Column) -> Column:
     """A JSON object, held as a map of variants, with some fields set."""
     kept = F.map_filter(F.coalesce(fields, F.create_map().cast(_OBJECT)), lambda name, _: ~name.isin(*values))
@@ -120,8 +136,12 @@ def _displays_as_json() -> Column:
 
 def decode_views(records: DataFrame) -> DataFrame:
     """JSON page views in the columns of ``schemas.PAGE_LOG``, with the record's ``value`` kept beside them."""
+    return _as_views(_with_event(records))
+
+
+def _as_views(events: DataFrame) -> DataFrame:
     common = F.col("event.common")
-    return _with_event(records).select(
+    return events.select(
         "seq",
         F.coalesce(common["mid"], F.col("event.mid")).alias("mid"),
         common.dropFields("mid").alias("common"),

@@ -108,18 +108,18 @@ def payment_measures(lines: DataFrame) -> DataFrame:
     return _product_measures(lines, "payment", F.col("sku_id"), **values)
 
 
-def stored_product_measures(
-    views: DataFrame, order_info: DataFrame, order_detail: DataFrame, payment_info: DataFrame, actions: DataFrame
+def page_measures(views: DataFrame) -> DataFrame:
+    """The product measures of page views: displays and clicks."""
+    return union_all(display_measures(views), click_measures(views))
+
+
+def stored_trade_measures(
+    order_info: DataFrame, order_detail: DataFrame, payment_info: DataFrame, sku_actions: DataFrame
 ) -> DataFrame:
-    """All product measures of the stored page views and facts."""
+    """The product measures of the stored fact tables."""
     lines = stored_lines(order_info, order_detail)
-    return union_all(
-        display_measures(views),
-        click_measures(views),
-        action_measures(actions),
-        order_measures(lines),
-        payment_measures(paid_lines(payment_info, lines)),
-    )
+    paid = paid_lines(payment_info, lines)
+    return union_all(action_measures(sku_actions), order_measures(lines), payment_measures(paid))
 
 
 def one_row_per_event(measures: DataFrame) -> DataFrame:

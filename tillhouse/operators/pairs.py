@@ -20,7 +20,9 @@ def header_side(order_info: DataFrame) -> DataFrame:
 
 def line_side(order_detail: DataFrame) -> DataFrame:
     shown = F.struct(
-        F.col("id").alias("detail_id"), F.col("order_id").alias("line_order_id"), F.col("create_time").alias("line_time")
+        F.col("id").alias("detail_id"),
+        F.col("order_id").alias("line_order_id"),
+        F.col("create_time").alias("line_time"),
     )
     return timed(order_detail).select("order_id", "seq", "ts", shown.alias("line"))
 

@@ -81,7 +81,8 @@ ORDER_AMOUNT_RECONCILIATION_SQL = f"""
 SELECT * EXCLUDE (has_payment), lines_amount <> total_amount AS lines_differ,
        has_payment AND paid_amount <> total_amount AS payments_differ, refund_amount > paid_amount AS over_refunded
 FROM (SELECT DISTINCT id AS order_id, coalesce(total_amount, 0)::DECIMAL(16,2) AS total_amount,
-             ({_order_sum('split_total_amount', 'order_detail')} + coalesce(feight_fee, 0))::DECIMAL(26,2) AS lines_amount,
+             ({_order_sum('split_total_amount', 'order_detail')} + coalesce(feight_fee, 0))::DECIMAL(26,2)
+                 AS lines_amount,
              {_order_sum('total_amount', 'payment_info')} AS paid_amount,
              {_order_sum('refund_amount', "sku_actions WHERE kind = 'refund'")} AS refund_amount,
              EXISTS (FROM payment_info p WHERE p.order_id = o.id) AS has_payment

@@ -185,7 +185,8 @@ LIVE_SKU_LOOKUP_STREAM_SQL = f"""
 SELECT * EXCLUDE (price), {sql.money('price')} AS sku_price FROM (
     SELECT l.seq, detail_id, sku_id, coalesce(arg_max(e.new->>'sku_name', e.seq), any_value(s.sku_name)) AS sku_name,
            coalesce(arg_max(e.new->>'price', e.seq), any_value(s.price)) AS price
-    FROM (SELECT seq, {sql.whole(sql.field('new', 'id'))} AS detail_id, {sql.whole(sql.field('new', 'sku_id'))} AS sku_id
+    FROM (SELECT seq, {sql.whole(sql.field('new', 'id'))} AS detail_id,
+                 {sql.whole(sql.field('new', 'sku_id'))} AS sku_id
           FROM {sql.CHANGES} WHERE table_name = 'order_detail' AND change_type = 'insert') l
     LEFT JOIN (FROM {sql.CHANGES} WHERE table_name = 'sku_info' AND change_type IN ('insert', 'update')) e
     ON (e.new->>'id') = sku_id::VARCHAR AND e.seq < l.seq

@@ -46,7 +46,8 @@ def dim_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DIM_STORE_STREAM_SQL = f"""
 WITH defined AS ({DIM_TABLE_DEFINITIONS_SQL}), cells AS (
-    SELECT seq, sink_table, column_name, is_key, new->>column_name AS cell FROM {sql.ROUTED} JOIN defined USING (sink_table)
+    SELECT seq, sink_table, column_name, is_key, new->>column_name AS cell
+    FROM {sql.ROUTED} JOIN defined USING (sink_table)
     WHERE sink_type = 'hbase' AND list_contains(listed, column_name) AND cell IS NOT NULL
 )
 SELECT c.sink_table, k.cell AS row_key, c.column_name, arg_max(c.cell, c.seq) AS column_value

@@ -70,7 +70,8 @@ def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 DEVICE_RETENTION_SQL = f"""
 WITH visits AS (SELECT mid, dt, min(dt) OVER (PARTITION BY mid) AS cohort_day FROM {sql.VIEWS} WHERE is_entry)
 SELECT *, device_ct / cohort_size AS retention
-FROM (SELECT cohort_day, (dt - cohort_day)::INT AS day_offset, count(DISTINCT mid) AS device_ct FROM visits GROUP BY ALL)
+FROM (SELECT cohort_day, (dt - cohort_day)::INT AS day_offset, count(DISTINCT mid) AS device_ct
+      FROM visits GROUP BY ALL)
 JOIN (SELECT cohort_day, count(DISTINCT mid) AS cohort_size FROM visits GROUP BY ALL) USING (cohort_day)
 """
 
@@ -81,8 +82,8 @@ def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISPLAY_CLICK_THROUGH_SQL = f"""
-SELECT page_id, pos::INT AS pos, count(*) AS display_ct, count(*) FILTER ({sql.whole('shown.item')} = opened) AS click_ct,
-       click_ct / display_ct AS click_rate
+SELECT page_id, pos::INT AS pos, count(*) AS display_ct,
+       count(*) FILTER ({sql.whole('shown.item')} = opened) AS click_ct, click_ct / display_ct AS click_rate
 FROM (SELECT page_id, opened, unnest(displays) AS shown, generate_subscripts(displays, 1) AS pos
       FROM (SELECT *, lead(clicked) OVER (PARTITION BY mid ORDER BY ts, seq) AS opened FROM {sql.VIEWS}))
 WHERE shown.item_type = 'sku_id' AND {sql.whole('shown.item')} IS NOT NULL GROUP BY page_id, pos
@@ -100,7 +101,9 @@ _DEVICE_PEAKS = f"""
     FROM (SELECT *, count(*) OVER (PARTITION BY mid ORDER BY ts RANGE 59999 PRECEDING) AS density FROM {sql.VIEWS})
     GROUP BY mid"""
 
-BUSY_DEVICES_SQL = f"SELECT rank_no, * EXCLUDE (rank_no) FROM {sql.ranked(_DEVICE_PEAKS, 'true', 'peak_ct DESC, mid', 50)}"
+BUSY_DEVICES_SQL = f"""
+SELECT rank_no, * EXCLUDE (rank_no) FROM {sql.ranked(_DEVICE_PEAKS, 'true', 'peak_ct DESC, mid', 50)}
+"""
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:

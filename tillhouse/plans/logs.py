@@ -56,6 +56,22 @@ FROM lines, unnest(json_extract(doc, '$.displays[*]')) WITH ORDINALITY d(shown,
 """
 
 
+def page_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page views of the stored raw log, cleaned in batch exactly as the live job would."""
+    views = logs.cleaned_views(logs.log_records(read_input(spark, data_dir, "app_log")))
+    return views.select("seq", "mid", "ts", "common.*", "page.*", F.array_size("displays").alias("display_ct"))
+
+
+PAGE_LOG_BACKFILL_SQL = f"""
+SELECT seq, mid, ts, doc->>'$.common.ar' AS ar, doc->>'$.common.ba' AS ba, doc->>'$.common.ch' AS ch, is_new,
+       doc->>'$.common.md' AS md, doc->>'$.common.os' AS os, doc->>'$.common.uid' AS uid, doc->>'$.common.vc' AS vc,
+       doc->>'$.page.page_id' AS page_id, doc->>'$.page.last_page_id' AS last_page_id, doc->>'$.page.item' AS item,
+       doc->>'$.page.item_type' AS item_type, {sql.whole(sql.field('doc', 'page.during_time'))} AS during_time,
+       if(json_type(doc, '$.displays') = 'ARRAY', json_array_length(doc, '$.displays'), NULL)::INT AS display_ct
+FROM {sql.GOOD_LOG_LINES} WHERE NOT is_start
+"""
+
+
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that cleaning cannot use, each with its reason, as stored by arrival day."""
     unusable = logs.quarantined_lines(logs.log_records(read_input(spark, data_dir, "app_log")))
@@ -120,7 +136,9 @@ def unique_visit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.select("mid", local_day(F.col("ts")).alias("dt"), "seq", "ts", "page.page_id", *segment())
 
 
-UNIQUE_VISIT_STREAM_SQL = f"SELECT mid, dt, seq, ts, page_id, vc, ch, ar, is_new FROM {sql.JUDGED_VIEWS} WHERE is_unique"
+UNIQUE_VISIT_STREAM_SQL = f"""
+SELECT mid, dt, seq, ts, page_id, vc, ch, ar, is_new FROM {sql.JUDGED_VIEWS} WHERE is_unique
+"""
 
 
 def bounce_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def report_gmv(spark: SparkSession, data_dir: str, always: Sequence[date] = REPO
 REPORT_GMV_SQL = f"""
 SELECT dt, {sql.money_sum('total_amount')} AS gmv FROM (
     SELECT dt, total_amount FROM {sql.LINES} WHERE sku_id IS NOT NULL
-    UNION ALL SELECT unnest(generate_series(DATE '{REPORT_DAYS[0]}', DATE '{REPORT_DAYS[-1]}', INTERVAL 1 DAY))::DATE, 0)
+    UNION ALL
+    SELECT unnest(generate_series(DATE '{REPORT_DAYS[0]}', DATE '{REPORT_DAYS[-1]}', INTERVAL 1 DAY))::DATE, 0)
 GROUP BY dt
 """
 
@@ -124,4 +125,6 @@ def report_top_keywords(spark: SparkSession, data_dir: str, limit: int = 20) ->
 _DAILY_WORDS = f"""
     SELECT dt, word AS keyword, count(*) * 10 AS ct FROM {sql.words(sql.SEARCHES)} WHERE ts IS NOT NULL GROUP BY ALL"""
 
-REPORT_TOP_KEYWORDS_SQL = f"SELECT dt, rank_no, keyword, ct FROM {sql.ranked(_DAILY_WORDS, 'dt', 'ct DESC, keyword', 20)}"
+REPORT_TOP_KEYWORDS_SQL = f"""
+SELECT dt, rank_no, keyword, ct FROM {sql.ranked(_DAILY_WORDS, 'dt', 'ct DESC, keyword', 20)}
+"""

@@ -66,8 +66,10 @@ def sales_by_age_gender(spark: SparkSession, data_dir: str, age_on: date = AS_OF
 SALES_BY_AGE_GENDER_SQL = f"""
 SELECT CASE WHEN born <= DATE '{AS_OF}' THEN (DATE '{AS_OF}' - born) // 3650 * 10 END::INT AS age_band, gender,
        count(DISTINCT user_id) AS buyer_ct, count(DISTINCT order_id) AS order_ct,
-       {sql.money_sum('split_total_amount')} AS amount, {sql.money_sum('if(paid, split_total_amount, 0)')} AS paid_amount
-FROM (SELECT *, EXISTS (FROM {sql.PAYMENTS} p WHERE p.order_id = l.order_id AND p.ts - l.ts BETWEEN 0 AND 900000) AS paid
+       {sql.money_sum('split_total_amount')} AS amount,
+       {sql.money_sum('if(paid, split_total_amount, 0)')} AS paid_amount
+FROM (SELECT *, EXISTS (FROM {sql.PAYMENTS} p WHERE p.order_id = l.order_id
+                        AND p.ts - l.ts BETWEEN 0 AND 900000) AS paid
       FROM {sql.DISTINCT_LINES} l)
 LEFT JOIN {sql.USERS} ON id = user_id::VARCHAR GROUP BY ALL
 """
@@ -109,7 +111,8 @@ WITH items AS (
     SELECT *, count(DISTINCT order_id) OVER () AS n, count(*) OVER (PARTITION BY sku_id) AS ct
     FROM (SELECT DISTINCT order_id, sku_id FROM order_detail WHERE order_id NOTNULL AND sku_id NOTNULL)
 ), pairs AS (
-    SELECT a.order_id, a.n, a.sku_id AS sku_a, b.sku_id AS sku_b, NULL::BIGINT AS sku_c, a.ct / a.n * b.ct / a.n AS chance
+    SELECT a.order_id, a.n, a.sku_id AS sku_a, b.sku_id AS sku_b, NULL::BIGINT AS sku_c,
+           a.ct / a.n * b.ct / a.n AS chance
     FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
 ), triples AS (
     SELECT p.* REPLACE (sku_id AS sku_c, chance * ct / p.n AS chance)
@@ -127,8 +130,8 @@ def sku_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKU_TOTALS_MERGE_SQL = f"""
-SELECT sku_id, count(*) AS line_ct, {sql.count_sum('sku_num')} AS units, {sql.money_sum('split_total_amount')} AS amount,
-       min(create_time) AS first_time, max(create_time) AS last_time
+SELECT sku_id, count(*) AS line_ct, {sql.count_sum('sku_num')} AS units,
+       {sql.money_sum('split_total_amount')} AS amount, min(create_time) AS first_time, max(create_time) AS last_time
 FROM (SELECT DISTINCT * FROM order_detail UNION ALL SELECT {sql.typed_fields(ORDER_DETAIL)}, seq
       FROM {sql.CHANGES} WHERE table_name = 'order_detail' AND change_type = 'insert')
 WHERE sku_id IS NOT NULL AND {sql.moment('create_time')} IS NOT NULL GROUP BY sku_id

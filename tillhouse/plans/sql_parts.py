@@ -1,4 +1,4 @@
-"""DuckDB expressions and subqueries that several reference statements share.
+"""DuckDB expressions and subqueries that the queries' SQL statements share.
 
 They say what is meant in the plainest way, with no regard for scale, and share no logic with the Spark side.
 """
@@ -75,7 +75,8 @@ def as_object(text: str) -> str:
 WINDOW_BOUNDS = f"{time_text(floor_to('ts', 10000))} AS stt, {time_text(floor_to('ts', 10000) + ' + 10000')} AS edt"
 
 ALL_VIEWS = f"""(
-    SELECT seq, mid, ts, {day('ts')} AS dt, common.*, page.*, displays, coalesce(page.last_page_id, '') = '' AS is_entry,
+    SELECT seq, mid, ts, {day('ts')} AS dt, common.*, page.*, displays,
+           coalesce(page.last_page_id, '') = '' AS is_entry,
            CASE WHEN page.page_id = 'good_detail' AND page.item_type = 'sku_id' THEN {whole('page.item')} END AS clicked
     FROM page_log)"""
 

@@ -53,6 +53,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._handle))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self) -> str | None:
+        """The greatest of :meth:`names`, found without bringing a long listing into this process."""
+        in_order = self._files.globStatus((self / "[^._]*")._handle)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def glob(self, pattern: str) -> list["Location"]:
         matches = self._files.globStatus((self / pattern)._handle) or []
         return [Location(self.spark, match.getPath().toString()) for match in matches]

@@ -60,8 +60,8 @@ class Table:
     def manifest(self) -> Manifest | None:
         """The current version, or None if the table does not exist."""
         folder = self.root / "_manifests"
-        names = folder.names()
-        return Manifest(**json.loads((folder / names[-1]).read_text())) if names else None
+        newest = folder.last_name()
+        return Manifest(**json.loads((folder / newest).read_text())) if newest else None
 
     def create(self, schema: StructType, properties: Mapping | None = None) -> "Table":
         """Create the table, empty, unless it exists."""

@@ -118,7 +118,8 @@ class KafkaBroker:
 
     def read(self, *topics: str) -> DataFrame:
         chosen = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
-        return from_kafka(self.spark.read.format("kafka").options(**self._options(), **chosen).load())
+        options = self._options() | chosen | {"startingOffsets": "earliest"}
+        return from_kafka(self.spark.read.format("kafka").options(**options).load())
 
     def publish(self, records: DataFrame, commit: Commit) -> None:
         to_kafka(records).write.format("kafka").options(**self._options()).save()

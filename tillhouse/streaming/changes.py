@@ -1,6 +1,5 @@
 """Streaming jobs on the database change feed: ingest, routing, the dimension store and mirrors."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import Literal
@@ -23,8 +22,6 @@ from tillhouse.streaming import names
 from tillhouse.streaming.firsts import first_arrivals, first_rows
 from tillhouse.streaming.runner import Job, MicroBatch, Runner
 
-logger = logging.getLogger(__name__)
-
 # How long, in capture time, a job knows a record again. One that is older still is reported as late.
 REDELIVERY_HORIZON = timedelta(days=1)
 
@@ -40,8 +37,8 @@ def _each_new_record(job: Job, records: DataFrame, time: str, remember: timedelt
         numbered = first_rows(batch).distinct()
         handle(numbered.unionByName(batch["rows"].where(F.col("seq").isNull())), batch.commit)
 
-    keys = job.expiring(records.where(F.col("seq").isNotNull()), time, remember)
-    job.each_batch(deduplicate, "update", rows=records, firsts=first_arrivals(keys, "seq", time))
+    keys = job.expiring(records.where(F.col("seq").isNotNull()), F.unix_millis(time), remember)
+    job.each_batch(deduplicate, "update", rows=records, firsts=first_arrivals(keys, "seq", "event_time"))
 
 
 def _captured(job: Job, path: str, databases: Sequence[str], tables: Sequence[str]) -> DataFrame:
@@ -107,7 +104,7 @@ def route_changes(
     """Send each change to the fact topic or dimension that its rule names. Rules are read anew for every batch.
 
     A fact topic gets only the listed fields. Dimension changes go on to the job that keeps the dimension
-    store. Changes that no rule sends anywhere are counted in the log and kept in ``unrouted``, as are facts
+    store. Changes that no rule sends anywhere are reported in ``unrouted`` with the reason, as are facts
     whose rule names no legal topic. ``changes`` is a topic of envelopes or a table of captured records.
     """
     job = runner.job("route-changes")
@@ -125,13 +122,8 @@ def route_changes(
             F.when(is_fact, sink_table).when(is_dimension, dimension_changes).otherwise(unrouted),
             F.when(is_fact, F.to_json("data")).otherwise(feed.envelope()),
             **{name: F.col(name) for name in ("table_name", "change_type", "sink_type", "sink_table", "reason")},
-        ).persist()
-        try:
-            runner.broker.publish(records, commit)
-            if lost := records.where(F.col("headers")["reason"].isNotNull()).count():
-                logger.warning("%d changes of batch %d have no destination; see %s", lost, commit.number, unrouted)
-        finally:
-            records.unpersist()
+        )
+        runner.broker.publish(records, commit)
 
     if is_topic(changes):
         records = job.records(changes).drop("headers")

@@ -8,7 +8,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import StrEnum
-from functools import cached_property, reduce
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.documents import decode
-from tillhouse.functions.times import event_time, interval, millis
+from tillhouse.functions.times import MINUTE_MS, event_time, floor_to, interval, millis
+from tillhouse.operators.relational import union_all
 from tillhouse.schemas import struct_of
 from tillhouse.session import configured, in_parallel, is_local
 from tillhouse.sources.folders import Location, scratch_folder, unique_name
@@ -73,7 +75,8 @@ class Runner:
     ``keep_late`` overrides every job's allowed disorder, so that nothing is dropped and nothing closes
     before a drain. ``batch_limit`` caps the files, or Kafka records, per input and micro-batch.
     ``idle_after`` lets live jobs assume that no input lags the wall clock by more than that, so that a
-    silent input cannot hold windows open.
+    silent input cannot hold windows open. Rows dated more than ``max_clock_lead`` ahead of the wall clock are
+    dropped and reported, because a single one would make all later rows late.
     """
 
     broker: Broker
@@ -83,6 +86,8 @@ class Runner:
     trigger_every: timedelta = timedelta(seconds=5)
     batch_limit: int | None = None
     idle_after: timedelta | None = None
+    max_clock_lead: timedelta = timedelta(minutes=10)
+    early_rows: Counter[str] = field(default_factory=Counter, init=False)
     late_rows: Counter[str] = field(default_factory=Counter, init=False)
     jobs: list["Job"] = field(default_factory=list, init=False)
 
@@ -111,8 +116,8 @@ class Runner:
         try:
             while self.jobs and all(job.query.isActive for job in self.jobs) and not until():
                 for job in self.jobs:
-                    job.report_late_rows()
-                    if self.idle_after is not None and job.watermarks:
+                    job.report_dropped_rows()
+                    if self.idle_after is not None and job.takes_heartbeats:
                         job.heartbeat(time.time_ns() // 1_000_000 - millis(self.idle_after))
                 time.sleep(self.trigger_every.total_seconds())
         finally:
@@ -120,7 +125,7 @@ class Runner:
             failures = [job.query.exception() for job in jobs if not job.query.isActive]
             for job in jobs:
                 job.query.stop()
-                job.report_late_rows()
+                job.report_dropped_rows()
         for failure in filter(None, failures):
             raise failure
 
@@ -146,7 +151,8 @@ class Job:
         self.name = name
         self.folder = runner.checkpoints / name
         self.query: StreamingQuery | None = None
-        self.watermarks = 0
+        self.takes_heartbeats = False
+        self._observations = count(1)
         self._reported_batch = -1
 
     def records(self, topic: str) -> DataFrame:
@@ -169,7 +175,7 @@ class Job:
         are then dropped. ``observe`` keeps the optimizer from filtering them out any earlier, and puts
         each input's row count into the progress reports.
         """
-        self.watermarks += 1
+        self.takes_heartbeats = True
         # Spark also drops a row that is exactly at the watermark, which the allowance should still cover.
         delay = _ANY_DISORDER if self.runner.keep_late else allowed_disorder + timedelta(milliseconds=1)
         timestamp = event_time(F.col("ts")) if by is None else by
@@ -183,17 +189,19 @@ class Job:
         # A batch without heartbeats is planned without the union, and must still give the same state schema.
         nullable = {c.name: F.when(F.col("ts").isNotNull(), F.col(c.name)) for c in rows.schema if not c.nullable}
         return (
-            rows.withColumns({**nullable, "event_time": timestamp})
+            self._not_early(rows, F.col("ts"))
+            .withColumns({**nullable, "event_time": timestamp})
             .unionByName(beats, allowMissingColumns=True)
             .withWatermark("event_time", interval(delay))
-            .observe(f"input_{self.watermarks}", F.count_if(is_data).alias("rows"))
+            .observe(f"input_{next(self._observations)}", F.count_if(is_data).alias("rows"))
             .where(is_data)
             .drop("is_heartbeat")
         )
 
-    def expiring(self, rows: DataFrame, column: str, after: timedelta) -> DataFrame:
-        """Let state keyed by a timestamp column be forgotten, where no output waits for the watermark."""
-        return rows if self.runner.keep_late else rows.withWatermark(column, interval(after))
+    def expiring(self, rows: DataFrame, moment: Column, after: timedelta) -> DataFrame:
+        """Add an ``event_time`` by which state is forgotten, for jobs whose output waits for no watermark."""
+        clocked = self._not_early(rows, moment).withColumn("event_time", event_time(moment))
+        return clocked if self.runner.keep_late else clocked.withWatermark("event_time", interval(after))
 
     def decide_once(self, name: str, decide: Callable[[], str]) -> str:
         """A text that is worked out at the job's first start, and is the same after every restart."""
@@ -213,17 +221,14 @@ class Job:
 
         After a failure ``handle`` gets the same rows and the same commit again.
         """
-        columns = {name: stream.columns for name, stream in streams.items()}
-        packed = reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            (
-                stream.select(F.lit(name).alias("part"), *[F.col(c).alias(f"{name}_{c}") for c in columns[name]])
-                for name, stream in streams.items()
-            ),
-        )
+
+        def pack(name: str) -> DataFrame:
+            own = [F.col(column).alias(f"{name}_{column}") for column in streams[name].columns]
+            return streams[name].select(F.lit(name).alias("part"), *own)
 
         def unpack(rows: DataFrame, name: str) -> DataFrame:
-            return rows.where(F.col("part") == name).select(*[F.col(f"{name}_{c}").alias(c) for c in columns[name]])
+            own = [F.col(f"{name}_{column}").alias(column) for column in streams[name].columns]
+            return rows.where(F.col("part") == name).select(*own)
 
         def count_and_handle(rows: DataFrame, commit: Commit) -> None:
             rows.persist()
@@ -234,7 +239,7 @@ class Job:
             finally:
                 rows.unpersist()
 
-        self.write(packed, count_and_handle, output_mode)
+        self.write(union_all(*map(pack, streams)), count_and_handle, output_mode)
 
     def publish(self, records: DataFrame, output_mode: str = "append") -> None:
         """Run a stream of finished records into their topics."""
@@ -259,25 +264,40 @@ class Job:
             self._start(writer.queryName(self.name).trigger(processingTime=interval(self.runner.trigger_every)))
             return
         writer = writer.trigger(availableNow=True)
-        if self.runner.mode == Mode.DRAIN and self.watermarks:
+        if self.runner.mode == Mode.DRAIN and self.takes_heartbeats:
             # The end mark may share the last micro-batch with rows, but must not come before any.
             if self.runner.batch_limit:
                 self._run_to_end(writer)
             self._send_heartbeat(_END_MARK)
         self._run_to_end(writer)
 
-    def report_late_rows(self) -> None:
-        """Log and count what the watermark has dropped since the last call.
+    def report_dropped_rows(self) -> None:
+        """Log and count the late and early rows dropped since the last call.
 
-        An aggregation drops rows after combining them, so there the count is one of groups.
+        An aggregation drops late rows after combining them, so there the count is one of groups.
         """
         for progress in self.query.recentProgress:
-            if progress.batchId > self._reported_batch and "addBatch" in progress.durationMs:
-                self._reported_batch = progress.batchId
-                dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if dropped:
-                    self.runner.late_rows[self.name] += dropped
-                    logger.warning("%s dropped %d late rows in batch %d", self.name, dropped, progress.batchId)
+            if progress.batchId <= self._reported_batch or "addBatch" not in progress.durationMs:
+                continue
+            self._reported_batch = progress.batchId
+            if late := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                self.runner.late_rows[self.name] += late
+                logger.warning("%s dropped %d late rows in batch %d", self.name, late, progress.batchId)
+            if early := sum(seen.early for name, seen in progress.observedMetrics.items() if name.startswith("clock")):
+                self.runner.early_rows[self.name] += early
+                logger.warning("%s dropped %d rows dated in the future in batch %d", self.name, early, progress.batchId)
+
+    def _not_early(self, rows: DataFrame, moment: Column) -> DataFrame:
+        if self.runner.keep_late:
+            return rows
+        # The limit is compiled into the plan, so it moves by the minute rather than with every batch.
+        next_minute = floor_to(F.unix_millis(F.current_timestamp()), MINUTE_MS) + MINUTE_MS
+        return (
+            rows.withColumn("is_early", moment > next_minute + millis(self.runner.max_clock_lead))
+            .observe(f"clock_{next(self._observations)}", F.count_if("is_early").alias("early"))
+            .where(~F.col("is_early"))
+            .drop("is_early")
+        )
 
     @cached_property
     def _heartbeats(self) -> DataFrame:
@@ -306,7 +326,7 @@ class Job:
         self._start(writer)
         try:
             while not self.query.awaitTermination(timeout=10):
-                self.report_late_rows()
+                self.report_dropped_rows()
         finally:
             self.query.stop()
-        self.report_late_rows()
+        self.report_dropped_rows()

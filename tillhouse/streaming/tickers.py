@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillhouse.analytics import estimates
 from tillhouse.functions.documents import decode_trusted
 from tillhouse.functions.numbers import money_total
-from tillhouse.functions.times import event_time, interval, moment_of
+from tillhouse.functions.times import interval, moment_of
 from tillhouse.operators import orders
 from tillhouse.operators.dimensions import SKUS, dimensions_at
 from tillhouse.operators.measures import click_measures, order_measures
@@ -85,9 +85,8 @@ def rank_hot_skus(
     Counts only grow, so a window's new leaders are among its old ones and the SKUs just clicked.
     """
     job = runner.job("rank-hot-skus")
-    clicks = click_measures(page_views(job, views)).withColumn("event_time", event_time(F.col("ts")))
     counts = (
-        job.expiring(clicks, "event_time", allowed_disorder)
+        job.expiring(click_measures(page_views(job, views)), F.col("ts"), allowed_disorder)
         .groupBy(F.window("event_time", interval(window), interval(slide)), "sku_id")
         .agg(F.count("*").alias("click_ct"))
         .withColumns({"start_ms": moment_of(F.col("window.start")), "end_ms": moment_of(F.col("window.end"))})

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import event_time, interval, millis, moment_of, on_calendar, utc_offset
+from tillhouse.functions.times import interval, millis, moment_of, on_calendar, utc_offset
 from tillhouse.functions.views import is_entry
 from tillhouse.operators import logs
 from tillhouse.operators.visitors import BOUNCE_TIMEOUT, timed_views
@@ -34,10 +34,11 @@ def page_views(job: Job, address: str) -> DataFrame:
 def archive_raw_log(runner: Runner, *, lines: str, archive: str, output: str = names.RAW_LOG) -> None:
     """Keep every raw line in an archive with one folder per arrival day, and forward it to a topic.
 
-    The archive is Parquet rather than text, so that a line break inside a line survives.
+    The archive is Parquet rather than text, so that a line break inside a line survives. It has the columns
+    of the collector's table and can stand in for it.
     """
     job = runner.job("archive-raw-log")
-    by_day = raw_lines(job, lines).select("seq", F.col("value").alias("line"), logs.arrival_day().alias("dt"))
+    by_day = raw_lines(job, lines).select("seq", "timestamp", "value", logs.arrival_day()).toDF(*APP_LOG.names, "dt")
     job.run(by_day.writeStream.format("parquet").partitionBy("dt").option("path", archive))
 
     job = runner.job("forward-raw-log")
@@ -86,9 +87,11 @@ def find_unique_visits(
     """
     job = runner.job("find-unique-visits")
     entries = timed_views(page_views(job, views)).where(is_entry())
-    clocked = job.expiring(entries.withColumn("event_time", event_time(F.col("ts"))), "event_time", remember)
+    clocked = job.expiring(entries, F.col("ts"), remember)
     shop_day = F.window("event_time", interval(_ONE_DAY), startTime=interval(-utc_offset() % _ONE_DAY))
-    _publish_firsts(job, entries, first_arrivals(clocked, "mid", shop_day), output)
+    # A topic's records are passed on as they are, and need not be parsed a second time.
+    rows = job.records(views) if is_topic(views) else entries
+    _publish_firsts(job, rows, first_arrivals(clocked, "mid", shop_day), output)
 
 
 def _publish_firsts(job: Job, views: DataFrame, firsts: DataFrame, output: str) -> None:
