@@ -70,7 +70,7 @@ def test_a_small_batch_picks_its_dimension_rows_before_they_are_merged(spark, fo
     store = DimensionStore(folder)
     users = store.load(USERS, frame(spark, "dim_user_info", [{"id": "1"}, {"id": "2"}]))
     users.upsert(normalize(frame(spark, "db_changes", [captured(1, "user_info", "u", {"id": 1, "gender": "F"})])))
-    needed = needed_by(stored_dimensions(store), spark.range(1, 2).toDF("user_id"), 1)(USERS)
+    needed = needed_by(stored_dimensions(store), spark.range(1, 2).toDF("user_id"))(USERS)
     plan = plan_of(needed)
     assert plan.index("Exchange hashpartitioning(row_key") < plan.index("BroadcastHashJoin")
     assert needed.select("id", "gender").collect() == [("1", "F")]

@@ -70,14 +70,10 @@ class DimensionTable:
         key = values[self.definition.columns.index(self.definition.key)]
         self._merge(rows, key, values, F.lit(_BEFORE_FEED), F.lit(None).cast(LONG), Commit("initial-load"))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        # Taking the key from row_key lets a filter on it run before the merge.
-        stored = {
-            name: "row_key" if name == self.definition.key else f"value_{i}"
-            for i, name in enumerate(self.definition.columns)
-        }
-        return self._live_rows().select(*stored.values()).toDF(*stored)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key is in the one text column of ``keys``."""
+        values = [f"value_{i}" for i in self._positions()]
+        return self._live_rows(keys).select(*values).toDF(*self.definition.columns)
 
     def cells(self) -> DataFrame:
         """The current non-null values as ``sink_table``, ``row_key``, ``column_name`` and ``column_value``."""
@@ -115,8 +111,9 @@ class DimensionTable:
         folded = rows.groupBy("row_key").agg(F.max("written_seq"), F.max("deleted_seq"), *cells)
         return folded.toDF(*self._stored_schema().names)
 
-    def _live_rows(self) -> DataFrame:
-        return self.table.read().where(_outlives(F.col("written_seq"), F.col("deleted_seq")))
+    def _live_rows(self, keys: DataFrame | None = None) -> DataFrame:
+        rows = self.table.read(keys=None if keys is None else keys.toDF("row_key"))
+        return rows.where(_outlives(F.col("written_seq"), F.col("deleted_seq")))
 
 
 @dataclass(frozen=True)

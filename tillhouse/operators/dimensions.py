@@ -4,8 +4,8 @@ No dimension is broadcast by force. Spark broadcasts one while its measured size
 shuffles it and splits the hot keys.
 """
 
-from collections.abc import Callable
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from tillhouse.functions.numbers import amount, whole_number
 from tillhouse.functions.times import age_years, parse_date
 from tillhouse.operators.dimension_store import DimensionStore
 from tillhouse.operators.relational import MAX_BROADCAST_ROWS
-from tillhouse.schemas import DIM_SKU_INFO, DIM_USER_INFO, TEXT
+from tillhouse.schemas import DIM_SKU_INFO, DIM_USER_INFO, TEXT, struct_of
 from tillhouse.sources.folders import Location
 from tillhouse.sources.inputs import read_input
+from tillhouse.sources.tables import no_rows
 
 USERS = "dim_user_info"
 SKUS = "dim_sku_info"
@@ -37,19 +38,23 @@ DIMENSION_COLUMNS = {
 # Among the input tables, the four small dimensions share ``dim_base`` and are told apart by its ``dim``.
 _BASE_DIMS = {PROVINCES: "province", SPUS: "spu", BRANDS: "trademark", CATEGORIES: "category3"}
 
-Dimensions = Callable[[str], DataFrame]
-"""Gives the rows that a dimension has at the time of the call, in its ``DIMENSION_COLUMNS``."""
+
+class Dimensions(Protocol):
+    """A source of dimension rows."""
+
+    def __call__(self, name: str, ids: DataFrame | None = None) -> DataFrame:
+        """The rows that a dimension has now, in its ``DIMENSION_COLUMNS``; on request only those with these ids."""
 
 
 def input_dimensions(folder: Location) -> Dimensions:
     """The dimensions among the input tables."""
 
-    def read(name: str) -> DataFrame:
-        if name not in _BASE_DIMS:
-            return read_input(folder.spark, folder.path, name)
-        rows = read_input(folder.spark, folder.path, "dim_base").where(F.col("dim") == _BASE_DIMS[name])
+    def read(name: str, ids: DataFrame | None = None) -> DataFrame:
         columns = DIMENSION_COLUMNS[name]
-        return rows.withColumnRenamed("name", columns[1]).select(*columns)
+        rows = read_input(folder.spark, folder.path, "dim_base" if name in _BASE_DIMS else name)
+        if name in _BASE_DIMS:
+            rows = rows.where(F.col("dim") == _BASE_DIMS[name]).withColumnRenamed("name", columns[1])
+        return (rows if ids is None else rows.join(ids, "id", "left_semi")).select(*columns)
 
     return read
 
@@ -57,12 +62,11 @@ def input_dimensions(folder: Location) -> Dimensions:
 def stored_dimensions(store: DimensionStore) -> Dimensions:
     """The dimensions in a store. A table or column that no rule has created yet reads as empty or null."""
 
-    def read(name: str) -> DataFrame:
+    def read(name: str, ids: DataFrame | None = None) -> DataFrame:
         table = store.table(name)
-        rows = table.read() if table else store.root.spark.range(0).select()
-        return rows.select(
-            *[F.col(c) if c in rows.columns else F.lit(None).cast(TEXT).alias(c) for c in DIMENSION_COLUMNS[name]]
-        )
+        rows = table.read(ids) if table else no_rows(store.root.spark, struct_of("id"))
+        missing = {column: F.lit(None).cast(TEXT) for column in DIMENSION_COLUMNS[name] if column not in rows.columns}
+        return rows.withColumns(missing).select(*DIMENSION_COLUMNS[name])
 
     return read
 
@@ -76,18 +80,19 @@ def dimensions_at(folder: Location) -> Dimensions:
     return stored_dimensions(DimensionStore(folder))
 
 
-def needed_by(dimensions: Dimensions, facts: DataFrame, fact_count: int) -> Dimensions:
-    """The dimensions with users and SKUs cut down to those of a micro-batch, if that is small enough to broadcast.
+def needed_by(dimensions: Dimensions, facts: DataFrame) -> Dimensions:
+    """The dimensions with users and SKUs cut down to those of a cached micro-batch, if it is small enough.
 
-    A dimension far larger than the batch is then only scanned, and neither merged nor shuffled.
+    Its ids are then broadcast, and a dimension far larger than the batch is scanned but never shuffled.
     """
+    if facts.isStreaming or facts.count() > MAX_BROADCAST_ROWS:
+        return dimensions
 
-    def read(name: str) -> DataFrame:
+    def read(name: str, ids: DataFrame | None = None) -> DataFrame:
         key = {USERS: "user_id", SKUS: "sku_id"}.get(name)
-        if key is None or fact_count > MAX_BROADCAST_ROWS:
-            return dimensions(name)
-        wanted = facts.select(F.col(key).cast(TEXT).alias("id"))
-        return dimensions(name).join(F.broadcast(wanted), "id", "left_semi")
+        if key and ids is None:
+            ids = F.broadcast(facts.select(F.col(key).cast(TEXT).alias("id")).distinct())
+        return dimensions(name, ids)
 
     return read
 

@@ -1,14 +1,12 @@
 """What the change feed says about rows over time: their current image, their versions and past values."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import amount, whole_number
 from tillhouse.functions.times import local_day
 from tillhouse.operators.changes import changed_id
-from tillhouse.operators.dimensions import lookup
+from tillhouse.operators.dimensions import SKUS, Dimensions, lookup, needed_by
 from tillhouse.operators.relational import present, union_all
 from tillhouse.operators.timeline import Timeline, summed
 from tillhouse.sources.folders import materialize
@@ -92,12 +90,12 @@ def sku_edits(changes: DataFrame) -> DataFrame:
     return changes.where((F.col("table_name") == "sku_info") & F.col("change_type").isin("insert", "update"))
 
 
-def lines_with_sku_as_of(changes: DataFrame, skus: DataFrame) -> DataFrame:
+def lines_with_sku_as_of(changes: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each inserted order line with the SKU name and price that held at its place in the feed.
 
-    ``skus`` is the dimension as it stood before the first of ``changes``.
+    ``dimensions`` are as they stood before the first of ``changes``.
     """
-    columns: Sequence[str] = ("sku_name", "price")
+    columns = ("sku_name", "price")
     after = F.col("after")
     lines = changes.where((F.col("table_name") == "order_detail") & (F.col("change_type") == "insert")).select(
         "seq",
@@ -106,6 +104,7 @@ def lines_with_sku_as_of(changes: DataFrame, skus: DataFrame) -> DataFrame:
         F.lit(True).alias("is_line"),
     )
     edits = sku_edits(changes).select("seq", after["id"].alias("sku"), *[after[name].alias(name) for name in columns])
+    skus = needed_by(dimensions, lines)(SKUS)
 
     feed = Timeline.of(union_all(lines.withColumn("sku", F.col("sku_id").cast("string")), edits), ["sku"], ["seq"])
     last_set = {

@@ -69,11 +69,11 @@ class Table:
             self._publish(Manifest(schema.jsonValue(), dict(properties or {})))
         return self
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The current rows. With ``days``, no other day is even listed."""
+    def read(self, days: Iterable[date] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``days``, no other day is even listed; with ``keys``, no other key is folded."""
         manifest = self._existing_manifest()
         wanted = manifest.writes.keys() if days is None else manifest.writes.keys() & set(map(str, days))
-        return self._read(manifest, {day: list(manifest.writes[day]) for day in sorted(wanted)})
+        return self._read(manifest, {day: list(manifest.writes[day]) for day in sorted(wanted)}, keys)
 
     def has(self, commit: Commit) -> bool:
         """Whether this write, or a later one of its writer, is in the table."""
@@ -138,7 +138,7 @@ class Table:
                 kept = {name: size for name, size in manifest.writes[day].items() if name not in names}
                 manifest.writes[day] = kept | merged.get(day, {})
 
-    def _read(self, manifest: Manifest, writes: Mapping[str, list[str]]) -> DataFrame:
+    def _read(self, manifest: Manifest, writes: Mapping[str, list[str]], keys: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         paths = [
             ((self.root / f"dt={day}" if day else self.root) / f"write={name}").path
@@ -148,7 +148,7 @@ class Table:
         if not paths:
             return no_rows(self.root.spark, schema)
         rows = self.root.spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths)
-        rows = rows.select(*schema.names)
+        rows = (rows if keys is None else rows.join(keys, keys.columns, "left_semi")).select(*schema.names)
         return self._folded(rows) if len(paths) > len(writes) else rows
 
     def _folders(self, name_pattern: str) -> dict[tuple[str, str], Location]:

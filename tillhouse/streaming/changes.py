@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators import changes as feed
 from tillhouse.operators import history
 from tillhouse.operators.dimension_store import Definition, DimensionStore
-from tillhouse.operators.dimensions import DIMENSION_COLUMNS, SKUS, input_dimensions
+from tillhouse.operators.dimensions import DIMENSION_COLUMNS, SKUS, input_dimensions, stored_dimensions
 from tillhouse.operators.routing import DIMENSION_SINK, FACT_SINK, route
 from tillhouse.schemas import DB_CHANGES, DIM_SKU_INFO, ROUTE_RULES
 from tillhouse.session import in_parallel
@@ -218,7 +218,8 @@ def price_order_lines(
     and brings it forward only after a batch's lines are out. A later edit thus never reaches an earlier line.
     """
     job = runner.job("price-order-lines")
-    dimension = DimensionStore(runner.location(store)).create(Definition(SKUS, DIMENSION_COLUMNS[SKUS]))
+    own_store = DimensionStore(runner.location(store))
+    dimension = own_store.create(Definition(SKUS, DIMENSION_COLUMNS[SKUS]))
     if skus:
         dimension.load(runner.spark.read.schema(DIM_SKU_INFO).parquet(skus))
 
@@ -227,7 +228,7 @@ def price_order_lines(
             return
         changes.persist()
         try:
-            lines = history.lines_with_sku_as_of(changes, dimension.read())
+            lines = history.lines_with_sku_as_of(changes, stored_dimensions(own_store))
             runner.broker.publish(to_json_records(lines, output), commit)
             dimension.upsert(history.sku_edits(changes), commit)
         finally:
