@@ -11,6 +11,8 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import count
 
+import pytest
+
 from tests.comparing import assert_same_rows
 from tests.rows import DAY, captured, deliver, header, line, moment, payment, raw_line, rule, time_text, view
 from tillhouse.operators.dimension_store import DimensionStore
@@ -90,6 +92,10 @@ def test_entries_wait_across_restarts_and_late_views_are_reported(runner, tmp_pa
     assert published_seqs(runner, names.BOUNCES) == [2, 4]
     assert runner.late_rows["find-bounces"] > 0
 
+    runner.mode = Mode.LIVE
+    with pytest.raises(ValueError, match="has been drained"):
+        traffic.find_bounces(runner, views=deliver(tmp_path, "page_log"))
+
 
 def test_a_window_waits_for_the_slowest_input_and_a_heartbeat_stands_in_for_a_silent_one(runner, folder, tmp_path):
     def send(name, *rows):

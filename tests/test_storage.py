@@ -44,7 +44,20 @@ def test_replacing_days_keeps_other_days_and_open_readers(folder, day_of):
     table.replace(day_of(SECOND, 20), clear=[THIRD])
     assert_same_rows(table.read(), [(1, FIRST), (20, SECOND)])
     assert opened_before.count() == 3
-    assert sorted(path.split("/")[-2] for path in table.obsolete()) == ["_manifests", f"dt={SECOND}", f"dt={THIRD}"]
+    assert [path.split("/")[-1] for path in table.obsolete()] == ["000000000001.json", f"dt={SECOND}", f"dt={THIRD}"]
+
+
+def test_a_writer_that_is_overtaken_builds_on_the_other_ones_version(folder, day_of, monkeypatch):
+    publish = Table._publish
+
+    def publish_after_a_backfill(table, manifest):
+        monkeypatch.undo()
+        Table(folder).replace(day_of(FIRST, 10))
+        publish(table, manifest)
+
+    live = Table(folder).append(day_of(FIRST, 1))
+    monkeypatch.setattr(Table, "_publish", publish_after_a_backfill)
+    assert_same_rows(live.append(day_of(SECOND, 2)).read(), [(10, FIRST), (2, SECOND)])
 
 
 def test_one_day_is_read_without_listing_another(folder, day_of):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import with_parsed
 from tillhouse.functions.numbers import amount
-from tillhouse.functions.times import date_text, day_key, hour_text, millis, parse_datetime
+from tillhouse.functions.times import date_text, day_key, floor_to, hour_text, millis, parse_datetime
 from tillhouse.operators.dimensions import Dimensions, lookup, with_product, with_province, with_user
 from tillhouse.schemas import MONEY, ORDER_WIDE, PAYMENT_WIDE, TEXT
 
@@ -91,7 +91,8 @@ def interval_join(
     """Join on ``order_id`` where the right row is ``earliest`` to ``latest`` after the left, ends included.
 
     The two sides' columns are reached as ``left.<name>`` and ``right.<name>``. Streams compare their
-    watermarked ``event_time``, so that Spark forgets rows that can no longer match; tables compare ``ts``.
+    watermarked ``event_time``, so that Spark forgets rows that can no longer match. Tables compare ``ts``,
+    and only within a period, so that an order id that recurs all through history pairs no distant rows.
     """
     on = F.col("left.order_id") == F.col("right.order_id")
     if lanes:
@@ -101,10 +102,19 @@ def interval_join(
         start = F.col("left.event_time")
         on &= F.col("right.event_time").between(start + _interval_of(earliest), start + _interval_of(latest))
     else:
+        left, right = _in_periods(left, right, millis(earliest), millis(latest))
+        on &= F.col("left.period") == F.col("right.period")
         on &= (F.col("right.ts") - F.col("left.ts")).between(millis(earliest), millis(latest))
     return left.alias("left").join(right.alias("right"), on, how)
 
 
+def _in_periods(left: DataFrame, right: DataFrame, earliest_ms: int, latest_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Give each right row its ``period``, and each left row those that it reaches: seldom more than one."""
+    length, ts = 16 * (latest_ms - earliest_ms + 1), F.col("ts")
+    reached = F.sequence(floor_to(ts + earliest_ms, length), floor_to(ts + latest_ms, length), F.lit(length))
+    return left.withColumn("period", F.explode(reached)), right.withColumn("period", floor_to(ts, length))
+
+
 def _interval_of(duration: timedelta) -> Column:
     return F.expr(f"INTERVAL {millis(duration)} MILLISECONDS")
 

@@ -84,10 +84,9 @@ class Location:
         draft.move_to(self / name)
 
     def move_to(self, target: "Location") -> None:
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self._files.rename(self._handle, target._handle):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"could not move {self.path} to {target.path}")
 
     def new_folder(self) -> "OwnFolder":
         """Make a uniquely named folder inside this one."""

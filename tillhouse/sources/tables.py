@@ -1,13 +1,17 @@
 """Parquet tables that change atomically and take each write once.
 
-Plain Parquet has no transactions. So every write goes to folders of its own, ``[dt=<day>/]write=<name>``,
+Plain Parquet has no transactions. So every write goes to a folder of its own, ``write=<name>/dt=<day>``,
 and counts only when a new numbered manifest lists it. Readers follow the newest manifest: they never see
 half a write, and a stopped job leaves nothing but folders that nobody reads. Nothing is ever deleted;
 :meth:`Table.obsolete` lists what a retention job may remove.
+
+Several writers, such as a live job and a backfill, may share a table where a rename never replaces a file,
+as on HDFS. Elsewhere two that commit in the same instant could lose one write.
 """
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -17,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import Location, unique_name
 
-_NO_DAY = ""
+# A table without days has the one partition rows=all, since an unpartitioned write leaves empty files.
+_NO_DAY = "all"
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class Manifest:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one writer at a time, partitioned by day if it has a ``dt`` column.
+    """A stored table, partitioned by day if it has a ``dt`` column.
 
     With a ``fold``, an append is a merge. The fold reduces rows to one per key, and must give the same
     result however it is applied in steps. Rows are folded when written, read and compacted, so the cost of
@@ -97,27 +102,36 @@ class Table:
     def obsolete(self) -> list[str]:
         """Paths that the current version does not use. A write in progress is among them until it commits."""
         manifest = self._existing_manifest()
-        used = {(day, name) for day, writes in manifest.writes.items() for name in writes}
         manifests = self.root / "_manifests"
-        return [(manifests / name).path for name in manifests.names() if name < _manifest_name(manifest)] + [
-            folder.path for key, folder in self._folders("*").items() if key not in used
-        ]
+        unused = [manifests / name for name in manifests.names() if name < _manifest_name(manifest)]
+        for write in (name for name in self.root.names() if name.startswith("write=")):
+            kept = {day for day, writes in manifest.writes.items() if write in writes}
+            replaced = [self._folder(write, day) for day in self._days_in(write) if day not in kept]
+            unused += replaced if kept else [self.root / write]
+        return [location.path for location in unused]
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows) if self.fold else rows
 
     def _write(self, rows: DataFrame, commit: Commit | None, replaces: Callable[[str, Mapping], bool]) -> "Table":
-        manifest = self.manifest() or Manifest(rows.schema.jsonValue())
+        def newest() -> Manifest:
+            return self.manifest() or Manifest(rows.schema.jsonValue())
+
+        manifest = newest()
         if manifest.has(commit):
             return self
         written = self._store(manifest, rows)
-        manifest.writes = {day: old for day, old in manifest.writes.items() if not replaces(day, written)}
-        for day, write in written.items():
-            manifest.writes.setdefault(day, {}).update(write)
-        self._compact(manifest)
-        if commit:
-            manifest.commits[commit.writer] = commit.number
-        self._publish(manifest)
+        while not (manifest := newest()).has(commit):
+            manifest.writes = {day: old for day, old in manifest.writes.items() if not replaces(day, written)}
+            for day, write in written.items():
+                manifest.writes.setdefault(day, {}).update(write)
+            self._compact(manifest)
+            if commit:
+                manifest.commits[commit.writer] = commit.number
+            # If another writer has taken this version meanwhile, build on theirs.
+            with suppress(FileExistsError):
+                self._publish(manifest)
+                break
         return self
 
     def _store(self, manifest: Manifest, rows: DataFrame) -> dict[str, dict[str, int]]:
@@ -125,12 +139,13 @@ class Table:
         declared = StructType.fromJson(manifest.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in declared}:
             raise ValueError(f"{self.root.path} holds {declared.simpleString()}, not {rows.schema.simpleString()}")
-        name = unique_name()
-        writer = rows.withColumn("write", F.lit(name)).write.partitionBy(*_day_column(rows), "write")
-        writer.mode("append").parquet(self.root.path)
-        return {day: {name: folder.size()} for (day, _), folder in self._folders(name).items()}
+        write = f"write={unique_name()}"
+        rows, partition = (rows, "dt") if _day_column(rows) else (rows.withColumn("rows", F.lit(_NO_DAY)), "rows")
+        rows.write.partitionBy(partition).parquet((self.root / write).path)
+        return {day: {write: self._folder(write, day).size()} for day in self._days_in(write)}
 
     def _compact(self, manifest: Manifest) -> None:
+        """Merge the small writes of each day that has too many, and list the result in their place."""
         crowded = {day: _small_tail(sizes) for day, sizes in manifest.writes.items() if len(sizes) > self.max_writes}
         if crowded:
             merged = self._store(manifest, _in_full_files(self._read(manifest, crowded)))
@@ -140,26 +155,18 @@ class Table:
 
     def _read(self, manifest: Manifest, writes: Mapping[str, list[str]], keys: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
-        paths = [
-            ((self.root / f"dt={day}" if day else self.root) / f"write={name}").path
-            for day, names in writes.items()
-            for name in names
-        ]
+        paths = [self._folder(write, day).path for day, names in writes.items() for write in names]
         if not paths:
             return no_rows(self.root.spark, schema)
         rows = self.root.spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths)
         rows = (rows if keys is None else rows.join(keys, keys.columns, "left_semi")).select(*schema.names)
         return self._folded(rows) if len(paths) > len(writes) else rows
 
-    def _folders(self, name_pattern: str) -> dict[tuple[str, str], Location]:
-        """The folders of matching writes, by day and write name."""
-        folders = {}
-        for folder in self.root.glob(f"write={name_pattern}"):
-            folders[_NO_DAY, folder.path.rpartition("=")[2]] = folder
-        for folder in self.root.glob(f"dt=*/write={name_pattern}"):
-            day, name = (part.partition("=")[2] for part in folder.path.split("/")[-2:])
-            folders[day, name] = folder
-        return folders
+    def _folder(self, write: str, day: str) -> Location:
+        return self.root / write / (f"rows={day}" if day == _NO_DAY else f"dt={day}")
+
+    def _days_in(self, write: str) -> list[str]:
+        return [folder.path.rpartition("=")[2] for folder in (self.root / write).glob("*=*")]
 
     def _existing_manifest(self) -> Manifest:
         manifest = self.manifest()

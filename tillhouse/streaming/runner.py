@@ -1,7 +1,6 @@
 """What all streaming jobs share: inputs, watermarks, checkpoints, triggers and the report of late rows."""
 
 import logging
-import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
@@ -20,11 +19,12 @@ from tillhouse.functions.documents import decode
 from tillhouse.functions.times import MINUTE_MS, event_time, floor_to, interval, millis
 from tillhouse.operators.relational import union_all
 from tillhouse.schemas import struct_of
-from tillhouse.session import configured, in_parallel, is_local
+from tillhouse.session import configured, in_parallel
 from tillhouse.sources.folders import Location, scratch_folder, unique_name
 from tillhouse.sources.inputs import stream_files
 from tillhouse.sources.tables import Commit
 from tillhouse.sources.topics import Broker, FolderBroker, is_topic
+from tillhouse.streaming.settings import streaming_defaults
 
 logger = logging.getLogger(__name__)
 
@@ -33,27 +33,6 @@ _ANY_DISORDER = timedelta(days=366 * 10_000)
 _END_OF_INPUT_MS = 3 * millis(_ANY_DISORDER)
 _END_MARK = "end"
 
-# State is kept on disk, where it may outgrow the heap, in one store per join and partition. Each of these
-# applies only if the session leaves it unset.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_DEFAULTS = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
-# On a POSIX file system renames are atomic and Hadoop keeps checksums of its own. Spark's safeguards for
-# other stores would only add several helper processes per checkpoint file.
-_POSIX_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-_STARTING = threading.Lock()
-
 
 class Mode(StrEnum):
     """How long a job runs."""
@@ -152,6 +131,7 @@ class Job:
         self.folder = runner.checkpoints / name
         self.query: StreamingQuery | None = None
         self.takes_heartbeats = False
+        self._heartbeat_folder = self.folder / "heartbeats"
         self._observations = count(1)
         self._reported_batch = -1
 
@@ -212,7 +192,7 @@ class Job:
 
     def heartbeat(self, moment_ms: int) -> None:
         """Tell the job that all its inputs have reached a moment, even those that sent no row."""
-        self._send_heartbeat(str(moment_ms))
+        self._heartbeat_folder.publish_text(unique_name(), str(moment_ms))
 
     def each_batch(
         self, handle: Callable[[MicroBatch], object], output_mode: str = "append", **streams: DataFrame
@@ -259,16 +239,19 @@ class Job:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start the query. A live one runs on in the background; any other has finished on return."""
+        has_ended = (self._heartbeat_folder / _END_MARK).exists()
+        if has_ended and self.runner.mode != Mode.DRAIN:
+            raise ValueError(f"{self.name} has been drained and would drop every row; give it a new checkpoint")
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
         if self.runner.mode == Mode.LIVE:
             self._start(writer.queryName(self.name).trigger(processingTime=interval(self.runner.trigger_every)))
             return
         writer = writer.trigger(availableNow=True)
-        if self.runner.mode == Mode.DRAIN and self.takes_heartbeats:
+        if self.runner.mode == Mode.DRAIN and self.takes_heartbeats and not has_ended:
             # The end mark may share the last micro-batch with rows, but must not come before any.
             if self.runner.batch_limit:
                 self._run_to_end(writer)
-            self._send_heartbeat(_END_MARK)
+            self._heartbeat_folder.publish_text(_END_MARK, _END_MARK)
         self._run_to_end(writer)
 
     def report_dropped_rows(self) -> None:
@@ -301,26 +284,13 @@ class Job:
 
     @cached_property
     def _heartbeats(self) -> DataFrame:
-        return stream_files(self.spark, (self.folder / "heartbeats").make_folder().path, struct_of("value"), "text")
-
-    def _send_heartbeat(self, text: str) -> None:
-        (self.folder / "heartbeats").publish_text(unique_name(), text)
+        return stream_files(self.spark, self._heartbeat_folder.make_folder().path, struct_of("value"), "text")
 
     def _start(self, writer: DataStreamWriter) -> None:
-        """A query copies the session's settings as it starts, so the defaults need to hold only for that moment."""
-        with _STARTING:
-            defaults = {} if self.spark.conf.get(_STATE_STORE, None) else dict(_STATE_DEFAULTS)
-            # Of two JSON fields with one name the last counts, whichever parser reads them.
-            defaults["spark.sql.variant.allowDuplicateKeys"] = "true"
-            if self.folder.is_posix():
-                defaults |= _POSIX_DEFAULTS
-            if is_local(self.spark):
-                defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-            unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-            with configured(self.spark, unset):
-                self.query = writer.start()
-            if self not in self.runner.jobs:
-                self.runner.jobs.append(self)
+        with streaming_defaults(self.folder):
+            self.query = writer.start()
+        if self not in self.runner.jobs:
+            self.runner.jobs.append(self)
 
     def _run_to_end(self, writer: DataStreamWriter) -> None:
         self._start(writer)
