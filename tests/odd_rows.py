@@ -98,10 +98,13 @@ def odd_rows() -> dict[str, list[dict]]:
             *[header(2, _EPOCH), header(3, _EPOCH - DAY, user_id=-1), header(4, _MIDNIGHT - 1, "-5.00", user_id=-2)],
             *[header(5, 0, create_time="2024-02-30 10:00:00"), header(6, 0, create_time="2024-3-1 12:00:00")],
             *[header(7, 5000)] * 2,
+            *[header(8, 6000)] * 6,
+            header(9, 7000),
         ],
         "order_detail": [
             *[line(20 + gap, 1, gap, largest, sku_id=-1) for gap in (-11, -10, -6, -5, 0, 5, 6, 10, 11)] * 2,
             *[line(40, 2, _EPOCH), line(41, 3, _EPOCH - DAY + 5), line(42, 4, _MIDNIGHT + 1), line(43, 5, 0)],
+            *[line(50, 8, 6001), line(51, 8, 6050), *[line(52 + i, 9, 7050) for i in range(5)]],
             *[line(44, None, 0), line(45, 1, 0, sku_id=None), line(46, 1, 0, create_time="2024-03-01 12:00:00\n")],
         ],
         "payment_info": [

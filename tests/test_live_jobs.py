@@ -14,10 +14,14 @@ from itertools import count
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.rows import DAY, captured, deliver, header, line, moment, payment, raw_line, rule, time_text, view
+from tests.rows import DAY, captured, deliver, header, line, moment, payment, raw_line, rule, search, time_text, view
 from tillhouse.operators.dimension_store import DimensionStore
+from tillhouse.operators.timeline import SLICE_ROWS_SETTING
+from tillhouse.session import configured
+from tillhouse.sources import databases
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import changes, names, orders, summaries, tickers, traffic
+from tillhouse.streaming.lanes import plan_lanes
 from tillhouse.streaming.runner import Mode, Runner
 
 
@@ -115,6 +119,26 @@ def test_a_window_waits_for_the_slowest_input_and_a_heartbeat_stands_in_for_a_si
     assert not runner.late_rows
 
 
+def test_closed_windows_reach_the_serving_database_and_a_run_may_allow_more_disorder(spark, runner, folder, tmp_path):
+    runner.serving, runner.min_disorder = databases.session_database(spark), timedelta(minutes=1)
+    lexicon = deliver(tmp_path, "lexicon")
+    for delivery in ([search(1, 0, "TV 4k"), search(2, 50, "tv")], [search(3, 1, "tv"), search(4, 75, "tv")]):
+        views = deliver(tmp_path, "page_log", *delivery)
+        summaries.summarize_keywords(runner, views=views, lexicon=lexicon, table=(folder / "keyword_stats").path)
+    served = databases.scan(spark, runner.serving, "SELECT * FROM keyword_stats").select("stt", "keyword", "ct")
+    assert_same_rows(served, [(time_text(0), "tv", 2), (time_text(0), "4k", 1)])
+
+
+def test_hot_orders_are_found_at_the_first_start_and_keep_their_lanes(spark, runner, tmp_path):
+    headers = deliver(tmp_path, "order_info", *[header(1, 0)] * 60, header(2, 0), header(3, 0))
+    lines = deliver(tmp_path, "order_detail", *[line(i, 2, 0) for i in range(60)], *[line(99, None, 0)] * 60)
+    with configured(spark, {SLICE_ROWS_SETTING: "500"}):
+        lanes = plan_lanes(runner.job("join"), headers, lines)
+        deliver(tmp_path, "order_detail", *[line(100 + i, 3, 0) for i in range(60)])
+        assert plan_lanes(runner.job("join"), headers, lines, usual=8) == lanes
+    assert (lanes.usual, lanes.hot_on_left, lanes.hot_on_right) == (1, [1], [2])
+
+
 def test_the_order_join_forgets_old_headers_and_sets_bad_times_aside(runner, odd_dir, tmp_path):
     def run(headers, lines):
         paths = deliver(tmp_path, "order_info", *headers), deliver(tmp_path, "order_detail", *lines)

@@ -91,3 +91,20 @@ def test_batch_query_with_hot_keys_sliced(spark, odd_dir, name):
 @pytest.mark.usefixtures("interruptions")
 def test_streaming_query_across_batches_and_crashes(spark, odd_dir, odd_dir_in_parts, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir_in_parts), STATEMENTS[name], odd_dir, WALL_CLOCK.get(name, ()))
+
+
+@pytest.mark.parametrize("name", ["log_clean_split_stream", "order_line_full_join_stream", "keyword_stats_stream"])
+def test_streaming_query_when_its_cached_batch_is_lost(spark, odd_dir, name, monkeypatch):
+    """A lost executor takes cached rows with it, and Spark then computes them from the state a second time."""
+    each_batch = Job.each_batch
+
+    def losing_the_cache(job, handle, *arguments, **streams):
+        def handle_after_loss(batch):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached.id(), True)
+            handle(batch)
+
+        each_batch(job, handle_after_loss, *arguments, **streams)
+
+    monkeypatch.setattr(Job, "each_batch", losing_the_cache)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir, WALL_CLOCK.get(name, ()))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import backfill, commands, details
 from tillhouse.analytics import lifetime
 from tillhouse.session import build_session
+from tillhouse.sources.databases import Database
 from tillhouse.sources.folders import Location
 from tillhouse.sources.topics import FolderBroker, KafkaBroker
 from tillhouse.streaming import changes, layers, orders, summaries, tickers, traffic
@@ -111,11 +112,14 @@ def _streaming_options() -> argparse.ArgumentParser:
     parser.add_argument("--kafka-options", default={}, **_how_to_read(Mapping[str, str]))
     parser.add_argument("--checkpoints", metavar="FOLDER", required=True, help="where jobs keep their progress")
     parser.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.LIVE)
+    parser.add_argument("--min-disorder", type=duration, default=Runner.min_disorder, help="for every job of the run")
     parser.add_argument("--keep-late", action="store_true", help="drop no row as late; windows close on a drain")
     parser.add_argument("--trigger-every", type=duration, default=Runner.trigger_every)
     parser.add_argument("--batch-limit", type=int, help="most files or Kafka records per input and micro-batch")
     parser.add_argument("--idle-after", type=duration, help="assume that no input lags the wall clock by more")
     parser.add_argument("--max-clock-lead", type=duration, default=Runner.max_clock_lead)
+    parser.add_argument("--serving-url", metavar="JDBC_URL", help="also export closed windows to this database")
+    parser.add_argument("--serving-properties", default={}, **_how_to_read(Mapping[str, str]))
     return parser
 
 
@@ -151,8 +155,18 @@ def _runner(spark: SparkSession, given: argparse.Namespace) -> Runner:
         broker = KafkaBroker(spark, given.kafka, given.kafka_options)
     else:
         broker = FolderBroker(Location(spark, given.topics))
-    settings = ("mode", "keep_late", "trigger_every", "batch_limit", "idle_after", "max_clock_lead")
-    return Runner(broker, Location(spark, given.checkpoints), **{name: getattr(given, name) for name in settings})
+    return Runner(
+        broker,
+        Location(spark, given.checkpoints),
+        mode=given.mode,
+        min_disorder=given.min_disorder,
+        keep_late=given.keep_late,
+        trigger_every=given.trigger_every,
+        batch_limit=given.batch_limit,
+        idle_after=given.idle_after,
+        max_clock_lead=given.max_clock_lead,
+        serving=Database(given.serving_url, given.serving_properties) if given.serving_url else None,
+    )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

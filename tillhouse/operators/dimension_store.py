@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from tillhouse.operators.changes import changed_id
 from tillhouse.operators.relational import present
@@ -18,6 +20,10 @@ from tillhouse.sources.tables import Commit, Table
 # The seq of rows that were there before the feed began.
 _BEFORE_FEED = -(2**63)
 
+_DESCRIPTION = struct_of(
+    "sink_table", "column_name", pos=IntegerType(), data_type=TEXT, is_key=BooleanType(), table_options=TEXT
+)
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -152,10 +158,8 @@ class DimensionStore:
             for name, table in self.tables().items()
             for pos, column in enumerate(table.definition.columns, start=1)
         ]
-        return self.root.spark.createDataFrame(
-            columns,
-            "sink_table string, column_name string, pos int, data_type string, is_key boolean, table_options string",
-        )
+        rows = [dict(zip(_DESCRIPTION.names, column)) for column in columns]
+        return self.root.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(_DESCRIPTION)))
 
     def _folder(self, name: str) -> Location:
         # Names come from data, so they are escaped and cannot leave the store.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.views import SEGMENT, clicked_sku, displayed_sku, is_entry, is_product_page, segment
-from tillhouse.operators.orders import paid_lines, stored_lines, timed
+from tillhouse.operators.orders import paid_lines, payment_moments, stored_lines, timed
 from tillhouse.operators.relational import union_all
 from tillhouse.operators.visitors import daily_unique_visits, judge_entries, timed_views
 from tillhouse.schemas import LONG, MONEY
@@ -20,8 +20,6 @@ ACTION_KINDS = ("favor", "cart", "refund", "comment")
 # The appraisal code of a good review.
 GOOD_REVIEW = "1201"
 
-_COPIES_PER_BLOCK = 100_000
-
 
 def _visitor_measures(rows: DataFrame, **counts: Column | int) -> DataFrame:
     keys = segment() if "common" in rows.columns else SEGMENT
@@ -35,10 +33,12 @@ def view_measures(views: DataFrame) -> DataFrame:
 
 
 def unique_visit_measures(visits: DataFrame) -> DataFrame:
+    """A daily unique visit counts as a visitor, in the window of its entry."""
     return _visitor_measures(visits, uv_ct=1)
 
 
 def bounce_measures(bounces: DataFrame) -> DataFrame:
+    """A bounce counts in the window of its entry, not in the one in which it is noticed."""
     return _visitor_measures(bounces, uj_ct=1)
 
 
@@ -66,10 +66,12 @@ def _product_measures(rows: DataFrame, source: Column | str, sku: Column, **valu
 
 
 def click_measures(views: DataFrame) -> DataFrame:
+    """Views of a single SKU's page."""
     return _product_measures(views.where(is_product_page()), "click", clicked_sku())
 
 
 def display_measures(views: DataFrame) -> DataFrame:
+    """SKUs shown on any page, at the time of the view."""
     displays = views.select("ts", F.explode("displays").alias("display"))
     return _product_measures(displays, "display", displayed_sku(F.col("display")))
 
@@ -113,20 +115,13 @@ def page_measures(views: DataFrame) -> DataFrame:
     return union_all(display_measures(views), click_measures(views))
 
 
+def trade_measures(lines: DataFrame, payments: DataFrame, sku_actions: DataFrame) -> DataFrame:
+    """The product measures of joined lines, timed payments and SKU actions."""
+    return union_all(action_measures(sku_actions), order_measures(lines), payment_measures(paid_lines(payments, lines)))
+
+
 def stored_trade_measures(
     order_info: DataFrame, order_detail: DataFrame, payment_info: DataFrame, sku_actions: DataFrame
 ) -> DataFrame:
-    """The product measures of the stored fact tables."""
-    lines = stored_lines(order_info, order_detail)
-    paid = paid_lines(payment_info, lines)
-    return union_all(action_measures(sku_actions), order_measures(lines), payment_measures(paid))
-
-
-def one_row_per_event(measures: DataFrame) -> DataFrame:
-    """Product measures written out, each as many times as it has copies."""
-    copies = F.col("copies")
-    blocks = measures.withColumn("done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
-    events = blocks.withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.least(copies - F.col("done"), F.lit(_COPIES_PER_BLOCK))))
-    )
-    return events.drop("copies", "done", "copy")
+    """The product measures of the stored fact tables, with repeated headers and payments folded into ``copies``."""
+    return trade_measures(stored_lines(order_info, order_detail), payment_moments(payment_info), sku_actions)

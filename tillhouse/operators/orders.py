@@ -59,7 +59,7 @@ def with_date_parts(headers: DataFrame) -> DataFrame:
 class Lanes:
     """How a stream join, which Spark cannot split by itself, spreads the rows of an order over tasks.
 
-    One side's rows are dealt to the order's lanes by ``seq``, and the other side's rows wait in each lane.
+    One side's rows are dealt to the order's lanes, and the other side's rows wait in each lane.
     Orders that are hot on a side get ``hot`` lanes with that side dealt; all others get ``usual`` lanes.
     """
 
@@ -68,16 +68,15 @@ class Lanes:
     hot_on_left: Sequence[int] = ()
     hot: int = 256
 
-    def count(self, order_id: Column) -> Column:
-        return F.when(order_id.isin(*self.hot_on_right, *self.hot_on_left), self.hot).otherwise(self.usual)
-
     def assign(self, rows: DataFrame, is_left: bool) -> DataFrame:
-        """Add ``lane`` to the rows of one side."""
+        """Add to the rows of one side their ``lane``, and ``lane_ct``: in how many lanes each row waits."""
         order_id = F.col("order_id")
-        count = self.count(order_id)
-        is_dealt = order_id.isin(*self.hot_on_left) == is_left
-        lanes = F.when(is_dealt, F.array(F.pmod(F.hash("seq"), count))).otherwise(F.sequence(F.lit(0), count - 1))
-        return rows.withColumn("lane", F.explode(lanes))
+        count = F.when(order_id.isin(*self.hot_on_right, *self.hot_on_left), self.hot).otherwise(self.usual)
+        # Copies of a row share their seq, but a large group of them is read by many tasks.
+        dealt_to = F.array(F.pmod(F.hash("seq", F.spark_partition_id()), count))
+        lanes = F.when(order_id.isin(*self.hot_on_left) == is_left, dealt_to).otherwise(F.sequence(F.lit(0), count - 1))
+        placed = rows.withColumn("lanes", lanes).withColumn("lane_ct", F.array_size("lanes"))
+        return placed.withColumn("lane", F.explode("lanes")).drop("lanes")
 
 
 def interval_join(
@@ -196,9 +195,9 @@ def payment_moments(payment_info: DataFrame) -> DataFrame:
     return timed(payment_info).groupBy("order_id", "ts").agg(F.count("*").alias("copies"))
 
 
-def paid_lines(payment_info: DataFrame, lines: DataFrame, within: timedelta = PAYMENT_WINDOW) -> DataFrame:
-    """What the summaries need of :func:`join_payments`, over stored tables and weighted by ``copies``."""
-    return interval_join(payment_moments(payment_info), lines, -within, timedelta(0)).select(
+def paid_lines(payments: DataFrame, lines: DataFrame, within: timedelta = PAYMENT_WINDOW) -> DataFrame:
+    """What the summaries need of :func:`join_payments`, for timed payments and joined lines, with ``copies``."""
+    return interval_join(_with_copies(payments), lines, -within, timedelta(0)).select(
         "right.order_id",
         "right.sku_id",
         "right.split_total_amount",

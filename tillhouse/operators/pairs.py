@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import format_datetime, millis
-from tillhouse.operators.orders import Lanes, timed
+from tillhouse.operators.orders import timed
 from tillhouse.operators.relational import join_summary, union_all
 
 
@@ -32,16 +32,16 @@ def flatten(pairs: DataFrame, *leading: Column | str) -> DataFrame:
     return pairs.select(*leading, "header.*", "line.*")
 
 
-def merge_lanes(pairs: DataFrame, lanes: Lanes) -> DataFrame:
-    """Undo the copying of headers into join lanes: a header is unmatched only if it is so in every lane.
+def merge_lanes(pairs: DataFrame) -> DataFrame:
+    """Undo the copying of rows into join lanes: a row is unmatched only if it is so in each of its ``lane_ct``.
 
-    All its copies have one time, so the join gives them up in the same micro-batch.
+    Its copies all have one time, so the join gives them up in the same micro-batch.
     """
-    alone = pairs.where(F.col("line").isNull())
-    lane_counts = alone.groupBy("header").agg(F.count_distinct("lane").alias("lane_ct"))
-    everywhere = lane_counts.where(F.col("lane_ct") == lanes.count(F.col("header.order_id")))
-    unmatched = join_summary(alone.where(F.col("lane") == 0), everywhere, ["header"], "left_semi")
-    return pairs.where(F.col("line").isNotNull()).unionByName(unmatched).drop("lane")
+    in_doubt = (F.col("header").isNull() | F.col("line").isNull()) & (F.col("lane_ct") > 1)
+    lanes = pairs.where(in_doubt).groupBy("header", "line", "lane_ct").agg(F.count_distinct("lane").alias("alone_ct"))
+    alone_everywhere = lanes.where(F.col("alone_ct") == F.col("lane_ct"))
+    unmatched = join_summary(pairs.where(in_doubt & (F.col("lane") == 0)), alone_everywhere, ["header", "line"], "semi")
+    return pairs.where(~in_doubt).unionByName(unmatched).drop("lane", "lane_ct")
 
 
 def _turn() -> Column:

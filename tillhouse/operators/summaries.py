@@ -55,6 +55,7 @@ def window_day() -> Column:
 
 
 def visitor_windows(measures: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """Visitor measures summed per window and traffic segment."""
     sums = [F.sum(name).alias(name) for name in VISITOR_COUNTS]
     return by_window(measures, size, SEGMENT, *sums, F.min("ts").alias("ts"))
 
@@ -104,6 +105,7 @@ def product_totals() -> dict[str, Column]:
 
 
 def product_windows(measures: DataFrame, size: timedelta = WINDOW) -> DataFrame:
+    """Product measures summed per window, SKU and order."""
     return by_window(measures, size, ["sku_id", "order_id"], *product_sums())
 
 

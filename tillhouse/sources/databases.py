@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import is_local
-from tillhouse.sources.folders import materialize, scratch_folder, unique_name
+from tillhouse.sources.folders import scratch_folder, unique_name
 
 URL_SETTING = "spark.tillhouse.jdbcUrl"
 
@@ -88,8 +88,15 @@ def export(
     fill a staging table, whose distinct rows reach the target in one statement. Stored keys are read only
     within the rows' range of the first key column, which should be the window start and never null.
     """
+    rows = rows.drop(*exclude).persist()
+    try:
+        _append_missing(rows, database, table, key)
+    finally:
+        rows.unpersist()
+
+
+def _append_missing(rows: DataFrame, database: Database, table: str, key: Sequence[str]) -> None:
     spark = rows.sparkSession
-    rows = materialize(rows.drop(*exclude))
     retyped = [name for name, data_type in rows.dtypes if data_type == "string" and database.text_type]
     column_types = ", ".join(f"`{name}` {database.text_type}" for name in retyped)
     insert(rows.limit(0), database, table, **({"createTableColumnTypes": column_types} if retyped else {}))
@@ -117,6 +124,7 @@ def export(
 
 
 def quoted(spark: SparkSession, database: Database, name: str) -> str:
+    """A column name as this database quotes it."""
     return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(name)
 
 

@@ -20,6 +20,7 @@ from tillhouse.functions.times import MINUTE_MS, event_time, floor_to, interval,
 from tillhouse.operators.relational import union_all
 from tillhouse.schemas import struct_of
 from tillhouse.session import configured, in_parallel
+from tillhouse.sources.databases import Database
 from tillhouse.sources.folders import Location, scratch_folder, unique_name
 from tillhouse.sources.inputs import stream_files
 from tillhouse.sources.tables import Commit
@@ -51,21 +52,27 @@ class Mode(StrEnum):
 class Runner:
     """Starts jobs against one broker, each with its own folder under ``checkpoints``.
 
-    ``keep_late`` overrides every job's allowed disorder, so that nothing is dropped and nothing closes
-    before a drain. ``batch_limit`` caps the files, or Kafka records, per input and micro-batch.
-    ``idle_after`` lets live jobs assume that no input lags the wall clock by more than that, so that a
-    silent input cannot hold windows open. Rows dated more than ``max_clock_lead`` ahead of the wall clock are
-    dropped and reported, because a single one would make all later rows late.
+    Attributes:
+        min_disorder: Raises every job's allowed disorder to at least this.
+        keep_late: Allows any disorder, so that nothing is dropped and nothing closes before a drain.
+        batch_limit: Caps the files, or Kafka records, per input and micro-batch.
+        idle_after: Lets live jobs assume that no input lags the wall clock by more, so that a silent input
+            cannot hold windows open.
+        max_clock_lead: Rows dated further ahead of the wall clock are dropped and reported, because a
+            single one would make all later rows late.
+        serving: A database to which closed windows are exported as well, under their table's name.
     """
 
     broker: Broker
     checkpoints: Location
     mode: Mode = Mode.LIVE
+    min_disorder: timedelta = timedelta(0)
     keep_late: bool = False
     trigger_every: timedelta = timedelta(seconds=5)
     batch_limit: int | None = None
     idle_after: timedelta | None = None
     max_clock_lead: timedelta = timedelta(minutes=10)
+    serving: Database | None = None
     early_rows: Counter[str] = field(default_factory=Counter, init=False)
     late_rows: Counter[str] = field(default_factory=Counter, init=False)
     jobs: list["Job"] = field(default_factory=list, init=False)
@@ -74,7 +81,7 @@ class Runner:
     def scratch(cls, spark: SparkSession, mode: Mode = Mode.DRAIN, keep_late: bool = True) -> "Runner":
         """A runner with new topics and checkpoints, by default for running jobs over whole tables."""
         folder = scratch_folder(spark)
-        return cls(FolderBroker(folder / "topics"), folder / "checkpoints", mode, keep_late)
+        return cls(FolderBroker(folder / "topics"), folder / "checkpoints", mode, keep_late=keep_late)
 
     @property
     def spark(self) -> SparkSession:
@@ -156,8 +163,6 @@ class Job:
         each input's row count into the progress reports.
         """
         self.takes_heartbeats = True
-        # Spark also drops a row that is exactly at the watermark, which the allowance should still cover.
-        delay = _ANY_DISORDER if self.runner.keep_late else allowed_disorder + timedelta(milliseconds=1)
         timestamp = event_time(F.col("ts")) if by is None else by
         beats = self._heartbeats.withColumn("ts", F.col("value").try_cast("bigint")).select(
             F.when(F.col("value") == _END_MARK, F.timestamp_millis(F.lit(_END_OF_INPUT_MS)))
@@ -172,7 +177,7 @@ class Job:
             self._not_early(rows, F.col("ts"))
             .withColumns({**nullable, "event_time": timestamp})
             .unionByName(beats, allowMissingColumns=True)
-            .withWatermark("event_time", interval(delay))
+            .withWatermark("event_time", self._delay(allowed_disorder))
             .observe(f"input_{next(self._observations)}", F.count_if(is_data).alias("rows"))
             .where(is_data)
             .drop("is_heartbeat")
@@ -181,7 +186,7 @@ class Job:
     def expiring(self, rows: DataFrame, moment: Column, after: timedelta) -> DataFrame:
         """Add an ``event_time`` by which state is forgotten, for jobs whose output waits for no watermark."""
         clocked = self._not_early(rows, moment).withColumn("event_time", event_time(moment))
-        return clocked if self.runner.keep_late else clocked.withWatermark("event_time", interval(after))
+        return clocked if self.runner.keep_late else clocked.withWatermark("event_time", self._delay(after))
 
     def decide_once(self, name: str, decide: Callable[[], str]) -> str:
         """A text that is worked out at the job's first start, and is the same after every restart."""
@@ -270,6 +275,11 @@ class Job:
                 self.runner.early_rows[self.name] += early
                 logger.warning("%s dropped %d rows dated in the future in batch %d", self.name, early, progress.batchId)
 
+    def _delay(self, allowed_disorder: timedelta) -> str:
+        least = _ANY_DISORDER if self.runner.keep_late else self.runner.min_disorder
+        # Spark also drops a row that is exactly at the watermark, which the allowance should still cover.
+        return interval(max(allowed_disorder, least) + timedelta(milliseconds=1))
+
     def _not_early(self, rows: DataFrame, moment: Column) -> DataFrame:
         if self.runner.keep_late:
             return rows

@@ -17,7 +17,7 @@ _STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# Of two JSON fields with one name the last counts, whichever parser reads them.
+# A repeated JSON field name is no fault to from_json, and must not be one when the line is rewritten.
 _JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # On a POSIX file system renames are atomic and Hadoop keeps checksums of its own. Spark's safeguards for

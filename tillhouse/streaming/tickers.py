@@ -106,7 +106,7 @@ def _joined_lines(job: Job, headers: str, lines: str, allowed_disorder: timedelt
     return orders.join_lines(
         job.watermarked(orders.timed(job.rows(headers, ORDER_INFO)), allowed_disorder),
         job.watermarked(orders.timed(job.rows(lines, ORDER_DETAIL)), allowed_disorder),
-        lanes=plan_lanes(job, lines, usual=lanes),
+        lanes=plan_lanes(job, headers, lines, lanes),
     )
 
 

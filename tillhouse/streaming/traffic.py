@@ -131,6 +131,7 @@ def find_bounces(
     first_slot, is_further_page = F.col("in_first_slot"), F.col("lane").isNull()
     summaries = (
         in_slot_pairs(rows.drop("value"))
+        .where(first_slot | is_further_page)
         .groupBy("mid", "window")
         .agg(
             F.max(F.when(first_slot & is_further_page, F.struct("ts", "seq"))).alias("last_in_slot"),
