@@ -16,6 +16,9 @@ from tillhouse.sources.folders import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
+# Under one hash, a hub takes on its lowest neighbour's label and then draws in all the others at once.
+_ITERATIONS_PER_SEED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For the nodes of undirected edges ``a``-``b`` without loops: ``node`` and a label of its ``component``.
@@ -28,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     while not edges.isEmpty():
         around = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lots = [F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+        seed = F.lit(len(merges) // _ITERATIONS_PER_SEED)
+        lots = [F.struct(F.xxhash64(end, seed).alias("lot"), F.col(end).alias("node")) for end in "ab"]
         merged = materialize(around.groupBy("node").agg(F.min(F.least(*lots))["node"].alias("component")))
         merges.append(merged)
         for end in "ab":

@@ -105,7 +105,7 @@ def attribute_orders_to_searches(
         "user_id",
         "total_amount",
     )
-    activity = Timeline.of(union_all(searches, placed), ["uid"], ["ts", "is_order", "seq"])
+    activity = Timeline.of(union_all(searches, materialize(placed)), ["uid"], ["ts", "is_order", "seq"])
     placed = activity.with_earlier(search=activity.latest("item", where=~F.col("is_order"))).rows.where("is_order")
     credited = F.when(F.col("search.ts") >= F.col("ts") - millis(within), F.col("search"))
     return placed.select(

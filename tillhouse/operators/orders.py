@@ -213,24 +213,27 @@ def with_paid(orders: DataFrame, payment_info: DataFrame, within: timedelta = PA
     return orders.withColumn("paid", payments.where((F.col("paid_id") == F.col("id").outer()) & in_time).exists())
 
 
-def merge_partial_rows(first: Column, second: Column, names: tuple[str, ...]) -> list[Column]:
-    """Per name, the first struct's value unless that is null, and then the second's."""
-    return [F.coalesce(first[name], second[name]).alias(name) for name in names]
+def merge_partial_rows(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """One wide row out of two struct columns that each hold a part of it.
 
+    Each column is the first part's value unless that is null, and then the second's. The three split amounts
+    belong to a line and are never borrowed.
+    """
+    merged = {name: F.col(first)[name] for name in rows.schema[first].dataType.names}
+    for name in rows.schema[second].dataType.names:
+        if name not in _SPLIT_AMOUNTS:
+            merged[name] = F.coalesce(merged.get(name, F.lit(None)), F.col(second)[name])
+    return rows.select(*[value.alias(name) for name, value in merged.items()])
 
-def complete_lines(order_info: DataFrame, order_detail: DataFrame, skus: DataFrame) -> DataFrame:
-    """Every distinct line, with its gaps filled from its header, at whatever time, and from its SKU.
 
-    The three split amounts are only ever the line's own.
-    """
-    own = ("create_time", "sku_name", "order_price")
-    lines = count_copies(order_detail).select(
-        F.col("id").alias("detail_id"), "order_id", "sku_id", "sku_num", *_SPLIT_AMOUNTS, F.struct(*own).alias("own")
-    )
+def complete_lines(order_info: DataFrame, order_detail: DataFrame, skus: DataFrame) -> DataFrame:
+    """Every distinct line, with its gaps filled from its header, at whatever time, and from its SKU."""
+    lines = order_detail.withColumnRenamed("id", "detail_id").drop("seq").distinct()
     headers = order_info.select(F.col("id").alias("order_id"), *_HEADER_COLUMNS).distinct()
-    rows = lines.join(headers, "order_id", "left")
-    rows = lookup(rows, "sku_id", skus, sku_name=F.col("sku_name"), order_price=amount(F.col("price")))
-    return rows.withColumns(dict(zip(own, merge_partial_rows(F.col("own"), F.struct(*own), own)))).select(
+    parts = lines.select("order_id", "sku_id", F.struct("*").alias("own")).join(headers, "order_id", "left")
+    parts = lookup(parts, "sku_id", skus, sku_name=F.col("sku_name"), order_price=amount(F.col("price")))
+    parts = parts.withColumn("borrowed", F.struct(*_HEADER_COLUMNS, "sku_name", "order_price"))
+    return merge_partial_rows(parts, "own", "borrowed").select(
         "detail_id",
         "order_id",
         "order_status",

@@ -6,12 +6,14 @@ contribute comes from a table of slice totals, whose size is bounded by the numb
 decides only where to cut; the result is exact, and the rows are still shuffled once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import materialize
+
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 250_000
 MAX_SLICES = 16_384
@@ -56,7 +58,7 @@ class Timeline:
         """
         cuts = _cut_points((rows if like is None else like).select(*keys, *order), keys, order)
         if cuts is None:
-            return cls(rows.withColumn("slice", F.lit(0)), keys, order, False)
+            return cls(rows.withColumns({"is_cut": F.lit(False), "slice": F.lit(0)}), keys, order, False)
         return cls(_number_slices(rows, keys, order, *cuts), keys, order, True)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
@@ -70,27 +72,26 @@ class Timeline:
 
     def with_earlier(self, **running: Running) -> "Timeline":
         """Add columns that aggregate all earlier rows of the key; they are null where there is none."""
-        in_slice = _earlier_rows([*self.keys, "slice"], self.order)
+        # With is_cut among the partition columns, a later filter on it can skip the window for other keys.
+        in_slice = _earlier_rows([*self.keys, "is_cut", "slice"], self.order)
         rows = self.rows.withColumns({name: r.aggregate(r.value).over(in_slice) for name, r in running.items()})
         if not self.has_slices:
             return replace(self, rows=rows)
 
-        earlier_slices = _earlier_rows(self.keys, ["slice"])
-        carried = (
-            self.rows.where("is_cut")
-            .groupBy(*self.keys, "slice")
-            .agg(*[r.aggregate(r.value).alias(name) for name, r in running.items()])
-            .select(
-                F.struct(*self.keys, "slice").alias("carried_to"),
-                F.struct(*[r.aggregate(F.col(n)).over(earlier_slices).alias(n) for n, r in running.items()]).alias(
-                    "carried"
-                ),
-            )
-        )
-        rows = rows.join(F.broadcast(carried), F.struct(*self.keys, "slice") == F.col("carried_to"), "left")
+        own_slice = F.struct(*self.keys, "slice") == F.col("carried_to")
+        rows = rows.join(F.broadcast(self._carried(running)), own_slice, "left")
         totals = {name: r.combine(F.col(name), F.col("carried")[name]) for name, r in running.items()}
         return replace(self, rows=rows.withColumns(totals).drop("carried_to", "carried"))
 
+    def _carried(self, running: Mapping[str, Running]) -> DataFrame:
+        """One row per slice, with the aggregates of its key's earlier slices; stored, so that steps can be chained."""
+        totals = self.rows.where("is_cut").groupBy(*self.keys, "slice")
+        totals = totals.agg(*[r.aggregate(r.value).alias(name) for name, r in running.items()])
+        earlier_slices = _earlier_rows(self.keys, ["slice"])
+        carried = [r.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, r in running.items()]
+        target = F.struct(*self.keys, "slice").alias("carried_to")
+        return materialize(totals.select(target, F.struct(*carried).alias("carried")))
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may be given."""
