@@ -1,7 +1,7 @@
 """Queries with an allowed error, against the exact figures."""
 
-from tests.comparing import duck
-from tests.rows import frame, view
+from tests.comparing import assert_same_rows, duck
+from tests.rows import deliver, frame, time_text, view
 from tillhouse.analytics import estimates as sketches
 from tillhouse.plans import estimates, tickers
 from tillhouse.plans import sql_parts as sql
@@ -16,13 +16,13 @@ def assert_close_counts(result, statement, data_dir):
         assert all(abs(guess - truth) <= max(0.05 * truth, 2) for guess, truth in zip(estimated[key], truths)), key
 
 
-def test_active_devices(spark, tables_dir):
+def test_active_devices(spark, odd_dir):
     exact = f"""
         SELECT dt, ch, count(*), count(DISTINCT mid),
                (SELECT count(DISTINCT mid) FROM {sql.VIEWS} w
                 WHERE w.ch IS NOT DISTINCT FROM v.ch AND v.dt - w.dt BETWEEN 0 AND 6)
         FROM {sql.VIEWS} v GROUP BY dt, ch"""
-    assert_close_counts(estimates.approx_active_devices(spark, tables_dir), exact, tables_dir)
+    assert_close_counts(estimates.approx_active_devices(spark, odd_dir), exact, odd_dir)
 
 
 def test_a_sketch_of_many_devices_stays_small_and_close(spark):
@@ -48,6 +48,12 @@ def test_dwell_quantiles_are_values_near_their_rank(spark, tables_dir):
             assert any(abs(place - share * row.view_ct) <= 0.005 * row.view_ct + 1 for place in places)
 
 
+def test_dwell_quantiles_count_negative_times_and_skip_missing_ones(spark):
+    views = [view(seq, 0, during_time=time) for seq, time in enumerate([-5, -5, 7, None])]
+    views.append(view(9, None, during_time=1))
+    assert sketches.dwell_quantiles(frame(spark, "page_log", views)).drop("dt").collect() == [(None, 3, -5, 7, 7)]
+
+
 def test_frequent_keywords(spark, odd_dir):
     exact = dict(duck(odd_dir).sql(f"SELECT word, count(*) FROM {sql.words(sql.SEARCHES)} GROUP BY word").fetchall())
     total = sum(exact.values())
@@ -74,3 +80,10 @@ def test_only_overdue_views_are_dropped_from_closed_windows(spark, tables_dir, c
         assert in_time <= counted.pop((stt, edt), 0) <= everything
     assert not counted
     assert "late rows" in caplog.text
+
+
+def test_a_window_closes_for_good_once_the_allowance_has_passed(spark, tmp_path):
+    first, second, third = [0, 20.999, None], [9.999, 21.001, 21.001], [5, 10, 60]
+    deliver(tmp_path, "page_log", *[view(seq, at) for seq, at in enumerate(first + second + third)])
+    counts = tickers.late_view_windows_stream(spark, str(tmp_path)).select("stt", "pv_ct")
+    assert_same_rows(counts, [(time_text(0), 2), (time_text(10), 1), (time_text(20), 3), (time_text(60), 1)])

@@ -239,6 +239,17 @@ def test_the_eager_join_agrees_with_taking_rows_one_by_one(runner, tmp_path):
     assert Table(runner.job("pair-orders-eagerly").folder / "remembered").read().count() == still_held
 
 
+def test_the_eager_join_pairs_repeats_again_and_never_matches_a_line_without_an_order(runner, tmp_path):
+    headers = deliver(tmp_path, "order_info", header(1, 0), header(1, 0), header(2, 0, create_time=None))
+    lines = deliver(tmp_path, "order_detail", line(7, 1, 0), line(8, None, 0), line(9, None, 0))
+    orders.pair_orders_eagerly(runner, headers=headers, lines=lines)
+    rows = published(runner, names.ORDER_PAIR_CHANGES)
+    assert_same_rows(
+        [(row["is_add"], row.get("order_id"), row.get("detail_id")) for row in rows],
+        [(True, 1, None), (False, 1, None), (True, 1, 7)] * 2 + [(True, None, 8), (True, None, 9)],
+    )
+
+
 def test_live_jobs_see_new_rules_and_dimension_edits_without_a_restart(runner, folder, tmp_path):
     runner.mode, runner.trigger_every = Mode.LIVE, timedelta(milliseconds=200)
     seqs, store = count(1), DimensionStore(folder / "store")

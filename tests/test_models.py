@@ -1,8 +1,10 @@
 """Models, judged on rows that they did not learn from."""
 
 import os
+import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -82,6 +84,24 @@ def test_recommendations_end_only_when_the_candidates_do(spark):
     assert {row.sku_id for row in offered if row.user_id == 3 and row.rank_no <= 2} == {4, 6}
 
 
+def test_recommendations_are_the_best_of_scoring_every_sku_for_every_user(spark):
+    draw = random.Random(7)
+    walks = {user: draw.choices(range(40), k=draw.randint(1, 25)) for user in range(30)}
+    steps = Counter(step for walk in walks.values() for a, b in pairwise(walk) if a != b for step in ((a, b), (b, a)))
+    leaving = Counter(origin for origin, _ in steps.elements())
+    interest = Counter(sku for walk in walks.values() for sku in set(walk))
+
+    def score(walk, sku):
+        return interest[sku] / interest.total() + max(steps[origin, sku] / (leaving[origin] + 50) for origin in walk)
+
+    clicks = [(user, sku) for user, walk in walks.items() for sku in walk]
+    views = [click(seq, 0, sku, common={"uid": str(user)}) for seq, (user, sku) in enumerate(clicks)]
+    offered = models.recommend_skus(frame(spark, "page_log", views), SPLIT_DAY, limit=3).sort("rank_no").collect()
+    for user, walk in walks.items():
+        best = sorted((score(walk, sku) for sku in interest if sku not in walk), reverse=True)[:3]
+        assert [row.score for row in offered if row.user_id == user] == pytest.approx(best)
+
+
 def test_buyer_segments_are_tight_clusters(spark, tables_dir):
     buyers = plans.buyer_segments(spark, tables_dir).toPandas()
     exact = f"""SELECT user_id, DATE '{AS_OF}' - {sql.day('max(ts)')}, count(*), {sql.money_sum('total_amount')}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import backfill, commands, details
 from tillhouse.analytics import lifetime
+from tillhouse.operators import dimensions
 from tillhouse.session import build_session
 from tillhouse.sources.databases import Database
 from tillhouse.sources.folders import Location
@@ -52,6 +53,7 @@ STREAMING_JOBS = (
 )
 
 BATCH_JOBS = (
+    dimensions.load_dimensions,
     details.rebuild_details,
     backfill.backfill,
     backfill.control_totals,

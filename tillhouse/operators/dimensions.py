@@ -7,7 +7,7 @@ shuffles it and splits the hot keys.
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import amount, whole_number
@@ -15,6 +15,7 @@ from tillhouse.functions.times import age_years, parse_date
 from tillhouse.operators.dimension_store import DimensionStore
 from tillhouse.operators.relational import MAX_BROADCAST_ROWS
 from tillhouse.schemas import DIM_SKU_INFO, DIM_USER_INFO, TEXT, struct_of
+from tillhouse.session import in_parallel
 from tillhouse.sources.folders import Location
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.tables import no_rows
@@ -80,6 +81,12 @@ def dimensions_at(folder: Location) -> Dimensions:
     return stored_dimensions(DimensionStore(folder))
 
 
+def load_dimensions(spark: SparkSession, *, data_dir: str, store: str) -> None:
+    """Start a dimension store from the dimensions among the input tables. A second run does nothing."""
+    given, target = input_dimensions(Location(spark, data_dir)), DimensionStore(Location(spark, store))
+    in_parallel(spark, lambda name: target.load(name, given(name)), DIMENSION_COLUMNS)
+
+
 def needed_by(dimensions: Dimensions, facts: DataFrame) -> Dimensions:
     """The dimensions with users and SKUs cut down to those of a cached micro-batch, if it is small enough.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators import changes as feed
 from tillhouse.operators import history
 from tillhouse.operators.dimension_store import Definition, DimensionStore
-from tillhouse.operators.dimensions import DIMENSION_COLUMNS, SKUS, input_dimensions, stored_dimensions
+from tillhouse.operators.dimensions import DIMENSION_COLUMNS, SKUS, stored_dimensions
 from tillhouse.operators.routing import DIMENSION_SINK, FACT_SINK, route
 from tillhouse.schemas import DB_CHANGES, DIM_SKU_INFO, ROUTE_RULES
 from tillhouse.session import in_parallel
@@ -110,20 +110,8 @@ def route_changes(
     job = runner.job("route-changes")
 
     def publish(rows: DataFrame, commit: Commit) -> None:
-        sink_type, sink_table = F.col("sink_type"), F.col("sink_table")
-        is_fact = (sink_type == FACT_SINK) & sink_table.rlike(rf"^{TOPIC_NAME}\z")
-        is_dimension = sink_type == DIMENSION_SINK
-        reason = F.when(is_fact | is_dimension, None).otherwise(F.coalesce("reason", F.lit("bad_topic")))
-        routed = route(rows, _read_rules(runner, rules)).withColumns(
-            {"reason": reason, "after": F.when(F.col("reason").isNull(), F.col("data")).otherwise(F.col("after"))}
-        )
-        records = to_records(
-            routed,
-            F.when(is_fact, sink_table).when(is_dimension, dimension_changes).otherwise(unrouted),
-            F.when(is_fact, F.to_json("data")).otherwise(feed.envelope()),
-            **{name: F.col(name) for name in ("table_name", "change_type", "sink_type", "sink_table", "reason")},
-        )
-        runner.broker.publish(records, commit)
+        routed = route(rows, _read_rules(runner, rules))
+        runner.broker.publish(_routed_records(routed, dimension_changes, unrouted), commit)
 
     if is_topic(changes):
         records = job.records(changes).drop("headers")
@@ -132,32 +120,37 @@ def route_changes(
         _each_change(job, _captured(job, changes, feed.SHOP_DATABASES, ()), remember, publish)
 
 
+def _routed_records(routed: DataFrame, dimension_topic: str, unrouted_topic: str) -> DataFrame:
+    """Facts as their bare data, and all other changes as envelopes; the headers say what the rule decided."""
+    is_fact = (F.col("sink_type") == FACT_SINK) & F.col("sink_table").rlike(rf"^{TOPIC_NAME}\z")
+    is_dimension = F.col("sink_type") == DIMENSION_SINK
+    return to_records(
+        routed.withColumn("after", F.when(F.col("reason").isNull(), F.col("data")).otherwise(F.col("after"))),
+        F.when(is_fact, F.col("sink_table")).when(is_dimension, dimension_topic).otherwise(unrouted_topic),
+        F.when(is_fact, F.to_json("data")).otherwise(feed.envelope()),
+        reason=F.when(is_fact | is_dimension, None).otherwise(F.coalesce("reason", F.lit("bad_topic"))),
+        **{name: F.col(name) for name in ("table_name", "change_type", "sink_type", "sink_table")},
+    )
+
+
 def keep_dimensions(
-    runner: Runner,
-    *,
-    rules: str,
-    store: str,
-    changes: str = names.DIMENSION_CHANGES,
-    start_from: str | None = None,
-    apply_deletes: bool = False,
+    runner: Runner, *, rules: str, store: str, changes: str = names.DIMENSION_CHANGES, apply_deletes: bool = False
 ) -> None:
     """Create the dimension tables that the rules name, and upsert routed changes into them.
 
-    ``start_from`` is a folder of input tables whose dimensions fill the store before the first change.
+    A routed delete leaves its row in place, so that late facts still find it, unless ``apply_deletes`` is set.
     """
     job = runner.job("keep-dimensions")
     dimensions = DimensionStore(runner.location(store).make_folder())
-    if start_from:
-        given = input_dimensions(runner.location(start_from))
-        in_parallel(runner.spark, lambda name: dimensions.load(name, given(name)), DIMENSION_COLUMNS)
     dimensions.create_from_rules(_read_rules(runner, rules))
 
     def upsert(batch: MicroBatch) -> None:
         edits = batch["edits"]
         touched = {row.sink_table for row in edits.select("sink_table").distinct().collect()}
-        if touched - dimensions.tables().keys():
-            dimensions.create_from_rules(_read_rules(runner, rules))
         tables = dimensions.tables()
+        if touched - tables.keys():
+            dimensions.create_from_rules(_read_rules(runner, rules))
+            tables = dimensions.tables()
         in_parallel(
             runner.spark,
             lambda name: tables[name].upsert(edits.where(F.col("sink_table") == name), batch.commit, apply_deletes),

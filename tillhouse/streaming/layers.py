@@ -5,7 +5,9 @@ stored in the ``warehouse`` folder under their names.
 """
 
 from datetime import date
+from functools import partial
 
+from tillhouse.operators.dimensions import load_dimensions
 from tillhouse.streaming import changes, names, orders, summaries, traffic
 from tillhouse.streaming.runner import Runner
 
@@ -40,9 +42,12 @@ def run_trade_layers(
     """
     folder = runner.location(warehouse)
     store = (folder / "dimensions").path
-    changes.ingest_changes(runner, captured=captured)
+    first_steps = [partial(changes.ingest_changes, captured=captured)]
+    if start_from:
+        first_steps.append(lambda _: load_dimensions(runner.spark, data_dir=start_from, store=store))
+    runner.side_by_side(*first_steps)
     changes.route_changes(runner, rules=rules)
-    changes.keep_dimensions(runner, rules=rules, store=store, start_from=start_from)
+    changes.keep_dimensions(runner, rules=rules, store=store)
     orders.widen_orders(runner, dimensions=store, age_on=age_on)
     orders.widen_payments(runner)
     summaries.summarize_products(runner, table=(folder / "product_stats").path, dimensions=store, views=views)
