@@ -16,11 +16,12 @@ from tillhouse.sources.inputs import read_inputs
 @pytest.fixture
 def cut(spark):
     def run(cutter, texts, words):
-        rows = spark.range(1).select(F.explode(F.lit(list(texts))).alias("text")).withColumn("phrase", F.col("text"))
+        texts = list(texts)
+        rows = spark.range(1).select(F.posexplode(F.lit(texts)).alias("number", "text"))
         result = {text: [] for text in texts}
         lexicon = frame(spark, "lexicon", [{"word": word} for word in words])
         for row in explode_words(rows, lexicon, cutter).sort("pos").collect():
-            result[row.phrase].append(row.word)
+            result[texts[row.number]].append(row.word)
         return result
 
     return run
@@ -39,10 +40,11 @@ def test_the_longest_word_is_taken_from_the_left(cut):
     assert cut(cut_longest_first, expected, ["红色", "手机", "手机壳", "壳子", "手 机", "4K红色"]) == expected
 
 
-def test_long_texts_and_long_words_are_cut_whole(cut):
+@pytest.mark.parametrize("cutter", [cut_longest_first, cut_smartly])
+def test_long_texts_and_long_words_are_cut_whole(cut, cutter):
     long_word = "长" * 300
-    text = "手机" * 1_500 + long_word + "尾"
-    assert cut(cut_longest_first, [text], ["手机", long_word]) == {text: ["手机"] * 1_500 + [long_word, "尾"]}
+    text = "手机4k" * 30_000 + long_word + "尾"
+    assert cut(cutter, [text], ["手机", long_word]) == {text: ["手机", "4k"] * 30_000 + [long_word, "尾"]}
 
 
 def test_the_sql_function_cuts_like_the_operator(spark, odd_dir):

@@ -7,8 +7,9 @@ becomes ABC and a stray D. This cutter finds the best reading of the whole text
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.documents import with_parsed
 from tillhouse.operators.relational import union_all
-from tillhouse.operators.words import HAN, find_matches
+from tillhouse.operators.words import HAN, find_matches, spaced_word, split_spaced, walk
 
 # Han numerals, and the units and measure words that shoppers put after a number, longest first.
 NUMERALS = "零一二两三四五六七八九十百千万亿"
@@ -22,7 +23,7 @@ UNITS = (
 _LATIN = r"[a-z0-9]++(?:(?:[-._@&]|(?<=[0-9]),(?=[0-9]))[a-z0-9]++)*+(?:[+#]++(?![a-z0-9]))?"
 _ATOM = f"{_LATIN}|[{HAN}]|[^a-z0-9{HAN}]+"
 _UNIT = "|".join(UNITS)
-_QUANTITY = f"^(?:[0-9][0-9.,]*+(?:{_UNIT})|[{NUMERALS}]++(?:{_UNIT})?)"
+_QUANTITY = f"[0-9]++(?:[.,][0-9]++)*+(?:{_UNIT})|(?<![{NUMERALS}])[{NUMERALS}]++(?:{_UNIT})?"
 
 _ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
@@ -35,57 +36,58 @@ def cut_smartly(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     words; then the most even word lengths; then its longer words later. Full-width letters and digits are
     read as ASCII, and everything is lower-cased.
     """
-    plain = F.lower(F.translate("text", _FULL_WIDTH, _ASCII))
-    texts = texts.select("text_id", F.regexp_extract_all(plain, F.lit(_ATOM), 0).alias("atoms"))
-    matches = union_all(find_matches(texts, lexicon), _quantities(texts))
-    match = F.struct((F.col("start") + F.col("size")).alias("end"), "start", "size", "word", "known")
-    ordered = matches.groupBy("text_id").agg(
-        F.sort_array(F.collect_list(match)).alias("matches"), F.max("size").alias("longest")
+    texts = texts.withColumn("text", F.lower(F.translate("text", _FULL_WIDTH, _ASCII)))
+    atoms = with_parsed(texts, "atoms", F.regexp_extract_all("text", F.lit(_ATOM), 0))
+    matches = union_all(find_matches(atoms, lexicon), _quantities(texts))
+    choices = (
+        matches.repartition("text_id")
+        .groupBy("text_id", "start")
+        .agg(F.collect_list(F.struct("start", "size", "known", spaced_word().alias("shown"))).alias("matches"))
+        .groupBy("text_id")
+        .agg(
+            F.sort_array(F.collect_list("matches")).alias("choices"),
+            F.max(F.array_max("matches.size")).alias("longest"),
+        )
+    )
+    best = F.zip_with(
+        "choices",
+        _best_sizes(F.col("choices"), F.col("longest")),
+        lambda here, size: F.filter(here, lambda match: match["size"] == size)[0],
     )
-    words = F.filter(_best_reading(F.col("matches"), F.col("longest")), lambda word: word.rlike(f"^[a-z0-9{HAN}]"))
-    return ordered.select("text_id", words.alias("words"))
+    return choices.select("text_id", split_spaced(walk(best)).alias("words"))
 
 
 def _quantities(texts: DataFrame) -> DataFrame:
     """Matches for numbers with their units. A Han number starts at its first numeral and needs no unit."""
-    atom, start = F.col("atom"), F.col("start")
-    numeral = f"^[{NUMERALS}]"
-    opens_number = atom.rlike("^[0-9]") | (
-        atom.rlike(numeral) & ~F.coalesce(F.get("atoms", start - 1).rlike(numeral), F.lit(False))
-    )
-    rest = F.array_join(F.slice("atoms", start + 1, F.array_size("atoms")), "")
-    found = (
-        texts.select("text_id", "atoms", F.posexplode("atoms").alias("start", "atom"))
-        .where(opens_number)
-        .select("text_id", "start", F.regexp_extract(rest, _QUANTITY, 0).alias("word"))
-    )
-    size = F.regexp_count("word", F.lit(_ATOM))
-    return found.where(F.col("word") != "").withColumns({"size": size, "known": F.lit(True)})
+    # One element per atom: the quantity that starts there, or ''.
+    ahead = F.regexp_extract_all("text", F.lit(f"(?=({_QUANTITY}|))(?:{_ATOM})"), 1)
+    found = texts.select("text_id", F.posexplode(ahead).alias("start", "word")).where(F.col("word") != "")
+    return found.withColumns({"size": F.regexp_count("word", F.lit(_ATOM)), "known": F.lit(True)})
 
 
-def _best_reading(matches: Column, longest: Column) -> Column:
-    """The words of the cheapest chain of matches through a text; ``matches`` are sorted by their end.
+def _best_sizes(choices: Column, longest: Column) -> Column:
+    """For each place in a text, the size of the match with which the best reading of the rest begins.
 
-    The fold keeps the best reading up to each of the last few ends, which is all that a later match can
-    extend. Of two equally good readings the one met first stays, and that has the longer last word.
+    ``choices`` holds the matches that start at each place. The fold runs from the end of the text and keeps
+    the cost of the best reading from each of the next few places, which is all that a match can lead to.
     """
-    kind = "array<struct<end:int,cost:struct<strays:int,words:int,unevenness:bigint>,words:array<string>>>"
-    nothing_yet = F.array(F.struct(F.lit(0), F.struct(F.lit(0), F.lit(0), F.lit(0)), F.array())).cast(kind)
-
-    def extend(readings: Column, match: Column) -> Column:
-        latest = F.element_at(readings, -1)
-        before = F.element_at(readings, match["start"] - latest["end"] - 1)
-        cost = F.struct(
-            (before["cost"]["strays"] + (~match["known"]).cast("int")).alias("strays"),
-            (before["cost"]["words"] + 1).alias("words"),
-            (before["cost"]["unevenness"] - (F.log(match["size"]) * 1e9).cast("bigint")).alias("unevenness"),
-        )
-        reading = F.array(F.struct(match["end"], cost, F.concat(before["words"], F.array(match["word"])))).cast(kind)
-        recent = F.slice(readings, F.greatest(F.array_size(readings) - longest + 1, F.lit(1)), longest)
-        return (
-            F.when(latest["end"] < match["end"], F.concat(recent, reading))
-            .when(cost < latest["cost"], F.concat(F.slice(readings, 1, F.array_size(readings) - 1), reading))
-            .otherwise(readings)
+    kind = "struct<costs:array<struct<strays:int,words:int,unevenness:bigint,size:int>>,sizes:string>"
+    at_the_end = F.struct(F.array(F.struct(*[F.lit(0)] * 4)), F.lit(None)).cast(kind)
+
+    def step_back(ahead: Column, matches: Column) -> Column:
+        def cost(match: Column) -> Column:
+            rest = F.element_at(ahead["costs"], match["size"])
+            return F.struct(
+                (rest["strays"] + (~match["known"]).cast("int")).alias("strays"),
+                (rest["words"] + 1).alias("words"),
+                (rest["unevenness"] - (F.log(match["size"]) * 1e9).cast("bigint")).alias("unevenness"),
+                match["size"].alias("size"),
+            )
+
+        best = F.array_min(F.transform(matches, cost))
+        return F.struct(
+            F.slice(F.array_prepend(ahead["costs"], best), 1, longest).alias("costs"),
+            F.concat_ws(",", best["size"].cast("string"), ahead["sizes"]).alias("sizes"),
         )
 
-    return F.aggregate(matches, nothing_yet, extend, lambda readings: F.element_at(readings, -1)["words"])
+    return F.split(F.aggregate(F.reverse(choices), at_the_end, step_back)["sizes"], ",").cast("array<int>")

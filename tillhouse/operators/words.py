@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.documents import with_parsed
 from tillhouse.functions.views import is_search
 from tillhouse.operators.relational import join_summary
 
@@ -32,6 +33,7 @@ def _text_id() -> Column:
 
 
 def is_han(atom: Column) -> Column:
+    """Whether a text starts with a Han character."""
     return F.ascii(atom).between(0x4E00, 0x9FFF)
 
 
@@ -54,18 +56,37 @@ def find_matches(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return looked_up.where((size == 1) | F.col("known"))
 
 
-def _longest_first_pieces(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each text as ``pieces`` that cover it without gap or overlap, taking the longest match from the left."""
-    matches = find_matches(texts.withColumn("atoms", F.regexp_extract_all("text", F.lit(_ATOM), 0)), lexicon)
-    match = F.struct("start", (-F.col("size")).alias("minus_size"), "word", "known")
-    ordered = matches.groupBy("text_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+def walk(matches: Column) -> Column:
+    """Go through an array of matches, take each that starts where the last one ended, and join their ``shown``.
+
+    The result is one text rather than an array, because Spark copies a fold's whole state at every step.
+    """
+
+    def take_if_next(taken: Column, match: Column) -> Column:
+        longer = F.struct(
+            (match["start"] + match["size"]).alias("end"), F.concat(taken["shown"], match["shown"]).alias("shown")
+        )
+        return F.when(match["start"] == taken["end"], longer).otherwise(taken)
+
+    return F.aggregate(matches, F.struct(F.lit(0).alias("end"), F.lit("").alias("shown")), take_if_next)["shown"]
 
-    def take_if_next(taken: Column, candidate: Column) -> Column:
-        last = F.element_at(taken, -1)
-        follows = candidate["start"] == last["start"] - last["minus_size"]
-        return F.when(follows, F.concat(taken, F.array(candidate))).otherwise(taken)
 
-    return ordered.select("text_id", F.aggregate("matches", F.slice("matches", 1, 1), take_if_next).alias("pieces"))
+def spaced_word() -> Column:
+    """A match as :func:`walk` should show it: a word in lower case with a space behind, and a separator not at all."""
+    word = F.col("word")
+    return F.when(word.rlike(f"^[A-Za-z0-9{HAN}]"), F.concat(F.lower(word), F.lit(" "))).otherwise("")
+
+
+def split_spaced(text: Column) -> Column:
+    """The array of words in a text made of :func:`spaced_word`."""
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _walk_longest_first(texts: DataFrame, lexicon: DataFrame, shown: Column) -> DataFrame:
+    """Each text as the ``shown`` forms of the longest matches from the left."""
+    matches = find_matches(with_parsed(texts, "atoms", F.regexp_extract_all("text", F.lit(_ATOM), 0)), lexicon)
+    match = F.struct("start", -F.col("size"), "size", shown.alias("shown"))
+    return matches.groupBy("text_id").agg(walk(F.sort_array(F.collect_list(match))).alias("shown"))
 
 
 def cut_longest_first(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -74,8 +95,8 @@ def cut_longest_first(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     A run of ASCII letters and digits is a word, in lower case. In Han text the longest lexicon word is
     taken, or else one character, and cutting goes on behind it. Everything else only separates.
     """
-    words = F.filter(F.col("pieces.word"), lambda word: word.rlike(f"^[A-Za-z0-9{HAN}]"))
-    return _longest_first_pieces(texts, lexicon).select("text_id", F.transform(words, F.lower).alias("words"))
+    walked = _walk_longest_first(texts, lexicon, spaced_word())
+    return walked.select("text_id", split_spaced(F.col("shown")).alias("words"))
 
 
 def _with_cut(rows: DataFrame, lexicon: DataFrame, cut: Cutter) -> DataFrame:
@@ -94,11 +115,9 @@ def unknown_terms(searches: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Stretches of two or more Han characters that no lexicon word covers: candidates to add to it."""
 
     def cut_unknown(texts: DataFrame, words: DataFrame) -> DataFrame:
-        masked = F.transform(
-            "pieces", lambda piece: F.when(is_han(piece["word"]) & ~piece["known"], piece["word"]).otherwise(" ")
-        )
-        terms = F.regexp_extract_all(F.array_join(masked, ""), F.lit(f"[{HAN}]{{2,}}"), 0)
-        return _longest_first_pieces(texts, words).select("text_id", terms.alias("words"))
+        unknown_or_gap = F.when(is_han(F.col("word")) & ~F.col("known"), F.col("word")).otherwise(" ")
+        stretches = F.regexp_extract_all("shown", F.lit(f"[{HAN}]{{2,}}"), 0)
+        return _walk_longest_first(texts, words, unknown_or_gap).select("text_id", stretches.alias("words"))
 
     terms = explode_words(searches.select("mid", "text"), lexicon, cut_unknown)
     return terms.groupBy(F.col("word").alias("term")).agg(
@@ -132,11 +151,14 @@ def register_split_words(lexicon: DataFrame, name: str = "split_words") -> None:
             LEFT JOIN {name}_lexicon known ON known.word = c.word
             WHERE c.size = 1 OR known.word IS NOT NULL
         )
-        LATERAL VIEW posexplode(filter(
-            aggregate(matches, slice(matches, 1, 1), (taken, m) -> if(
-                m.start = element_at(taken, -1).start - element_at(taken, -1).minus_size, taken || array(m), taken
-            )).word,
-            w -> w RLIKE r'^[A-Za-z0-9{HAN}]'
+        LATERAL VIEW posexplode(regexp_extract_all(
+            aggregate(matches, struct(0 AS next, '' AS shown), (taken, m) -> if(
+                m.start = taken.next,
+                struct(m.start - m.minus_size AS next, taken.shown || ' ' || m.word AS shown),
+                taken
+            )).shown,
+            r'[A-Za-z0-9{HAN}]+',
+            0
         )) AS place, piece
         """
     )
