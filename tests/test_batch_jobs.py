@@ -12,6 +12,9 @@ from tillhouse.analytics import lifetime
 from tillhouse.backfill import SUMMARIES, backfill
 from tillhouse.details import rebuild_details
 from tillhouse.operators import reports
+from tillhouse.operators.dimension_store import DimensionStore
+from tillhouse.plans.dimensions import DIM_SKU_MERGE_DELETES_SQL
+from tillhouse.plans.logs import LOG_QUARANTINE_SQL
 from tillhouse.plans.summaries import TRADE_LAYERS_END_TO_END_SQL, TRAFFIC_LAYERS_END_TO_END_SQL
 from tillhouse.sources.folders import Location
 from tillhouse.sources.inputs import input_path
@@ -116,6 +119,24 @@ def test_a_streaming_job_takes_inputs_outputs_and_settings_as_options(folder, tm
     assert FolderBroker(folder / "topics").read().select("topic", "seq").collect() == [("quick", 1)]
 
 
+def test_a_dimension_is_loaded_and_merged_twice_with_the_effect_of_once(odd_dir, folder, capsys):
+    feed = ["--captured", input_path(odd_dir, "db_changes"), "--source-table", "sku_info"]
+    for _ in range(2):
+        cli.main(["load-dimensions", "--data-dir", odd_dir, "--store", folder.path])
+        cli.main(["merge-dimension", *feed, "--store", folder.path, "--name", "dim_sku_info", "--apply-deletes"])
+    skus = DimensionStore(folder).table("dim_sku_info")
+    assert_matches_sql(skus.read(), DIM_SKU_MERGE_DELETES_SQL, odd_dir)
+
+    cli.main(["list-obsolete", "--table", skus.root.path])
+    assert ["_manifests" in path for path in capsys.readouterr().out.split()] == [True] * 3
+
+
+def test_quarantining_a_log_again_doubles_no_line(odd_dir, folder):
+    for _ in range(2):
+        cli.main(["quarantine-log", "--lines", input_path(odd_dir, "app_log"), "--table", folder.path])
+    assert_matches_sql(Table(folder).read(), LOG_QUARANTINE_SQL, odd_dir)
+
+
 def test_results_are_printed_or_saved(spark, odd_dir, warehouse, tmp_path, capsys):
     cli.main(["report", "--name", "top-brands", "--warehouse", warehouse.path, "--day", str(ONE_DAY), "--limit", "2"])
     assert capsys.readouterr().out.count(str(ONE_DAY)) == 2

@@ -62,6 +62,8 @@ BATCH_JOBS = (
     commands.query,
     commands.export_summary,
     commands.scan_database,
+    commands.quarantine_log,
+    commands.merge_dimension,
     commands.list_obsolete,
 )
 

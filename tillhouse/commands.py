@@ -1,4 +1,4 @@
-"""Batch commands on stored tables: reports, exports, database scans and the ready-made queries."""
+"""Batch commands on stored tables: reports, exports, database scans, upkeep and the ready-made queries."""
 
 import importlib
 import inspect
@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans
 from tillhouse.functions.times import utc_offset
-from tillhouse.operators import reports
+from tillhouse.operators import logs, reports
+from tillhouse.operators.changes import distinct_changes
+from tillhouse.operators.dimension_store import DimensionStore
+from tillhouse.schemas import APP_LOG, DB_CHANGES
 from tillhouse.sources import databases
 from tillhouse.sources.folders import Location
 from tillhouse.sources.tables import Table
@@ -75,6 +78,21 @@ def scan_database(
     return databases.scan(spark, databases.Database(url, properties or {}), query, split_by, camel_case)
 
 
+def quarantine_log(spark: SparkSession, *, lines: str, table: str) -> None:
+    """Store the unusable lines of a raw log by arrival day, with their reasons, replacing those days."""
+    records = logs.log_records(spark.read.schema(APP_LOG).parquet(lines))
+    Table(Location(spark, table)).replace(logs.quarantined_lines(records))
+
+
+def merge_dimension(
+    spark: SparkSession, *, captured: str, source_table: str, store: str, name: str, apply_deletes: bool = False
+) -> None:
+    """Merge one source table's captured changes into a stored dimension. Repeating it changes nothing."""
+    table = _choose("dimension", name, DimensionStore(Location(spark, store)).tables())
+    changes = distinct_changes(spark.read.schema(DB_CHANGES).parquet(captured), source_table)
+    table.upsert(changes, apply_deletes=apply_deletes)
+
+
 def list_obsolete(spark: SparkSession, *, table: str) -> None:
     """Print the paths that a stored table no longer uses, for a retention job to remove."""
     for path in Table(Location(spark, table)).obsolete():

@@ -36,7 +36,7 @@ def cut_smartly(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     words; then the most even word lengths; then its longer words later. Full-width letters and digits are
     read as ASCII, and everything is lower-cased.
     """
-    texts = texts.withColumn("text", F.lower(F.translate("text", _FULL_WIDTH, _ASCII)))
+    texts = texts.withColumn("text", F.translate("text", _FULL_WIDTH + _ASCII, 2 * _ASCII.lower()))
     atoms = with_parsed(texts, "atoms", F.regexp_extract_all("text", F.lit(_ATOM), 0))
     matches = union_all(find_matches(atoms, lexicon), _quantities(texts))
     choices = (

@@ -6,6 +6,7 @@ is cut once however often it occurs.
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def walk(matches: Column) -> Column:
 def spaced_word() -> Column:
     """A match as :func:`walk` should show it: a word in lower case with a space behind, and a separator not at all."""
     word = F.col("word")
-    return F.when(word.rlike(f"^[A-Za-z0-9{HAN}]"), F.concat(F.lower(word), F.lit(" "))).otherwise("")
+    lower = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(word.rlike(f"^[A-Za-z0-9{HAN}]"), F.concat(lower, F.lit(" "))).otherwise("")
 
 
 def split_spaced(text: Column) -> Column:

@@ -70,13 +70,13 @@ class FolderBroker:
     root: Location
 
     def stream(self, topic: str, batch_limit: int | None = None) -> DataFrame:
-        folder = (self.root / f"topic={topic}").make_folder()
-        return stream_files(self.root.spark, folder.path, RECORD, files_per_batch=batch_limit)
+        return stream_files(self.root.spark, self._folder(topic).path, RECORD, files_per_batch=batch_limit)
 
     def read(self, *topics: str) -> DataFrame:
         schema = StructType([StructField("topic", TEXT), *RECORD])
-        records = self.root.spark.read.schema(schema).parquet(self.root.make_folder().path).select(*schema.names)
-        return records.where(F.col("topic").isin(*topics)) if topics else records
+        paths = [self._folder(topic).path for topic in topics] or [self.root.make_folder().path]
+        reader = self.root.spark.read.schema(schema).option("basePath", self.root.path)
+        return reader.parquet(*paths).select(*schema.names)
 
     def publish(self, records: DataFrame, commit: Commit) -> None:
         draft = (self.root / "_drafts").new_folder()
@@ -89,6 +89,11 @@ class FolderBroker:
         finally:
             draft.remove()
 
+    def _folder(self, topic: str) -> Location:
+        if not is_topic(topic):
+            raise ValueError(f"{topic!r} is no topic name")
+        return (self.root / f"topic={topic}").make_folder()
+
 
 @dataclass(frozen=True)
 class KafkaBroker:

@@ -76,6 +76,7 @@ class Runner:
     early_rows: Counter[str] = field(default_factory=Counter, init=False)
     late_rows: Counter[str] = field(default_factory=Counter, init=False)
     jobs: list["Job"] = field(default_factory=list, init=False)
+    _last_beat_ms: int = field(default=0, init=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, mode: Mode = Mode.DRAIN, keep_late: bool = True) -> "Runner":
@@ -103,8 +104,7 @@ class Runner:
             while self.jobs and all(job.query.isActive for job in self.jobs) and not until():
                 for job in self.jobs:
                     job.report_dropped_rows()
-                    if self.idle_after is not None and job.takes_heartbeats:
-                        job.heartbeat(time.time_ns() // 1_000_000 - millis(self.idle_after))
+                self._beat_if_due()
                 time.sleep(self.trigger_every.total_seconds())
         finally:
             jobs, self.jobs = self.jobs, []
@@ -115,6 +115,16 @@ class Runner:
         for failure in filter(None, failures):
             raise failure
 
+    def _beat_if_due(self) -> None:
+        """Each heartbeat is a file, so they are sent only twice per ``idle_after``."""
+        now = time.time_ns() // 1_000_000
+        if self.idle_after is None or now - self._last_beat_ms < millis(self.idle_after) / 2:
+            return
+        self._last_beat_ms = now
+        for job in self.jobs:
+            if job.takes_heartbeats:
+                job.heartbeat(now - millis(self.idle_after))
+
 
 @dataclass(frozen=True)
 class MicroBatch:
