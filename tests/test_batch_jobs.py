@@ -16,6 +16,7 @@ from tillhouse.operators.dimension_store import DimensionStore
 from tillhouse.plans.dimensions import DIM_SKU_MERGE_DELETES_SQL
 from tillhouse.plans.logs import LOG_QUARANTINE_SQL
 from tillhouse.plans.summaries import TRADE_LAYERS_END_TO_END_SQL, TRAFFIC_LAYERS_END_TO_END_SQL
+from tillhouse.sources.databases import session_database
 from tillhouse.sources.folders import Location
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.tables import Table
@@ -137,6 +138,15 @@ def test_quarantining_a_log_again_doubles_no_line(odd_dir, folder):
     assert_matches_sql(Table(folder).read(), LOG_QUARANTINE_SQL, odd_dir)
 
 
+def test_a_stored_day_survives_export_and_scan(spark, warehouse, tmp_path):
+    database, summary = session_database(spark), warehouse / "province_stats"
+    target = ["--url", database.url, "--text-type", database.text_type, "--table", "served"]
+    key, saved = ["--key", "stt", "province_id"], f"{tmp_path}/rows"
+    cli.main(["export-summary", "--summary", summary.path, "--days", str(ONE_DAY), *target, *key])
+    cli.main(["scan-database", "--url", database.url, "--query", "SELECT * FROM served", "--save-to", saved])
+    assert_same_rows(spark.read.parquet(saved), Table(summary).read([ONE_DAY]).drop("dt"))
+
+
 def test_results_are_printed_or_saved(spark, odd_dir, warehouse, tmp_path, capsys):
     cli.main(["report", "--name", "top-brands", "--warehouse", warehouse.path, "--day", str(ONE_DAY), "--limit", "2"])
     assert capsys.readouterr().out.count(str(ONE_DAY)) == 2
