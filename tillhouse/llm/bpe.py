@@ -31,7 +31,7 @@ _VACANT = -1
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _WIDEST_MATRIX = 2048
 # The larger a block, the fewer of its pieces are distinct.
-_BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -140,13 +140,13 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text. Null is empty, and the spelling of a special token is ordinary text."""
-        return blockwise(self._encode, plain_text(text), "array<int>", max_size=_BLOCK_BYTES)
+        return blockwise(self.encode_block, plain_text(text), "array<int>", max_size=BLOCK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the list is null or holds an id that is null or unknown."""
-        return blockwise(self._decode, F.col(ids) if isinstance(ids, str) else ids, "binary")
+        return blockwise(self.decode_block, F.col(ids) if isinstance(ids, str) else ids, "binary")
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
+    def encode_block(self, texts: pa.Array) -> pa.Array:
         split = regex.compile(self.pattern).findall
         pieces = [pa.array(split(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
         distinct = pa.concat_arrays(pieces).dictionary_encode()
@@ -179,7 +179,7 @@ class Tokenizer:
         merged = [merge_long_piece(piece, ranks) for piece in pieces]
         yield np.repeat(np.arange(len(merged)), list(map(len, merged))), np.fromiter(chain(*merged), np.int32)
 
-    def _decode(self, lists: pa.Array) -> pa.Array:
+    def decode_block(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self.vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.vocabulary))))
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)

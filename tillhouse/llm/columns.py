@@ -6,12 +6,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 1 << 20
 BLOCK_ROWS = 4096
 
+# Spark's default batch is held several times over outside the heap, in the JVM and in Python.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def plain_text(text: Column | str) -> Column:
     """Text that Python can decode: null is empty, and bytes that are no UTF-8 become U+FFFD."""
@@ -37,7 +40,13 @@ def blockwise(
     max_rows: int = BLOCK_ROWS,
     max_size: int = BLOCK_SIZE,
 ) -> Column:
-    """Apply a vectorised function block by block, so that its memory follows the longest value, not the batch."""
+    """Apply a vectorised function block by block, so that its memory follows the longest value, not the batch.
+
+    Unless the session has a limit of its own, this also lowers the size of its Arrow batches.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def apply(batch: pa.Array) -> pa.Array:

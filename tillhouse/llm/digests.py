@@ -11,20 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.bpe import BLOCK_BYTES, Tokenizer
 from tillhouse.llm.chats import Template
-from tillhouse.llm.columns import blockwise
+from tillhouse.llm.columns import blockwise, plain_text
 
 _CHAT_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _CHATS_PER_BATCH = 4096
 
 
-def ids_sha256(ids: str) -> Column:
-    """The SHA-256, in hex, of token ids as little-endian unsigned 32-bit integers."""
+def round_trip(tokenizer: Tokenizer, text: Column | str, with_ids: bool = True) -> Column:
+    """Encode a text and decode its ids, in one Python worker.
 
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in lists])
+    The struct has ``n_tokens``; ``ids_sha256``, over the ids as little-endian unsigned 32-bit integers;
+    ``decoded_sha256``, over the decoded bytes; and on request the ``ids``.
+    """
+
+    def of_block(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_block(texts)
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids],
+            "decoded_sha256": [hashlib.sha256(data).hexdigest() for data in tokenizer.decode_block(ids).to_pylist()],
+        }
+        return pa.record_batch(fields | ({"ids": ids} if with_ids else {})).to_struct_array()
 
-    return blockwise(digests, F.col(ids), "string")
+    returns = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
+    return blockwise(of_block, plain_text(text), returns, max_size=BLOCK_BYTES)
 
 
 def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFrame:

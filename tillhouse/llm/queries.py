@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import chats, embedding_dedup, language, mixing, neighbours, quality, sharding, simhash, toxicity
 from tillhouse.llm.bpe import Tokenizer
-from tillhouse.llm.digests import ids_sha256
+from tillhouse.llm.digests import round_trip
 from tillhouse.llm.labelled import in_fold
 from tillhouse.llm.tables import read_corpus
 from tillhouse.sources.folders import materialize
@@ -52,16 +52,10 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
     return language.fit_languages(docs.where(~_held_out_for_languages()))
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and token ``ids``, with their number, their digest and the digest of what they decode to."""
-    tokenizer = Tokenizer.load(RANK_FILE)
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
-    )
+def tokenized(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Each row's ``doc_id`` and number of tokens, the digests of its ids and of what they decode to, and the ids."""
+    tokens = round_trip(Tokenizer.load(RANK_FILE), "text", with_ids)
+    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +72,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and return the digests of both results."""
-    return tokenized(read_corpus(spark, data_dir, "documents")).drop("ids")
+    return tokenized(read_corpus(spark, data_dir, "documents"), with_ids=False)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
