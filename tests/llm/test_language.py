@@ -70,7 +70,8 @@ def test_prototypes_do_not_depend_on_partitioning_and_a_tie_goes_to_the_first_la
 
 
 def test_the_filter_keeps_wanted_languages_and_every_column(spark, model):
-    rows = [(1, "the house was fine", None), (2, GERMAN, "xx"), (3, None), (4, "Погода была хорошей")]
+    russian = "Погода была хорошей, и дети весь день играли в большом саду за нашим старым домом."
+    rows = [(1, "fine", None), (2, GERMAN, "xx"), (3, None), (4, russian)]
     docs = with_clashes(documents(spark, rows))
     kept = keep_known_languages(docs, model)
     assert kept.columns == docs.columns

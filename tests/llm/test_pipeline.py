@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     labels = read_corpus(spark, small_dir, "labels")
     clean = {row.doc_id: row.text for row in stored.join(labels, "doc_id").where("toxic = 0 AND quality = 1").collect()}
     original = min(clean)
-    added = [(TOXIC, "You stupid idiot. I will hurt you, moron."), (EMPTY, ""), (NO_TEXT, None), (FOREIGN, "漢字だけの文章")]
+    added = [(TOXIC, "You stupid idiot. I will hurt you, moron."), (EMPTY, ""), (NO_TEXT, None)]
+    added.append((FOREIGN, "Погода была хорошей, и дети весь день играли в большом саду за нашим старым домом."))
     docs = stored.unionByName(documents(spark, [*added, *[(COPY, clean[original] + "  ")] * 2]))
 
     kept = {}

@@ -21,6 +21,7 @@ from tillhouse.llm.columns import Characters, blocks, blockwise, plain_text, unw
 
 UNDETERMINED = "und"
 
+_FULLY_JUDGED_LENGTH = 80
 _TEXTS_PER_BLOCK = 96
 _NGRAMS_PER_STEP = 256
 # Bundles add whole numbers only, so no result depends on the order of rows or on how they are partitioned.
@@ -149,16 +150,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = 0.09
+    docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = 0.1
 ) -> DataFrame:
     """The rows written in a ``wanted`` language, by default any learned one. A null ``lang`` is filled in.
 
     The default ``min_score`` is three times the cosine that chance gives with 1024 dimensions.
-    It rejects texts in other scripts and strings of random letters.
+    It rejects texts in other scripts and strings of random letters. A few words have too few n-grams to reach it
+    in any language, so less is asked of texts below 80 characters, in proportion.
     """
     wanted = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
     judged = wrapped(docs, found=model.identify("text"))
-    kept = judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score))
+    needed = min_score * F.least(F.length("row.text") / _FULLY_JUDGED_LENGTH, F.lit(1))
+    kept = judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= needed))
     return unwrapped(kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))))
 
 
