@@ -3,41 +3,104 @@
 A document is one complete JSON object or nothing. Inside it every scalar is read as its text, so ``7`` and
 ``"7"`` are alike, and a field of the wrong shape is null without costing any other field.
 
-``from_json`` is fast, but rounds unquoted fractions and gives up on a whole array for one odd element. It
-therefore reads only the documents in which neither can happen, and Spark's variant type reads the rest.
+``from_json`` is fast, but respells unquoted fractions and gives up on a whole array for one odd element. It reads
+a document in one go only if neither can happen. Any other has its fractions quoted and is read level by level.
 """
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructField, StructType
 
 from tillhouse.functions.numbers import amount, whole_number
-from tillhouse.schemas import LONG, struct_of
+from tillhouse.schemas import LONG, MONEY, TEXT, TEXT_MAP, struct_of
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# Parsers keep the spelling of whole numbers of up to 18 digits, other than -0, and of no other number.
+_PLAIN_NUMBER = r"(?!-0)-?[0-9]{1,18}+(?![0-9.eE])"
+_ONLY_PLAIN_NUMBERS = r"^(?>[^:]*:(?!\s*(?:-0|-?[0-9]++[.eE])))*+[^:]*\z"
+_UP_TO_OTHER_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|{_PLAIN_NUMBER})*+)'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
 
-_NO_FRACTION = r"^(?>[^:]*:(?!\s*-?[0-9]+[.eE]))*+[^:]*\z"
-_UP_TO_FRACTION = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
-_FRACTION = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+# Marks strings for the length of one expression. No document can hold it, since nobody knows it beforehand.
+_MARK = f"m{uuid4().hex}"
 
 
-def with_object(rows: DataFrame, name: str, text: Column, schema: StructType, exact: bool = True) -> DataFrame:
-    """Add the JSON object in a text as a struct, with text wherever ``schema`` has a number; null if it is none.
+def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the JSON object in a text as a struct, with text wherever ``schema`` has a scalar; null if it is none.
 
-    Without ``exact``, which saves a pass over the text, an unquoted fraction reads as the nearest double.
+    An object or array in a scalar's place reads as its JSON. Of fields with one name, the last counts.
     """
     texts, seal = _as_text(schema), F.xxhash64(text)
     attempt_schema = struct_of("fault", pair=ArrayType(StructType([*texts, StructField("_seal", LONG)])))
-    attempt = F.from_json(F.concat(F.lit('{"pair":'), _sealed(text, seal), F.lit("}")), attempt_schema, _STRICT)
-    rows = with_parsed(rows, "attempt", F.when(text.rlike(_NO_FRACTION), attempt) if exact else attempt)
+    options = _STRICT | {"columnNameOfCorruptRecord": "fault"}
+    attempt = F.from_json(F.concat(F.lit('{"pair":'), _sealed(text, seal), F.lit("}")), attempt_schema, options)
+    rows = with_parsed(rows, "attempt", F.when(text.rlike(_ONLY_PLAIN_NUMBERS), attempt))
     succeeded = F.col("attempt.fault").isNull() & (F.get("attempt.pair", 1)["_seal"] == seal)
+    parsed = F.when(succeeded, F.get("attempt.pair", 0).dropFields("_seal"))
+    return with_parsed(rows, name, parsed.otherwise(_level_by_level(text, texts, _unmarked))).drop("attempt")
+
+
+def _level_by_level(text: Column, texts: StructType, read_scalar: Callable[[Column], Column]) -> Column:
+    """Read each level's values as texts, and go on into those that begin as the object or array that is expected.
+
+    Strings that merely begin with a bracket are marked first, so that they cannot pass for one.
+    """
 
-    # A variant would turn 12.50 into 12.5, so fractions are quoted first.
-    pair = F.try_parse_json(_sealed(F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, '$1"$2"'), seal))
-    parsed = F.when(succeeded, F.get("attempt.pair", 0).dropFields("_seal")).when(
-        F.try_variant_get(pair, "$[1]._seal", "bigint") == seal, F.try_variant_get(pair, "$[0]", texts.simpleString())
+    def unpack(value: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, ArrayType):
+            elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+            return F.transform(elements, lambda element: unpack(element, data_type.elementType))
+        if isinstance(data_type, MapType):
+            entries = _let(F.map_entries(F.from_json(value, TEXT_MAP)), _last_of_each_key)
+            fields = F.when(value.startswith("{"), F.map_from_entries(entries))
+            fields = F.transform_keys(fields, lambda key, _: _unmarked(key))
+            return F.transform_values(fields, lambda _, field: unpack(field, data_type.valueType))
+        if isinstance(data_type, StructType):
+            fields = _let(
+                F.from_json(value, struct_of(*data_type.names)),
+                lambda level: F.struct(*[unpack(level[f.name], f.dataType).alias(f.name) for f in data_type]),
+            )
+            return F.when(value.startswith("{"), fields)
+        return read_scalar(value)
+
+    quoted = F.regexp_replace(text, _UP_TO_OTHER_NUMBER + _NUMBER, '$1"$2"')
+    marked, seal = F.regexp_replace(quoted, r'"(?=[{\[]|\\u00[57][bB])', f'"{_MARK}'), F.xxhash64(text)
+    return _let(
+        F.from_json(_sealed(marked, seal), "array<string>", _STRICT),
+        lambda pair: F.when(F.get(pair, 1) == F.format_string('{"_seal":%s}', seal), unpack(F.get(pair, 0), texts)),
     )
-    return with_parsed(rows, name, parsed).drop("attempt")
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression in which ``value`` is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _last_of_each_key(entries: Column) -> Column:
+    from_end = F.reverse(entries["key"])
+    return F.filter(entries, lambda entry, index: F.array_position(from_end, entry["key"]) == F.size(entries) - index)
+
+
+def _unmarked(value: Column) -> Column:
+    return F.replace(value, F.lit(_MARK))
+
+
+def _only_scalar(value: Column) -> Column:
+    return F.when(~value.startswith("{") & ~value.startswith("["), _unmarked(value))
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON in which the numbers that a parser would respell are marked strings, so that it can be rewritten."""
+    return F.regexp_replace(text, _UP_TO_OTHER_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """The inverse of :func:`shield_numbers`."""
+    return F.regexp_replace(text, f'"{_MARK}([^"]*)"', "$1")
 
 
 def _sealed(text: Column, seal: Column) -> Column:
@@ -58,8 +121,11 @@ def typed(text: Column, data_type: DataType) -> Column:
         return F.when(text.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
         return F.transform(text, lambda element: typed(element, data_type.elementType))
-    reader = amount if isinstance(data_type, DecimalType) else whole_number
-    return reader(text).try_cast(data_type)
+    if isinstance(data_type, MapType):
+        return F.transform_values(text, lambda _, value: typed(value, data_type.valueType))
+    if isinstance(data_type, IntegralType):
+        return whole_number(text).try_cast(data_type)
+    return amount(text) if data_type == MONEY else text.try_cast(data_type)
 
 
 def typed_fields(texts: Column, schema: StructType) -> list[Column]:
@@ -72,7 +138,9 @@ def _as_text(data_type: DataType) -> DataType:
         return StructType([StructField(field.name, _as_text(field.dataType)) for field in data_type])
     if isinstance(data_type, ArrayType):
         return ArrayType(_as_text(data_type.elementType))
-    return StringType() if isinstance(data_type, IntegralType | DecimalType) else data_type
+    if isinstance(data_type, MapType):
+        return MapType(TEXT, _as_text(data_type.valueType))
+    return TEXT
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -91,6 +159,13 @@ def decode(records: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select("seq", *typed_fields(F.col("fields"), body))
 
 
+def decode_declared(records: DataFrame, schema: StructType) -> DataFrame:
+    """Like :func:`decode`, for columns of any shape. An object or array in a scalar's place is null."""
+    body = StructType([field for field in schema if field.name != "seq"])
+    parsed = with_parsed(records, "fields", _level_by_level(F.col("value"), _as_text(body), _only_scalar))
+    return parsed.select("seq", *typed_fields(F.col("fields"), body))
+
+
 def decode_trusted(records: DataFrame, schema: StructType) -> DataFrame:
     """Like :func:`decode` but cheaper, for records that were written from typed rows by ``to_json``."""
     return records.select("seq", F.inline(F.array(F.from_json("value", schema))))

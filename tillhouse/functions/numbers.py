@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import MONEY, MONEY_SUM
 
 
-def whole_number(text: Column) -> Column:
-    """The value of 1 to 18 ASCII digits, maybe after a minus. Unlike a cast, ``' 7'`` and ``'+7'`` are null."""
-    return F.when(text.rlike(r"^-?[0-9]{1,18}\z"), text.try_cast("bigint"))
+def whole_number(text: Column, digits: int = 18) -> Column:
+    """The value of so many ASCII digits at most, maybe after a minus. Unlike a cast, ``' 7'`` and ``'+7'`` are null."""
+    return F.when(text.rlike(rf"^-?[0-9]{{1,{digits}}}\z"), text.try_cast("bigint"))
 
 
 def amount(text: Column) -> Column:

@@ -6,7 +6,7 @@ Inputs are topic records whose ``value`` is one raw line.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import typed, with_object, with_parsed
+from tillhouse.functions.documents import restore_numbers, shield_numbers, typed, with_object, with_parsed
 from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.times import format_datetime, local_day
 from tillhouse.schemas import COMMON_FIELDS, DISPLAYS, LONG, PAGE, PAGE_LOG, struct_of
@@ -29,7 +29,7 @@ def log_records(app_log: DataFrame) -> DataFrame:
 
 
 def _with_event(records: DataFrame) -> DataFrame:
-    events = with_object(records, "event", F.col("value"), _EVENT, exact=False)
+    events = with_object(records, "event", F.col("value"), _EVENT)
     return events.withColumn("ts", whole_number(F.col("event.ts")))
 
 
@@ -82,10 +82,10 @@ def split_log(records: DataFrame, upheld_claims: DataFrame) -> DataFrame:
     """Turn raw lines into rows of ``log_type`` 'start', 'page', 'display' or 'dirty', with JSON in ``value``.
 
     A line keeps its claim to be a new visitor only if its ``seq`` is in ``upheld_claims``. Only lines that
-    lose their claim are rewritten, and fields that the warehouse does not know always pass through.
+    lose their claim are rewritten. Numbers keep their spelling, and unknown fields always pass through.
     """
     refuted = F.col("refuted")
-    document = F.when(refuted | (F.array_size("event.displays") > 0), F.try_parse_json("value"))
+    document = F.when(refuted | (F.array_size("event.displays") > 0), F.try_parse_json(shield_numbers(F.col("value"))))
     lines = with_parsed(_judged_lines(records, upheld_claims), "document", document)
 
     line = F.when(refuted, _as_returning_visitor(F.col("document"))).otherwise(F.col("value"))
@@ -114,14 +114,18 @@ def _with_fields(fields: Column, **values: Column) -> Column:
 
 def _as_returning_visitor(document: Column) -> Column:
     common = _with_fields(F.try_variant_get(document, "$.common", _OBJECT), is_new=F.lit("0"))
-    return F.to_json(_with_fields(F.try_variant_get(document, "$", _OBJECT), common=F.to_variant_object(common)))
+    return _as_json(_with_fields(F.try_variant_get(document, "$", _OBJECT), common=F.to_variant_object(common)))
+
+
+def _as_json(fields: Column) -> Column:
+    return restore_numbers(F.to_json(fields))
 
 
 def _displays_as_json() -> Column:
     """Each element of a line's ``displays`` with its position and what it needs to know of the view."""
     return F.transform(
         F.try_variant_get("document", "$.displays", f"array<{_OBJECT}>"),
-        lambda display, index: F.to_json(
+        lambda display, index: _as_json(
             _with_fields(
                 display,
                 pos=index + 1,
@@ -135,8 +139,11 @@ def _displays_as_json() -> Column:
 
 
 def decode_views(records: DataFrame) -> DataFrame:
-    """JSON page views in the columns of ``schemas.PAGE_LOG``, with the record's ``value`` kept beside them."""
-    return _as_views(_with_event(records))
+    """JSON page views in the columns of ``schemas.PAGE_LOG``, with the record's ``value`` kept beside them.
+
+    These may have been typed rows before, so unlike in the raw log, ``ts`` can be any 64-bit number.
+    """
+    return _as_views(_with_event(records).withColumn("ts", whole_number(F.col("event.ts"), digits=19)))
 
 
 def _as_views(events: DataFrame) -> DataFrame:

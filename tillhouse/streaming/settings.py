@@ -18,6 +18,7 @@ _STATE = {
 }
 
 # A repeated JSON field name is no fault to from_json, and must not be one when the line is rewritten.
+# Results depend on it, so the session has no say.
 _JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # On a POSIX file system renames are atomic and Hadoop keeps checksums of its own. Spark's safeguards for
@@ -37,12 +38,13 @@ def streaming_defaults(checkpoint: Location) -> Iterator[None]:
     """Hold the defaults while a query starts. It copies the session's settings then, so none stays changed."""
     spark = checkpoint.spark
     with _STARTING:
-        defaults = dict(_JSON)
+        defaults = {}
         if spark.conf.get(_STATE_STORE, None) is None:
             defaults |= _STATE
         if checkpoint.is_posix():
             defaults |= _POSIX
         if is_local(spark):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with configured(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}):
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with configured(spark, unset | _JSON):
             yield
