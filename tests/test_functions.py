@@ -40,7 +40,7 @@ def test_time_texts_survive_a_round_trip_through_gaps_in_other_calendars(evaluat
 def test_days_turn_at_the_shops_midnight_and_wild_clocks_stay_on_the_calendar(evaluate):
     midnight = times.day_start(date(2024, 3, 2))
     expected = {midnight - 1: date(2024, 3, 1), midnight: date(2024, 3, 2)}
-    expected |= {2**63 - 1: date.max, -(2**62): date(1, 1, 2)}
+    expected |= {2**63 - 1: date.max, -(2**62): date.min}
     assert evaluate(times.local_day, expected) == expected
 
 
@@ -100,6 +100,13 @@ def test_a_field_of_the_wrong_shape_costs_no_other(spark):
     ]
 
 
+def test_a_string_that_looks_like_an_object_is_none_and_the_last_of_two_fields_counts(spark):
+    schema = struct_of("a", page=struct_of("id"), displays=DISPLAYS, row=TEXT_MAP)
+    text = r'{"a":1,"a":"[\"{","page":"\u007b}","displays":["{}",{"item":-0}],"row":{"{":1,"k":2,"{":"[3]"}}'
+    parsed = read_objects(spark, [text], schema).first().object
+    assert parsed == ('["{', None, [None, ("-0", None)], {"k": "2", "{": "[3]"})
+
+
 def test_unquoted_fractions_keep_every_digit(spark):
     text = '{"row":{"c":12345678.90,"a": -1.50 ,"b":"x\\":1.0,","n":null,"d":1234567890123456789012.10}}'
     shown = read_objects(spark, [text], struct_of(row=TEXT_MAP)).select(show_fields(F.col("object.row"))).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import divide_whole, money_total, total
-from tillhouse.functions.times import SECOND_MS, local_day, millis, on_calendar
+from tillhouse.functions.times import SECOND_MS, local_day, millis
 from tillhouse.operators import dimensions as dims
 from tillhouse.operators import orders
 from tillhouse.operators.relational import join_summary, present, union_all
@@ -23,6 +23,9 @@ LIVE_ALLOWANCES = {
     "order_detail": timedelta(0),
 }
 
+# Stands for a lag that is too long for 64 bits.
+_LONGEST = 2**63 - 1
+
 
 def lateness(topics: Mapping[str, DataFrame], allowances: Mapping[str, timedelta] = LIVE_ALLOWANCES) -> DataFrame:
     """Per topic and day, the rows that arrived behind a later one, and those beyond the topic's allowance.
@@ -33,7 +36,7 @@ def lateness(topics: Mapping[str, DataFrame], allowances: Mapping[str, timedelta
     def arrivals(rows: DataFrame) -> DataFrame:
         if "ts" not in rows.columns:
             return orders.timed(rows).groupBy("seq", "ts").count()
-        return rows.where(present("ts")).select("seq", on_calendar(F.col("ts")).alias("ts"), F.lit(1).alias("count"))
+        return rows.where(present("ts")).select("seq", "ts", F.lit(1).alias("count"))
 
     def of_all_topics(read: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return union_all(*[read(rows).withColumn("topic", F.lit(name)) for name, rows in topics.items()])
@@ -41,7 +44,7 @@ def lateness(topics: Mapping[str, DataFrame], allowances: Mapping[str, timedelta
     positions = of_all_topics(lambda rows: rows.select("seq", F.lit(0).cast("bigint").alias("ts")))
     # Among rows of equal seq the earlier times come first, and so make no other row lag.
     feed = Timeline.of(of_all_topics(arrivals), ["topic"], ["seq", "ts"], like=positions)
-    lag = F.greatest(F.col("clock") - F.col("ts"), F.lit(0))
+    lag = F.when(F.col("clock") > F.col("ts"), F.coalesce(F.try_subtract("clock", "ts"), F.lit(_LONGEST))).otherwise(0)
     allowance = F.coalesce(*[F.when(F.col("topic") == name, millis(allowances[name])) for name in topics])
     return (
         feed.with_earlier(clock=highest(F.col("ts")))

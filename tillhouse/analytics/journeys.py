@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dashboard import bounce_percent
 from tillhouse.functions.numbers import total
-from tillhouse.functions.times import floor_to, local_day, millis, on_calendar
+from tillhouse.functions.times import local_day, millis, step_number
 from tillhouse.functions.views import SEGMENT, clicked_sku, displayed_sku, is_entry, segment
 from tillhouse.operators.relational import broadcast_if_few, join_summary
 from tillhouse.operators.timeline import Timeline, descending, highest, summed
@@ -137,10 +137,12 @@ def busiest_devices(views: DataFrame, span: timedelta = timedelta(minutes=1), li
 
     A view raises its device's load when it happens and lowers it a span later, so the load is a running sum.
     """
-    views = timed_views(views).select("mid", on_calendar(F.col("ts")).alias("ts"), "common.uid")
+    views = timed_views(views).select("mid", "ts", "common.uid")
+    over = F.try_add("ts", F.lit(millis(span)))
     shifts = materialize(
         join_summary(views, _contenders(views, span, limit), ["mid"], "left_semi")
-        .select("mid", F.stack(F.lit(2), "ts", F.lit(1), F.col("ts") + millis(span), F.lit(-1)).alias("at", "shift"))
+        .select("mid", F.stack(F.lit(2), "ts", F.lit(1), over, F.lit(-1)).alias("at", "shift"))
+        .where(F.col("at").isNotNull())
         .groupBy("mid", "at")
         .agg(F.sum("shift").alias("shift"), F.count_if(F.col("shift") > 0).alias("pv_ct"))
     )
@@ -168,7 +170,7 @@ def _contenders(views: DataFrame, span: timedelta, limit: int) -> DataFrame:
 
     Any span lies within two aligned ones, so a device's peak is between one and two times its fullest of those.
     """
-    aligned = views.groupBy("mid", floor_to(F.col("ts"), millis(span))).count()
+    aligned = views.groupBy("mid", step_number(F.col("ts"), millis(span))).count()
     devices = materialize(aligned.groupBy("mid").agg(F.max("count").alias("fullest")))
     to_beat = devices.orderBy(F.desc("fullest")).limit(limit).agg(F.min("fullest")).scalar()
     return devices.where(2 * F.col("fullest") >= to_beat).select("mid")

@@ -20,8 +20,7 @@ UTC_OFFSET_SETTING = "spark.tillhouse.utcOffset"
 DEFAULT_UTC_OFFSET = "+08:00"
 
 _EPOCH = date(1970, 1, 1)
-_FIRST_MS = ((date.min - _EPOCH).days + 1) * DAY_MS
-_LAST_MS = (date.max - _EPOCH).days * DAY_MS
+_CALENDAR_MS = ((date.max - date.min).days + 1) * DAY_MS
 
 # Five 400-year cycles, after which the calendar repeats day for day.
 _EVENT_TIME_LEAD_MS = 5 * 146_097 * DAY_MS
@@ -60,6 +59,11 @@ def floor_to(moment: Column, step_ms: int) -> Column:
     return moment - F.pmod(moment, F.lit(step_ms))
 
 
+def step_number(moment: Column, step_ms: int) -> Column:
+    """The number of the epoch-aligned step that holds a moment. No clock reading is too wild for it."""
+    return divide_whole(moment, step_ms) - (moment % step_ms < 0).cast("int")
+
+
 def parse_datetime(text: Column) -> Column:
     """The moment of a ``yyyy-MM-dd HH:mm:ss`` text; null for anything else, such as 30 February."""
     seconds = (text.try_cast("timestamp_ntz") - _local_epoch()).cast("bigint")
@@ -72,8 +76,10 @@ def parse_date(text: Column) -> Column:
 
 
 def on_calendar(moment: Column) -> Column:
-    """Pull a wild clock reading into the years 1 to 9999, so that its row is counted and fails nothing."""
-    return F.when(moment < _FIRST_MS, _FIRST_MS).when(moment > _LAST_MS, _LAST_MS).otherwise(moment)
+    """The nearest moment in the years 1 to 9999, which alone have dates. Use it to name a day, never to compare."""
+    first = day_start(date.min)
+    last = first + _CALENDAR_MS - 1
+    return F.when(moment < first, first).when(moment > last, last).otherwise(moment)
 
 
 def _local_steps(moment: Column, step_ms: int) -> Column:

@@ -8,10 +8,11 @@ equal events that it stands for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import local_day
 from tillhouse.functions.views import SEGMENT, clicked_sku, displayed_sku, is_entry, is_product_page, segment
 from tillhouse.operators.orders import paid_lines, payment_moments, stored_lines, timed
 from tillhouse.operators.relational import union_all
-from tillhouse.operators.visitors import daily_unique_visits, judge_entries, timed_views
+from tillhouse.operators.visitors import judge_entries, timed_views
 from tillhouse.schemas import LONG, MONEY
 
 VISITOR_COUNTS = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
@@ -43,12 +44,17 @@ def bounce_measures(bounces: DataFrame) -> DataFrame:
 
 
 def stored_visitor_measures(views: DataFrame) -> DataFrame:
-    """All visitor measures of stored page views."""
-    return union_all(
-        view_measures(views),
-        unique_visit_measures(daily_unique_visits(views, *segment())),
-        bounce_measures(judge_entries(views, *segment()).where("bounced")),
-    )
+    """All visitor measures of stored page views.
+
+    Unique visits and bounces come from one pass over the entries: each competes to be its device's first to
+    arrive for the day, and one that bounced also forms a group of its own.
+    """
+    entries = judge_entries(views, *segment())
+    roles = F.slice(F.array(F.lit(None), "seq"), 1, F.col("bounced").cast("int") + 1)
+    groups = entries.withColumn("bounce", F.explode(roles)).groupBy("mid", local_day(F.col("ts")), "bounce")
+    firsts = groups.agg(F.min_by(F.struct("ts", *SEGMENT), "seq").alias("first")).select("first.*", "bounce")
+    counted = _visitor_measures(firsts, uv_ct=F.isnull("bounce"), uj_ct=F.isnotnull("bounce"))
+    return union_all(view_measures(views), counted)
 
 
 def _product_measures(rows: DataFrame, source: Column | str, sku: Column, **values: Column) -> DataFrame:
@@ -70,12 +76,6 @@ def click_measures(views: DataFrame) -> DataFrame:
     return _product_measures(views.where(is_product_page()), "click", clicked_sku())
 
 
-def display_measures(views: DataFrame) -> DataFrame:
-    """SKUs shown on any page, at the time of the view."""
-    displays = views.select("ts", F.explode("displays").alias("display"))
-    return _product_measures(displays, "display", displayed_sku(F.col("display")))
-
-
 def action_measures(actions: DataFrame) -> DataFrame:
     """Favorites, cart adds (one each, whatever the quantity), refunds and comments."""
     kind = F.col("kind")
@@ -111,8 +111,11 @@ def payment_measures(lines: DataFrame) -> DataFrame:
 
 
 def page_measures(views: DataFrame) -> DataFrame:
-    """The product measures of page views: displays and clicks."""
-    return union_all(display_measures(views), click_measures(views))
+    """The product measures of page views, in one pass: the SKU whose page it is, and the SKUs that it displays."""
+    opened = F.array(F.when(is_product_page(), F.struct("page.item", "page.item_type")))
+    items = views.select("ts", F.posexplode(F.concat(opened, F.coalesce("displays", F.array()))).alias("place", "item"))
+    source = F.when(F.col("place") == 0, "click").otherwise("display")
+    return _product_measures(items, source, displayed_sku(F.col("item")))
 
 
 def trade_measures(lines: DataFrame, payments: DataFrame, sku_actions: DataFrame) -> DataFrame:

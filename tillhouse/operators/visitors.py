@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import local_day, millis
+from tillhouse.functions.times import millis, step_number
 from tillhouse.functions.views import is_entry
-from tillhouse.operators.timeline import Timeline, descending, highest
+from tillhouse.operators.relational import join_summary
 
 BOUNCE_TIMEOUT = timedelta(seconds=10)
 
@@ -29,28 +29,37 @@ def repair_new_visitor_flags(views: DataFrame) -> DataFrame:
     return judged.select(*flags.columns, is_new.alias("is_new"))
 
 
-def daily_unique_visits(views: DataFrame, *columns: Column | str) -> DataFrame:
-    """``mid``, ``dt``, ``seq``, ``ts`` and the given columns of each device's first entry to arrive for a day."""
-    entries = timed_views(views).where(is_entry())
-    first = F.min_by(F.struct("seq", "ts", *columns), "seq")
-    visits = entries.groupBy("mid", local_day(F.col("ts")).alias("dt")).agg(first.alias("first"))
-    return visits.select("mid", "dt", "first.*")
-
-
 def judge_entries(views: DataFrame, *columns: Column | str, timeout: timedelta = BOUNCE_TIMEOUT) -> DataFrame:
     """``seq``, ``mid``, ``ts`` and the given columns of every entry, and whether it ``bounced``.
 
-    An entry bounces unless its device opens a further page, one that is no entry, in under ``timeout``.
+    An entry bounces unless its device opens a further page, one that is no entry, in under ``timeout``. Time is cut
+    into slots of that length, and each entry meets one summary of the further pages in its own slot and the next.
+    A busy device is thus spread over all tasks, and nothing is sorted by device.
     """
-    steps = timed_views(views).select(
-        "mid",
-        descending("ts").alias("back_ts"),
-        descending("seq").alias("back_seq"),
-        F.when(is_entry(), F.struct("seq", "ts", *columns)).alias("entry"),
-    )
-    ahead = Timeline.of(steps, ["mid"], ["back_ts", "back_seq"]).with_earlier(
-        follower=highest(F.when(F.col("entry").isNull(), F.col("back_ts")))
-    )
-    wait = F.try_subtract(descending("follower"), F.col("entry.ts"))
-    bounced = F.coalesce(wait >= millis(timeout), F.lit(True))
-    return ahead.rows.where(F.col("entry").isNotNull()).select("mid", "entry.*", bounced.alias("bounced"))
+    views = timed_views(views)
+    further_pages = in_slot_pairs(views.where(~is_entry()).select("seq", "mid", "ts"), timeout)
+    summaries = further_pages.groupBy("mid", "slot").agg(*slot_summary(F.lit(True)))
+    entries = views.where(is_entry()).select("mid", "seq", "ts", *columns)
+    slotted = entries.withColumn("slot", step_number(F.col("ts"), millis(timeout)))
+    judged = join_summary(slotted, summaries, ["mid", "slot"], "left")
+    return judged.select(*entries.columns, has_bounced(timeout).alias("bounced"))
+
+
+def in_slot_pairs(views: DataFrame, timeout: timedelta) -> DataFrame:
+    """Each view twice: under its own ``slot``, where it ``is_own``, and under the one before."""
+    twice = views.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
+    return twice.withColumn("slot", step_number(F.col("ts"), millis(timeout)) - (~F.col("is_own")).cast("int"))
+
+
+def slot_summary(is_further_page: Column) -> list[Column]:
+    """Aggregates of :func:`in_slot_pairs`: the slot's last further page, and the time of the next slot's first."""
+    return [
+        F.max(F.when(F.col("is_own") & is_further_page, F.struct("ts", "seq"))).alias("last_in_slot"),
+        F.min(F.when(~F.col("is_own") & is_further_page, F.col("ts"))).alias("first_in_next"),
+    ]
+
+
+def has_bounced(timeout: timedelta) -> Column:
+    """Whether neither page of its :func:`slot_summary` follows an entry in time."""
+    saved = (F.col("last_in_slot") > F.struct("ts", "seq")) | (F.col("first_in_next") - F.col("ts") < millis(timeout))
+    return ~saved.eqNullSafe(True)
