@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import captured, frame, header, line
 from tillhouse import backfill
+from tillhouse.analytics.baskets import pairs_within
 from tillhouse.operators import orders
 from tillhouse.operators.changes import normalize
 from tillhouse.operators.dimension_store import DimensionStore
@@ -91,3 +92,19 @@ def test_a_range_of_days_and_the_needed_columns_reach_the_scans(spark, odd_dir):
     scans = [step for step in plan.splitlines() if "FileScan" in step and "/dim_" not in step]
     assert scans and all("GreaterThanOrEqual(" in scan and "LessThan" in scan for scan in scans)
     assert not [column for column in ("common", "during_time", "sku_name", "subject") if column in "".join(scans)]
+
+
+@pytest.mark.parametrize("name, scan_ct", [("visitor_stats", 3), ("product_stats", 1)])
+def test_summaries_read_the_page_log_few_times_and_not_before_they_are_run(spark, odd_dir, name, scan_ct):
+    spark.sparkContext.setJobGroup(f"planning {name}", "")
+    rows = backfill.SUMMARIES[name].build(backfill.History(spark, odd_dir))
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(f"planning {name}") == []
+    assert sum("FileScan" in step and "page_log" in step for step in plan_of(rows).splitlines()) == scan_ct
+
+
+def test_the_pairs_of_one_large_basket_are_made_by_many_tasks(spark):
+    basket = spark.range(1_000).select(F.lit(1).alias("order_id"), F.col("id").alias("member"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        made = pairs_within(basket, ["order_id"], 100).groupBy(F.spark_partition_id()).count()
+        total, most = made.agg(F.sum("count"), F.max("count")).first()
+    assert total == 1_000 * 999 / 2 and most < total / 10

@@ -1,6 +1,8 @@
 """Stored tables, topics, scratch space and relational databases."""
 
+from dataclasses import replace
 from datetime import date
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +151,26 @@ def test_an_export_doubles_nothing_when_it_or_its_tasks_are_retried(spark, datab
     for part in (rows.where("stt = 'a'"), rows, rows, rows.limit(0)):
         databases.export(part, database, "exported", key=["stt", "ch"], exclude=["order_ids"])
     assert_same_rows(databases.scan(spark, database, "SELECT * FROM exported"), rows.drop("order_ids"))
+
+
+def test_an_export_commits_range_by_range_and_completes_what_a_failure_left(spark, database, monkeypatch):
+    rows = spark.range(100).select(F.format_string("%02d", F.col("id") % 50).alias("stt"), "id")
+    database, append_missing, calls = replace(database, rows_per_commit=30), databases._append_missing, count()
+
+    def failing_third(*arguments):
+        if next(calls) == 2:
+            raise ConnectionError
+        append_missing(*arguments)
+
+    monkeypatch.setattr(databases, "_append_missing", failing_third)
+    with pytest.raises(ConnectionError):
+        databases.export(rows, database, "ranged", key=["stt", "id"])
+    assert 40 < databases.scan(spark, database, "SELECT * FROM ranged").count() < 60
+    databases.export(rows, database, "ranged", key=["stt", "id"])
+    assert_same_rows(databases.scan(spark, database, "SELECT * FROM ranged"), rows)
+
+
+def test_an_export_refuses_text_that_would_be_cut_and_rows_outside_every_range(spark, database):
+    rows = spark.sql("VALUES ('abc'), ('ab😀'), (NULL) AS rows(stt)")
+    with pytest.raises(ValueError, match="stt is null in 1 rows; stt exceeds VARCHAR.3. in 1 rows"):
+        databases.export(rows, replace(database, text_type="VARCHAR(3)"), "refused", key=["stt"])

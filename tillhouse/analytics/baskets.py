@@ -9,11 +9,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import present, union_all
+from tillhouse.operators.relational import join_summary, present, union_all
 from tillhouse.sources.folders import materialize
 
 _MEMBERS = ("sku_a", "sku_b", "sku_c")
-_MAX_GIANTS = 10_000
 
 
 def frequent_sku_sets(
@@ -32,36 +31,40 @@ def frequent_sku_sets(
     items = items.join(popular, "sku_id")
 
     oversized = items.groupBy("order_id").count().where(F.col("count") > giant_size)
-    giants = [row.order_id for row in oversized.orderBy(F.desc("count")).limit(min(needed - 1, _MAX_GIANTS)).collect()]
-    in_giant = F.col("order_id").isin(giants)
-
-    occurrences = _extend(_distinct_baskets(items.where(~in_giant)), _MEMBERS[0])
-    found = []
-    for size in range(2, len(_MEMBERS) + 1):
-        members = list(_MEMBERS[:size])
-        occurrences = _extend(occurrences, members[-1])
-        counts = occurrences.groupBy(*members).agg(F.sum("copies").alias("order_ct"))
-        if giants:
-            candidates = counts.where(F.col("order_ct") + len(giants) >= needed)
-            counts = _add_giants(candidates, members, items.where(in_giant))
-        found.append(materialize(counts.where(F.col("order_ct") >= needed)))
-        occurrences = occurrences.join(found[-1], members, "left_semi")
-    return _with_lift(union_all(*found), popular, basket_ct)
-
-
-def _distinct_baskets(items: DataFrame) -> DataFrame:
-    """Each basket once, with its ``copies``. Rare SKUs come first, which leaves a best-seller little to extend by."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("ct", "sku_id")))["sku_id"]
-    baskets = items.groupBy("order_id").agg(rarest_first.alias("skus"))
-    baskets = baskets.where(F.array_size("skus") > 1).groupBy("skus").agg(F.count("*").alias("copies"))
-    return materialize(baskets).withColumn("taken", F.lit(0))
-
-
-def _extend(occurrences: DataFrame, member: str) -> DataFrame:
-    """Add to each occurrence of a set, in turn, each SKU that comes later in its basket."""
-    later = F.slice("skus", F.col("taken") + 1, F.array_size("skus"))
-    extended = occurrences.select("*", F.posexplode(later).alias("skipped", member))
-    return extended.withColumn("taken", F.col("taken") + F.col("skipped") + 1).drop("skipped")
+    giants = materialize(oversized.orderBy(F.desc("count"), "order_id").limit(needed - 1))
+    giant_ct = giants.count()
+
+    def frequent(occurrences: DataFrame, members: list[str]) -> DataFrame:
+        counts = occurrences.groupBy(*members).agg(F.count("*").alias("order_ct"))
+        if giant_ct:
+            candidates = counts.where(F.col("order_ct") + giant_ct >= needed)
+            counts = _add_giants(candidates, members, items.join(giants, "order_id", "left_semi"))
+        return materialize(counts.where(F.col("order_ct") >= needed))
+
+    # A set grows from its rarest SKU, which leaves a best-seller little to be extended by.
+    ordinary = items.join(giants, "order_id", "left_anti").select("order_id", F.struct("ct", "sku_id").alias("member"))
+    in_pairs = pairs_within(materialize(ordinary), ["order_id"], giant_size)
+    in_pairs = in_pairs.select("order_id", F.col("first.sku_id").alias("sku_a"), F.col("second.sku_id").alias("sku_b"))
+    pairs = frequent(in_pairs, ["sku_a", "sku_b"])
+
+    extensions = in_pairs.join(pairs, ["sku_a", "sku_b"], "left_semi").withColumnRenamed("sku_b", "member")
+    in_triples = pairs_within(materialize(extensions), ["order_id", "sku_a"], giant_size)
+    triples = frequent(in_triples.toDF("order_id", *_MEMBERS), list(_MEMBERS))
+    return _with_lift(union_all(pairs, triples), popular, basket_ct)
+
+
+def pairs_within(rows: DataFrame, keys: list[str], block_size: int) -> DataFrame:
+    """The ``keys`` with every two of their rows' ``member``, as ``first`` < ``second``.
+
+    A key's members are dealt to blocks, and each two blocks meet under a join key of their own. The pairs of a
+    large basket are thus made by many tasks, and no row ever holds a whole basket.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("block_ct"))
+    dealt = join_summary(rows, sizes, keys).select(
+        *keys, "member", F.pmod(F.xxhash64("member"), "block_ct"), F.explode(F.sequence(F.lit(0), F.col("block_ct") - 1))
+    )
+    firsts, seconds = dealt.toDF(*keys, "first", "row", "column"), dealt.toDF(*keys, "second", "column", "row")
+    return firsts.join(seconds, [*keys, "row", "column"]).where("first < second").select(*keys, "first", "second")
 
 
 def _add_giants(counts: DataFrame, members: list[str], giant_items: DataFrame) -> DataFrame:

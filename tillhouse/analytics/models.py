@@ -1,5 +1,6 @@
 """Models learnt from the warehouse: who bounces, who pays, what to show, and which buyers are alike."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,10 +15,12 @@ from tillhouse.functions.times import day_start, local_day, local_hour
 from tillhouse.functions.views import clicked_sku, is_product_page
 from tillhouse.operators import orders
 from tillhouse.operators.relational import join_summary, present, top_rows, union_all
-from tillhouse.operators.timeline import Timeline, summed
+from tillhouse.operators.timeline import Timeline, descending, summed
 from tillhouse.operators.visitors import judge_entries
 from tillhouse.sources.folders import materialize
 
+logger = logging.getLogger(__name__)
+
 # The weight of the prior that a feature does not matter, in training rows.
 _PRIOR_ROWS = 10.0
 
@@ -36,6 +39,7 @@ def _predict_later_rows(examples: DataFrame, split_day: date) -> DataFrame:
     is_earlier = F.col("ts") < day_start(split_day)
     count, positives = examples.where(is_earlier).agg(F.count("*"), F.count_if("outcome")).first()
     if positives in (0, count):
+        logger.warning("the %d rows before %s do not show both outcomes; every row gets the base rate", count, split_day)
         return examples.where(~is_earlier).withColumn("chance", F.lit((positives + 1) / (count + 2)))
 
     hashed = FeatureHasher(inputCols=names, outputCol="features", numFeatures=1 << 13).transform(examples)
@@ -89,24 +93,30 @@ def recommend_skus(views: DataFrame, split_day: date, limit: int = 10) -> DataFr
 
     A SKU scores its share of all interest, plus how likely shoppers are to step to it from the most telling
     SKU that the user has clicked. Each SKU thus has a ranked list of offers, and one more list ranks all SKUs
-    by interest alone. The best ``limit`` are found exactly by reading each of the user's lists no further
-    than ``limit`` places beyond the number of SKUs that the user has seen.
+    by interest alone. The best ``limit`` are found exactly, by the threshold algorithm (Fagin and others, 2001):
+    read the top of each of the user's lists, and read on only where the next offer beats the worst one kept.
     """
     clicks = user_clicks(views).where(F.col("ts") < day_start(split_day))
     seen = materialize(clicks.select("user_id", "sku_id").distinct())
-    offers = _ranked_offers(clicks, seen)
-
-    depths = seen.groupBy("user_id").agg((F.count("*") + limit).alias("depth"))
-    lists = union_all(join_summary(seen.withColumnRenamed("sku_id", "origin"), depths, ["user_id"]), depths)
-    lists = join_summary(lists, offers.groupBy("origin").agg(F.count("*").alias("length")), ["origin"])
-    places = lists.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("depth", "length"))))
-    unseen = (
-        union_all(join_summary(places, offers, ["origin", "place"]), seen.withColumn("is_seen", F.lit(True)))
-        .groupBy("user_id", "sku_id")
-        .agg(F.max("score").alias("score"), F.count("is_seen").alias("seen_ct"))
-        .where(F.col("seen_ct") == 0)
-    )
-    best = top_rows(unseen, "user_id", [F.desc("score"), F.asc("sku_id")], limit)
+    offers = materialize(_ranked_offers(clicks, seen))
+
+    lists = union_all(seen.withColumnRenamed("sku_id", "origin"), seen.select("user_id").distinct())
+    merit = F.struct("score", descending("sku_id").alias("tie"))
+    found, read, depth = [], 0, limit
+    while not found or not lists.isEmpty():
+        places = lists.withColumn("place", F.explode(F.sequence(F.lit(read + 1), F.lit(depth).cast("bigint"))))
+        offered = join_summary(places, offers, ["origin", "place"])
+        unseen = (
+            union_all(offered, seen.withColumn("is_seen", F.lit(True)), *found)
+            .groupBy("user_id", "sku_id")
+            .agg(F.max("score").alias("score"), F.count("is_seen").alias("seen_ct"))
+            .where(F.col("seen_ct") == 0)
+        )
+        best = materialize(top_rows(unseen, "user_id", [merit.desc()], limit))
+        worst = best.where(F.col("rank_no") == limit).select("user_id", merit.alias("to_beat"))
+        ahead = join_summary(lists, offers.where(F.col("place") == depth + 1), ["origin"]).join(worst, "user_id", "left")
+        lists = materialize(ahead.where(F.isnull("to_beat") | (merit > F.col("to_beat"))).select("user_id", "origin"))
+        found, read, depth = [best], depth, 8 * depth
     return best.select("user_id", "rank_no", "sku_id", "score")
 
 

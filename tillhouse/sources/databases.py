@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import is_local
@@ -26,6 +26,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 5_000
+    rows_per_commit: int = 1_000_000
     text_type: str | None = None
 
 
@@ -85,27 +86,44 @@ def export(
     """Append the rows whose key the table lacks, without the ``exclude`` columns.
 
     Repeating a call adds nothing. Neither does a task that is retried after its insert went through: tasks
-    fill a staging table, whose distinct rows reach the target in one statement. Stored keys are read only
-    within the rows' range of the first key column, which should be the window start and never null.
+    fill a staging table, whose distinct rows reach the target in one statement. That is done for one range of the
+    first key column at a time, which bounds both the stored keys that are read and each transaction. The column
+    should be the window start, and must not be null. Text that the database would cut is an error.
     """
     rows = rows.drop(*exclude).persist()
     try:
-        _append_missing(rows, database, table, key)
+        row_ct = _checked_count(rows, database, key[0])
+        column_types = ", ".join(f"`{name}` {database.text_type}" for name in _retyped(rows, database))
+        insert(rows.limit(0), database, table, **({"createTableColumnTypes": column_types} if column_types else {}))
+        ranges = rows.select(key[0]).repartitionByRange(row_ct // database.rows_per_commit + 1, key[0])
+        for _, low, high in ranges.groupBy(F.spark_partition_id()).agg(F.min(key[0]), F.max(key[0])).collect():
+            _append_missing(rows, F.col(key[0]).between(low, high), database, table, key)
     finally:
         rows.unpersist()
 
 
-def _append_missing(rows: DataFrame, database: Database, table: str, key: Sequence[str]) -> None:
-    spark = rows.sparkSession
-    retyped = [name for name, data_type in rows.dtypes if data_type == "string" and database.text_type]
-    column_types = ", ".join(f"`{name}` {database.text_type}" for name in retyped)
-    insert(rows.limit(0), database, table, **({"createTableColumnTypes": column_types} if retyped else {}))
+def _retyped(rows: DataFrame, database: Database) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type == "string" and database.text_type]
 
-    low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+
+def _checked_count(rows: DataFrame, database: Database, ranged_by: str) -> int:
+    """The number of rows, if all can be exported. Text is measured in UTF-16 units, as the stricter databases do."""
+    faults = {f"{ranged_by} is null": F.isnull(ranged_by)}
+    if limit := re.search(r"\((\d+)\)", database.text_type or ""):
+        for name in _retyped(rows, database):
+            faults[f"{name} exceeds {database.text_type}"] = F.length(F.encode(name, "UTF-16BE")) > 2 * int(limit[1])
+    row_ct, *fault_cts = rows.agg(F.count("*"), *map(F.count_if, faults.values())).first()
+    if found := [f"{fault} in {fault_ct} rows" for fault, fault_ct in zip(faults, fault_cts) if fault_ct]:
+        raise ValueError("cannot export: " + "; ".join(found))
+    return row_ct
+
+
+def _append_missing(rows: DataFrame, in_range: Column, database: Database, table: str, key: Sequence[str]) -> None:
+    spark, retyped = rows.sparkSession, _retyped(rows, database)
     stored = spark.read.option("fetchsize", database.batch_size).jdbc(
         database.url, table, properties=dict(database.properties)
     )
-    stored = stored.where(F.col(key[0]).between(low, high))
+    rows, stored = rows.where(in_range), stored.where(in_range)
     missing = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
 
     columns = {name: quoted(spark, database, name) for name in rows.columns}
