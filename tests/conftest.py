@@ -11,6 +11,12 @@ from tillhouse.sources.folders import Location
 from tillhouse.streaming.runner import Mode, Runner
 
 
+def _data_dir(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -29,14 +35,14 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables_dir() -> str:
     """The input tables at a scale that is large enough for models and estimates."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return str(_data_dir("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest input tables with odd rows added."""
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_odd_tables(_data_dir("sf0.001"), folder)
     return str(folder)
 
 
@@ -48,4 +54,4 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 @pytest.fixture
 def runner(spark: SparkSession) -> Runner:
     """Runs a job over what has arrived, with its live allowance for disorder, and resumes it on the next call."""
-    return Runner.scratch(spark, Mode.CATCH_UP, keep_late=False)
+    return Runner.scratch(spark, Mode.CATCH_UP)

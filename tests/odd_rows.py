@@ -9,7 +9,21 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.rows import DAY, NOON_MS, arrow_table, captured, click, header, line, payment, raw_line, rule, search, view
+from tests.rows import (
+    DAY,
+    NOON_MS,
+    arrival,
+    arrow_table,
+    captured,
+    click,
+    header,
+    line,
+    payment,
+    raw_line,
+    rule,
+    search,
+    view,
+)
 from tillhouse.schemas import INPUT_TABLES
 
 _EPOCH = -NOON_MS // 1000
@@ -37,6 +51,7 @@ def _page_log() -> list[dict]:
 
 def _app_log() -> list[dict]:
     good = '{"common":{"mid":"odd","is_new":1},"page":{"page_id":"home"},"ts":%s}'
+    searched = '{"common":{"mid":"odd"},"page":{"last_page_id":"search","item":%s},"ts":-5}'
     lines = [
         *["", " ", "{x", "[1]", '"text"', "{}", "two\nlines\r\n"],
         *['{"common":3,"ts":1}', '{"common":{"mid":""},"ts":1}'],
@@ -46,6 +61,9 @@ def _app_log() -> list[dict]:
         *[good % -1, f"\n {good % NOON_MS}\t"],
         '{"common":{"mid":7},"start":"","page":"none","displays":[3,{"item":9,"pos":"top"}],"ts":5,"x":{"start":1}}',
         '{"common":{"mid":"odd","uid":"u"},"page":{"during_time":"1.5"},"displays":{},"err":{"code":"7"},"ts":5}',
+        '{"common":{"mid":"odd","vc":""},"start":{"load_ms":"-3"},"err":{},"ts":-5}',
+        '{"common":{"mid":"odd","vc":2},"start":"{\\"load_ms\\":1}","err":"{}","ts":-5}',
+        *[searched % item for item in ('"\\u0054V tv"', "42", "true", '{"q":"tv"}', '["tv"]', '"[tv]"', "null")],
     ]
     return [raw_line(seq, text, at=_MIDNIGHT - 5 + seq) for seq, text in enumerate(lines)]
 
@@ -119,6 +137,11 @@ def odd_rows() -> dict[str, list[dict]]:
             {"id": -1, "seq": 3, "kind": "favor", "sku_id": -1, "user_id": 5, "create_time": "2024-03-01 12:00:00"},
             {"id": -2, "seq": 4, "kind": "refund", "order_id": 7, "refund_amount": Decimal("0.01")},
         ],
+        "header_arrivals": [arrival(1, 1, 0), arrival(2, 1, 0), arrival(3, None, 0), arrival(4, 2, _EPOCH - 5)],
+        "line_arrivals": [
+            *[arrival(seq, 1, at, detail_id=seq) for seq, at in enumerate((0, 9.999, 19.999))],
+            *[arrival(3, None, 0, detail_id=3), arrival(4, 2, _EPOCH - 6, detail_id=4)],
+        ],
         "dim_user_info": [{"id": "-1", "birthday": "2025-03-07"}, {"id": "-2", "birthday": "2000-2-3"}, {"id": "05"}],
         "dim_sku_info": [{"id": "-1", "sku_name": "红色 TV", "price": "1e2", "tm_id": "01", "spu_id": "x"}, {"id": "01"}],
         "dim_base": [],
@@ -134,7 +157,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
 
 
 def write_in_parts(source: Path, target: Path, parts: int) -> None:
-    """Copy the input tables as folders of files that a stream reads in arrival order."""
+    """Copy the input tables as folders of files in arrival order, whose modification times are in no order."""
     for name in INPUT_TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         table = table.sort_by("seq") if "seq" in table.column_names else table
@@ -143,4 +166,4 @@ def write_in_parts(source: Path, target: Path, parts: int) -> None:
         for part in range(parts):
             path = target / f"{name}.parquet" / f"{part}.parquet"
             pq.write_table(table.slice(part * size, size), path)
-            os.utime(path, (NOON_MS / 1000 + part,) * 2)
+            os.utime(path, (NOON_MS / 1000 + (5 * part + 3) % parts,) * 2)

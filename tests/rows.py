@@ -63,6 +63,10 @@ def line(line_id: int, order_id: int | None, at: int, amount: str = "10.00", **m
     return {**fields, "create_time": time_text(at), "split_total_amount": Decimal(amount), **more}
 
 
+def arrival(seq: int, order_id: int | None, at: float, **more) -> dict:
+    return {"seq": seq, "received_at": _instant(at), "order_id": order_id, **more}
+
+
 def payment(payment_id: int, order_id: int, at: int, **more) -> dict:
     return {"id": payment_id, "seq": payment_id, "order_id": order_id, "create_time": time_text(at), **more}
 

@@ -3,36 +3,40 @@
 Every call of a job here is a restart from its checkpoint.
 """
 
-import json
-import random
 import time
-from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from itertools import count
 
 import pytest
-
-from tests.comparing import assert_same_rows
-from tests.rows import DAY, captured, deliver, header, line, moment, payment, raw_line, rule, search, time_text, view
+from pyspark.sql import functions as F
+
+from tests.comparing import assert_same_rows, published, published_seqs
+from tests.rows import (
+    DAY,
+    arrival,
+    captured,
+    deliver,
+    header,
+    line,
+    moment,
+    payment,
+    raw_line,
+    rule,
+    search,
+    time_text,
+    view,
+)
 from tillhouse.operators.dimension_store import DimensionStore
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING
 from tillhouse.session import configured
 from tillhouse.sources import databases
 from tillhouse.sources.tables import Table
-from tillhouse.streaming import changes, names, orders, summaries, tickers, traffic
+from tillhouse.streaming import changes, eager_join, names, orders, summaries, tickers, traffic
 from tillhouse.streaming.lanes import plan_lanes
 from tillhouse.streaming.runner import Mode, Runner
 
 
-def published(runner: Runner, topic: str) -> list[dict]:
-    return [json.loads(record.value) for record in runner.broker.read(topic).sort("seq", "value").collect()]
-
-
-def published_seqs(runner: Runner, topic: str) -> list[int]:
-    return sorted(record.seq for record in runner.broker.read(topic).collect())
-
-
 def state_rows_removed(runner: Runner) -> int:
     progress = runner.jobs[-1].query.recentProgress
     return sum(operator.numRowsRemoved for batch in progress for operator in batch.stateOperators)
@@ -77,10 +81,10 @@ def test_unique_visits_take_yesterdays_stragglers_and_forget_older_days(runner,
     assert runner.late_rows == {"find-unique-visits": 1}
 
 
-def test_a_clock_far_in_the_future_makes_no_other_row_late(runner, tmp_path):
+def test_a_clock_far_in_the_future_counts_and_makes_no_other_row_late(runner, tmp_path):
     for delivery in ([view(1, 0), view(2, 100 * 365 * DAY)], [view(3, DAY)]):
         traffic.find_unique_visits(runner, views=deliver(tmp_path, "page_log", *delivery))
-    assert published_seqs(runner, names.UNIQUE_VISITS) == [1, 3]
+    assert published_seqs(runner, names.UNIQUE_VISITS) == [1, 2, 3]
     assert runner.early_rows == {"find-unique-visits": 1}
 
 
@@ -135,8 +139,23 @@ def test_hot_orders_are_found_at_the_first_start_and_keep_their_lanes(spark, run
     with configured(spark, {SLICE_ROWS_SETTING: "500"}):
         lanes = plan_lanes(runner.job("join"), headers, lines)
         deliver(tmp_path, "order_detail", *[line(100 + i, 3, 0) for i in range(60)])
-        assert plan_lanes(runner.job("join"), headers, lines, usual=8) == lanes
-    assert (lanes.usual, lanes.hot_on_left, lanes.hot_on_right) == (1, [1], [2])
+        assert plan_lanes(runner.job("join"), headers, lines, usual=3) == lanes
+    assert (lanes.usual, lanes.hot_on_left, lanes.hot_on_right) == (8, [1], [2])
+
+
+def test_an_order_that_turns_hot_after_the_start_is_spread_over_the_state(spark, runner, odd_dir, tmp_path):
+    def run(headers, lines):
+        paths = deliver(tmp_path, "order_info", *headers), deliver(tmp_path, "order_detail", *lines)
+        orders.widen_orders(runner, headers=paths[0], lines=paths[1], dimensions=odd_dir)
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}):
+        run([], [])
+        run([header(1, 0)], [line(i, 1, 0) for i in range(400)])
+        run([], [line(i, 1, 1) for i in range(400, 500)])
+    assert published_seqs(runner, names.ORDER_WIDE) == list(range(500))
+    # Each state partition writes a file of its own.
+    per_file = runner.broker.read(names.ORDER_WIDE).where("seq < 400").groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) >= 4 and max(row["count"] for row in per_file) < 200
 
 
 def test_the_order_join_forgets_old_headers_and_sets_bad_times_aside(runner, odd_dir, tmp_path):
@@ -154,6 +173,16 @@ def test_the_order_join_forgets_old_headers_and_sets_bad_times_aside(runner, odd
     assert runner.late_rows == {"widen-orders": 1}
 
 
+def test_a_row_reaches_the_join_state_when_the_other_side_has_only_a_heartbeat(runner, odd_dir, tmp_path):
+    paths = {"headers": deliver(tmp_path, "order_info", header(1, 0)), "lines": deliver(tmp_path, "order_detail")}
+    orders.widen_orders(runner, **paths, dimensions=odd_dir)
+    for table, row in (("order_detail", line(1, 1, 0)), ("order_info", header(2, 1)), ("order_detail", line(2, 2, 1))):
+        deliver(tmp_path, table, row)
+        runner.job("widen-orders").heartbeat(moment(0))
+        orders.widen_orders(runner, **paths, dimensions=odd_dir)
+    assert published_seqs(runner, names.ORDER_WIDE) == [1, 2]
+
+
 def test_the_line_basis_counts_each_order_and_each_cent_once(runner, odd_dir, folder, tmp_path):
     runner.mode = Mode.DRAIN
     headers = deliver(tmp_path, "order_info", header(1, 0, "100.00"))
@@ -161,6 +190,8 @@ def test_the_line_basis_counts_each_order_and_each_cent_once(runner, odd_dir, fo
     orders.widen_orders(runner, headers=headers, lines=lines, dimensions=odd_dir)
     summaries.summarize_provinces(runner, table=(folder / "stats").path, basis="line")
     assert Table(folder / "stats").read().select("order_amount", "order_count").collect() == [(100, 1)]
+    with pytest.raises(ValueError, match="on the line basis"):
+        summaries.summarize_provinces(runner, table=(folder / "stats").path)
 
 
 def test_an_unpaid_order_is_flagged_as_soon_as_its_deadline_has_passed(runner, tmp_path):
@@ -207,46 +238,38 @@ def test_sql_can_window_the_page_table(runner, tmp_path):
     assert published(runner, names.QUERY_RESULTS) == [{"start": moment(0), "ct": 2}, {"start": moment(10), "ct": 1}]
 
 
-def test_the_eager_join_agrees_with_taking_rows_one_by_one(runner, tmp_path):
-    draw = random.Random(3)
-    times = sorted(draw.sample(range(150), 90))
-    arrivals = [(at, draw.randrange(1, 7), draw.choice([None, at])) for at in times]
-
-    expected, held, last_seen = Counter(), {}, {}
-    for at, order_id, line_id in arrivals:
-        if at - last_seen.get(order_id, -99) >= 10:
-            held[order_id] = []
-        last_seen[order_id] = at
-        row = (time_text(at), None) if line_id is None else (None, line_id)
-        partners = [other for other in held[order_id] if (other[0] is None) != (row[0] is None)]
-        if not partners:
-            expected[time_text(at), True, *row] += 1
-        for other in partners:
-            if len(partners) == len(held[order_id]):
-                expected[time_text(at), False, *other] += 1
-            expected[time_text(at), True, row[0] or other[0], other[1] if line_id is None else line_id] += 1
-        held[order_id].append(row)
-
-    for part in (arrivals[:30], arrivals[30:33], arrivals[33:]):
-        headers = [header(order_id, at, seq=at) for at, order_id, line_id in part if line_id is None]
-        lines = [line(line_id, order_id, at) for at, order_id, line_id in part if line_id is not None]
-        orders.pair_orders_eagerly(
-            runner, headers=deliver(tmp_path, "order_info", *headers), lines=deliver(tmp_path, "order_detail", *lines)
-        )
-    fields = ("changed_at", "is_add", "order_time", "detail_id")
-    assert Counter(tuple(map(row.get, fields)) for row in published(runner, names.ORDER_PAIR_CHANGES)) == expected
-    still_held = sum(len(rows) for order_id, rows in held.items() if times[-1] - last_seen[order_id] < 10)
-    assert Table(runner.job("pair-orders-eagerly").folder / "remembered").read().count() == still_held
-
-
-def test_the_eager_join_pairs_repeats_again_and_never_matches_a_line_without_an_order(runner, tmp_path):
-    headers = deliver(tmp_path, "order_info", header(1, 0), header(1, 0), header(2, 0, create_time=None))
-    lines = deliver(tmp_path, "order_detail", line(7, 1, 0), line(8, None, 0), line(9, None, 0))
-    orders.pair_orders_eagerly(runner, headers=headers, lines=lines)
+def test_the_eager_join_retracts_on_a_match_forgets_idle_orders_and_takes_stragglers(runner, tmp_path):
+    def run(headers, lines):
+        paths = deliver(tmp_path, "header_arrivals", *headers), deliver(tmp_path, "line_arrivals", *lines)
+        eager_join.pair_arrivals_eagerly(runner, headers=paths[0], lines=paths[1])
+
+    run([arrival(1, 1, 0), arrival(2, 2, 0)], [arrival(1, 3, 0)])
+    run([arrival(3, 4, 60)], [arrival(2, 1, 9.999), arrival(3, 2, 10), arrival(4, 4, 60)])
+    assert state_rows_removed(runner) == 3
+    run([arrival(4, 3, 1)], [])
+
+    fields = ("changed_at", "is_add", "header_seq", "line_seq")
+    expected = [(0, True, 1, None), (9.999, False, 1, None), (9.999, True, 1, 2)]
+    expected += [(0, True, 2, None), (10, True, None, 3), (0, True, None, 1), (1, True, 4, None)]
+    expected += [(60, True, 3, None), (60, False, 3, None), (60, True, 3, 4)]
+    assert_same_rows(
+        [tuple(map(row.get, fields)) for row in published(runner, names.ORDER_PAIR_CHANGES)],
+        [(moment(at), *change) for at, *change in expected],
+    )
+
+
+def test_the_eager_join_shows_every_row_whatever_time_it_claims(runner, tmp_path):
+    odd_times = [header(2, 0, create_time=None), header(3, 0, create_time="2099-01-01 00:00:00")]
+    headers = deliver(tmp_path, "order_info", header(1, 0), header(1, 0), *odd_times)
+    lines = deliver(tmp_path, "order_detail", line(7, 1, 9_000), line(8, None, 0), line(9, None, 0))
+    eager_join.pair_orders_eagerly(runner, headers=headers, lines=lines, forget_after=timedelta(milliseconds=1))
+    deliver(tmp_path, "order_detail", line(10, 3, 0))
+    eager_join.pair_orders_eagerly(runner, headers=headers, lines=lines, forget_after=timedelta(milliseconds=1))
     rows = published(runner, names.ORDER_PAIR_CHANGES)
+    unmatched = [(True, 2, None), (True, 3, None), (True, None, 8), (True, None, 9), (True, None, 10)]
     assert_same_rows(
         [(row["is_add"], row.get("order_id"), row.get("detail_id")) for row in rows],
-        [(True, 1, None), (False, 1, None), (True, 1, 7)] * 2 + [(True, None, 8), (True, None, 9)],
+        [(True, 1, None), (False, 1, None), (True, 1, 7)] * 2 + unmatched,
     )
 
 

@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state must agree with DuckDB, on odd rows and under duress."""
 
 import sys
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from tests.odd_rows import write_in_parts
 from tillhouse.commands import ready_made_queries
 from tillhouse.operators.timeline import SLICE_ROWS_SETTING
 from tillhouse.session import configured
-from tillhouse.streaming.runner import Job, Runner
+from tillhouse.streaming.deliveries import BATCH_ROWS_SETTING, Deliveries
+from tillhouse.streaming.runner import Job
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -22,7 +24,7 @@ STATEMENTS = {
 STREAMING = [
     name
     for name in STATEMENTS
-    if name.endswith(("_stream", "_end_to_end"))
+    if name.endswith(("_stream", "_end_to_end", "_in_sql", "_line_basis"))
     or name in ("raw_log_archive", "snapshot_then_changes", "changelog_current_rows")
 ]
 BATCH = [name for name in STATEMENTS if name not in STREAMING]
@@ -39,40 +41,37 @@ def odd_dir_in_parts(odd_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def interruptions(monkeypatch):
-    """Make jobs read in several batches, and crash them after a batch is written but before it is checkpointed.
+def interruptions(spark, monkeypatch):
+    """Make jobs read in several batches, and crash each after its second is written but before it is checkpointed."""
+    write, run, cut = Job.write, Job.run, Deliveries.cut
+    written = Counter()
 
-    The crash hits the second batch of each run: one in mid-input, and on a drain the one that closes all windows.
-    """
-    scratch, write, run_to_end = Runner.scratch, Job.write, Job._run_to_end
-    batches_to_crash = {}
-
-    def limited_scratch(*arguments, **options):
-        runner = scratch(*arguments, **options)
-        runner.batch_limit = 4
-        return runner
+    def cut_in_three(deliveries):
+        row_ct = sum(source.stored.count() for source in deliveries.inputs)
+        return cut(deliveries, row_ct // 3 + 1)
 
     def write_then_crash(job, rows, sink, *arguments):
         def failing_sink(batch, commit):
             sink(batch, commit)
-            batches_to_crash[job] -= 1
-            if batches_to_crash[job] == 0:
+            written[job] += 1
+            if written[job] == 2:
                 raise RuntimeError("planned crash")
 
         write(job, rows, failing_sink, *arguments)
 
     def run_and_restart(job, writer):
-        batches_to_crash[job] = 2
         try:
-            run_to_end(job, writer)
+            run(job, writer)
         except StreamingQueryException as error:
             if "planned crash" not in str(error):
                 raise
-            run_to_end(job, writer)
+            run(job, writer)
 
-    monkeypatch.setattr(Runner, "scratch", limited_scratch)
+    monkeypatch.setattr(Deliveries, "cut", lambda deliveries, _: cut_in_three(deliveries))
     monkeypatch.setattr(Job, "write", write_then_crash)
-    monkeypatch.setattr(Job, "_run_to_end", run_and_restart)
+    monkeypatch.setattr(Job, "run", run_and_restart)
+    with configured(spark, {BATCH_ROWS_SETTING: "200"}):
+        yield
 
 
 @pytest.fixture(autouse=True)

@@ -47,10 +47,11 @@ def test_long_texts_and_long_words_are_cut_whole(cut, cutter):
     assert cut(cutter, [text], ["手机", long_word]) == {text: ["手机", "4k"] * 30_000 + [long_word, "尾"]}
 
 
-def test_the_sql_function_cuts_like_the_operator(spark, odd_dir):
+@pytest.mark.parametrize("max_characters", [10, 1_000_000], ids=["as a join", "with the lexicon shipped"])
+def test_the_sql_function_cuts_like_the_operator(spark, odd_dir, max_characters):
     views, lexicon = read_inputs(spark, odd_dir, "page_log", "lexicon")
     searches = search_phrases(views).select("seq", "text")
-    register_split_words(lexicon)
+    register_split_words(lexicon, max_characters=max_characters)
     in_sql = spark.sql("SELECT seq, pos, word FROM {searches}, LATERAL split_words(text)", searches=searches)
     assert_same_rows(in_sql, explode_words(searches, lexicon))
 

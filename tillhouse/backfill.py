@@ -141,7 +141,7 @@ def backfill(
         rows = SUMMARIES[name].build(history)
         if first_day or last_day:
             rows = rows.where(F.col("dt").between(str(first), str(last)))
-        table = Table(Location(spark, warehouse) / name).create(rows.schema)
+        table = summaries.summary_table(Location(spark, warehouse) / name, rows.schema)
         table.replace(rows, clear=[day for day in table.days() if first <= day <= last])
 
     in_parallel(spark, rebuild, tables)

@@ -17,13 +17,16 @@ from tillhouse.operators import dimensions
 from tillhouse.session import build_session
 from tillhouse.sources.databases import Database
 from tillhouse.sources.folders import Location
+from tillhouse.sources.resends import WithoutResends
 from tillhouse.sources.topics import FolderBroker, KafkaBroker
-from tillhouse.streaming import changes, layers, orders, summaries, tickers, traffic
+from tillhouse.streaming import changes, eager_join, layers, orders, sql_jobs, summaries, tickers, traffic
 from tillhouse.streaming.runner import Mode, Runner
 
 STREAMING_JOBS = (
     layers.run_traffic_layers,
     layers.run_trade_layers,
+    layers.run_search_layers,
+    layers.run_province_layers,
     traffic.archive_raw_log,
     traffic.clean_log,
     traffic.drop_resent_views,
@@ -40,11 +43,16 @@ STREAMING_JOBS = (
     orders.widen_payments,
     orders.alert_unpaid_orders,
     orders.pair_orders,
-    orders.pair_orders_eagerly,
+    eager_join.pair_orders_eagerly,
+    eager_join.pair_arrivals_eagerly,
     summaries.summarize_visitors,
     summaries.summarize_products,
     summaries.summarize_provinces,
     summaries.summarize_keywords,
+    sql_jobs.query_topics,
+    sql_jobs.summarize_app_health,
+    sql_jobs.summarize_keywords_in_sql,
+    sql_jobs.summarize_provinces_in_sql,
     tickers.count_views,
     tickers.count_csv_rows,
     tickers.rank_hot_skus,
@@ -156,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _runner(spark: SparkSession, given: argparse.Namespace) -> Runner:
     if given.kafka:
-        broker = KafkaBroker(spark, given.kafka, given.kafka_options)
+        broker = WithoutResends(KafkaBroker(spark, given.kafka, given.kafka_options))
     else:
         broker = FolderBroker(Location(spark, given.topics))
     return Runner(

@@ -113,9 +113,18 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def query(spark: SparkSession, *, name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made query, audit or model over a folder of input tables."""
-    return _choose("query", name, ready_made_queries())(spark, data_dir)
+def query(
+    spark: SparkSession, *, name: str, data_dir: str, as_of: date | None = None, split_day: date | None = None
+) -> DataFrame:
+    """Run a ready-made query, audit or model over a folder of input tables.
+
+    ``as_of`` is the day on which ages and recency are taken, and models learn from the days before ``split_day``.
+    """
+    run = _choose("query", name, ready_made_queries())
+    dates = {option: day for option, day in {"as_of": as_of, "split_day": split_day}.items() if day}
+    if unused := dates.keys() - inspect.signature(run).parameters.keys():
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unused))}")
+    return run(spark, data_dir, **dates)
 
 
 def _choose(kind: str, name: str, known: Mapping):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.documents import typed_fields, with_object, without_nulls
-from tillhouse.schemas import TEXT_MAP, struct_of
+from tillhouse.schemas import DB_CHANGES, TEXT_MAP, struct_of
 
 SHOP_DATABASES = ("shop",)
 RELOAD_TOPIC = "reload"
@@ -29,6 +29,17 @@ def _topic_part(number: int) -> Column:
     return F.split_part("topic", F.lit("."), F.lit(number))
 
 
+def captured_records(records: DataFrame) -> DataFrame:
+    """A topic's records as a table of captured ones. The value is the capture tool's payload.
+
+    A topic may carry many tables, so a record names its own ``server.database.table`` in the header ``origin``, or
+    else in the payload's ``source``, under ``name``, ``db`` and ``table``.
+    """
+    named = [F.get_json_object("value", f"$.source.{part}") for part in ("name", "db", "table")]
+    origin = F.coalesce(F.col("headers")["origin"], F.concat_ws(".", *named))
+    return records.select("seq", "timestamp", origin, "value").toDF(*DB_CHANGES.names)
+
+
 def is_allowed(databases: Sequence[str] = SHOP_DATABASES, tables: Sequence[str] = ()) -> Column:
     """Whether a captured record's topic is ``server.database.table`` with allowed names; no tables means all."""
     allowed = F.col("topic").rlike(r"^[^.]+\.[^.]+\.[^.]+\z") & _topic_part(2).isin(*databases)

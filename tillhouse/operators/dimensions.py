@@ -87,12 +87,13 @@ def load_dimensions(spark: SparkSession, *, data_dir: str, store: str) -> None:
     in_parallel(spark, lambda name: target.load(name, given(name)), DIMENSION_COLUMNS)
 
 
-def needed_by(dimensions: Dimensions, facts: DataFrame) -> Dimensions:
+def needed_by(dimensions: Dimensions, facts: DataFrame, row_ct: int | None = None) -> Dimensions:
     """The dimensions with users and SKUs cut down to those of a cached micro-batch, if it is small enough.
 
     Its ids are then broadcast, and a dimension far larger than the batch is scanned but never shuffled.
+    The batch is counted unless its ``row_ct`` is known.
     """
-    if facts.isStreaming or facts.count() > MAX_BROADCAST_ROWS:
+    if facts.isStreaming or (facts.count() if row_ct is None else row_ct) > MAX_BROADCAST_ROWS:
         return dimensions
 
     def read(name: str, ids: DataFrame | None = None) -> DataFrame:

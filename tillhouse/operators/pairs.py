@@ -3,33 +3,28 @@
 Each side has ``order_id``, ``seq``, ``ts`` and one struct, ``header`` or ``line``, of what it shows.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import format_datetime, millis
 from tillhouse.operators.orders import timed
-from tillhouse.operators.relational import join_summary, union_all
+from tillhouse.operators.relational import join_summary
 
 
-def header_side(order_info: DataFrame) -> DataFrame:
-    shown = F.struct(F.col("id").alias("order_id"), F.col("create_time").alias("order_time"))
-    return timed(order_info).select(F.col("id").alias("order_id"), "seq", "ts", shown.alias("header"))
+def shown_header() -> Column:
+    return F.struct(F.col("id").alias("order_id"), F.col("create_time").alias("order_time"))
 
 
-def line_side(order_detail: DataFrame) -> DataFrame:
-    shown = F.struct(
-        F.col("id").alias("detail_id"),
-        F.col("order_id").alias("line_order_id"),
-        F.col("create_time").alias("line_time"),
-    )
-    return timed(order_detail).select("order_id", "seq", "ts", shown.alias("line"))
+def shown_line() -> Column:
+    order_id, line_time = F.col("order_id").alias("line_order_id"), F.col("create_time").alias("line_time")
+    return F.struct(F.col("id").alias("detail_id"), order_id, line_time)
+
+
+def header_side(order_info: DataFrame) -> DataFrame:
+    return timed(order_info).select(F.col("id").alias("order_id"), "seq", "ts", shown_header().alias("header"))
 
 
-def flatten(pairs: DataFrame, *leading: Column | str) -> DataFrame:
-    """Both sides as plain columns, which are null for a missing side."""
-    return pairs.select(*leading, "header.*", "line.*")
+def line_side(order_detail: DataFrame) -> DataFrame:
+    return timed(order_detail).select("order_id", "seq", "ts", shown_line().alias("line"))
 
 
 def merge_lanes(pairs: DataFrame) -> DataFrame:
@@ -42,68 +37,3 @@ def merge_lanes(pairs: DataFrame) -> DataFrame:
     alone_everywhere = lanes.where(F.col("alone_ct") == F.col("lane_ct"))
     unmatched = join_summary(pairs.where(in_doubt & (F.col("lane") == 0)), alone_everywhere, ["header", "line"], "semi")
     return pairs.where(~in_doubt).unionByName(unmatched).drop("lane", "lane_ct")
-
-
-def _turn() -> Column:
-    """The order in which the eager join takes rows."""
-    return F.struct("ts", "is_arrival", F.col("line").isNotNull().alias("is_line"), "seq")
-
-
-def in_spells(remembered: DataFrame, arrivals: DataFrame, forget_after: timedelta) -> DataFrame:
-    """Remembered and new rows, each with its order's *spell*: a stretch without a pause of ``forget_after``.
-
-    Only rows of one spell match. The clock is the rows' own time, so a replay gives the same answer. It
-    never runs back: a row that comes late counts as arriving at the latest time seen before its batch.
-    """
-    clock = remembered.agg(F.max("ts")).scalar()
-    rows = union_all(
-        arrivals.withColumns({"ts": F.greatest("ts", clock), "is_arrival": F.lit(True)}),
-        remembered.withColumn("is_arrival", F.lit(False)),
-    )
-    # One row per order and second, so these windows stay small however many rows an order has.
-    seconds = rows.groupBy("order_id", "ts").agg(
-        *[F.min(F.when(F.col(side).isNotNull(), _turn())).alias(f"first_{side}") for side in ("header", "line")]
-    )
-    by_time = Window.partitionBy("order_id").orderBy("ts")
-    follows_pause = F.coalesce(F.col("ts") - F.lag("ts").over(by_time) >= millis(forget_after), F.lit(True))
-    spell = Window.partitionBy("order_id", "spell_start")
-    spells = (
-        seconds.withColumn("spell_start", F.when(follows_pause, F.col("ts")))
-        .withColumn("spell_start", F.max("spell_start").over(by_time))
-        .withColumns(
-            {
-                "spell_end": F.max("ts").over(spell),
-                "first_header": F.min("first_header").over(spell),
-                "first_line": F.min("first_line").over(spell),
-            }
-        )
-    )
-    return join_summary(rows, spells, ["order_id", "ts"])
-
-
-def eager_changes(rows: DataFrame) -> DataFrame:
-    """What the arrivals among :func:`in_spells` rows add to and retract from the join, and when (``changed_at``)."""
-    partner = F.when(F.col("line").isNull(), F.col("first_line")).otherwise(F.col("first_header"))
-    alone = rows.where(partner.isNull() | (_turn() < partner))
-    shown = alone.where("is_arrival").select(F.lit(True).alias("is_add"), "ts", "header", "line")
-    retracted = alone.where(partner["is_arrival"]).select(
-        F.lit(False).alias("is_add"), partner["ts"].alias("ts"), "header", "line"
-    )
-
-    def side(name: str) -> DataFrame:
-        return rows.where(F.col(name).isNotNull()).select(
-            "order_id", "spell_start", name, F.struct("ts", "is_arrival").alias(f"{name}_turn")
-        )
-
-    later = F.greatest("header_turn", "line_turn")
-    matched = side("header").join(side("line"), ["order_id", "spell_start"]).where(later["is_arrival"])
-    matched = matched.select(F.lit(True).alias("is_add"), later["ts"].alias("ts"), "header", "line")
-    return flatten(union_all(shown, retracted, matched), format_datetime(F.col("ts")).alias("changed_at"), "is_add")
-
-
-def still_remembered(rows: DataFrame, forget_after: timedelta) -> DataFrame:
-    """The :func:`in_spells` rows whose spell a later row could still continue."""
-    clock = rows.agg(F.max("ts")).scalar()
-    return rows.where(F.col("spell_end") > clock - millis(forget_after)).where(
-        F.col("order_id").isNotNull() | (F.col("ts") == clock)
-    )

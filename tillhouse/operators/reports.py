@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dashboard import source_weight, visit_ratios
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.functions.times import hour_text
+from tillhouse.operators.dimensions import Dimensions, with_province
 from tillhouse.operators.measures import VISITOR_COUNTS
 from tillhouse.operators.relational import top_rows, union_all
 from tillhouse.schemas import MONEY_SUM
@@ -119,3 +120,20 @@ def top_keywords(keyword_stats: DataFrame, limit: int = 20) -> DataFrame:
     )
     ranked = top_rows(words, "dt", [F.desc("raw_ct"), F.asc("keyword")], limit)
     return ranked.select("dt", "rank_no", "keyword", "raw_ct", "weighted_ct")
+
+
+def hourly_keywords(keyword_stats: DataFrame) -> DataFrame:
+    """Per hour and keyword: its count, the windows that have it, and its count in the busiest of them."""
+    return keyword_stats.groupBy("dt", hour_text(F.col("stt")).cast("int").alias("hr"), "keyword").agg(
+        F.sum("ct").alias("ct"), F.count("*").alias("window_ct"), F.max("ct").alias("peak_ct")
+    )
+
+
+def daily_provinces(province_stats: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Per day and province, under its current name: the windows with sales, and their lines and amount."""
+    days = province_stats.groupBy("dt", "province_id").agg(
+        F.count_distinct("stt").alias("window_ct"),
+        F.sum("order_count").alias("order_count"),
+        money_total("order_amount").alias("order_amount"),
+    )
+    return with_province(days, dimensions).select("dt", "province_id", "province_name", *days.columns[2:])

@@ -13,7 +13,7 @@ DIMENSION_SINK = "hbase"
 DEFAULT_KEY = "id"
 
 
-def _rule_versions(rule_edits: DataFrame) -> DataFrame:
+def rule_versions(rule_edits: DataFrame) -> DataFrame:
     """Each version of each rule, in force after ``from_seq`` up to ``to_seq``. Deleting a rule has no effect."""
     same_rule = Window.partitionBy("source_table", "operate_type").orderBy("seq")
     return _without_deletes(rule_edits).select(
@@ -31,19 +31,26 @@ def _without_deletes(rule_edits: DataFrame) -> DataFrame:
     return rule_edits.where(~F.col("rule_op").eqNullSafe("delete"))
 
 
-def route(changes: DataFrame, rule_edits: DataFrame, by_current_rules: bool = False) -> DataFrame:
-    """Add to each change its ``sink_type``, ``sink_table`` and ``data``, or the ``reason`` why it goes nowhere.
+def with_rule(changes: DataFrame, rule_edits: DataFrame, by_current_rules: bool = False) -> DataFrame:
+    """Each change with the columns of :func:`rule_versions` for its rule, null if it has none.
 
     A change follows the rule in force at its own ``seq``, so the outcome does not depend on when it is
     processed. Snapshot rows, which have no ``seq``, follow the current rule, as all changes do on request.
-    ``data`` holds the fields that the rule lists, matched exactly.
     """
     seq, is_current = F.col("seq"), F.col("to_seq").isNull()
     at_its_time = (F.col("from_seq") < seq) & (is_current | (seq <= F.col("to_seq")))
     in_force = is_current if by_current_rules else F.when(seq.isNull(), is_current).otherwise(at_its_time)
     applies = (F.col("table_name") == F.col("source_table")) & (F.col("change_type") == F.col("operate_type"))
+    return changes.join(rule_versions(rule_edits), applies & in_force, "left")
+
+
+def route(changes: DataFrame, rule_edits: DataFrame, by_current_rules: bool = False) -> DataFrame:
+    """Add to each change its ``sink_type``, ``sink_table`` and ``data``, or the ``reason`` why it goes nowhere.
+
+    ``data`` holds the fields that the rule lists, matched exactly.
+    """
     has_sink = F.coalesce(F.col("sink_type").isin(FACT_SINK, DIMENSION_SINK), F.lit(False))
-    return changes.join(_rule_versions(rule_edits), applies & in_force, "left").select(
+    return with_rule(changes, rule_edits, by_current_rules).select(
         *changes.columns,
         "sink_type",
         "sink_table",

@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.functions.times import (
@@ -26,6 +27,8 @@ from tillhouse.operators.dimensions import Dimensions, with_product
 from tillhouse.operators.measures import VISITOR_COUNTS, order_amount
 from tillhouse.operators.words import Cutter, cut_longest_first, explode_words
 from tillhouse.schemas import MONEY_SUM
+from tillhouse.sources.folders import Location
+from tillhouse.sources.tables import Table
 
 WINDOW = timedelta(seconds=10)
 
@@ -33,6 +36,14 @@ PROVINCE_NAMES = ("province_name", "province_area_code", "province_iso_code", "p
 _PRODUCT_NAMES = ("sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
 
 
+def summary_table(folder: Location, schema: StructType, basis: str = "header") -> Table:
+    """A stored summary, created if need be. It records the ``basis`` of its order amounts and takes no other."""
+    table = Table(folder).create(schema, {"basis": basis})
+    if (recorded := table.manifest().properties.get("basis", "header")) != basis:
+        raise ValueError(f"{folder.path} holds amounts on the {recorded} basis, not on the {basis} basis")
+    return table
+
+
 def by_window(rows: DataFrame, size: timedelta, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Aggregate per tumbling window and keys. The window's bounds are the moments ``start_ms`` and ``end_ms``."""
     if rows.isStreaming:
@@ -147,10 +158,15 @@ def province_stats(windows: DataFrame) -> DataFrame:
     counted = F.when(F.col("counted_order").isNotNull(), 1).otherwise(F.col("line_ct"))
     provinces = windows.groupBy("start_ms", "end_ms", "province_id").agg(
         F.max_by(F.struct(*PROVINCE_NAMES), F.struct("seq")).alias("names"),
-        F.sum("order_amount").cast(MONEY_SUM).alias("order_amount"),
+        F.sum("order_amount").alias("order_amount"),
         F.sum(counted).alias("order_count"),
     )
-    return provinces.select(
+    return province_rows(provinces)
+
+
+def province_rows(provinces: DataFrame) -> DataFrame:
+    """Sales per window and province, with a struct of the province's ``names``, as rows of the summary."""
+    return provinces.withColumn("order_amount", F.col("order_amount").cast(MONEY_SUM)).select(
         *window_bounds(), "province_id", "names.*", "order_amount", "order_count", emit_time().alias("ts"), window_day()
     )
 
@@ -164,6 +180,11 @@ def keyword_stats(windows: DataFrame, lexicon: DataFrame, cut: Cutter = cut_long
     """How often each word was searched for per window."""
     words = explode_words(windows, lexicon, cut)
     counts = words.groupBy("start_ms", "end_ms", F.col("word").alias("keyword")).agg(F.sum("ct").alias("ct"))
+    return keyword_rows(counts)
+
+
+def keyword_rows(counts: DataFrame) -> DataFrame:
+    """Counts of searches per window and ``keyword`` as rows of the summary."""
     return counts.select(
         "keyword", "ct", F.lit("SEARCH").alias("source"), *window_bounds(), emit_time().alias("ts"), window_day()
     )

@@ -5,7 +5,8 @@ a walk over each text's matches picks the words. The lexicon can thus have any s
 is cut once however often it occurs.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ HAN = r"\x{4E00}-\x{9FFF}"
 # The smallest parts of a text: a Latin word, one Han character, or what lies between them.
 _ATOM = f"[A-Za-z0-9]+|[{HAN}]|[^A-Za-z0-9{HAN}]+"
 
+_MAX_SHIPPED_CHARACTERS = 5_000_000
+
 Cutter = Callable[[DataFrame, DataFrame], DataFrame]
 """From distinct rows of ``text_id`` and ``text``, and a lexicon, to ``text_id`` and the array ``words``."""
 
@@ -38,12 +41,16 @@ def is_han(atom: Column) -> Column:
     return F.ascii(atom).between(0x4E00, 0x9FFF)
 
 
+def _han_words(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("word").rlike(rf"^[{HAN}]+\z")).select("word").distinct()
+
+
 def find_matches(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For rows of ``text_id`` and ``atoms``: each single atom, and each run of atoms that is a lexicon word.
 
     A match has ``start`` (from 0), ``size`` in atoms, ``word``, and ``known`` if the lexicon has it.
     """
-    words = lexicon.where(F.col("word").rlike(rf"^[{HAN}]+\z")).select("word").distinct()
+    words = _han_words(lexicon)
     # There are few of these: n different lengths take a lexicon of n * n / 2 characters.
     sizes = sorted({1, *words.agg(F.collect_set(F.length("word"))).first()[0]})
     start, size = F.col("start"), F.col("size")
@@ -127,14 +134,43 @@ def unknown_terms(searches: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def register_split_words(lexicon: DataFrame, name: str = "split_words") -> None:
-    """Offer :func:`cut_longest_first` to batch SQL: ``SELECT pos, word FROM t, LATERAL split_words(t.phrase)``.
+def register_split_words(
+    lexicon: DataFrame, name: str = "split_words", max_characters: int = _MAX_SHIPPED_CHARACTERS
+) -> None:
+    """Offer :func:`cut_longest_first` to SQL: ``SELECT pos, word FROM t, LATERAL split_words(t.phrase)``.
 
-    The function is plain SQL, which Spark turns into the same join with the lexicon over distinct phrases.
+    A stream cannot join and regroup inside a table function, so the lexicon travels with a small Python one. A
+    lexicon of more than ``max_characters`` is too large for that, and gives a function for batch SQL only.
     """
-    words = lexicon.where(F.col("word").rlike(rf"^[{HAN}]+\z")).select("word").distinct()
+    words = _han_words(lexicon)
+    if (words.agg(F.sum(F.length("word"))).first()[0] or 0) > max_characters:
+        _register_as_join(words, name)
+        return
+    known = frozenset(row.word for row in words.collect())
+    sizes = sorted({len(word) for word in known}, reverse=True)
+
+    def cut(phrase: str) -> Iterator[str]:
+        for latin, han in re.findall("([A-Za-z0-9]+)|([一-鿿]+)", phrase):
+            if latin:
+                yield latin.lower()
+            start = 0
+            while start < len(han):
+                word = next(filter(known.__contains__, (han[start : start + size] for size in sizes)), han[start])
+                start += len(word)
+                yield word
+
+    class SplitWords:
+        def eval(self, phrase: str | None) -> Iterator[tuple[int, str]]:
+            yield from enumerate(cut(phrase or ""), 1)
+
+    function = F.udtf(SplitWords, returnType="pos INT, word STRING", useArrow=False)
+    lexicon.sparkSession.udtf.register(name, function.asDeterministic())
+
+
+def _register_as_join(words: DataFrame, name: str) -> None:
+    """The function in plain SQL, which Spark turns into a join with the lexicon over distinct phrases."""
     words.createOrReplaceTempView(f"{name}_lexicon")
-    lexicon.sparkSession.sql(
+    words.sparkSession.sql(
         rf"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE (pos INT, word STRING) RETURN
         SELECT place + 1, lower(piece)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import audits
+from tillhouse.analytics import audits, feed_audits
 from tillhouse.backfill import History
+from tillhouse.operators.changes import distinct_changes
 from tillhouse.plans import sql_parts as sql
+from tillhouse.plans.dimensions import DIM_TABLE_DEFINITIONS_SQL
 from tillhouse.sources.inputs import read_input, read_inputs
 
 
@@ -89,3 +91,57 @@ FROM (SELECT DISTINCT id AS order_id, coalesce(total_amount, 0)::DECIMAL(16,2) A
       FROM order_info o)
 WHERE lines_differ OR payments_differ OR over_refunded
 """
+
+
+def routing_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that each routing rule keeps, omits, never finds or cannot store."""
+    captured, rules = read_inputs(spark, data_dir, "db_changes", "route_rules")
+    return feed_audits.routed_fields(distinct_changes(captured), rules)
+
+
+ROUTING_FIELD_AUDIT_SQL = f"""
+WITH routed AS MATERIALIZED (FROM {sql.ROUTED}), rules AS (
+    SELECT rule_seq, table_name AS source_table, change_type AS operate_type, sink_type, sink_table,
+           [name FOR name IN coalesce(listed, []) IF name <> ''] AS names, count(*) AS change_ct
+    FROM routed GROUP BY ALL
+), fields AS (
+    SELECT rule_seq, field_name, sum(carried)::BIGINT AS carried_ct FROM (
+        SELECT rule_seq, unnest([k FOR k IN json_keys(new) IF json_extract_string(new, k) IS NOT NULL]) AS field_name,
+               1 AS carried
+        FROM routed
+        UNION ALL SELECT rule_seq, unnest(names), 0 FROM rules)
+    GROUP BY ALL
+)
+SELECT rule_seq, source_table, operate_type, rules.sink_table, field_name,
+       CASE WHEN NOT list_contains(names, field_name) THEN 'dropped' WHEN carried_ct = 0 THEN 'never_filled'
+            WHEN sink_type = 'hbase' AND column_name IS NULL THEN 'not_stored' ELSE 'kept' END AS status,
+       change_ct, carried_ct
+FROM fields JOIN rules USING (rule_seq)
+LEFT JOIN ({DIM_TABLE_DEFINITIONS_SQL}) defined ON defined.sink_table = rules.sink_table AND column_name = field_name
+"""
+
+
+def change_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured changes that do not continue from their row's previous one."""
+    return feed_audits.history_gaps(distinct_changes(read_input(spark, data_dir, "db_changes")))
+
+
+CHANGE_GAP_AUDIT_SQL = f"""
+WITH steps AS (
+    SELECT *, lag(seq) OVER w AS prev_seq, lag(change_type) OVER w AS prev_type, lag(new) OVER w AS prev_new
+    FROM (SELECT *, if(change_type = 'delete', old, new)->>if(table_name = 'pickup_point', 'point_code', 'id') AS row_id
+          FROM {sql.CHANGES})
+    WHERE row_id IS NOT NULL WINDOW w AS (PARTITION BY table_name, row_id ORDER BY seq)
+), compared AS (
+    SELECT *, [k FOR k IN list_sort(list_distinct(list_concat(json_keys(old), json_keys(prev_new))))
+               IF json_extract_string(old, k) IS DISTINCT FROM json_extract_string(prev_new, k)] AS names
+    FROM steps
+)
+SELECT seq, table_name, row_id, prev_seq,
+       CASE WHEN change_type IN ('update', 'delete') AND prev_seq IS NULL THEN 'no_start'
+            WHEN change_type <> 'insert' AND prev_type = 'delete' THEN 'missed_insert'
+            WHEN change_type = 'insert' AND prev_type <> 'delete' THEN 'missed_delete'
+            WHEN change_type IN ('update', 'delete') AND len(names) > 0 THEN 'missed_update' END AS reason,
+       if(reason = 'missed_update', array_to_string(names, ','), '') AS differing
+FROM compared WHERE reason IS NOT NULL
+"""

@@ -1,14 +1,14 @@
 """The dashboard's reports for all days. Each builds and stores the summary it needs, and answers from that."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import backfill
 from tillhouse.operators import reports
 from tillhouse.plans import sql_parts as sql
-from tillhouse.plans.dates import REPORT_DAYS
+from tillhouse.plans.dates import AS_OF
 from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.tables import Table
 
@@ -17,8 +17,9 @@ def _stored(spark: SparkSession, data_dir: str, build: Callable[[backfill.Histor
     return Table(scratch_folder(spark)).replace(build(backfill.History(spark, data_dir))).read()
 
 
-def report_gmv(spark: SparkSession, data_dir: str, always: Sequence[date] = REPORT_DAYS) -> DataFrame:
-    """Each day's total order value."""
+def report_gmv(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each day's total order value. The ten days before ``as_of`` are shown even if nothing was sold."""
+    always = [as_of - timedelta(days=back) for back in range(1, 11)]
     return reports.gmv(_stored(spark, data_dir, backfill.sku_order_stats), always)
 
 
@@ -26,7 +27,7 @@ REPORT_GMV_SQL = f"""
 SELECT dt, {sql.money_sum('total_amount')} AS gmv FROM (
     SELECT dt, total_amount FROM {sql.LINES} WHERE sku_id IS NOT NULL
     UNION ALL
-    SELECT unnest(generate_series(DATE '{REPORT_DAYS[0]}', DATE '{REPORT_DAYS[-1]}', INTERVAL 1 DAY))::DATE, 0)
+    SELECT unnest(generate_series(DATE '{AS_OF}' - 10, DATE '{AS_OF}' - 1, INTERVAL 1 DAY))::DATE, 0)
 GROUP BY dt
 """
 

@@ -57,10 +57,10 @@ FROM {sql.DISTINCT_LINES} {sql.WITH_PRODUCT} GROUP BY ROLLUP (category3_id, tm_i
 """
 
 
-def sales_by_age_gender(spark: SparkSession, data_dir: str, age_on: date = AS_OF) -> DataFrame:
+def sales_by_age_gender(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Ordered and paid sales by the buyer's age band and gender."""
     tables = read_inputs(spark, data_dir, "order_info", "order_detail", "payment_info", "dim_user_info")
-    return sales.sales_by_age_and_gender(*tables, age_on)
+    return sales.sales_by_age_and_gender(*tables, as_of)
 
 
 SALES_BY_AGE_GENDER_SQL = f"""

@@ -8,7 +8,7 @@ from tillhouse.sources.folders import scratch_folder
 from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import tickers
-from tillhouse.streaming.replay import replay
+from tillhouse.streaming.rehearsal import rehearse
 from tillhouse.streaming.runner import Runner
 
 
@@ -16,7 +16,7 @@ def late_view_windows_stream(spark: SparkSession, data_dir: str, deliveries: int
     """Views per ten seconds as the live job counts them, dropping late ones, when the log comes in deliveries."""
     folder = scratch_folder(spark)
     arrivals = read_input(spark, data_dir, "page_log").select("seq", "ts")
-    replay(arrivals, deliveries, lambda runner, views: tickers.count_views(runner, views=views, table=folder.path))
+    rehearse(arrivals, deliveries, lambda runner, views: tickers.count_views(runner, views=views, table=folder.path))
     return Table(folder).read().drop("dt")
 
 

@@ -113,6 +113,10 @@ SKU_ACTIONS = struct_of(
     seq=LONG,
 )
 
+# Order headers and lines with the moment at which each reached the warehouse.
+HEADER_ARRIVALS = struct_of(seq=LONG, received_at=TimestampType(), order_id=LONG, total_amount=MONEY)
+LINE_ARRIVALS = struct_of(seq=LONG, received_at=TimestampType(), order_id=LONG, detail_id=LONG, sku_name=TEXT)
+
 DIM_USER_INFO = struct_of("id", "login_name", "user_level", "birthday", "gender")
 DIM_SKU_INFO = struct_of("id", "sku_name", "price", "spu_id", "tm_id", "category3_id")
 DIM_BASE = struct_of("id", "dim", "name", "area_code", "iso_code", "iso_3166_2")
@@ -127,6 +131,8 @@ INPUT_TABLES = {
     "order_detail": ORDER_DETAIL,
     "payment_info": PAYMENT_INFO,
     "sku_actions": SKU_ACTIONS,
+    "header_arrivals": HEADER_ARRIVALS,
+    "line_arrivals": LINE_ARRIVALS,
     "dim_user_info": DIM_USER_INFO,
     "dim_sku_info": DIM_SKU_INFO,
     "dim_base": DIM_BASE,

@@ -56,10 +56,13 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A file, or all files that are or will be below a folder, as a stream in order of modification time."""
     reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a plain path to be a folder; a pattern may match a single file as well.
     return reader.load(re.sub(r"\.parquet$", ".{parquet}", path))

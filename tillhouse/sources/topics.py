@@ -99,7 +99,7 @@ class FolderBroker:
 class KafkaBroker:
     """Topics in Kafka, through the ``spark-sql-kafka`` package.
 
-    Spark's Kafka sink has no transactions: a retried batch is sent again, under the same ``seq``.
+    Spark's Kafka sink has no transactions: a retried batch is sent again, which ``WithoutResends`` hides.
     ``options`` go to the connector as they are, for example ``startingOffsets`` or security settings.
     """
 

@@ -1,4 +1,7 @@
-"""Streaming jobs on the database change feed: ingest, routing, the dimension store and mirrors."""
+"""Streaming jobs on the database change feed: ingest, routing, the dimension store and mirrors.
+
+``captured`` and ``rules`` are each a topic or a table. No job here drops a change for its age.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.documents import decode
+from tillhouse.functions.times import interval
 from tillhouse.operators import changes as feed
 from tillhouse.operators import history
 from tillhouse.operators.dimension_store import Definition, DimensionStore
@@ -19,34 +24,43 @@ from tillhouse.sources.folders import Location, unique_name
 from tillhouse.sources.tables import Commit, Table
 from tillhouse.sources.topics import TOPIC_NAME, is_topic, to_json_records, to_records
 from tillhouse.streaming import names
-from tillhouse.streaming.firsts import first_arrivals, first_rows
-from tillhouse.streaming.runner import Job, MicroBatch, Runner
-
-# How long, in capture time, a job knows a record again. One that is older still is reported as late.
-REDELIVERY_HORIZON = timedelta(days=1)
+from tillhouse.streaming.runner import Job, MicroBatch, Mode, Runner, unchanged
 
 USER_ROW = "id BIGINT, login_name STRING, user_level STRING, gender STRING"
 
 Handler = Callable[[DataFrame, Commit], None]
 
 
-def _each_new_record(job: Job, records: DataFrame, time: str, remember: timedelta, handle: Handler) -> None:
-    """Pass on each ``seq`` once. Records without one, which are snapshot rows, all pass."""
-
-    def deduplicate(batch: MicroBatch) -> None:
-        numbered = first_rows(batch).distinct()
-        handle(numbered.unionByName(batch["rows"].where(F.col("seq").isNull())), batch.commit)
+def _each_new_record(job: Job, records: DataFrame, remember: timedelta | None, handle: Handler) -> None:
+    """Pass on each ``seq`` once, however old its record is. Snapshot rows have none, and are known by their content.
 
-    keys = job.expiring(records.where(F.col("seq").isNotNull()), F.unix_millis(time), remember)
-    job.each_batch(deduplicate, "update", rows=records, firsts=first_arrivals(keys, "seq", "event_time"))
-
-
-def _captured(job: Job, path: str, databases: Sequence[str], tables: Sequence[str]) -> DataFrame:
-    return job.files(path, DB_CHANGES).where(feed.is_allowed(databases, tables))
+    The state holds one short key per record: for good, or else for ``remember`` from the time it was read. A replay
+    needs none, since it delivers all copies of a record together.
+    """
+    content = F.unhex(F.sha2(F.to_json(F.struct(*records.columns)), 256))
+    keyed, key = records.withColumn("content", F.when(F.col("seq").isNull(), content)), ["seq", "content"]
+    if job.runner.mode == Mode.REPLAY:
+        job.write(keyed, lambda rows, commit: handle(rows.distinct(), commit))
+        return
+    if remember is None:
+        fresh = keyed.dropDuplicates(key)
+    else:
+        read_at = keyed.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", interval(remember))
+        fresh = read_at.dropDuplicatesWithinWatermark(key)
+    job.each_batch(lambda batch: handle(batch["rows"], batch.commit), rows=fresh)
 
 
-def _each_change(job: Job, captured: DataFrame, remember: timedelta, handle: Handler) -> None:
-    _each_new_record(job, captured, "captured_at", remember, lambda rows, commit: handle(feed.normalize(rows), commit))
+def _each_change(
+    job: Job,
+    captured: str,
+    remember: timedelta | None,
+    handle: Handler,
+    tables: Sequence[str] = (),
+    databases: Sequence[str] = feed.SHOP_DATABASES,
+) -> None:
+    as_captured = feed.captured_records if is_topic(captured) else unchanged
+    allowed = job.in_order(captured, DB_CHANGES, lambda rows: as_captured(rows).where(feed.is_allowed(databases, tables)))
+    _each_new_record(job, allowed, remember, lambda rows, commit: handle(feed.normalize(rows), commit))
 
 
 def ingest_changes(
@@ -58,12 +72,13 @@ def ingest_changes(
     tables: Sequence[str] = (),
     start: Literal["initial", "latest"] = "latest",
     snapshots: Mapping[str, str] | None = None,
-    remember: timedelta = REDELIVERY_HORIZON,
+    remember: timedelta | None = None,
 ) -> None:
     """Turn the captured changes of allowed databases and tables into uniform JSON envelopes.
 
     Unreadable records are skipped. When ``start`` is 'initial', the ``snapshots``, Parquet paths by table
-    name, are first written as inserts; a restart does not repeat them.
+    name, are first written as inserts; a restart does not repeat them. A record that comes again is ignored, for
+    good or within the time to ``remember``.
     """
     job = runner.job("ingest-changes")
 
@@ -76,7 +91,7 @@ def ingest_changes(
         for table, path in snapshots.items():
             if not tables or table in tables:
                 _publish_snapshot_once(job, databases[0], table, path, publish)
-    _each_change(job, _captured(job, captured, databases, tables), remember, publish)
+    _each_change(job, captured, remember, publish, tables, databases)
 
 
 def _publish_snapshot_once(job: Job, database: str, table: str, path: str, publish: Handler) -> None:
@@ -88,8 +103,9 @@ def _publish_snapshot_once(job: Job, database: str, table: str, path: str, publi
     job.decide_once(f"snapshot-{table}", publish_snapshot)
 
 
-def _read_rules(runner: Runner, path: str) -> DataFrame:
-    return runner.spark.read.schema(ROUTE_RULES).parquet(path)
+def _read_rules(job: Job, address: str) -> DataFrame:
+    edits = job.stored(address, ROUTE_RULES)
+    return decode(edits, ROUTE_RULES) if is_topic(address) else edits
 
 
 def route_changes(
@@ -99,7 +115,7 @@ def route_changes(
     changes: str = names.RAW_CHANGES,
     dimension_changes: str = names.DIMENSION_CHANGES,
     unrouted: str = names.UNROUTED_CHANGES,
-    remember: timedelta = REDELIVERY_HORIZON,
+    remember: timedelta | None = None,
 ) -> None:
     """Send each change to the fact topic or dimension that its rule names. Rules are read anew for every batch.
 
@@ -110,14 +126,14 @@ def route_changes(
     job = runner.job("route-changes")
 
     def publish(rows: DataFrame, commit: Commit) -> None:
-        routed = route(rows, _read_rules(runner, rules))
+        routed = route(rows, _read_rules(job, rules))
         runner.broker.publish(_routed_records(routed, dimension_changes, unrouted), commit)
 
     if is_topic(changes):
-        records = job.records(changes).drop("headers")
-        _each_new_record(job, records, "timestamp", remember, lambda rows, c: publish(feed.decode_envelopes(rows), c))
+        records = job.in_order(changes).drop("headers")
+        _each_new_record(job, records, remember, lambda rows, commit: publish(feed.decode_envelopes(rows), commit))
     else:
-        _each_change(job, _captured(job, changes, feed.SHOP_DATABASES, ()), remember, publish)
+        _each_change(job, changes, remember, publish)
 
 
 def _routed_records(routed: DataFrame, dimension_topic: str, unrouted_topic: str) -> DataFrame:
@@ -142,14 +158,14 @@ def keep_dimensions(
     """
     job = runner.job("keep-dimensions")
     dimensions = DimensionStore(runner.location(store).make_folder())
-    dimensions.create_from_rules(_read_rules(runner, rules))
+    dimensions.create_from_rules(_read_rules(job, rules))
 
     def upsert(batch: MicroBatch) -> None:
         edits = batch["edits"]
         touched = {row.sink_table for row in edits.select("sink_table").distinct().collect()}
         tables = dimensions.tables()
         if touched - tables.keys():
-            dimensions.create_from_rules(_read_rules(runner, rules))
+            dimensions.create_from_rules(_read_rules(job, rules))
             tables = dimensions.tables()
         in_parallel(
             runner.spark,
@@ -158,7 +174,7 @@ def keep_dimensions(
         )
 
     sink_table = F.col("headers")["sink_table"].alias("sink_table")
-    job.each_batch(upsert, edits=feed.decode_envelopes(job.records(changes), sink_table))
+    job.each_batch(upsert, edits=feed.decode_envelopes(job.in_order(changes), sink_table))
 
 
 def publish_changelog(
@@ -168,7 +184,7 @@ def publish_changelog(
     output: str = names.CHANGELOG,
     table: str = "user_info",
     row_schema: str = USER_ROW,
-    remember: timedelta = REDELIVERY_HORIZON,
+    remember: timedelta | None = None,
 ) -> None:
     """Publish one table's changes as typed rows to add and to retract."""
     job = runner.job(f"publish-changelog-{table}")
@@ -177,7 +193,7 @@ def publish_changelog(
     def publish(changes: DataFrame, commit: Commit) -> None:
         runner.broker.publish(to_json_records(feed.retractions(changes, schema), output), commit)
 
-    _each_change(job, _captured(job, captured, feed.SHOP_DATABASES, [table]), remember, publish)
+    _each_change(job, captured, remember, publish, [table])
 
 
 def mirror_tables(runner: Runner, *, captured: str, mirror: str, tables: Sequence[str] = ()) -> None:
@@ -186,7 +202,8 @@ def mirror_tables(runner: Runner, *, captured: str, mirror: str, tables: Sequenc
     The newest ``seq`` always wins, so repeated records need no state to be recognised.
     """
     job = runner.job("mirror-tables")
-    images = history.row_images(feed.normalize(_captured(job, captured, feed.SHOP_DATABASES, tables)))
+    records = feed.captured_records(job.in_order(captured)) if is_topic(captured) else job.files(captured, DB_CHANGES)
+    images = history.row_images(feed.normalize(records.where(feed.is_allowed(tables=tables))))
     table = Table(runner.location(mirror), history.latest_images).create(images.schema)
     job.write(images, table.append)
 
@@ -203,7 +220,7 @@ def price_order_lines(
     store: str,
     skus: str | None = None,
     output: str = names.PRICED_LINES,
-    remember: timedelta = REDELIVERY_HORIZON,
+    remember: timedelta | None = None,
 ) -> None:
     """Give each new order line the SKU name and price that held at its place in the change feed.
 
@@ -227,4 +244,4 @@ def price_order_lines(
         finally:
             changes.unpersist()
 
-    _each_change(job, _captured(job, captured, feed.SHOP_DATABASES, ["order_detail", "sku_info"]), remember, price)
+    _each_change(job, captured, remember, price, ["order_detail", "sku_info"])

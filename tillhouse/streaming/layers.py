@@ -8,7 +8,7 @@ from datetime import date
 from functools import partial
 
 from tillhouse.operators.dimensions import load_dimensions
-from tillhouse.streaming import changes, names, orders, summaries, traffic
+from tillhouse.streaming import changes, names, orders, sql_jobs, summaries, traffic
 from tillhouse.streaming.runner import Runner
 
 
@@ -24,6 +24,28 @@ def run_traffic_layers(
         summaries.summarize_keywords(runner, table=(folder / "keyword_stats").path, lexicon=lexicon)
 
 
+def run_search_layers(runner: Runner, *, warehouse: str, lexicon: str, lines: str = names.RAW_LOG) -> None:
+    """Run log cleaning and the keyword summary, which cuts and counts words in streaming SQL."""
+    traffic.clean_log(runner, lines=lines)
+    table = (runner.location(warehouse) / "keyword_stats").path
+    sql_jobs.summarize_keywords_in_sql(runner, table=table, lexicon=lexicon)
+
+
+def run_province_layers(
+    runner: Runner,
+    *,
+    warehouse: str,
+    captured: str,
+    rules: str,
+    start_from: str | None = None,
+    age_on: date | None = None,
+) -> None:
+    """Run change ingest, routing, the dimension store, wide orders and, in streaming SQL, the province summary."""
+    folder = runner.location(warehouse)
+    _run_to_wide_orders(runner, (folder / "dimensions").path, captured, rules, start_from, age_on)
+    sql_jobs.summarize_provinces_in_sql(runner, table=(folder / "province_stats").path)
+
+
 def run_trade_layers(
     runner: Runner,
     *,
@@ -42,6 +64,16 @@ def run_trade_layers(
     """
     folder = runner.location(warehouse)
     store = (folder / "dimensions").path
+    _run_to_wide_orders(runner, store, captured, rules, start_from, age_on)
+    orders.widen_payments(runner)
+    summaries.summarize_products(runner, table=(folder / "product_stats").path, dimensions=store, views=views)
+    if with_provinces:
+        summaries.summarize_provinces(runner, table=(folder / "province_stats").path)
+
+
+def _run_to_wide_orders(
+    runner: Runner, store: str, captured: str, rules: str, start_from: str | None, age_on: date | None
+) -> None:
     first_steps = [partial(changes.ingest_changes, captured=captured)]
     if start_from:
         first_steps.append(lambda _: load_dimensions(runner.spark, data_dir=start_from, store=store))
@@ -49,7 +81,3 @@ def run_trade_layers(
     changes.route_changes(runner, rules=rules)
     changes.keep_dimensions(runner, rules=rules, store=store)
     orders.widen_orders(runner, dimensions=store, age_on=age_on)
-    orders.widen_payments(runner)
-    summaries.summarize_products(runner, table=(folder / "product_stats").path, dimensions=store, views=views)
-    if with_provinces:
-        summaries.summarize_provinces(runner, table=(folder / "province_stats").path)

@@ -1,4 +1,4 @@
-"""Replaying stored history in arrival order, to see what a live job would have made of it."""
+"""Rehearsing stored history in arrival order, to see what a live job would have made of it."""
 
 from collections.abc import Callable
 
@@ -9,7 +9,7 @@ from tillhouse.sources.folders import scratch_folder
 from tillhouse.streaming.runner import Mode, Runner
 
 
-def replay(history: DataFrame, deliveries: int, start: Callable[[Runner, str], None]) -> Runner:
+def rehearse(history: DataFrame, deliveries: int, start: Callable[[Runner, str], None]) -> Runner:
     """Hand a job the rows in about equal deliveries by ``seq``, with its own allowance for disorder in force.
 
     ``start`` gets a runner and the path of the growing table. The job is stopped and resumed between
@@ -24,7 +24,7 @@ def replay(history: DataFrame, deliveries: int, start: Callable[[Runner, str], N
     waiting, delivered = folder / "waiting", (folder / "delivered").make_folder()
     history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
 
-    runner = Runner.scratch(spark, Mode.CATCH_UP, keep_late=False)
+    runner = Runner.scratch(spark, Mode.CATCH_UP)
     for number in range(deliveries):
         name = f"delivery={number}"
         if (waiting / name).exists():

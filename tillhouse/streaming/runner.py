@@ -1,5 +1,6 @@
 """What all streaming jobs share: inputs, watermarks, checkpoints, triggers and the report of late rows."""
 
+import json
 import logging
 import time
 from collections import Counter
@@ -7,24 +8,25 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse.functions.documents import decode
 from tillhouse.functions.times import MINUTE_MS, event_time, floor_to, interval, millis
 from tillhouse.operators.relational import union_all
-from tillhouse.schemas import struct_of
+from tillhouse.schemas import RECORD, struct_of
 from tillhouse.session import configured, in_parallel
 from tillhouse.sources.databases import Database
 from tillhouse.sources.folders import Location, scratch_folder, unique_name
 from tillhouse.sources.inputs import stream_files
 from tillhouse.sources.tables import Commit
 from tillhouse.sources.topics import Broker, FolderBroker, is_topic
+from tillhouse.streaming.deliveries import Deliveries, Preparation, batch_rows
 from tillhouse.streaming.settings import streaming_defaults
 
 logger = logging.getLogger(__name__)
@@ -34,6 +36,9 @@ _ANY_DISORDER = timedelta(days=366 * 10_000)
 _END_OF_INPUT_MS = 3 * millis(_ANY_DISORDER)
 _END_MARK = "end"
 
+# Turns a replay's rows per batch into a limit for inputs that are read in place.
+_STORED_ROW_BYTES = 100
+
 
 class Mode(StrEnum):
     """How long a job runs."""
@@ -47,6 +52,14 @@ class Mode(StrEnum):
     DRAIN = "drain"
     """Until it has read what is there and closed every window. Whatever comes afterwards is late."""
 
+    REPLAY = "replay"
+    """Like a drain, for stored history of any size: in bounded batches, so ordered that no row is ever late."""
+
+    @property
+    def is_final(self) -> bool:
+        """Whether all input is there at the start."""
+        return self in (Mode.DRAIN, Mode.REPLAY)
+
 
 @dataclass
 class Runner:
@@ -58,8 +71,8 @@ class Runner:
         batch_limit: Caps the files, or Kafka records, per input and micro-batch.
         idle_after: Lets live jobs assume that no input lags the wall clock by more, so that a silent input
             cannot hold windows open.
-        max_clock_lead: Rows dated further ahead of the wall clock are dropped and reported, because a
-            single one would make all later rows late.
+        max_clock_lead: Rows dated further ahead of the wall clock do not move the watermark, because a
+            single one would make all later rows late. They are reported, and count like any others.
         serving: A database to which closed windows are exported as well, under their table's name.
     """
 
@@ -79,10 +92,10 @@ class Runner:
     _last_beat_ms: int = field(default=0, init=False)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, mode: Mode = Mode.DRAIN, keep_late: bool = True) -> "Runner":
+    def scratch(cls, spark: SparkSession, mode: Mode = Mode.REPLAY) -> "Runner":
         """A runner with new topics and checkpoints, by default for running jobs over whole tables."""
         folder = scratch_folder(spark)
-        return cls(FolderBroker(folder / "topics"), folder / "checkpoints", mode, keep_late=keep_late)
+        return cls(FolderBroker(folder / "topics"), folder / "checkpoints", mode)
 
     @property
     def spark(self) -> SparkSession:
@@ -138,6 +151,15 @@ class MicroBatch:
         return self.parts[name]
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def retimed(rows: DataFrame, timestamp: Column, watermarked: str = "event_time") -> DataFrame:
+    """Let windows, joins and lateness go by another ``event_time`` than the column that moves the watermark."""
+    return rows.withColumn("event_time", timestamp).withMetadata("event_time", rows.schema[watermarked].metadata)
+
+
 class Job:
     """One streaming query under construction, and then running."""
 
@@ -149,23 +171,41 @@ class Job:
         self.query: StreamingQuery | None = None
         self.takes_heartbeats = False
         self._heartbeat_folder = self.folder / "heartbeats"
+        self._deliveries = Deliveries(self.folder / "deliveries")
         self._observations = count(1)
         self._reported_batch = -1
 
-    def records(self, topic: str) -> DataFrame:
-        """A topic's records."""
-        return self.runner.broker.stream(topic, self.runner.batch_limit)
+    def in_order(
+        self, address: str, schema: StructType = RECORD, prepare: Preparation = unchanged, time: Column | None = None
+    ) -> DataFrame:
+        """A topic's records, or the rows of a table of ``schema``, after a preparation that works row by row.
+
+        A replay orders them by ``time``, a moment, and then by ``seq``. An input that gets a watermark must name
+        the time that it is taken from; without one, rows come in the order in which they first arrived.
+        """
+        broker = self.runner.broker
+        if self.runner.mode != Mode.REPLAY:
+            live = broker.stream(address, self.runner.batch_limit) if is_topic(address) else self.files(address, schema)
+            return prepare(live)
+        return self._deliveries.stream(self.stored(address, schema), prepare, time)
+
+    def rows(self, address: str, schema: StructType, time: Column | None = None) -> DataFrame:
+        """Typed rows of a JSON topic or a Parquet table, :meth:`in_order`."""
+        return self.in_order(address, schema, partial(decode, schema=schema) if is_topic(address) else unchanged, time)
 
     def files(self, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-        """The rows of a table to which files are added."""
-        return stream_files(self.spark, path, schema, file_format, self.runner.batch_limit)
+        """The rows of a table to which files are added, read in place, for a job that needs no order."""
+        most_bytes = _STORED_ROW_BYTES * batch_rows(self.spark) if self.runner.mode == Mode.REPLAY else None
+        return stream_files(self.spark, path, schema, file_format, self.runner.batch_limit, most_bytes)
 
-    def rows(self, address: str, schema: StructType) -> DataFrame:
-        """Typed rows of a JSON topic or a Parquet table."""
-        return decode(self.records(address), schema) if is_topic(address) else self.files(address, schema)
+    def stored(self, address: str, schema: StructType) -> DataFrame:
+        """The records that are now in a topic, or the rows that are now in a table of ``schema``."""
+        if is_topic(address):
+            return self.runner.broker.read(address).drop("topic")
+        return self.spark.read.schema(schema).parquet(address, recursiveFileLookup=True)
 
-    def watermarked(self, rows: DataFrame, allowed_disorder: timedelta, by: Column | None = None) -> DataFrame:
-        """Add a watermarked ``event_time``, by default from ``ts``, which must not be null.
+    def watermarked(self, rows: DataFrame, allowed_disorder: timedelta | None, by: Column | None = None) -> DataFrame:
+        """Add a watermarked ``event_time``, by default from ``ts``, which must not be null. None allows any disorder.
 
         Give each input its own watermark before any union or join. Spark then follows the slowest, and a
         lagging input loses no rows to a faster one. The job's heartbeats pass through every watermark and
@@ -177,26 +217,30 @@ class Job:
         beats = self._heartbeats.withColumn("ts", F.col("value").try_cast("bigint")).select(
             F.when(F.col("value") == _END_MARK, F.timestamp_millis(F.lit(_END_OF_INPUT_MS)))
             .otherwise(timestamp)
-            .alias("event_time"),
+            .alias("clock"),
             F.lit(True).alias("is_heartbeat"),
+            # Literal nulls would tell the optimizer, in a batch with only a heartbeat on this side of a join, that
+            # nothing can match, and it would drop the other side's rows before they reach the state.
+            F.inline_outer(F.lit(None).cast(ArrayType(rows.schema))),
         )
         is_data = F.col("is_heartbeat").isNull()
         # A batch without heartbeats is planned without the union, and must still give the same state schema.
         nullable = {c.name: F.when(F.col("ts").isNotNull(), F.col(c.name)) for c in rows.schema if not c.nullable}
-        return (
-            self._not_early(rows, F.col("ts"))
-            .withColumns({**nullable, "event_time": timestamp})
+        clocked = (
+            self._with_clock(rows, timestamp)
+            .withColumns(nullable)
             .unionByName(beats, allowMissingColumns=True)
-            .withWatermark("event_time", self._delay(allowed_disorder))
+            .withWatermark("clock", self._delay(allowed_disorder))
             .observe(f"input_{next(self._observations)}", F.count_if(is_data).alias("rows"))
             .where(is_data)
-            .drop("is_heartbeat")
         )
+        return retimed(clocked, timestamp, "clock").drop("clock", "is_heartbeat")
 
-    def expiring(self, rows: DataFrame, moment: Column, after: timedelta) -> DataFrame:
-        """Add an ``event_time`` by which state is forgotten, for jobs whose output waits for no watermark."""
-        clocked = self._not_early(rows, moment).withColumn("event_time", event_time(moment))
-        return clocked if self.runner.keep_late else clocked.withWatermark("event_time", self._delay(after))
+    def expiring(self, rows: DataFrame, after: timedelta | None, by: Column | None = None) -> DataFrame:
+        """Like :meth:`watermarked` without heartbeats, for jobs that need the watermark only to forget state."""
+        timestamp = event_time(F.col("ts")) if by is None else by
+        clocked = self._with_clock(rows, timestamp).withWatermark("clock", self._delay(after))
+        return retimed(clocked, timestamp, "clock").drop("clock")
 
     def decide_once(self, name: str, decide: Callable[[], str]) -> str:
         """A text that is worked out at the job's first start, and is the same after every restart."""
@@ -255,14 +299,16 @@ class Job:
     def run(self, writer: DataStreamWriter) -> None:
         """Start the query. A live one runs on in the background; any other has finished on return."""
         has_ended = (self._heartbeat_folder / _END_MARK).exists()
-        if has_ended and self.runner.mode != Mode.DRAIN:
+        if has_ended and not self.runner.mode.is_final:
             raise ValueError(f"{self.name} has been drained and would drop every row; give it a new checkpoint")
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
         if self.runner.mode == Mode.LIVE:
             self._start(writer.queryName(self.name).trigger(processingTime=interval(self.runner.trigger_every)))
             return
+        if self.runner.mode == Mode.REPLAY and not has_ended:
+            self._deliver(writer)
         writer = writer.trigger(availableNow=True)
-        if self.runner.mode == Mode.DRAIN and self.takes_heartbeats and not has_ended:
+        if self.runner.mode.is_final and self.takes_heartbeats and not has_ended:
             # The end mark may share the last micro-batch with rows, but must not come before any.
             if self.runner.batch_limit:
                 self._run_to_end(writer)
@@ -270,7 +316,7 @@ class Job:
         self._run_to_end(writer)
 
     def report_dropped_rows(self) -> None:
-        """Log and count the late and early rows dropped since the last call.
+        """Log and count the late rows dropped, and the early rows seen, since the last call.
 
         An aggregation drops late rows after combining them, so there the count is one of groups.
         """
@@ -283,25 +329,49 @@ class Job:
                 logger.warning("%s dropped %d late rows in batch %d", self.name, late, progress.batchId)
             if early := sum(seen.early for name, seen in progress.observedMetrics.items() if name.startswith("clock")):
                 self.runner.early_rows[self.name] += early
-                logger.warning("%s dropped %d rows dated in the future in batch %d", self.name, early, progress.batchId)
-
-    def _delay(self, allowed_disorder: timedelta) -> str:
-        least = _ANY_DISORDER if self.runner.keep_late else self.runner.min_disorder
+                logger.warning("%s saw %d rows dated in the future in batch %d", self.name, early, progress.batchId)
+
+    def _delay(self, allowed_disorder: timedelta | None) -> str:
+        if self.runner.mode == Mode.REPLAY:
+            delay = timedelta(0)
+        elif self.runner.keep_late or allowed_disorder is None:
+            delay = _ANY_DISORDER
+        else:
+            delay = max(allowed_disorder, self.runner.min_disorder)
         # Spark also drops a row that is exactly at the watermark, which the allowance should still cover.
-        return interval(max(allowed_disorder, least) + timedelta(milliseconds=1))
+        return interval(delay + timedelta(milliseconds=1))
 
-    def _not_early(self, rows: DataFrame, moment: Column) -> DataFrame:
-        if self.runner.keep_late:
-            return rows
+    def _with_clock(self, rows: DataFrame, timestamp: Column) -> DataFrame:
+        """Add the ``clock`` reading by which a row moves the watermark. That of a row dated in the future is zero."""
+        if self.runner.mode == Mode.REPLAY:
+            return rows.withColumn("clock", timestamp)
         # The limit is compiled into the plan, so it moves by the minute rather than with every batch.
         next_minute = floor_to(F.unix_millis(F.current_timestamp()), MINUTE_MS) + MINUTE_MS
         return (
-            rows.withColumn("is_early", moment > next_minute + millis(self.runner.max_clock_lead))
+            rows.withColumn("is_early", F.col("ts") > next_minute + millis(self.runner.max_clock_lead))
             .observe(f"clock_{next(self._observations)}", F.count_if("is_early").alias("early"))
-            .where(~F.col("is_early"))
+            .withColumn("clock", F.when(F.col("is_early"), F.timestamp_millis(F.lit(0))).otherwise(timestamp))
             .drop("is_early")
         )
 
+    def _deliver(self, writer: DataStreamWriter) -> None:
+        """Run the query through all deliveries but the last, and hand that over. After a failure it resumes."""
+        rows_each = batch_rows(self.spark)
+        plan = json.loads(self.decide_once("deliveries", lambda: json.dumps(self._deliveries.cut(rows_each))))
+        if plan["times"]:
+            self._start(writer.trigger(processingTime="0 seconds"))
+            try:
+                for number, next_time in enumerate(plan["times"]):
+                    self._deliveries.hand_over(plan["waiting"], number)
+                    self.query.processAllAvailable()
+                    self.report_dropped_rows()
+                    # An input that had no row in this delivery would otherwise hold the watermark back.
+                    if self.takes_heartbeats and next_time is not None:
+                        self.heartbeat(next_time)
+            finally:
+                self.query.stop()
+        self._deliveries.hand_over(plan["waiting"], len(plan["times"]))
+
     @cached_property
     def _heartbeats(self) -> DataFrame:
         return stream_files(self.spark, self._heartbeat_folder.make_folder().path, struct_of("value"), "text")

@@ -1,4 +1,8 @@
-"""Streaming jobs behind the dashboard's live figures."""
+"""Streaming jobs behind the dashboard's live figures.
+
+The rankings, the ticker and the estimates show a result at once and correct it later, so they take stragglers of any
+age. Their state then grows with the history; an ``allowed_disorder`` bounds it, and drops and reports older rows.
+"""
 
 from datetime import timedelta
 
@@ -22,13 +26,11 @@ from tillhouse.sources.tables import Table, no_rows
 from tillhouse.sources.topics import Broker, is_topic, to_json_records
 from tillhouse.streaming import names
 from tillhouse.streaming.lanes import plan_lanes
+from tillhouse.streaming.orders import facts
 from tillhouse.streaming.runner import Job, Runner
 from tillhouse.streaming.summaries import store_windows
 from tillhouse.streaming.traffic import page_views
 
-# These jobs show a result at once and correct it later, so they can afford to wait long for stragglers.
-_PATIENCE = timedelta(days=1)
-
 _CSV_ROW = "id BIGINT, name STRING"
 
 
@@ -42,8 +44,8 @@ def count_views(
 ) -> None:
     """Count views in windows that close for good; what arrives later is dropped and reported."""
     job = runner.job("count-views")
-    times = job.watermarked(timed_views(page_views(job, views)).select("ts"), allowed_disorder)
-    windows = by_window(times, window, [], F.count("*").alias("pv_ct"))
+    times = page_views(job, views, lambda typed: timed_views(typed).select("seq", "ts"))
+    windows = by_window(job.watermarked(times, allowed_disorder), window, [], F.count("*").alias("pv_ct"))
     store_windows(job, windows, lambda closed: closed.select(*window_bounds(), "pv_ct", window_day()), table)
 
 
@@ -57,7 +59,7 @@ def count_csv_rows(
 ) -> None:
     """Read comma-separated lines from a topic or folder, and publish a key's count ``ct`` whenever it grows."""
     job = runner.job("count-csv-rows")
-    texts = job.records(lines) if is_topic(lines) else job.files(lines, struct_of("value"), "text")
+    texts = job.in_order(lines) if is_topic(lines) else job.files(lines, struct_of("value"), "text")
     rows = texts.select(F.from_csv("value", row_schema).alias("row")).select("row.*")
     job.publish(to_json_records(rows.groupBy(key).agg(F.count("*").alias("ct")), output), "update")
 
@@ -78,7 +80,7 @@ def rank_hot_skus(
     limit: int = 5,
     window: timedelta = timedelta(hours=1),
     slide: timedelta = timedelta(minutes=10),
-    allowed_disorder: timedelta = _PATIENCE,
+    allowed_disorder: timedelta | None = None,
 ) -> None:
     """Keep the most clicked SKUs of each sliding window in a table, as the clicks arrive.
 
@@ -86,7 +88,7 @@ def rank_hot_skus(
     """
     job = runner.job("rank-hot-skus")
     counts = (
-        job.expiring(click_measures(page_views(job, views)), F.col("ts"), allowed_disorder)
+        job.expiring(page_views(job, views, click_measures), allowed_disorder)
         .groupBy(F.window("event_time", interval(window), interval(slide)), "sku_id")
         .agg(F.count("*").alias("click_ct"))
         .withColumns({"start_ms": moment_of(F.col("window.start")), "end_ms": moment_of(F.col("window.end"))})
@@ -102,10 +104,12 @@ def rank_hot_skus(
     job.each_batch(lambda batch: rankings.append(batch["counts"], batch.commit), "update", counts=counts)
 
 
-def _joined_lines(job: Job, headers: str, lines: str, allowed_disorder: timedelta, lanes: int) -> DataFrame:
+def _joined_lines(
+    job: Job, headers: str, lines: str, allowed_disorder: timedelta | None, lanes: int | None
+) -> DataFrame:
     return orders.join_lines(
-        job.watermarked(orders.timed(job.rows(headers, ORDER_INFO)), allowed_disorder),
-        job.watermarked(orders.timed(job.rows(lines, ORDER_DETAIL)), allowed_disorder),
+        job.watermarked(orders.timed(facts(job, headers, ORDER_INFO)), allowed_disorder),
+        job.watermarked(orders.timed(facts(job, lines, ORDER_DETAIL)), allowed_disorder),
         lanes=plan_lanes(job, headers, lines, lanes),
     )
 
@@ -116,8 +120,8 @@ def tick_sales(
     table: str,
     headers: str = names.ORDER_INFO,
     lines: str = names.ORDER_DETAIL,
-    allowed_disorder: timedelta = _PATIENCE,
-    lanes: int = 1,
+    allowed_disorder: timedelta | None = None,
+    lanes: int | None = None,
 ) -> None:
     """Keep the sales ticker: order value so far today, every ten seconds. Late orders correct stored totals."""
     job = runner.job("tick-sales")
@@ -146,8 +150,8 @@ def estimate_brand_orders(
     dimensions: str,
     headers: str = names.ORDER_INFO,
     lines: str = names.ORDER_DETAIL,
-    allowed_disorder: timedelta = _PATIENCE,
-    lanes: int = 1,
+    allowed_disorder: timedelta | None = None,
+    lanes: int | None = None,
 ) -> None:
     """Keep sketches of each brand's distinct orders and buyers per day, of fixed size whatever the sales."""
     job = runner.job("estimate-brand-orders")

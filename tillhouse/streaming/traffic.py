@@ -2,33 +2,37 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import interval, millis, moment_of, on_calendar, utc_offset
+from tillhouse.functions.times import DAY_MS, event_time, floor_to, interval, millis, on_calendar, utc_offset
 from tillhouse.functions.views import is_entry
 from tillhouse.operators import logs
-from tillhouse.operators.visitors import BOUNCE_TIMEOUT, timed_views
+from tillhouse.operators.visitors import BOUNCE_TIMEOUT, has_bounced, in_slot_pairs, slot_summary, timed_views
 from tillhouse.schemas import APP_LOG, PAGE_LOG
 from tillhouse.sources.topics import is_topic, to_json_records, to_records
 from tillhouse.streaming import names
+from tillhouse.streaming.deliveries import Preparation
 from tillhouse.streaming.firsts import announced, first_arrivals, first_rows
-from tillhouse.streaming.runner import Job, MicroBatch, Runner
+from tillhouse.streaming.runner import Job, MicroBatch, Runner, retimed, unchanged
 
 _ONE_DAY = timedelta(days=1)
 _ENTRY_LANES = 256
 
 
-def raw_lines(job: Job, address: str) -> DataFrame:
-    """Raw log lines as records, from a topic or from the collector's table."""
-    return job.records(address) if is_topic(address) else logs.log_records(job.files(address, APP_LOG))
+def raw_lines(job: Job, address: str, needed: Preparation = unchanged, time: Column | None = None) -> DataFrame:
+    """What is ``needed`` of the raw log lines, as records, from a topic or from the collector's table."""
+    as_records = unchanged if is_topic(address) else logs.log_records
+    return job.in_order(address, APP_LOG, lambda rows: needed(as_records(rows)), time)
 
 
-def page_views(job: Job, address: str) -> DataFrame:
-    """Typed page views, each also as JSON in ``value``, from a topic or a table."""
-    if is_topic(address):
-        return logs.decode_views(job.records(address))
-    return job.files(address, PAGE_LOG).withColumn("value", logs.view_as_json())
+def page_views(job: Job, address: str, needed: Preparation, time: Column | None = None) -> DataFrame:
+    """What is ``needed`` of the typed page views, which are also JSON in ``value``. ``time`` is ``ts`` by default."""
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return needed(logs.decode_views(rows) if is_topic(address) else rows.withColumn("value", logs.view_as_json()))
+
+    return job.in_order(address, PAGE_LOG, typed, F.col("ts") if time is None else time)
 
 
 def archive_raw_log(runner: Runner, *, lines: str, archive: str, output: str = names.RAW_LOG) -> None:
@@ -37,12 +41,16 @@ def archive_raw_log(runner: Runner, *, lines: str, archive: str, output: str = n
     The archive is Parquet rather than text, so that a line break inside a line survives. It has the columns
     of the collector's table and can stand in for it.
     """
+
+    def in_any_order(job: Job) -> DataFrame:
+        return job.in_order(lines) if is_topic(lines) else logs.log_records(job.files(lines, APP_LOG))
+
     job = runner.job("archive-raw-log")
-    by_day = raw_lines(job, lines).select("seq", "timestamp", "value", logs.arrival_day()).toDF(*APP_LOG.names, "dt")
+    by_day = in_any_order(job).select("seq", "timestamp", "value", logs.arrival_day()).toDF(*APP_LOG.names, "dt")
     job.run(by_day.writeStream.format("parquet").partitionBy("dt").option("path", archive))
 
     job = runner.job("forward-raw-log")
-    job.publish(to_records(raw_lines(job, lines), output, F.col("value")))
+    job.publish(to_records(in_any_order(job), output, F.col("value")))
 
 
 def clean_log(
@@ -70,12 +78,13 @@ def clean_log(
 def drop_resent_views(runner: Runner, *, views: str = names.PAGE_LOG, output: str = names.DISTINCT_PAGE_LOG) -> None:
     """Keep the first copy of each page view, however far apart its copies arrive.
 
-    The state holds a SHA-256 digest of every view ever seen.
+    The state holds a SHA-256 digest of every view ever seen. Copies have one time, so a replay can forget as it goes.
     """
     job = runner.job("drop-resent-views")
-    rows = page_views(job, views)
     digest = F.unhex(F.sha2(logs.view_as_json(), 256)).alias("digest")
-    _publish_firsts(job, rows, first_arrivals(rows, digest), output)
+    ts = F.coalesce("ts", F.lit(0)).alias("ts")
+    rows = page_views(job, views, lambda typed: typed.select("seq", ts, "value", digest))
+    _publish_firsts(job, rows, first_arrivals(job.expiring(rows, None), "digest", "event_time"), output)
 
 
 def find_unique_visits(
@@ -86,12 +95,13 @@ def find_unique_visits(
     A day's visits are forgotten once it has been over for ``remember``. Entries for it are then late.
     """
     job = runner.job("find-unique-visits")
-    entries = timed_views(page_views(job, views)).where(is_entry())
-    clocked = job.expiring(entries, F.col("ts"), remember)
+    # Within a day, a replay must keep the order of arrival.
+    midnight = floor_to(on_calendar(F.col("ts")) + millis(utc_offset()), DAY_MS) - millis(utc_offset())
+    entries = page_views(
+        job, views, lambda typed: timed_views(typed).where(is_entry()).select("seq", "mid", "ts", "value"), midnight
+    )
     shop_day = F.window("event_time", interval(_ONE_DAY), startTime=interval(-utc_offset() % _ONE_DAY))
-    # A topic's records are passed on as they are, and need not be parsed a second time.
-    rows = job.records(views) if is_topic(views) else entries
-    _publish_firsts(job, rows, first_arrivals(clocked, "mid", shop_day), output)
+    _publish_firsts(job, entries, first_arrivals(job.expiring(entries, remember), "mid", shop_day), output)
 
 
 def _publish_firsts(job: Job, views: DataFrame, firsts: DataFrame, output: str) -> None:
@@ -118,31 +128,26 @@ def find_bounces(
     lanes that wait for it.
     """
     job = runner.job("find-bounces")
-    rows = timed_views(page_views(job, views)).select(
-        "seq", "mid", "ts", "value", F.when(is_entry(), F.pmod(F.hash("seq"), F.lit(_ENTRY_LANES))).alias("lane")
-    )
+    value = F.when(is_entry(), F.col("value")).alias("value")
+    lane = F.when(is_entry(), F.pmod(F.hash("seq"), F.lit(_ENTRY_LANES))).alias("lane")
+    rows = page_views(job, views, lambda typed: timed_views(typed).select("seq", "mid", "ts", value, lane))
 
-    def in_slot_pairs(part: DataFrame) -> DataFrame:
-        pair = F.window("event_time", interval(2 * timeout), interval(timeout))
-        paired = job.watermarked(part, allowed_disorder).select(*part.columns, pair)
-        offset = on_calendar(F.col("ts")) - moment_of(F.col("window.start"))
-        return paired.withColumn("in_first_slot", offset < millis(timeout))
+    def until_next_slot_closes(part: DataFrame) -> DataFrame:
+        paired = in_slot_pairs(job.watermarked(part, allowed_disorder), timeout)
+        next_slot = F.coalesce(F.try_multiply(F.col("slot") + 1, F.lit(millis(timeout))), "ts")
+        window = F.window("event_time", interval(timeout))
+        return retimed(paired, event_time(next_slot)).select(*part.columns, "slot", "is_own", window)
 
-    first_slot, is_further_page = F.col("in_first_slot"), F.col("lane").isNull()
+    is_own, is_further_page = F.col("is_own"), F.col("lane").isNull()
     summaries = (
-        in_slot_pairs(rows.drop("value"))
-        .where(first_slot | is_further_page)
-        .groupBy("mid", "window")
-        .agg(
-            F.max(F.when(first_slot & is_further_page, F.struct("ts", "seq"))).alias("last_in_slot"),
-            F.min(F.when(~first_slot & is_further_page, F.col("ts"))).alias("first_in_next"),
-            F.collect_set(F.when(first_slot, F.col("lane"))).alias("lanes"),
-        )
+        until_next_slot_closes(rows.drop("value"))
+        .where(is_own | is_further_page)
+        .groupBy("mid", "slot", "window")
+        .agg(*slot_summary(is_further_page), F.collect_set(F.when(is_own, F.col("lane"))).alias("lanes"))
         .withColumn("lane", F.explode("lanes"))
     )
-    entries = in_slot_pairs(rows.where(~is_further_page)).where(first_slot)
-    saved = (F.col("last_in_slot") > F.struct("ts", "seq")) | (F.col("first_in_next") - F.col("ts") < millis(timeout))
-    bounces = entries.join(summaries, ["mid", "window", "lane"]).where(~F.coalesce(saved, F.lit(False)))
+    entries = until_next_slot_closes(rows.where(~is_further_page)).where(is_own)
+    bounces = entries.join(summaries, ["mid", "slot", "window", "lane"]).where(has_bounced(timeout))
     job.publish(to_records(bounces, output, F.col("value")))
 
 
@@ -161,5 +166,6 @@ def query_page_table(
     """
     job = runner.job(f"query-{name}")
     second = F.date_trunc("second", F.timestamp_millis(on_calendar(F.col("ts"))))
-    job.watermarked(logs.page_table(raw_lines(job, lines)), allowed_disorder, by=second).createOrReplaceTempView(name)
+    pages = raw_lines(job, lines, logs.page_table, F.col("ts"))
+    job.watermarked(pages, allowed_disorder, by=second).createOrReplaceTempView(name)
     job.publish(to_json_records(runner.spark.sql(sql or f"SELECT * EXCEPT (event_time) FROM {name}"), output))
