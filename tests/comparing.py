@@ -3,22 +3,21 @@
 import json
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import INPUT_TABLES
-from tillhouse.sources.inputs import input_path
 from tillhouse.streaming.runner import Runner
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the input tables, files or folders, as views."""
+    """A DuckDB connection with a folder's tables, files or folders, as views."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.read_parquet(input_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 

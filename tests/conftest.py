@@ -1,11 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_rows import write_odd_tables
+from tests.rows import deliver
+from tillhouse import commands
+from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.folders import Location
 from tillhouse.streaming.runner import Mode, Runner
@@ -55,3 +58,11 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 def runner(spark: SparkSession) -> Runner:
     """Runs a job over what has arrived, with its live allowance for disorder, and resumes it on the next call."""
     return Runner.scratch(spark, Mode.CATCH_UP)
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a ready-made query over what has been delivered to ``tmp_path``, for some columns or all."""
+    for name in INPUT_TABLES:
+        deliver(tmp_path, name)
+    return lambda name, *columns: commands.query(spark, name=name, data_dir=str(tmp_path)).select(*columns or "*")

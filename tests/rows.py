@@ -71,6 +71,10 @@ def payment(payment_id: int, order_id: int, at: int, **more) -> dict:
     return {"id": payment_id, "seq": payment_id, "order_id": order_id, "create_time": time_text(at), **more}
 
 
+def action(action_id: int, kind: str, at: int, **more) -> dict:
+    return {"id": action_id, "seq": action_id, "kind": kind, "sku_id": 1, "create_time": time_text(at), **more}
+
+
 def captured(seq: int, table: str, op: str, after=None, before=None, at: float = 0, **more) -> dict:
     payload = json.dumps({"before": before, "after": after, "op": op})
     return {"seq": seq, "captured_at": _instant(at), "topic": f"db.shop.{table}", "payload": payload, **more}

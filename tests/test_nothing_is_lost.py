@@ -9,8 +9,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, published_seqs
 from tests.rows import DAY, NOON_MS, captured, click, deliver, header, line, raw_line, rule, time_text, view
-from tillhouse import cli, commands
-from tillhouse.schemas import INPUT_TABLES
+from tillhouse import cli
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import names
 
@@ -28,14 +27,6 @@ def command(runner):
     return run
 
 
-@pytest.fixture
-def answer(spark, tmp_path):
-    """Run a ready-made query over what has been delivered; other tables are empty."""
-    for name in INPUT_TABLES:
-        deliver(tmp_path, name)
-    return lambda name, *columns: commands.query(spark, name=name, data_dir=str(tmp_path)).select(*columns)
-
-
 @pytest.mark.parametrize("options", [{}, {"remember": "1h"}], ids=["for good", "for an hour"])
 def test_a_change_passes_once_whatever_its_capture_time(command, runner, tmp_path, options):
     first, early, old = (captured(seq, "t", "c", {"id": seq}, at=at) for seq, at in ((1, 0), (2, FUTURE), (3, -9 * DAY)))
