@@ -83,6 +83,7 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
 
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log into the messages that stand at its end: ``page`` (conversation and part), turn, role and text.
+    ``part_ct`` is the number of parts in which the conversation has events.
 
     An event that was delivered twice counts once, and one of an unknown kind not at all. Null texts and roles
     are empty, a null turn or ``seq`` comes first, and null ids are ids like any other. At equal ``seq`` a delta
@@ -107,9 +108,9 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     )
 
     so_far = F.max("regenerated").over(Window.partitionBy("page").orderBy("turn"))
-    messages = messages.join(_regenerated_in_earlier_parts(log), "page", "left")
+    messages = messages.join(_other_parts(log), "page", "left").fillna({"part_ct": 1})
     messages = messages.withColumn("abandoned", (F.col("begun") < F.greatest(so_far, "earlier")).eqNullSafe(True))
-    return messages.where(~F.col("deleted") & ~F.col("abandoned")).select("page", "turn", "role", "text")
+    return messages.where(~F.col("deleted") & ~F.col("abandoned")).select("page", "part_ct", "turn", "role", "text")
 
 
 def _fold(history: Column) -> Column:
@@ -130,16 +131,18 @@ def _fold(history: Column) -> Column:
     return F.aggregate(history, state(F.lit(0), F.lit(0), F.lit(-1), F.lit("")), step)
 
 
-def _regenerated_in_earlier_parts(log: DataFrame) -> DataFrame:
-    """All that a part must know of those before it: the ``seq`` of their latest regeneration, if they have one."""
+def _other_parts(log: DataFrame) -> DataFrame:
+    """All that one of several parts must know of the others: their number, and the latest ``earlier`` regeneration."""
     regenerated = F.when(F.col("event.kind") == "regenerate", F.col("event.seq"))
-    before = Window.partitionBy("page.conv_id").orderBy("page.part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = log.groupBy("page").agg(F.max(regenerated).alias("latest"))
-    return parts.select("page", F.max("latest").over(before).alias("earlier")).where(F.col("earlier").isNotNull())
+    conversation = Window.partitionBy("conv_id")
+    before = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = log.groupBy("page").agg(F.max(regenerated).alias("latest")).select("*", "page.*")
+    known = F.count("*").over(conversation).alias("part_ct"), F.max("latest").over(before).alias("earlier")
+    return parts.select("page", *known).where("part_ct > 1")
 
 
 def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """One row per part: ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """One row per part: ``conv_id``, ``part``, ``part_ct``, ``text`` and ``loss_spans``.
 
     A span (``start``, ``stop``) counts code points of the part's text, and covers what a trained role said, without
     markers. Messages that share a turn are ordered by role and text.
@@ -152,11 +155,11 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
 
     turn = F.struct("stop", F.concat("header", "body", F.lit(template.closing)).alias("text"))
     span = F.struct((F.col("stop") - F.length("body")).alias("start"), "stop")
-    parts = turns.groupBy("page").agg(
+    parts = turns.groupBy("page", "part_ct").agg(
         F.array_join(F.sort_array(F.collect_list(turn)).text, "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
     )
-    return parts.select("page.*", "text", "loss_spans")
+    return parts.select("page.*", "part_ct", "text", "loss_spans")
 
 
 def format_chats(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:

@@ -43,8 +43,8 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
     """Read rendered chats back, and describe each conversation.
 
     ``turns_sha256`` covers each turn's role and text, a newline after both. ``loss_sha256`` and ``loss_chars`` cover
-    the unescaped text under the loss mask. SHA-256 is sequential, so a conversation's parts stream through one
-    task, which holds one batch of them at a time.
+    the unescaped text under the loss mask. A conversation of one part is read where it lies. SHA-256 is
+    sequential, so the parts of a longer one stream through one task, which holds one batch of them at a time.
     """
     schema = StructType([rendered.schema["conv_id"], *StructType.fromDDL(_CHAT_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -69,4 +69,5 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
         while described := list(islice(chats, _CHATS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(described, arrow_schema)
 
-    return rendered.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(describe_all, schema)
+    in_parts = rendered.where("part_ct > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return rendered.where("part_ct = 1").mapInArrow(describe_all, schema).union(in_parts.mapInArrow(describe_all, schema))
