@@ -3,9 +3,12 @@
 import random
 from collections.abc import Hashable, Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.tables import read_corpus
+
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "123 ... !!!", "a", "É İ ß ǅ", "😀\x00  ", "漢字 だけ", "x\x1cy\x85z"]
@@ -25,6 +28,10 @@ def embeddings(spark: SparkSession, rows: Iterable[Sequence], kind: str = "doubl
     return spark.createDataFrame(listed, f"vec_id long, embedding array<{kind}>").coalesce(2)
 
 
+def stored_vectors(spark: SparkSession, data_dir: str) -> np.ndarray:
+    return np.array([row.embedding for row in read_corpus(spark, data_dir, "embeddings").sort("vec_id").collect()])
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING})
 

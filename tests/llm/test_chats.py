@@ -102,8 +102,9 @@ def test_a_huge_conversation_is_rendered_in_parts_and_digested_whole(spark):
     assert rendered.count() == 20
     said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
     loss = "".join(text for _, _, role, text in turns if role == "assistant")
-    expected = 1, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss)
-    assert [row[:5] for row in chat_digests(rendered).collect()] == [(*expected, hashlib.sha256(loss.encode()).hexdigest())]
+    said_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (said, loss))
+    (described,) = chat_digests(rendered).collect()
+    assert described[:5] == (1, len(turns), said_digest, len(loss), loss_digest)
 
 
 def test_all_stored_conversations_read_back(spark, tables_dir):

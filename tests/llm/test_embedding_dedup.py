@@ -4,11 +4,10 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import embeddings, smallest_reachable, with_clashes
+from tests.llm.corpus import embeddings, smallest_reachable, stored_vectors, with_clashes
 from tillhouse.llm import queries
 from tillhouse.llm.cover_tree import MARGIN, build_tree, close_nodes
 from tillhouse.llm.embedding_dedup import near_duplicate_vectors, similar_pairs
-from tillhouse.llm.tables import read_corpus
 from tillhouse.llm.vectors import unit_rows
 
 
@@ -20,7 +19,8 @@ def all_links(vectors: np.ndarray, threshold: float) -> list[list[int]]:
 def brute_force(vectors: np.ndarray, threshold: float) -> list[tuple]:
     links = all_links(vectors, threshold)
     counts = np.bincount(np.array(links, int).ravel(), minlength=len(vectors))
-    return [(row, counts[row], first, row == first) for row, first in smallest_reachable(range(len(vectors)), links).items()]
+    firsts = smallest_reachable(range(len(vectors)), links)
+    return [(row, counts[row], first, row == first) for row, first in firsts.items()]
 
 
 def clumped(row_ct: int, dims: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def test_the_pairs_themselves_are_exact(spark):
 
 
 def test_the_groups_of_the_stored_embeddings(spark, tables_dir):
-    vectors = np.array([row.embedding for row in read_corpus(spark, tables_dir, "embeddings").sort("vec_id").collect()])
+    vectors = stored_vectors(spark, tables_dir)
     assert_same_rows(queries.embedding_groups(spark, tables_dir), brute_force(vectors, 0.9))
 
 
@@ -77,7 +77,7 @@ def test_the_threshold_is_sharp_and_odd_rows_have_defined_results(spark):
 
     edge = [(1, [1e200, 0.0]), (2, at(0.9 + 1e-13, 1)), (3, at(0.9 - 1e-13, -1))]
     repeated = [(4, [1.0]), (4, [1.0]), (None, [1e-200]), (5, [1.0, 0.0, 0.0])]
-    unusable = list(enumerate([None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan")], [float("inf")]], 10))
+    unusable = list(enumerate([None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan], [np.inf]], 10))
     assert_same_rows(
         near_duplicate_vectors(with_clashes(embeddings(spark, edge + repeated + unusable))),
         [

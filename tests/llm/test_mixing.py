@@ -26,7 +26,7 @@ SUPPLY = {("en", "blogs"): 1_000, ("en", "forums"): 10, ("de", "blogs"): 100, ("
         pytest.param({"total_tokens": 1_000}, [390, 10, 100, 500], id="a sibling language makes up"),
         pytest.param({"total_tokens": 4_000}, [1_000, 10, 100, 2_890], id="another domain makes up"),
         pytest.param({"total_tokens": 10**12, "max_epochs": 2}, [2_000, 20, 200, 10_000], id="all run dry"),
-        pytest.param({"total_tokens": 80, "lang_weights": {"web/en": 0, "en": 9}}, [0, 0, 40, 40], id="path before name"),
+        pytest.param({"total_tokens": 80, "lang_weights": {"web/en": 0, "en": 9}}, [0, 0, 40, 40], id="path first"),
         pytest.param({"share": 0.1, "domain_weights": {"web": 0}}, [0, 0, 0, 611], id="share of the corpus"),
     ],
 )
@@ -39,7 +39,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, options, expected):
 def test_each_leaf_gives_the_shortest_prefix_of_its_epochs_that_meets_its_budget(spark):
     draw = random.Random(1)
     sources = ["blogs"] * 30 + ["forums", "novels", "novels", None]
-    rows = [(n, "w " * draw.randint(1, 40), draw.choice(["en", "en", None]), draw.choice(sources)) for n in range(3_000)]
+    langs = ["en", "en", None]
+    rows = [(n, "w " * draw.randint(1, 40), draw.choice(langs), draw.choice(sources)) for n in range(3_000)]
     docs, recipe = documents(spark, rows), Recipe(DOMAINS, {"web": 3.3}, total_tokens=30_001)
 
     draws = [recipe.draw(F.lit(epoch)) for epoch in range(recipe.max_epochs)]

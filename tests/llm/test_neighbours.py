@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import embeddings, with_clashes
+from tests.llm.corpus import embeddings, stored_vectors, with_clashes
 from tillhouse.llm import queries
 from tillhouse.llm.neighbours import build_index, search
 from tillhouse.llm.pruned_graph import Space, robust_prune
-from tillhouse.llm.tables import read_corpus
 
 
 def recall_of(found, vectors: np.ndarray, k: int = 20) -> float:
@@ -38,7 +37,7 @@ def test_pruning_drops_what_a_kept_edge_already_leads_to_unless_it_is_relaxed():
 
 
 def test_recall_on_the_stored_embeddings(spark, large_tables_dir):
-    vectors = np.array([row.embedding for row in read_corpus(spark, large_tables_dir, "embeddings").sort("vec_id").collect()])
+    vectors = stored_vectors(spark, large_tables_dir)
     assert recall_of(queries.nearest_neighbours(spark, large_tables_dir), vectors) >= 0.95
 
 
@@ -64,7 +63,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1e30]), (3, [1e-30, 0.0]), (4, [1.0]), (None, [1.0, 1.0])]
     rows = with_clashes(embeddings(spark, [*usable, *enumerate(unusable, 10)]))
-    expected = [(1, 1, 3, 1e-30), (1, 2, 2, -2.0), (2, 1, 3, -2e-30), (2, 2, 1, -2.0), (3, 1, 1, 1e-30), (3, 2, 2, -2e-30)]
+    expected = [(1, 1, 3, 1e-30), (1, 2, 2, -2.0), (2, 1, 3, -2e-30), (2, 2, 1, -2.0)]
+    expected += [(3, 1, 1, 1e-30), (3, 2, 2, -2e-30)]
     assert_same_rows(search(build_index(rows), rows), expected)
     assert search(build_index(embeddings(spark, [])), rows).collect() == []
     assert search(build_index(rows), embeddings(spark, [])).collect() == []

@@ -50,7 +50,7 @@ def test_anchors_find_exactly_the_close_pairs_even_in_crowded_homes(spark, max_d
         for centre in centres
         for _ in range(90)
     }
-    expected = [sorted(map(signed, pair)) for pair in combinations(words, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance]
+    expected = [sorted(map(signed, (a, b))) for a, b in combinations(words, 2) if (a ^ b).bit_count() <= max_distance]
     rows = spark.createDataFrame([(signed(word),) for word in words], "node long")
     assert_same_rows(close_pairs(rows, max_distance, max_residents), expected)
 
@@ -58,7 +58,8 @@ def test_anchors_find_exactly_the_close_pairs_even_in_crowded_homes(spark, max_d
 def test_the_groups_of_all_documents(spark, tables_dir):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in read_corpus(spark, tables_dir, "documents").collect()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items()]
+    firsts = smallest_reachable(prints, links)
+    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in firsts.items()]
     assert_same_rows(queries.simhash_groups(spark, tables_dir), expected)
 
 

@@ -134,7 +134,8 @@ class Grammar:
         lexicon = {"": (0, 0.0)} | {entry: (_INSULT, weight) for entry, weight in insults.items()}
         lexicon |= {word: (SYMBOLS.index(name), 1.0) for name, words in WORD_CLASSES.items() for word in words}
         machine = reduce(partial(compose, alphabet=SYMBOLS), CASCADE)
-        arcs = [[machine.arcs[state, symbol] for symbol in SYMBOLS] for state in range(len(machine.arcs) // len(SYMBOLS))]
+        states = sorted({state for state, _ in machine.arcs})
+        arcs = [[machine.arcs[state, symbol] for symbol in SYMBOLS] for state in states]
         return cls(
             pa.array(list(lexicon)),
             *map(np.array, zip(*lexicon.values())),

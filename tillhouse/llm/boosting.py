@@ -53,7 +53,7 @@ class Booster:
         return Forest(base, *map(np.stack, zip(*grown)))
 
     def _edges(self, values: np.ndarray) -> np.ndarray:
-        """Each bin's upper edge. It lies in the middle of the widest gap near a quantile, where classes tend to part."""
+        """Each bin's upper edge: the middle of the widest gap near a quantile, where classes tend to part."""
         ordered = np.sort(values)
         gaps = np.diff(ordered)
         stretches = [stretch for stretch in np.array_split(np.arange(len(gaps)), self.bins - 1) if len(stretch)]

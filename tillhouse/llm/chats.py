@@ -83,6 +83,7 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
 
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log into the messages that stand at its end: ``page`` (conversation and part), turn, role and text.
+
     ``part_ct`` is the number of parts in which the conversation has events.
 
     An event that was delivered twice counts once, and one of an unknown kind not at all. Null texts and roles
@@ -91,7 +92,8 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     """
     page = F.struct("conv_id", F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part"))
     event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "role", "text")
-    log = events.where(F.col("kind").isin(*KINDS)).select(page.alias("page"), "turn", "message_id", event.alias("event"))
+    known = events.where(F.col("kind").isin(*KINDS))
+    log = known.select(page.alias("page"), "turn", "message_id", event.alias("event"))
 
     histories = log.repartition("page").groupBy("page", "turn", "message_id")
     histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))

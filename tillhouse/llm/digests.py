@@ -7,7 +7,6 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,4 +69,5 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
             yield pa.RecordBatch.from_pylist(described, arrow_schema)
 
     in_parts = rendered.where("part_ct > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return rendered.where("part_ct = 1").mapInArrow(describe_all, schema).union(in_parts.mapInArrow(describe_all, schema))
+    whole = rendered.where("part_ct = 1")
+    return whole.mapInArrow(describe_all, schema).union(in_parts.mapInArrow(describe_all, schema))

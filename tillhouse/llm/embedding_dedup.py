@@ -43,8 +43,8 @@ def near_duplicate_vectors(
     null, zero or holds a null or non-finite component links with nothing, nor do vectors of different lengths.
     Repeated rows are each returned, and link with each other. A row with a null id is never kept.
 
-    Links are counted and united where they are found, whole subtrees at a time. No pair is ever listed, so a huge
-    group of copies or near copies is cheap.
+    Links are counted and united where they are found, whole subtrees at a time, so the pairs of a huge group
+    of copies or near copies are never listed.
     """
     rows = _rows(embeddings)
     classes = _classes(rows)
@@ -78,7 +78,7 @@ def _rows(embeddings: DataFrame) -> DataFrame:
 
 
 def _classes(rows: DataFrame) -> DataFrame:
-    """Each distinct vector with its smallest id, its number of ``copies`` and a ``node`` number, fixed by storing it."""
+    """Each distinct vector with its smallest id, its ``copies`` and a ``node`` number, fixed by storing it."""
     copies = rows.where(F.col("vector").isNotNull()).groupBy("vector")
     copies = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     return materialize(copies.withColumn("node", F.monotonically_increasing_id()))
@@ -110,7 +110,7 @@ def _traversals(balls: DataFrame, threshold: float, block_rows: int) -> Callable
     if not -1 <= threshold <= 1 or block_rows < 8:
         raise ValueError("the threshold must be a cosine, and a block must hold 8 rows at least")
     trees = _plant(balls, block_rows)
-    roots = trees.where("number = 0").select(F.col("block").alias("node"), "vector", "copies", F.col("radius").alias("extent"))
+    roots = trees.where("number = 0").selectExpr("block AS node", "vector", "copies", "radius AS extent")
     if roots.groupBy(F.size("vector")).count().where("count > 1").isEmpty():
         pairs = roots.select(F.col("node").alias("a"), F.col("node").alias("b"))
     else:
@@ -130,8 +130,11 @@ def _traversals(balls: DataFrame, threshold: float, block_rows: int) -> Callable
 
 def _plant(balls: DataFrame, block_rows: int) -> DataFrame:
     """One row per tree node, with its centre's columns. A block is a pivot's cell, or an even share of a large one."""
-    pivot_ct = min(balls.count() // block_rows + 1, _MAX_PIVOTS)
-    pivots = [row.vector for row in balls.select("vector").orderBy(F.xxhash64("vector")).take(pivot_ct)]
+    ball_ct, lot = balls.count(), F.xxhash64("vector")
+    pivot_ct = min(ball_ct // block_rows + 1, _MAX_PIVOTS)
+    # The lowest lots win. The filter keeps each of many partitions from sending that many vectors of its own.
+    contenders = balls.where(lot / 2.0**64 + 0.5 < 16 * pivot_ct / max(ball_ct, 1)).select("vector")
+    pivots = [row.vector for row in contenders.orderBy(lot).take(pivot_ct)]
     placed = materialize(balls.withColumns({"dims": F.size("vector"), "cell": _nearest_pivot(pivots)}))
     cells = placed.groupBy("dims", "cell").agg(F.ceil(F.count("*") / block_rows).alias("shares"))
     shared = join_summary(placed, cells, ["dims", "cell"]).withColumn("share", F.pmod(F.xxhash64("node"), "shares"))

@@ -148,7 +148,8 @@ def _share_among_siblings(nodes: DataFrame, above: list[str], name: str) -> Data
     in_order = siblings.orderBy(capacity / weight, name).rowsBetween(Window.unboundedPreceding, 0)
     backwards = siblings.orderBy(F.desc(capacity / weight), F.desc(name)).rowsBetween(Window.unboundedPreceding, 0)
 
-    nodes = nodes.withColumn("level", (budget - F.sum(capacity).over(in_order) + capacity) / F.sum(weight).over(backwards))
+    left_over = budget - (F.sum(capacity).over(in_order) - capacity)
+    nodes = nodes.withColumn("level", left_over / F.sum(weight).over(backwards))
     nodes = nodes.withColumn("dry", capacity / weight <= F.max("level").over(siblings))
     nodes = nodes.withColumns(
         {

@@ -64,7 +64,7 @@ def shard_documents(docs: DataFrame, shard_ct: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with one subfolder per shard. Its files, in the order of their names, hold the slots in order."""
+    """Write a new folder with one subfolder per shard. Its files, sorted by name, hold the slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -148,8 +148,8 @@ def drop_near_duplicates(
 
     Rows that share an id are told apart by their content, and of equal rows one stays.
     """
-    others = F.to_json(F.col("row").dropFields("text"))
-    identity = F.struct(F.isnull("row.doc_id").alias("nameless"), "row.doc_id", F.xxhash64("row.text", others).alias("h"))
+    content = F.xxhash64("row.text", F.to_json(F.col("row").dropFields("text")))
+    identity = F.struct(F.isnull("row.doc_id").alias("nameless"), "row.doc_id", content.alias("content"))
     rows = wrapped(docs).withColumn("doc_id", identity)
     groups = near_duplicates(rows.select("doc_id", "row.text"), shingle_words, max_distance)
     staying = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
