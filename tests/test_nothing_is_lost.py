@@ -29,7 +29,7 @@ def command(runner):
 
 @pytest.mark.parametrize("options", [{}, {"remember": "1h"}], ids=["for good", "for an hour"])
 def test_a_change_passes_once_whatever_its_capture_time(command, runner, tmp_path, options):
-    first, early, old = (captured(seq, "t", "c", {"id": seq}, at=at) for seq, at in ((1, 0), (2, FUTURE), (3, -9 * DAY)))
+    first, early, old = (captured(seq, "t", "c", {"id": seq}, at=at) for seq, at in enumerate((0, FUTURE, -9 * DAY), 1))
     rules = deliver(tmp_path, "route_rules", rule(0, "t", "insert", "kafka", "facts", "id"))
     for delivery in ([first, early, first], [old, first, early]):
         command("ingest-changes", captured=deliver(tmp_path, "db_changes", *delivery), **options)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, published, published_seqs
-from tests.rows import NOON_MS, deliver, frame, header, line, moment, rule, search, time_text, view
+from tests.rows import NOON_MS, captured, deliver, frame, header, line, moment, rule, search, time_text, view
 from tillhouse.operators.logs import view_as_json
 from tillhouse.session import configured
 from tillhouse.sources.folders import unique_name
 from tillhouse.sources.resends import WithoutResends
 from tillhouse.sources.tables import Commit, Table
 from tillhouse.sources.topics import FolderBroker, to_json_records, to_records
-from tillhouse.streaming import layers, names, orders, sql_jobs, summaries, traffic
+from tillhouse.streaming import changes, layers, names, orders, sql_jobs, summaries, traffic
 from tillhouse.streaming.deliveries import BATCH_ROWS_SETTING
 from tillhouse.streaming.runner import Job, Mode, Runner
 
@@ -69,6 +69,15 @@ def test_clocks_that_stand_in_1970_keep_no_replay_from_forgetting(spark, peak_st
     assert 0 < peak_state() < 3 * 2_000 / 3
 
 
+@pytest.mark.parametrize("mode", [Mode.CATCH_UP, Mode.REPLAY])
+def test_routing_reads_its_stream_once(spark, tmp_path, mode):
+    feed = deliver(tmp_path, "db_changes", *[captured(seq % 7, "t", "c", {"id": 1}) for seq in range(10)])
+    runner = Runner.scratch(spark, mode)
+    changes.route_changes(runner, changes=feed, rules=deliver(tmp_path, "route_rules"))
+    assert published_seqs(runner, names.UNROUTED_CHANGES) == list(range(7))
+    assert sum(progress.numInputRows for progress in runner.jobs[0].query.recentProgress) == 10
+
+
 def test_changes_and_rules_come_from_topics_and_a_resent_batch_counts_once(spark, folder):
     runner = Runner(WithoutResends(ResendingBroker(folder / "topics")), folder / "checkpoints", Mode.CATCH_UP)
 

@@ -6,7 +6,21 @@ from decimal import Decimal
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.rows import DAY, action, captured, click, deliver, header, line, moment, payment, rule, search, time_text, view
+from tests.rows import (
+    DAY,
+    action,
+    captured,
+    click,
+    deliver,
+    header,
+    line,
+    moment,
+    payment,
+    rule,
+    search,
+    time_text,
+    view,
+)
 from tillhouse import commands
 
 FIRST, SECOND, THIRD = (date(2024, 3, day) for day in (1, 2, 3))
@@ -26,7 +40,8 @@ def test_visits_run_across_pauses_and_midnight_until_the_next_entry(given, answe
     assert_same_rows(visits, [*expected, (5, moment(DAY + 1), "c", True, 1, 1)])
     moves = [("x", "a", 1.0), (None, "b", 1.0), ("b", "b", 0.5), ("b", None, 0.5), (None, "c", 1.0)]
     assert_same_rows(answer("page_transitions", "from_page", "to_page", "share"), moves)
-    assert_same_rows(answer("traffic_cube", "dt", "pv_ct", "sv_ct", "device_ct"), [(FIRST, 2, 1, 1), (SECOND, 3, 1, 1)] * 16)
+    cube = answer("traffic_cube", "dt", "pv_ct", "sv_ct", "device_ct")
+    assert_same_rows(cube, [(FIRST, 2, 1, 1), (SECOND, 3, 1, 1)] * 16)
 
 
 def test_a_follower_saves_an_entry_only_if_it_comes_later_and_in_under_ten_seconds(given, answer):
@@ -45,8 +60,8 @@ def test_a_follower_saves_an_entry_only_if_it_comes_later_and_in_under_ten_secon
 
 
 def test_the_funnel_needs_its_steps_in_order_on_one_day(given, answer):
-    walks = {"whole": ["cart", "good_detail", "home", "cart", "trade", "payment"], "skips": ["good_detail", "trade", "cart"]}
-    steps = [(mid, page) for mid, pages in walks.items() for page in pages]
+    walks = {"whole": "cart good_detail home cart trade payment", "skips": "good_detail trade cart"}
+    steps = [(mid, page) for mid, pages in walks.items() for page in pages.split()]
     views = [view(seq, 0, mid=mid, page_id=page) for seq, (mid, page) in enumerate(steps)]
     given(page_log=[*views, view(99, MIDNIGHT + DAY, mid="skips", page_id="trade")])
     reached = [(FIRST, 1, 2), (FIRST, 2, 2), (FIRST, 3, 1), (FIRST, 4, 1), *[(THIRD, step, 0) for step in (1, 2, 3, 4)]]
@@ -60,7 +75,8 @@ def test_a_minute_of_views_holds_its_end_but_not_its_start(given, answer):
 
 
 def test_only_the_very_next_view_clicks_a_display(given, answer):
-    shown = [{"item": item, "item_type": kind} for item, kind in (("7", "activity_id"), ("7", "sku_id"), ("8", "sku_id"))]
+    items = ("7", "activity_id"), ("7", "sku_id"), ("8", "sku_id")
+    shown = [{"item": item, "item_type": kind} for item, kind in items]
     given(page_log=[view(1, 0) | {"displays": shown}, click(2, DAY, 7), click(3, DAY, 8)])
     assert_same_rows(answer("display_click_through", "pos", "display_ct", "click_ct"), [(2, 1, 1), (3, 1, 0)])
     assert_same_rows(answer("sku_scorecard", "sku_id", "click_rate", "pay_rate"), [(7, 1.0, None), (8, 1.0, None)])
@@ -100,10 +116,11 @@ def test_searches_and_cart_adds_count_up_to_the_last_moment_of_their_reach(given
 def test_what_the_joins_lose_and_what_does_not_add_up(given, answer):
     given(
         order_info=[header(1, 0, "40.00"), header(2, 0, "0.00"), header(3, 0, "10.01", create_time="soon")],
-        order_detail=[line(1, 1, -6), line(2, 1, -5), line(3, 1, 5), *[line(4, 1, 6)] * 2, line(5, 3, 0), line(6, None, 0)],
-        payment_info=[payment(1, 1, -1), payment(2, 1, 900, total_amount=Decimal(40)), payment(3, 1, 901), payment(4, 2, 0)],
+        order_detail=[line(1, 1, -6), line(2, 1, -5), line(3, 1, 5), *[line(4, 1, 6)] * 2],
+        payment_info=[payment(1, 1, -1), payment(2, 1, 900, total_amount=Decimal(40)), payment(3, 1, 901)],
         sku_actions=[action(1, "refund", 0, order_id=2, refund_amount=Decimal("0.01"))],
     )
+    given(order_detail=[line(5, 3, 0), line(6, None, 0)], payment_info=[payment(4, 2, 0)])
     lines = [(1, "too_early", -6), (4, "too_late", 6), (5, "bad_time", None), (6, "no_order", None)]
     payments = [(1, "too_early", -1), (3, "too_late", 901), (4, "no_lines", 0)]
     assert_same_rows(answer("interval_join_losses", "id", "reason", "gap_seconds"), lines + payments)
@@ -127,7 +144,8 @@ def test_a_repeated_header_counts_again_on_the_dashboard_but_not_in_analyses(giv
     # Twenty years of 365 days end five days before the twentieth birthday.
     assert_same_rows(answer("sales_by_age_gender"), [(20, "f", 1, 1, 90, 90)])
     by_brand = [(depth, brand, amount) for depth in (2, 3) for brand, amount in ((5, 60), (None, 30))]
-    assert_same_rows(answer("sales_hierarchy_rollup", "depth", "tm_id", "amount"), [(0, None, 90), (1, None, 90), *by_brand])
+    rolled_up = answer("sales_hierarchy_rollup", "depth", "tm_id", "amount")
+    assert_same_rows(rolled_up, [(0, None, 90), (1, None, 90), *by_brand])
     missed = [("province", "9", 4), ("sku", "2", 2), ("spu", "x", 2), ("category3", None, 2)]
     assert_same_rows(answer("dimension_miss_audit", "dim", "missing_id", "line_ct"), missed)
     assert_same_rows(answer("merge_partial_orders", "detail_id", "sku_name", "user_id"), [(1, "TV", 1), (2, "", 1)])
@@ -162,7 +180,7 @@ def test_a_change_follows_the_rule_of_its_time_and_a_reload_the_current_one(give
     changes = [captured(seq, "t", "c", {"id": 1, "a": "", "b": 2, "c": None}) for seq in (2, 3, 5)]
     given(
         db_changes=[captured(1, "t", "c", topic="reload", payload=reload), *changes],
-        route_rules=[rule(2, "t", "insert", "hbase", "dim_t", "id,c"), rule(4, "t", "insert", "hbase", "dim_t", "id,a, b")],
+        route_rules=[rule(seq, "t", "insert", "hbase", "dim_t", names) for seq, names in ((2, "id,c"), (4, "id,a, b"))],
     )
     assert_same_rows(answer("unrouted_changes", "seq", "reason"), [(1, "other_source"), (2, "no_rule")])
     assert_same_rows(answer("change_routing_stream", "seq", "data"), [(3, "id=1"), (5, "a=|id=1")])

@@ -60,9 +60,8 @@ def pairs_within(rows: DataFrame, keys: list[str], block_size: int) -> DataFrame
     large basket are thus made by many tasks, and no row ever holds a whole basket.
     """
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("block_ct"))
-    dealt = join_summary(rows, sizes, keys).select(
-        *keys, "member", F.pmod(F.xxhash64("member"), "block_ct"), F.explode(F.sequence(F.lit(0), F.col("block_ct") - 1))
-    )
+    own_block, all_blocks = F.pmod(F.xxhash64("member"), "block_ct"), F.sequence(F.lit(0), F.col("block_ct") - 1)
+    dealt = join_summary(rows, sizes, keys).select(*keys, "member", own_block, F.explode(all_blocks))
     firsts, seconds = dealt.toDF(*keys, "first", "row", "column"), dealt.toDF(*keys, "second", "column", "row")
     return firsts.join(seconds, [*keys, "row", "column"]).where("first < second").select(*keys, "first", "second")
 

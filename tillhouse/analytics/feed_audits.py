@@ -61,7 +61,8 @@ def history_gaps(changes: DataFrame, keys: Mapping[str, str] = OTHER_KEYS) -> Da
     row_id = changed_id()
     for table, key in keys.items():
         row_id = F.when(F.col("table_name") == table, changed_id(key)).otherwise(row_id)
-    steps = changes.select("seq", "table_name", row_id.alias("row_id"), "change_type", fields("before"), fields("after"))
+    images = fields("before"), fields("after")
+    steps = changes.select("seq", "table_name", row_id.alias("row_id"), "change_type", *images)
     history = Timeline.of(materialize(steps.where(present("row_id"))), ["table_name", "row_id"], ["seq"])
 
     kind, previous_kind = F.col("change_type"), F.col("previous.change_type")

@@ -39,7 +39,7 @@ def _predict_later_rows(examples: DataFrame, split_day: date) -> DataFrame:
     is_earlier = F.col("ts") < day_start(split_day)
     count, positives = examples.where(is_earlier).agg(F.count("*"), F.count_if("outcome")).first()
     if positives in (0, count):
-        logger.warning("the %d rows before %s do not show both outcomes; every row gets the base rate", count, split_day)
+        logger.warning("%d rows before %s do not show both outcomes; every row gets the base rate", count, split_day)
         return examples.where(~is_earlier).withColumn("chance", F.lit((positives + 1) / (count + 2)))
 
     hashed = FeatureHasher(inputCols=names, outputCol="features", numFeatures=1 << 13).transform(examples)
@@ -114,7 +114,8 @@ def recommend_skus(views: DataFrame, split_day: date, limit: int = 10) -> DataFr
         )
         best = materialize(top_rows(unseen, "user_id", [merit.desc()], limit))
         worst = best.where(F.col("rank_no") == limit).select("user_id", merit.alias("to_beat"))
-        ahead = join_summary(lists, offers.where(F.col("place") == depth + 1), ["origin"]).join(worst, "user_id", "left")
+        ahead = join_summary(lists, offers.where(F.col("place") == depth + 1), ["origin"])
+        ahead = ahead.join(worst, "user_id", "left")
         lists = materialize(ahead.where(F.isnull("to_beat") | (merit > F.col("to_beat"))).select("user_id", "origin"))
         found, read, depth = [best], depth, 8 * depth
     return best.select("user_id", "rank_no", "sku_id", "score")

@@ -59,7 +59,8 @@ def _each_change(
     databases: Sequence[str] = feed.SHOP_DATABASES,
 ) -> None:
     as_captured = feed.captured_records if is_topic(captured) else unchanged
-    allowed = job.in_order(captured, DB_CHANGES, lambda rows: as_captured(rows).where(feed.is_allowed(databases, tables)))
+    is_allowed = feed.is_allowed(databases, tables)
+    allowed = job.in_order(captured, DB_CHANGES, lambda rows: as_captured(rows).where(is_allowed))
     _each_new_record(job, allowed, remember, lambda rows, commit: handle(feed.normalize(rows), commit))
 
 

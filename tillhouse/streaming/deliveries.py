@@ -53,7 +53,7 @@ class Deliveries:
         """Add an input, whose prepared rows will come in the order of their ``time`` and ``seq``, if they have them."""
         schema = prepare(stored).schema
         place = F.struct(F.lit(time), F.col("seq") if "seq" in schema.names else F.lit(None)).cast(_PLACE)
-        arrived = self._arrived(len(self.inputs)).make_folder()
+        arrived = (self.folder / "arrived").make_folder() / "*" / str(len(self.inputs))
         self.inputs.append(_Input(stored, prepare, place))
         return stream_files(self.folder.spark, arrived.path, schema)
 
@@ -75,15 +75,17 @@ class Deliveries:
         in_parallel(self.folder.spark, write, range(len(self.inputs)))
         return {"waiting": waiting, "times": [cut["time"] for cut in cuts]}
 
-    def hand_over(self, waiting: str, delivery: int) -> None:
-        """Let the job see a delivery, unless it has before."""
-        for number in range(len(self.inputs)):
-            portion = self.folder / waiting / str(number) / f"delivery={delivery}"
-            if portion.exists():
-                portion.move_to(self._arrived(number) / str(delivery))
-
-    def _arrived(self, number: int) -> Location:
-        return self.folder / "arrived" / str(number)
+    def hand_over(self, waiting: str, delivery: int) -> bool:
+        """Show the job all inputs of a delivery in one move, once. Tells whether each of them has rows."""
+        gathered, arrived = self.folder / waiting / f"delivery-{delivery}", self.folder / "arrived" / str(delivery)
+        if self.inputs and not arrived.exists():
+            gathered.make_folder()
+            for number in map(str, range(len(self.inputs))):
+                portion = self.folder / waiting / number / f"delivery={delivery}"
+                if portion.exists():
+                    portion.move_to(gathered / number)
+            gathered.move_to(arrived)
+        return len(arrived.names()) == len(self.inputs)
 
     def _cut_points(self, rows_each: int) -> list[dict]:
         """Evenly spaced places of a sample. It decides only how large the deliveries are."""

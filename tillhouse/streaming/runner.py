@@ -362,11 +362,11 @@ class Job:
             self._start(writer.trigger(processingTime="0 seconds"))
             try:
                 for number, next_time in enumerate(plan["times"]):
-                    self._deliveries.hand_over(plan["waiting"], number)
+                    is_full = self._deliveries.hand_over(plan["waiting"], number)
                     self.query.processAllAvailable()
                     self.report_dropped_rows()
                     # An input that had no row in this delivery would otherwise hold the watermark back.
-                    if self.takes_heartbeats and next_time is not None:
+                    if self.takes_heartbeats and not is_full and next_time is not None:
                         self.heartbeat(next_time)
             finally:
                 self.query.stop()
