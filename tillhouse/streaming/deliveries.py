@@ -22,6 +22,7 @@ from tillhouse.sources.inputs import stream_files
 BATCH_ROWS_SETTING = "spark.tillhouse.batchRows"
 
 _ROWS_PER_CORE = 25_000
+_SMALLEST_FILE_ROWS = 2_000
 _SAMPLES_PER_DELIVERY = 50
 # Bounds the sample that is collected. Beyond it, deliveries grow.
 _MAX_DELIVERIES = 10_000
@@ -59,7 +60,11 @@ class Deliveries:
 
     def cut(self, rows_each: int) -> dict:
         """Write all deliveries. Returns the folder in which they are ``waiting``, and the times between them."""
-        cuts, waiting = self._cut_points(rows_each), unique_name()
+        row_ct = union_all(*[source.stored.select() for source in self.inputs]).count() if self.inputs else 0
+        cuts, waiting = self._cut_points(row_ct, rows_each), unique_name()
+        # A file for each core at least, however few files the rows come from.
+        file_ct = (len(cuts) + 1) * self.folder.spark.sparkContext.defaultParallelism
+        rows_per_file = max(ceil(row_ct / file_ct), _SMALLEST_FILE_ROWS)
         points = F.from_json(F.lit(json.dumps(cuts)), f"array<{_PLACE}>")
         strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))]).cast("array<int>")
 
@@ -70,7 +75,8 @@ class Deliveries:
                 return F.when(F.get(points, passed + stride - 1) <= source.place, passed + stride).otherwise(passed)
 
             rows = source.prepare(source.stored).withColumn("delivery", F.aggregate(strides, F.lit(0), advance))
-            rows.write.partitionBy("delivery").parquet((self.folder / waiting / str(number)).path)
+            writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
+            writer.parquet((self.folder / waiting / str(number)).path)
 
         in_parallel(self.folder.spark, write, range(len(self.inputs)))
         return {"waiting": waiting, "times": [cut["time"] for cut in cuts]}
@@ -87,11 +93,8 @@ class Deliveries:
             gathered.move_to(arrived)
         return len(arrived.names()) == len(self.inputs)
 
-    def _cut_points(self, rows_each: int) -> list[dict]:
+    def _cut_points(self, row_ct: int, rows_each: int) -> list[dict]:
         """Evenly spaced places of a sample. It decides only how large the deliveries are."""
-        if not self.inputs:
-            return []
-        row_ct = union_all(*[source.stored.select() for source in self.inputs]).count()
         delivery_ct = min(ceil(row_ct / rows_each), _MAX_DELIVERIES)
         if delivery_ct < 2:
             return []
