@@ -2,8 +2,17 @@ from pathlib import Path
 
 import pytest
 
+from tillhouse.session import configured
+
 
 @pytest.fixture(scope="session")
 def large_tables_dir(tables_dir: str) -> str:
     """The tables at a scale at which every language has enough labels."""
     return str(Path(tables_dir).with_name("sf0.1"))
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Make every group reach Python in several Arrow batches, as large ones do."""
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        yield

@@ -54,6 +54,7 @@ def test_bounds_settle_whole_clumps_without_visiting_their_points():
     assert settled == [([500, 500], [True, True])]
 
 
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize("dims, threshold, block_rows", [(3, 0.995, 24), (16, 0.9, 300), (64, 0.9, 10_000)])
 def test_counts_and_groups_are_exact_at_any_depth_of_blocks(spark, dims, threshold, block_rows):
     vectors = clumped(900, dims)

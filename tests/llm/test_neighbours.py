@@ -41,6 +41,7 @@ def test_recall_on_the_stored_embeddings(spark, large_tables_dir):
     assert recall_of(queries.nearest_neighbours(spark, large_tables_dir), vectors) >= 0.95
 
 
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize("shard_rows", [700, 10_000])
 def test_recall_with_uneven_lengths_and_a_third_of_the_vectors_in_one_clump(spark, shard_rows):
     draw = np.random.default_rng(1)

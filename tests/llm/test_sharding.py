@@ -47,6 +47,7 @@ def test_a_run_is_dealt_as_if_one_group_at_a_time():
     assert deal_run([(0, 0), (10**12, 1)], 1, 3 * 10**12) == {0: 2 * 10**12, 1: 10**12}
 
 
+@pytest.mark.usefixtures("small_batches")
 def test_a_hot_group_a_hot_size_and_odd_rows(spark):
     draw = random.Random(2)
     texts = ["copied"] * 1_000 + [f"{number:05}" for number in range(1_000)] + ["long" * 300_000, *ODD_TEXTS]
