@@ -70,12 +70,15 @@ def test_clocks_that_stand_in_1970_keep_no_replay_from_forgetting(spark, peak_st
 
 
 @pytest.mark.parametrize("mode", [Mode.CATCH_UP, Mode.REPLAY])
-def test_routing_reads_its_stream_once(spark, tmp_path, mode):
+def test_routing_reads_its_stream_once_and_no_checkpoint_serves_both_a_replay_and_another_mode(spark, tmp_path, mode):
     feed = deliver(tmp_path, "db_changes", *[captured(seq % 7, "t", "c", {"id": 1}) for seq in range(10)])
     runner = Runner.scratch(spark, mode)
     changes.route_changes(runner, changes=feed, rules=deliver(tmp_path, "route_rules"))
     assert published_seqs(runner, names.UNROUTED_CHANGES) == list(range(7))
     assert sum(progress.numInputRows for progress in runner.jobs[0].query.recentProgress) == 10
+    runner.mode = Mode.DRAIN if mode == Mode.REPLAY else Mode.REPLAY
+    with pytest.raises(ValueError, match="a checkpoint of its own"):
+        changes.route_changes(runner, changes=feed, rules=deliver(tmp_path, "route_rules"))
 
 
 def test_changes_and_rules_come_from_topics_and_a_resent_batch_counts_once(spark, folder):

@@ -301,6 +301,9 @@ class Job:
         has_ended = (self._heartbeat_folder / _END_MARK).exists()
         if has_ended and not self.runner.mode.is_final:
             raise ValueError(f"{self.name} has been drained and would drop every row; give it a new checkpoint")
+        was_replayed = (self.folder / "notes" / "deliveries").exists()
+        if (self.folder / "query").exists() and was_replayed != (self.runner.mode == Mode.REPLAY):
+            raise ValueError(f"{self.name} would read its rows again; a replay needs a checkpoint of its own")
         writer = writer.option("checkpointLocation", (self.folder / "query").path)
         if self.runner.mode == Mode.LIVE:
             self._start(writer.queryName(self.name).trigger(processingTime=interval(self.runner.trigger_every)))

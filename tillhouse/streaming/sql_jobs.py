@@ -113,7 +113,7 @@ def query_topics(
     for table, topic in tables.items():
         declare_table(job, table, topic, columns[table], row_times[table], allowed_disorder)
     if lexicon:
-        register_split_words(job.stored(lexicon, LEXICON))
+        register_split_words(runner.spark.read.schema(LEXICON).parquet(lexicon))
 
     result = runner.spark.sql(sql)
     if "window" in result.columns:
@@ -159,7 +159,7 @@ def summarize_keywords_in_sql(
     """Keep the keyword summary with streaming SQL. The lexicon is read once, at the start."""
     job = runner.job("summarize-keywords-in-sql")
     declare_table(job, "page_view", views, _PAGE_VIEW, "ts", allowed_disorder)
-    register_split_words(job.stored(lexicon, LEXICON))
+    register_split_words(runner.spark.read.schema(LEXICON).parquet(lexicon))
     counts = _with_bounds(runner.spark.sql(_SEARCHED_WORDS.format(window=interval(window))))
     store_windows(job, counts, summaries.keyword_rows, table, ["keyword"])
 
