@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, published, published_seqs
-from tests.rows import NOON_MS, captured, deliver, frame, header, line, moment, rule, search, time_text, view
+from tests.rows import NOON_MS, arrival, captured, deliver, frame, header, line, moment, rule, search, time_text, view
 from tillhouse.operators.logs import view_as_json
 from tillhouse.session import configured
 from tillhouse.sources.folders import unique_name
 from tillhouse.sources.resends import WithoutResends
 from tillhouse.sources.tables import Commit, Table
 from tillhouse.sources.topics import FolderBroker, to_json_records, to_records
-from tillhouse.streaming import changes, layers, names, orders, sql_jobs, summaries, traffic
+from tillhouse.streaming import changes, eager_join, layers, names, orders, sql_jobs, summaries, traffic
 from tillhouse.streaming.deliveries import BATCH_ROWS_SETTING
 from tillhouse.streaming.runner import Job, Mode, Runner
 
@@ -69,6 +69,17 @@ def test_clocks_that_stand_in_1970_keep_no_replay_from_forgetting(spark, peak_st
     assert 0 < peak_state() < 3 * 2_000 / 3
 
 
+def test_the_eager_join_sees_both_sides_of_every_delivery_together(spark, tmp_path):
+    headers = deliver(tmp_path, "header_arrivals", *[arrival(n, n, 2 * n + n % 2) for n in range(60)])
+    lines = deliver(tmp_path, "line_arrivals", *[arrival(n, n, 2 * n + 0.5) for n in range(60)])
+    runner = Runner.scratch(spark)
+    with configured(spark, {BATCH_ROWS_SETTING: "15"}):
+        eager_join.pair_arrivals_eagerly(runner, headers=headers, lines=lines)
+    retracted = [row for row in published(runner, names.ORDER_PAIR_CHANGES) if not row["is_add"]]
+    came_first = [(None, n) if n % 2 else (n, None) for n in range(60)]
+    assert_same_rows([(row.get("header_seq"), row.get("line_seq")) for row in retracted], came_first)
+
+
 @pytest.mark.parametrize("mode", [Mode.CATCH_UP, Mode.REPLAY])
 def test_routing_reads_its_stream_once_and_no_checkpoint_serves_both_a_replay_and_another_mode(spark, tmp_path, mode):
     feed = deliver(tmp_path, "db_changes", *[captured(seq % 7, "t", "c", {"id": 1}) for seq in range(10)])

@@ -36,7 +36,7 @@ def pair_orders_eagerly(
     forget_after: timedelta = _TEN_SECONDS,
 ) -> None:
     """Publish the changelog of an eager full join of headers and lines. A row arrives when the job reads it."""
-    job = runner.job("pair-orders-eagerly")
+    job = runner.job("pair-orders-eagerly", inputs_in_step=True)
     now = F.unix_millis(F.current_timestamp()).alias("ts")
     header_rows = job.rows(headers, ORDER_INFO).select("id", "seq", now, shown_header())
     line_rows = job.rows(lines, ORDER_DETAIL).select("order_id", "seq", now, shown_line())
@@ -52,7 +52,7 @@ def pair_arrivals_eagerly(
     forget_after: timedelta = _TEN_SECONDS,
 ) -> None:
     """Publish the changelog of an eager full join of two tables that record when each row was received."""
-    job = runner.job("pair-arrivals-eagerly")
+    job = runner.job("pair-arrivals-eagerly", inputs_in_step=True)
     received = F.unix_millis("received_at")
     header = F.struct(F.col("seq").alias("header_seq"), "order_id", "total_amount")
     line = F.struct(F.col("seq").alias("line_seq"), F.col("order_id").alias("line_order_id"), "detail_id", "sku_name")

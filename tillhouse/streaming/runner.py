@@ -104,8 +104,8 @@ class Runner:
     def location(self, path: str) -> Location:
         return Location(self.spark, path)
 
-    def job(self, name: str) -> "Job":
-        return Job(self, name)
+    def job(self, name: str, inputs_in_step: bool = False) -> "Job":
+        return Job(self, name, inputs_in_step)
 
     def side_by_side(self, *jobs: Callable[..., None], **options) -> None:
         """Start jobs that do not read each other's output at the same time, with the same options."""
@@ -161,12 +161,17 @@ def retimed(rows: DataFrame, timestamp: Column, watermarked: str = "event_time")
 
 
 class Job:
-    """One streaming query under construction, and then running."""
+    """One streaming query under construction, and then running.
 
-    def __init__(self, runner: Runner, name: str):
+    If its result depends on the order of rows across inputs, it needs its ``inputs_in_step``: a replay then puts each
+    whole delivery into one micro-batch, at the price of a restart.
+    """
+
+    def __init__(self, runner: Runner, name: str, inputs_in_step: bool = False):
         self.runner = runner
         self.spark = runner.spark
         self.name = name
+        self.inputs_in_step = inputs_in_step
         self.folder = runner.checkpoints / name
         self.query: StreamingQuery | None = None
         self.takes_heartbeats = False
@@ -361,17 +366,21 @@ class Job:
         """Run the query through all deliveries but the last, and hand that over. After a failure it resumes."""
         rows_each = batch_rows(self.spark)
         plan = json.loads(self.decide_once("deliveries", lambda: json.dumps(self._deliveries.cut(rows_each))))
-        if plan["times"]:
-            self._start(writer.trigger(processingTime="0 seconds"))
-            try:
-                for number, next_time in enumerate(plan["times"]):
-                    is_full = self._deliveries.hand_over(plan["waiting"], number)
-                    self.query.processAllAvailable()
-                    self.report_dropped_rows()
-                    # An input that had no row in this delivery would otherwise hold the watermark back.
-                    if self.takes_heartbeats and not is_full and next_time is not None:
-                        self.heartbeat(next_time)
-            finally:
+        try:
+            for number, next_time in enumerate(plan["times"]):
+                is_full = self._deliveries.hand_over(plan["waiting"], number)
+                if number == 0 or self.inputs_in_step:
+                    self._start(writer.trigger(processingTime="0 seconds"))
+                self.query.processAllAvailable()
+                self.report_dropped_rows()
+                # A running query lists its inputs one after another, and may see a delivery in only some of them.
+                if self.inputs_in_step:
+                    self.query.stop()
+                # An input that had no row in this delivery would otherwise hold the watermark back.
+                if self.takes_heartbeats and not is_full and next_time is not None:
+                    self.heartbeat(next_time)
+        finally:
+            if self.query:
                 self.query.stop()
         self._deliveries.hand_over(plan["waiting"], len(plan["times"]))
 
