@@ -170,9 +170,10 @@ def register_split_words(
 def _register_as_join(words: DataFrame, name: str) -> None:
     """The function in plain SQL, which Spark turns into a join with the lexicon over distinct phrases."""
     words.createOrReplaceTempView(f"{name}_lexicon")
+    words.sparkSession.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     words.sparkSession.sql(
         rf"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE (pos INT, word STRING) RETURN
+        CREATE TEMPORARY FUNCTION {name}(phrase STRING) RETURNS TABLE (pos INT, word STRING) RETURN
         SELECT place + 1, lower(piece)
         FROM (
             SELECT sort_array(collect_list(struct(c.start, -c.size AS minus_size, c.word))) AS matches
