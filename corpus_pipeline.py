@@ -2,15 +2,20 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. Its
 result is stored as Parquet in the shared scratch space, so a lost executor never repeats an earlier stage.
+:func:`build`, which is what this file does as a program, keeps those results, and so outlasts a lost application too.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import language, mixing, queries, simhash, toxicity
 from tillhouse.llm.tables import CORPUS_TABLES, read_corpus
-from tillhouse.sources.folders import materialize
+from tillhouse.session import build_session
+from tillhouse.sources.folders import Location, materialize
 
 _COLUMNS = CORPUS_TABLES["documents"]
+_INPUT_NOTE = "_input"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each stage's result in ``output/<number>-<name>``. Returns their numbers of rows.
+
+    A stage's folder appears only once it is complete, provided that renames are atomic, and a second call resumes
+    at the first stage without one. An ``output`` that was begun from another ``data_dir`` is refused.
+    """
+    folder = Location(spark, output)
+    if not (folder / _INPUT_NOTE).exists():
+        folder.publish_text(_INPUT_NOTE, data_dir)
+    if (begun_from := (folder / _INPUT_NOTE).read_text()) != data_dir:
+        raise ValueError(f"{output} was begun from {begun_from}; give {data_dir} an output of its own")
+
+    docs, row_cts = read_corpus(spark, data_dir, "documents"), {}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        result = folder / f"{number}-{name}"
+        if not result.exists():
+            _write_whole(stage(spark, docs, data_dir), folder / "_drafts", result)
+        docs = spark.read.parquet(result.path)
+        row_cts[name] = docs.count()
+    return row_cts
+
+
+def _write_whole(rows: DataFrame, drafts: Location, target: Location) -> None:
+    draft = drafts.new_folder()
+    try:
+        rows.write.parquet((draft / "rows").path)
+        (draft / "rows").move_to(target)
+    finally:
+        draft.remove()
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="gets a folder for each stage; name it again to resume")
+    options = parser.parse_args()
+    for name, row_ct in build(build_session("corpus-pipeline"), options.data_dir, options.output).items():
+        print(f"{name}: {row_ct} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -47,3 +47,22 @@ def test_empty_tables_pass_through_all_stages(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_build_resumes_at_the_stage_that_failed_and_only_for_the_same_input(spark, small_dir, tmp_path, monkeypatch):
+    def build_with(*conditions: str, data_dir: str = small_dir) -> dict[str, int]:
+        stages = [lambda _, docs, __, kept=condition: docs.where(kept) for condition in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["even", "fourth"], stages)))
+        return corpus_pipeline.build(spark, data_dir, str(tmp_path))
+
+    crash = "assert_true(doc_id IS NULL, 'planned crash') IS NULL"
+    with pytest.raises(Exception, match="planned crash"):
+        build_with("doc_id % 2 = 0", crash)
+    assert [path.name for path in tmp_path.glob("[0-9]*")] == ["1-even"]
+    assert not any((tmp_path / "_drafts").iterdir())
+
+    ids = [row.doc_id for row in read_corpus(spark, small_dir, "documents").collect()]
+    expected = {name: sum(doc_id % step == 0 for doc_id in ids) for name, step in [("even", 2), ("fourth", 4)]}
+    assert build_with(crash, "doc_id % 4 = 0") == expected
+    with pytest.raises(ValueError, match="was begun from"):
+        build_with(crash, crash, data_dir="elsewhere")
