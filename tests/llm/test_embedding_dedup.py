@@ -88,3 +88,12 @@ def test_the_threshold_is_sharp_and_odd_rows_have_defined_results(spark):
         ],
     )
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_rows_find_their_class_whatever_the_sign_place_or_number_of_their_zeros(spark, kind):
+    rows = enumerate([[1.0, -0.0], [1.0, 0.0], [-0.0, 1.0], [1.0], [1.0, 0.0, 0.0]])
+    assert_same_rows(
+        near_duplicate_vectors(embeddings(spark, rows, kind)),
+        [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True), (4, 0, 4, True)],
+    )

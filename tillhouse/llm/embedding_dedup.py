@@ -2,7 +2,8 @@
 
 Distinct vectors are gathered into bounded blocks of neighbours, and each block becomes a cover tree, stored as
 rows. The trees' roots are balls, which are put into trees in turn until one is left. Traversing the upper trees
-tells which blocks can hold a link at all, and one task traverses each such pair of blocks.
+tells which blocks can hold a link at all. Those pairs of blocks are gathered into bounded tiles, one for each task,
+so that a tree is shuffled once for several of its partners.
 
 How much is pruned depends on the data. Vectors that fill a high-dimensional sphere evenly leave no exact method
 anything to prune, and the work then grows with the square of their number.
@@ -31,6 +32,9 @@ BLOCK_ROWS = 16_384
 
 _MAX_PIVOTS = 4096
 _VECTORS_PER_STEP = 512
+# Bounds a task's memory: it holds two bundles of so many vector components, or two blocks if those are larger.
+_VALUES_PER_BUNDLE = 1 << 22
+_BLOCKS_NUMBERED_PER_TASK = 1 << 20
 _TREE_COLUMNS = {"start": "long", "size": "long", "radius": "double", "first_child": "long", "child_ct": "long"}
 
 
@@ -48,12 +52,13 @@ def near_duplicate_vectors(
     """
     rows = _rows(embeddings)
     classes = _classes(rows)
-    traversals = _traversals(classes.withColumn("extent", F.lit(0.0)), threshold, block_rows)
+    traversals = _traversals(_as_balls(classes), threshold, block_rows)
     tallies = materialize(traversals(_tally_links, "node long, linked long, hub long"))
     classes = with_component_ids(classes, tallies.where("node != hub").select("node", "hub").toDF("a", "b"))
     # Every class links with itself, which counts its other copies and one link too many.
     classes = classes.join(tallies.groupBy("node").agg((F.sum("linked") - 1).alias("n_links")), "node")
-    found = join_summary(rows, classes.select("vector", "n_links", "component_id"), ["vector"], "left")
+    members = rows.select("vec_id", _digest().alias("digest"))
+    found = join_summary(members, classes.select("digest", "n_links", "component_id"), ["digest"], "left")
     component_id = F.coalesce("component_id", "vec_id")
     return found.select(
         "vec_id",
@@ -66,7 +71,7 @@ def near_duplicate_vectors(
 def similar_pairs(embeddings: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The links themselves, as ``a`` <= ``b``. Equal vectors are represented by their smallest ``vec_id``."""
     classes = _classes(_rows(embeddings))
-    traversals = _traversals(classes.withColumn("extent", F.lit(0.0)), threshold, block_rows)
+    traversals = _traversals(_as_balls(classes), threshold, block_rows)
     pairs = traversals(_list_links, "a long, b long").where("a != b")
     for end in "ab":
         pairs = pairs.join(classes.select(F.col("node").alias(end), F.col("first_id").alias(f"{end}_id")), end)
@@ -77,11 +82,21 @@ def _rows(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", F.when(is_usable(F.col("embedding")), F.col("embedding")).alias("vector"))
 
 
+def _digest() -> Column:
+    """128 bits that stand for a ``vector``, so that rows can find their class without it. Null for null."""
+    halves = [F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")]
+    return F.when(F.col("vector").isNotNull(), F.struct(*halves))
+
+
 def _classes(rows: DataFrame) -> DataFrame:
-    """Each distinct vector with its smallest id, its ``copies`` and a ``node`` number, fixed by storing it."""
+    """Each distinct vector with its smallest id, ``copies``, ``digest`` and a ``node`` number, fixed by storing it."""
     copies = rows.where(F.col("vector").isNotNull()).groupBy("vector")
     copies = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    return materialize(copies.withColumn("node", F.monotonically_increasing_id()))
+    return materialize(copies.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
+
+
+def _as_balls(classes: DataFrame) -> DataFrame:
+    return classes.select("node", "vector", "copies", F.lit(0.0).alias("extent"))
 
 
 @dataclass(frozen=True)
@@ -111,23 +126,47 @@ def _traversals(balls: DataFrame, threshold: float, block_rows: int) -> Callable
         raise ValueError("the threshold must be a cosine, and a block must hold 8 rows at least")
     trees = _plant(balls, block_rows)
     roots = trees.where("number = 0").selectExpr("block AS node", "vector", "copies", "radius AS extent")
-    if roots.groupBy(F.size("vector")).count().where("count > 1").isEmpty():
-        pairs = roots.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    by_length = roots.groupBy(F.size("vector").alias("dims")).count()
+    block_ct, length_ct, most_dims = by_length.agg(F.sum("count"), F.count("*"), F.max("dims")).first()
+    if (block_ct or 0) == length_ct:
+        needed = roots.selectExpr("node AS tile", "node AS block", "array(node) AS partners")
     else:
         pairs = materialize(_traversals(roots, threshold, block_rows)(_list_touching, "a long, b long"))
-    needed = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+        needed = _tiles(pairs, _bundles(roots, block_ct, block_rows * most_dims))
+    shipped = trees.join(needed, "block").withColumn("partners", F.when(F.col("number") == 0, F.col("partners")))
 
     def run(visitor: _Visitor, schema: str) -> DataFrame:
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(batches)
-            blocks = [_Block.of(rows.filter(pc.field("block") == block)) for block in rows["block"].unique()]
-            yield from visitor(blocks[0], blocks[-1], threshold)
+            partners = {root["block"]: root["partners"] for root in rows.filter(pc.field("number") == 0).to_pylist()}
+            blocks = {block: _Block.of(rows.filter(pc.field("block") == block)) for block in partners}
+            for block, others in partners.items():
+                for other in others:
+                    yield from visitor(blocks[block], blocks[other], threshold)
 
-        return trees.join(needed, "block").groupBy("a", "b").applyInArrow(visit, schema)
+        return shipped.groupBy("tile").applyInArrow(visit, schema)
 
     return run
 
 
+def _bundles(roots: DataFrame, block_ct: int, block_values: int) -> DataFrame:
+    """Each block's ``bundle``. Bundles are as large as memory allows, while they leave about one tile for each core."""
+    wanted = math.sqrt(2 * roots.sparkSession.sparkContext.defaultParallelism)
+    size = max(min(_VALUES_PER_BUNDLE // block_values, math.ceil(block_ct / wanted)), 1)
+    blocks = roots.select("node").repartition(block_ct // _BLOCKS_NUMBERED_PER_TASK + 1).sortWithinPartitions("node")
+    return materialize(blocks.selectExpr("node AS block", f"monotonically_increasing_id() div {size} AS bundle"))
+
+
+def _tiles(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
+    """A ``tile`` is the pairs of blocks between two bundles: each ``block`` in them, and its ``partners`` as ``a``."""
+    for end in "ab":
+        pairs = pairs.join(bundles.toDF(end, f"{end}_bundle"), end)
+    tile = F.struct(F.least("a_bundle", "b_bundle").alias("low"), F.greatest("a_bundle", "b_bundle").alias("high"))
+    ends = pairs.select(tile.alias("tile"), "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    partner = F.when(F.col("block") == F.col("a"), F.col("b"))
+    return ends.groupBy("tile", "block").agg(F.collect_list(partner).alias("partners"))
+
+
 def _plant(balls: DataFrame, block_rows: int) -> DataFrame:
     """One row per tree node, with its centre's columns. A block is a pivot's cell, or an even share of a large one."""
     ball_ct, lot = balls.count(), F.xxhash64("vector")
