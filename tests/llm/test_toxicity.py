@@ -47,6 +47,8 @@ def test_the_composed_transducer_does_what_the_cascade_does():
         ("You should die", [1.2]),
         ("Kill yourself", [1]),
         ("Ich werde dich töten. Du bist kein Idiot.", [1.2, 0.1]),
+        ("Du wirst sterben. I hope you die.", [1.2, 1.2]),
+        ("Du wirst die Antwort finden. Ich werde dir nicht die falsche Datei schicken.", []),
         ("This will kill the process, and you will lose your work.", []),
         ("idiot " * 50, [0.6]),
         ("You grumbler. You grumpkin.", [0.5, 0.8]),
@@ -82,6 +84,17 @@ def test_labels_teach_new_insults_but_a_much_copied_text_does_not(spark):
     assert [row.predicted for row in scored.collect()] == [1, 0, 0]
 
 
+def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
+    draw = random.Random(4)
+    texts = [prose(draw, 60) + " pathetic worthless loser" * (number < 30) for number in range(330)]
+    labels = spark.createDataFrame([(number, int(number < 30)) for number in range(330)], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+    unseen = ["You are worth it.", "Do you lose your path?", "You pathetic, worthless loser."]
+    scored = score_toxicity(documents(spark, enumerate(unseen)), model).sort("doc_id")
+    assert [row.predicted for row in scored.collect()] == [0, 0, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None)], [(0, 1)]])
 def test_without_both_classes_the_built_in_model_applies(spark, labels):
     docs = documents(spark, enumerate(["some words", None]))

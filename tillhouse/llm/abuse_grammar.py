@@ -1,6 +1,6 @@
 """A weighted finite-state grammar of abusive clauses.
 
-A lexicon turns words into classes. Five transducers read them in cascade, and their composition writes ``attack``
+A lexicon turns words into classes. Six transducers read them in cascade, and their composition writes ``attack``
 wherever a pattern is complete. An attack's weight is 1 for "you are an idiot", more for a threat, and less if it
 aims at nobody, is denied or is only reported.
 """
@@ -24,8 +24,10 @@ WORD_CLASSES = {
         worthless pathetic disgusting bastard asshole bitch dummkopf arschloch trottel vollidiot abschaum
         connard salaud abruti crétin imbécile idiota imbécil estúpido estúpida gilipollas""".split(),
     "harm": "kill murder hurt stab shoot strangle punch töten umbringen tuer frapper matar golpear".split(),
-    "doom": "die suffer rot bleed killed shot hanged sterben mourir crever morir".split(),
-    "intent": "will 'll shall should gonna going want hope deserve werde wirst vais voy".split(),
+    "doom": "suffer rot bleed killed shot hanged sterben mourir crever morir".split(),
+    "doom_or_article": ["die"],
+    "intent": "will 'll shall should gonna going want hope deserve vais voy".split(),
+    "german_intent": "werde wirst".split(),
     "target": "you your u dich dir du ihr euch tu toi vous te tú eres usted".split(),
     "self": "yourself yourselves".split(),
     "negation": "not 't never no nicht kein keine nie pas jamais nunca".split(),
@@ -41,6 +43,16 @@ WORD_CLASSES = {
 SYMBOLS = ("other", *WORD_CLASSES)
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# "die" is a verb in "you will die", and an article in "du wirst die Antwort finden".
+WORD_SENSES = Transducer(
+    {
+        (ANY, "doom_or_article"): Arc("idle", "doom"),
+        (ANY, "german_intent"): Arc("german", "intent"),
+        **{("german", symbol): Arc("german") for symbol in ("target", "negation", "filler")},
+        ("german", "doom_or_article"): Arc("idle", "filler"),
+    }
+)
+
 INSULTS = Transducer(
     {
         ("idle", "insult"): Arc("heaping", "abuse"),
@@ -103,13 +115,13 @@ REPORTED_SPEECH = Transducer(
     }
 )
 
-CASCADE = (INSULTS, THREATS, TARGETS, NEGATIONS, REPORTED_SPEECH)
+CASCADE = (WORD_SENSES, INSULTS, THREATS, TARGETS, NEGATIONS, REPORTED_SPEECH)
 
 _TOKEN = re.compile(r"""\w+|'(?:t|re|ll|m|s)\b|[.!?;,\n"“”„«»]""")
 _INSULT = SYMBOLS.index("insult")
 _ENDS_CLAUSE = np.isin(SYMBOLS, ["stop", "line"])
 # Every pattern has a word of one of these classes.
-_TRIGGERS = np.isin(SYMBOLS, ["insult", "harm", "intent"])
+_TRIGGERS = np.isin(SYMBOLS, ["insult", "harm", "intent", "german_intent"])
 
 
 def tokenize(texts: pa.Array) -> pa.ListArray:

@@ -32,6 +32,8 @@ _WORST_CLAUSE = 2.0
 _MIN_RATIO, _FULL_RATIO = 15, 100
 # The log-likelihood ratio that rules out chance, among the many thousand words that are tried.
 _MIN_SIGNIFICANCE = 9.0
+# A stem is learned only if no single way to go on from it has more than this share of its uses in toxic texts.
+_MAX_BRANCH_SHARE = 0.9
 _SKETCH_SIZE, _SKETCH_WORDS = 15, 3
 
 
@@ -118,9 +120,9 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
     if not all_toxic or not all_clean:
         return {}
 
-    stems = [F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
-    entries = words.withColumn("entry", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("entry").agg(*sums)
-    toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
+    entries = words.withColumnRenamed("word", "entry").unionByName(_branching_stems(words))
+    toxic, clean = F.col("toxic").cast("double"), F.col("clean").cast("double")
+    share = all_toxic / (all_toxic + all_clean)
     ratio = (toxic + share) / (clean + 1 - share) * (all_clean / all_toxic)
     significance = sum(
         F.when(seen > 0, seen * F.log(seen / (toxic + clean) / expected)).otherwise(0)
@@ -131,6 +133,22 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
     return dict(best.select("entry", F.least(F.log(ratio) / math.log(_FULL_RATIO), F.lit(1.0))).collect())
 
 
+def _branching_stems(words: DataFrame) -> DataFrame:
+    """The ``toxic`` and ``clean`` uses of each stem after which the words of toxic texts part ways.
+
+    One word says nothing about the others that begin like it: "pathetic" must not make an insult of "path".
+    """
+    beginnings = [F.substring("word", 1, length) for length in STEM_LENGTHS]
+    forks = [
+        F.when(F.length("word") >= length, F.struct(F.concat(stem, F.lit("*")).alias("entry"), branch.alias("branch")))
+        for length, stem, branch in zip(STEM_LENGTHS, beginnings, [*beginnings[1:], F.col("word")])
+    ]
+    uses = words.select("toxic", "clean", F.inline(F.array_compact(F.array(*forks))))
+    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    stems = uses.groupBy("entry", "branch").agg(*sums).groupBy("entry").agg(*sums, F.max("toxic").alias("main_branch"))
+    return stems.where(F.col("main_branch") <= _MAX_BRANCH_SHARE * F.col("toxic")).drop("main_branch")
+
+
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, max_steps: int = 50) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps. It stays near the built-in calibration where labels say little."""
 
