@@ -4,6 +4,7 @@ Many searches advance together as the rows of a matrix. Nodes are numbered from
 stands for "no node": it pads edge lists and beams, and is infinitely far from everything.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,23 +96,20 @@ class GraphBuilder:
     def build(self, vectors: np.ndarray) -> np.ndarray:
         """The padded edge lists of distinct vectors, which should come in random order.
 
-        A random graph is refined twice, with strict and then with relaxed pruning. Last, every node is linked to
+        Each new node searches the graph so far, and keeps what pruning leaves of its path. Last, each is linked to
         the next, which makes each reachable from all others. Distances are taken between directions: otherwise
         short vectors, which are near everything, would prune the edges to the long ones that searches are after.
         """
         space, size = Space.of(unit_rows(vectors)), len(vectors)
         edges = np.full((size + 1, self.degree + self.slack), size, np.int32)
-        at_random = np.random.default_rng(self.seed).integers(size, size=(size, self.degree // 2))
-        _store(edges, np.arange(size), _distinct(at_random, size))
-        for alpha in (1.0, self.alpha):
-            for nodes in np.array_split(np.arange(size), -(-size // BATCH)):
-                _, visited = beam_search(space, edges, space.points[nodes], self.beam)
-                chosen = robust_prune(space, nodes, np.hstack([visited, edges[nodes]]), alpha, self.degree)
-                _store(edges, nodes, chosen)
-                self._link_back(space, edges, nodes, chosen, alpha)
+        for nodes in _growing_batches(size):
+            _, visited = beam_search(space, edges, space.points[nodes], self.beam)
+            chosen = robust_prune(space, nodes, visited, self.alpha, self.degree)
+            _store(edges, nodes, chosen)
+            self._link_back(space, edges, nodes, chosen)
         return _distinct(np.column_stack([edges[:-1], (np.arange(size, dtype=np.int32) + 1) % size]), size)
 
-    def _link_back(self, space: Space, edges: np.ndarray, nodes: np.ndarray, chosen: np.ndarray, alpha: float) -> None:
+    def _link_back(self, space: Space, edges: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
         sources, ends = np.repeat(nodes, self.degree)[chosen.ravel() != space.none], chosen[chosen != space.none]
         order = np.argsort(ends, kind="stable")
         targets, first, row = np.unique(ends[order], return_index=True, return_inverse=True)
@@ -125,7 +123,16 @@ class GraphBuilder:
         overfull = np.argsort(counts, kind="stable")[(counts <= edges.shape[1]).sum() :]
         for start in range(0, len(overfull), BATCH):
             rows = overfull[start : start + BATCH]
-            _store(edges, targets[rows], robust_prune(space, targets[rows], merged[rows], alpha, self.degree))
+            _store(edges, targets[rows], robust_prune(space, targets[rows], merged[rows], self.alpha, self.degree))
+
+
+def _growing_batches(size: int) -> Iterator[np.ndarray]:
+    """The entry nodes, then the others. A batch's nodes cannot find each other, so it is small beside the graph."""
+    start = 0
+    while start < size:
+        stop = min(start + min(max(start // 2, _ENTRIES), BATCH), size)
+        yield np.arange(start, stop)
+        start = stop
 
 
 def _distinct(nodes: np.ndarray, none: int) -> np.ndarray:
