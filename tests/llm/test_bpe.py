@@ -37,6 +37,14 @@ def test_odd_and_random_texts(spark, rank_file):
     assert_encodes_like_the_library(spark, read_ranks(rank_file), texts)
 
 
+def test_every_character_is_a_letter_digit_space_or_sign_as_in_the_library(spark):
+    # Any byte merges with a following "a", "1" or "!", so the ids show where each piece ends.
+    tokens = [bytes([byte]) + end for end in (b"", b"a", b"1", b"!") for byte in range(256)]
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{sign}a{sign}1{sign}!" for sign in characters[start::64]) for start in range(64)]
+    assert_encodes_like_the_library(spark, {token: rank for rank, token in enumerate(tokens)}, texts)
+
+
 def test_very_long_texts_and_pieces_on_both_sides_of_the_widest_matrix(spark):
     draw = random.Random(2)
     unbroken = ["".join(draw.choices("aeinrst", k=length)) for length in (2047, 2048, 2049, 20_000)]

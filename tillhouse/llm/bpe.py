@@ -16,11 +16,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import blockwise, offsets_of, plain_text, ranges
+from tillhouse.llm.pieces import split_pieces
 
 # The split pattern that belongs to the published 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -147,8 +147,7 @@ class Tokenizer:
         return blockwise(self.decode_block, F.col(ids) if isinstance(ids, str) else ids, "binary")
 
     def encode_block(self, texts: pa.Array) -> pa.Array:
-        split = regex.compile(self.pattern).findall
-        pieces = [pa.array(split(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
+        pieces = [pa.array(of_text, pa.binary()) for of_text in split_pieces(texts, self.pattern)]
         distinct = pa.concat_arrays(pieces).dictionary_encode()
         ids, counts = self._encode_pieces(distinct.dictionary)
         used = distinct.indices.to_numpy()
