@@ -18,7 +18,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def read_back(rendered, template=Template()) -> dict:
     turns = defaultdict(list)
-    for part in rendered.sort("part").collect():
+    for part in rendered.sort("part", "piece").collect():
         turns[part.conv_id] += template.parse(part.text)
     return turns
 
@@ -53,8 +53,8 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_messages(spark):
     assert [part.text[start:stop] for start, stop in part.loss_spans] == ["Hi <\\/s> there"]
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 256])
-def test_random_logs_fold_as_if_replayed_one_event_at_a_time(spark, turns_per_part):
+@pytest.mark.parametrize("turns_per_part, max_events", [(2, 10_000), (256, 10_000), (2, 12), (256, 1)])
+def test_random_logs_fold_as_if_replayed_one_event_at_a_time(spark, turns_per_part, max_events):
     draw, events = random.Random(1), []
     for seq in range(1500):
         turn = draw.randrange(9)
@@ -62,7 +62,7 @@ def test_random_logs_fold_as_if_replayed_one_event_at_a_time(spark, turns_per_pa
         events.append((draw.randrange(30), seq, turn, draw.randrange(2), kind, f"role{turn % 2}", f"<{seq}>"))
     events += draw.sample(events, 200)
     draw.shuffle(events)
-    rendered = format_chats(spark.createDataFrame(events, EVENTS), turns_per_part=turns_per_part)
+    rendered = format_chats(spark.createDataFrame(events, EVENTS), turns_per_part=turns_per_part, max_events=max_events)
     assert read_back(rendered) == replay_one_by_one(events)
 
 
@@ -107,6 +107,17 @@ def test_a_huge_conversation_is_rendered_in_parts_and_digested_whole(spark):
     assert described[:5] == (1, len(turns), said_digest, len(loss), loss_digest)
 
 
+@pytest.mark.parametrize("turn", [7, None])
+def test_countless_messages_of_one_turn_are_rendered_in_bounded_pieces(spark, turn):
+    texts = ["again"] * 20_000 + [f"é{number}" for number in range(15_000)]
+    turns = [(1, turn, "assistant", text) for text in texts] + [(2, 0, "user", "alone")]
+    rendered = format_chats(events_of_turns(spark.createDataFrame(turns, TURNS)))
+    assert max(len(piece.loss_spans) for piece in rendered.collect()) == 256
+    crowded, alone = chat_digests(rendered).sort("conv_id").collect()
+    assert (crowded.n_turns, alone.n_turns) == (len(texts), 1)
+    assert crowded.loss_sha256 == hashlib.sha256("".join(sorted(texts)).encode()).hexdigest()
+
+
 def test_all_stored_conversations_read_back(spark, tables_dir):
     expected = defaultdict(list)
     for row in read_corpus(spark, tables_dir, "conversations").sort("turn").collect():

@@ -12,7 +12,8 @@ place; ``message_id``; ``kind``; ``role`` and ``text``.
 ==============  ==================================================================================
 
 The log is partitioned by conversation, and a long conversation by ``part``, a stretch of consecutive turns. One
-task thus holds one part at a time, and the parts' texts, in order, are the conversation's text.
+task thus holds one part at a time, and the parts' texts, in order, are the conversation's text. A part with too many
+events, as when countless messages share a turn, is spread over tasks and comes out as several ``piece`` rows.
 """
 
 import re
@@ -23,9 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import plain_text
+from tillhouse.operators.relational import join_summary
+from tillhouse.sources.folders import materialize
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
+MAX_EVENTS = 32_768
+
+_MESSAGE = ("page", "part_ct", "turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -81,10 +87,11 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART, max_events: int = MAX_EVENTS) -> DataFrame:
     """Fold a log into the messages that stand at its end: ``page`` (conversation and part), turn, role and text.
 
-    ``part_ct`` is the number of parts in which the conversation has events.
+    ``part_ct`` is the number of parts in which the conversation has events. ``piece`` is null unless the part has
+    more than ``max_events``; it then rises, with gaps, in the order of the part's messages.
 
     An event that was delivered twice counts once, and one of an unknown kind not at all. Null texts and roles
     are empty, a null turn or ``seq`` comes first, and null ids are ids like any other. At equal ``seq`` a delta
@@ -95,13 +102,42 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     known = events.where(F.col("kind").isin(*KINDS))
     log = known.select(page.alias("page"), "turn", "message_id", event.alias("event"))
 
-    histories = log.repartition("page").groupBy("page", "turn", "message_id")
-    histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))
+    parts = materialize(_unusual_parts(log, max_events))
+    crowded = parts.where("is_crowded").select("page")
+    if crowded.isEmpty():
+        return _replay_by_part(log, parts)
+    in_pieces = _replay_in_pieces(log.join(crowded, "page", "left_semi"), parts, turns_per_part)
+    return _replay_by_part(log.join(crowded, "page", "left_anti"), parts).union(in_pieces)
+
+
+def _replay_by_part(log: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replay each part in one task, and leave its messages there for rendering."""
+    so_far = F.max("regenerated").over(Window.partitionBy("page").orderBy("turn"))
+    standing = _standing(_messages(log.repartition("page")).withColumn("so_far", so_far), parts)
+    return standing.select(*_MESSAGE, F.lit(None).cast("long").alias("piece"))
+
+
+def _replay_in_pieces(log: DataFrame, parts: DataFrame, messages_per_piece: int) -> DataFrame:
+    """Replay each message on its own, then cut the sorted messages into pieces, which storing them fixes."""
+    messages = materialize(_messages(log))
+    turns = messages.groupBy("page", "turn").agg(F.max("regenerated").alias("so_far"))
+    turns = turns.withColumn("so_far", F.max("so_far").over(Window.partitionBy("page").orderBy("turn")))
+    order = "page", "turn", "role", "text", "message_id"
+    standing = _standing(join_summary(messages, turns, ["page", "turn"]), parts)
+    in_order = standing.repartitionByRange(*order).sortWithinPartitions(*order)
+    piece = F.call_function("div", F.monotonically_increasing_id(), F.lit(messages_per_piece))
+    return materialize(in_order.select(*_MESSAGE, piece.alias("piece")))
+
+
+def _messages(log: DataFrame) -> DataFrame:
+    """Each message as its own events leave it, and the ``seq`` at which it was last ``begun`` and ``regenerated``."""
+    histories = log.groupBy("page", "turn", "message_id").agg(F.sort_array(F.collect_set("event")).alias("history"))
     history, state = F.col("history"), F.col("state")
     beginning = F.get(history, state.beginning)
-    messages = histories.withColumn("state", _fold(history)).select(
+    return histories.withColumn("state", _fold(history)).select(
         "page",
         "turn",
+        "message_id",
         plain_text(state.role).alias("role"),
         plain_text(F.array_join(F.slice(history.text, state.beginning + 1, state.seen), "")).alias("text"),
         (beginning.kind == "delete").alias("deleted"),
@@ -109,10 +145,11 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
         F.get(history, state.regeneration).seq.alias("regenerated"),
     )
 
-    so_far = F.max("regenerated").over(Window.partitionBy("page").orderBy("turn"))
-    messages = messages.join(_other_parts(log), "page", "left").fillna({"part_ct": 1})
-    messages = messages.withColumn("abandoned", (F.col("begun") < F.greatest(so_far, "earlier")).eqNullSafe(True))
-    return messages.where(~F.col("deleted") & ~F.col("abandoned")).select("page", "part_ct", "turn", "role", "text")
+
+def _standing(messages: DataFrame, parts: DataFrame) -> DataFrame:
+    """The messages that are not deleted, nor older than a regeneration ``so_far`` in their part or an earlier one."""
+    abandoned = (F.col("begun") < F.greatest("so_far", "earlier")).eqNullSafe(True)
+    return messages.join(parts, "page", "left").fillna({"part_ct": 1}).where(~F.col("deleted") & ~abandoned)
 
 
 def _fold(history: Column) -> Column:
@@ -133,37 +170,47 @@ def _fold(history: Column) -> Column:
     return F.aggregate(history, state(F.lit(0), F.lit(0), F.lit(-1), F.lit("")), step)
 
 
-def _other_parts(log: DataFrame) -> DataFrame:
-    """All that one of several parts must know of the others: their number, and the latest ``earlier`` regeneration."""
+def _unusual_parts(log: DataFrame, max_events: int) -> DataFrame:
+    """Each part that ``is_crowded`` or is one of several, with their number and the latest ``earlier`` regeneration."""
     regenerated = F.when(F.col("event.kind") == "regenerate", F.col("event.seq"))
     conversation = Window.partitionBy("conv_id")
     before = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = log.groupBy("page").agg(F.max(regenerated).alias("latest")).select("*", "page.*")
+    is_crowded = (F.count("*") > max_events).alias("is_crowded")
+    parts = log.groupBy("page").agg(F.max(regenerated).alias("latest"), is_crowded).select("*", "page.*")
     known = F.count("*").over(conversation).alias("part_ct"), F.max("latest").over(before).alias("earlier")
-    return parts.select("page", *known).where("part_ct > 1")
+    return parts.select("page", "is_crowded", *known).where("part_ct > 1 OR is_crowded")
 
 
 def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """One row per part: ``conv_id``, ``part``, ``part_ct``, ``text`` and ``loss_spans``.
+    """One row per part, or piece of one: ``conv_id``, ``part``, ``piece``, ``part_ct``, ``text`` and ``loss_spans``.
 
     A span (``start``, ``stop``) counts code points of the part's text, and covers what a trained role said, without
     markers. Messages that share a turn are ordered by role and text.
     """
     header = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.role_end))
     turns = messages.withColumns({"header": header, "body": template.escape(F.col("text"))})
-    in_order = Window.partitionBy("page").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    written = F.sum(F.length("header") + F.length("body") + len(template.closing)).over(in_order)
+    in_order = Window.partitionBy("page", "piece").orderBy("turn", "role", "text")
+    length = F.length("header") + F.length("body") + len(template.closing)
+    written = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     turns = turns.withColumn("stop", written - len(template.closing))
 
     turn = F.struct("stop", F.concat("header", "body", F.lit(template.closing)).alias("text"))
     span = F.struct((F.col("stop") - F.length("body")).alias("start"), "stop")
-    parts = turns.groupBy("page", "part_ct").agg(
+    parts = turns.groupBy("page", "piece", "part_ct").agg(
         F.array_join(F.sort_array(F.collect_list(turn)).text, "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
     )
-    return parts.select("page.*", "part_ct", "text", "loss_spans")
+    return parts.select("page.*", "piece", "part_ct", "text", "loss_spans")
+
 
+def format_chats(
+    events: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = TURNS_PER_PART,
+    max_events: int = MAX_EVENTS,
+) -> DataFrame:
+    """Replay a log and render it. Columns beyond an event's own are ignored.
 
-def format_chats(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Replay a log and render it, with one shuffle of its texts. Columns beyond an event's own are ignored."""
-    return render(final_messages(events, turns_per_part), template)
+    The texts are shuffled once, unless some part has more than ``max_events``.
+    """
+    return render(final_messages(events, turns_per_part, max_events), template)

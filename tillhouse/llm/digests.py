@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,7 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
     """Read rendered chats back, and describe each conversation.
 
     ``turns_sha256`` covers each turn's role and text, a newline after both. ``loss_sha256`` and ``loss_chars`` cover
-    the unescaped text under the loss mask. A conversation of one part is read where it lies. SHA-256 is
+    the unescaped text under the loss mask. A conversation of one row is read where it lies. SHA-256 is
     sequential, so the parts of a longer one stream through one task, which holds one batch of them at a time.
     """
     schema = StructType([rendered.schema["conv_id"], *StructType.fromDDL(_CHAT_DIGESTS)])
@@ -68,6 +69,6 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
         while described := list(islice(chats, _CHATS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(described, arrow_schema)
 
-    in_parts = rendered.where("part_ct > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    whole = rendered.where("part_ct = 1")
-    return whole.mapInArrow(describe_all, schema).union(in_parts.mapInArrow(describe_all, schema))
+    is_whole = (F.col("part_ct") == 1) & F.col("piece").isNull()
+    in_parts = rendered.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return rendered.where(is_whole).mapInArrow(describe_all, schema).union(in_parts.mapInArrow(describe_all, schema))
