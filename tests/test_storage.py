@@ -92,6 +92,26 @@ def test_a_retried_publish_completes_only_the_topics_that_lack_it(spark, folder)
     assert_same_rows(broker.read().select("topic", "seq"), [("one", 0), ("one", 1), ("other", 0), ("other", 1)])
 
 
+def test_a_retry_finishes_a_move_that_stopped_after_one_file(spark, folder, monkeypatch):
+    broker, move = FolderBroker(folder), folders.Location.move_to
+    records = to_records(spark.range(12, numPartitions=4).toDF("seq"), "one", F.lit("{}"))
+
+    def move_one_file(source, target):
+        if not source.path.endswith("topic=one"):
+            return move(source, target)
+        first = source.names()[0]
+        move(source / first, target.make_folder() / first)
+        raise OSError("planned failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned"):
+        patch.setattr(folders.Location, "move_to", move_one_file)
+        broker.publish(records, Commit("job", 7))
+    assert broker.read("one").count() == 3
+    for file_ct in (3, 5):
+        broker.publish(records.repartition(file_ct), Commit("job", 7))
+        assert_same_rows(broker.read().select("seq"), [(seq,) for seq in range(12)])
+
+
 def as_kafka_delivers(messages):
     placed = {"partition": F.lit(3), "offset": F.lit(2).cast("bigint"), "timestamp": F.timestamp_millis(F.lit(0))}
     return messages.withColumns({**placed, "value": F.col("value").cast("binary")})

@@ -63,8 +63,9 @@ class Broker(Protocol):
 class FolderBroker:
     """Topics as folders of Parquet files, written exactly once.
 
-    A write is prepared out of sight and then moved into each topic under its commit's name, so a retry
-    skips the topics that already have it. Like Spark's checkpoints, this needs atomic renames.
+    A write is prepared out of sight, marked as complete, and then moved into each topic under its commit's name.
+    A retry first finishes the moves of the marked draft, which an object store may have left half done, and
+    skips the topics that then have the commit. Only where renames are atomic does a reader never see part of one.
     """
 
     root: Location
@@ -79,15 +80,29 @@ class FolderBroker:
         return reader.parquet(*paths).select(*schema.names)
 
     def publish(self, records: DataFrame, commit: Commit) -> None:
-        draft = (self.root / "_drafts").new_folder()
+        drafts, name = self.root / "_drafts", f"commit={commit.writer}-{commit.number}"
+        for mark in drafts.glob(f"*/_{name}"):
+            self._finish_moves(drafts / mark.path.split("/")[-2], name)
+        draft = drafts.new_folder()
         try:
             records.write.mode("append").partitionBy("topic").parquet(draft.path)
-            for topic in draft.names():
-                target = (self.root / topic).make_folder() / f"commit={commit.writer}-{commit.number}"
-                if not target.exists():
-                    (draft / topic).move_to(target)
-        finally:
+            lacking = [topic for topic in draft.names() if not (self.root / topic / name).exists()]
+            draft.publish_text(f"_{name}", "\n".join(lacking))
+        except BaseException:
             draft.remove()
+            raise
+        self._finish_moves(draft, name)
+        draft.remove()
+
+    def _finish_moves(self, draft: Location, name: str) -> None:
+        """Move whatever is left of the topics that a draft's mark lists."""
+        for topic in (draft / f"_{name}").read_text().splitlines():
+            target = (self.root / topic).make_folder() / name
+            if not target.exists():
+                (draft / topic).move_to(target)
+                continue
+            for file in sorted(set((draft / topic).names()) - set(target.names())):
+                (draft / topic / file).move_to(target / file)
 
     def _folder(self, topic: str) -> Location:
         if not is_topic(topic):
