@@ -60,6 +60,18 @@ def test_a_replayed_join_holds_a_fraction_of_its_input_and_loses_no_straggler(sp
     assert 0 < peak_state() < 2_400 / 4 and not runner.late_rows
 
 
+def test_a_replay_fills_the_quarantine_without_reading_its_inputs_twice(spark, odd_dir, tmp_path):
+    numbers, invalid = range(12_000), range(0, 12_000, 100)
+    faults = dict.fromkeys(invalid, {"create_time": "never"})
+    headers = deliver(tmp_path, "order_info", *[header(n, n) for n in numbers])
+    lines = deliver(tmp_path, "order_detail", *[line(n, n, n, **faults.get(n, {})) for n in numbers])
+    runner = Runner.scratch(spark)
+    orders.widen_orders(runner, headers=headers, lines=lines, dimensions=odd_dir)
+    assert published_seqs(runner, names.DIRTY_FACTS) == list(invalid)
+    assert published_seqs(runner, names.ORDER_WIDE) == [n for n in numbers if n not in invalid]
+    assert sum(progress.numInputRows for progress in runner.jobs[0].query.recentProgress) < 1.3 * 24_000
+
+
 def test_clocks_that_stand_in_1970_keep_no_replay_from_forgetting(spark, peak_state, tmp_path):
     views = [view(seq, -NOON_MS / 1000 if seq % 50 == 49 else seq * 30, mid=str(seq)) for seq in range(2_000)]
     runner = Runner.scratch(spark)

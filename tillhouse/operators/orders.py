@@ -31,20 +31,27 @@ _HEADER_COLUMNS = (
 _LINE_COLUMNS = ("order_id", "sku_id", "order_price", "sku_num")
 _SPLIT_AMOUNTS = ("split_activity_amount", "split_coupon_amount", "split_total_amount")
 
+STAMP = "created_ms"
+
 
 def created_at() -> Column:
     """The moment of a fact's ``create_time``; null if that is invalid."""
     return parse_datetime(F.col("create_time"))
 
 
+def stamped(facts: DataFrame) -> DataFrame:
+    """Add ``STAMP``, unless it is there: the moment of ``create_time``, or null if that is invalid."""
+    return facts if STAMP in facts.columns else with_parsed(facts, STAMP, created_at())
+
+
 def timed(facts: DataFrame) -> DataFrame:
     """The facts with a valid ``create_time``, which is added as ``ts``."""
-    return with_parsed(facts, "ts", created_at()).where(F.col("ts").isNotNull())
+    return stamped(facts).where(F.col(STAMP).isNotNull()).withColumn("ts", F.col(STAMP)).drop(STAMP)
 
 
 def untimed(facts: DataFrame) -> DataFrame:
     """The facts that :func:`timed` leaves out."""
-    return facts.where(created_at().isNull())
+    return stamped(facts).where(F.col(STAMP).isNull()).drop(STAMP)
 
 
 def with_date_parts(headers: DataFrame) -> DataFrame:

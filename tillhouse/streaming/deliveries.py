@@ -75,6 +75,8 @@ class Deliveries:
                 return F.when(F.get(points, passed + stride - 1) <= source.place, passed + stride).otherwise(passed)
 
             rows = source.prepare(source.stored).withColumn("delivery", F.aggregate(strides, F.lit(0), advance))
+            # The write sorts by delivery anyway. Rows without a time then share a few files, and scans skip the rest.
+            rows = rows.sortWithinPartitions("delivery", source.place.time.isNull())
             writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", rows_per_file)
             writer.parquet((self.folder / waiting / str(number)).path)
 

@@ -194,9 +194,12 @@ class Job:
             return prepare(live)
         return self._deliveries.stream(self.stored(address, schema), prepare, time)
 
-    def rows(self, address: str, schema: StructType, time: Column | None = None) -> DataFrame:
+    def rows(
+        self, address: str, schema: StructType, time: Column | None = None, prepare: Preparation = unchanged
+    ) -> DataFrame:
         """Typed rows of a JSON topic or a Parquet table, :meth:`in_order`."""
-        return self.in_order(address, schema, partial(decode, schema=schema) if is_topic(address) else unchanged, time)
+        typed = partial(decode, schema=schema) if is_topic(address) else unchanged
+        return self.in_order(address, schema, lambda rows: prepare(typed(rows)), time)
 
     def files(self, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
         """The rows of a table to which files are added, read in place, for a job that needs no order."""
