@@ -21,7 +21,8 @@ from tillhouse.sources.inputs import stream_files
 
 BATCH_ROWS_SETTING = "spark.tillhouse.batchRows"
 
-_ROWS_PER_CORE = 25_000
+# Every delivery costs two micro-batches. With fewer rows, planning them takes as long as their tasks.
+_ROWS_PER_CORE = 100_000
 _SMALLEST_FILE_ROWS = 2_000
 _SAMPLES_PER_DELIVERY = 50
 # Bounds the sample that is collected. Beyond it, deliveries grow.
