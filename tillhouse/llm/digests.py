@@ -6,6 +6,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.bpe import BLOCK_BYTES, Tokenizer
 from tillhouse.llm.chats import Template
 from tillhouse.llm.columns import blockwise, plain_text
+from tillhouse.sources.folders import materialize
 
 _CHAT_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _CHATS_PER_BATCH = 4096
@@ -44,7 +46,7 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
 
     ``turns_sha256`` covers each turn's role and text, a newline after both. ``loss_sha256`` and ``loss_chars`` cover
     the unescaped text under the loss mask. A conversation of one row is read where it lies. SHA-256 is
-    sequential, so the parts of a longer one stream through one task, which holds one batch of them at a time.
+    sequential, so the parts of a longer one are set aside, and then stream through one task a batch at a time.
     """
     schema = StructType([rendered.schema["conv_id"], *StructType.fromDDL(_CHAT_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -69,6 +71,15 @@ def chat_digests(rendered: DataFrame, template: Template = Template()) -> DataFr
         while described := list(islice(chats, _CHATS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(described, arrow_schema)
 
-    is_whole = (F.col("part_ct") == 1) & F.col("piece").isNull()
-    in_parts = rendered.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    return rendered.where(is_whole).mapInArrow(describe_all, schema).union(in_parts.mapInArrow(describe_all, schema))
+    flagged = rendered.withColumn("is_whole", (F.col("part_ct") == 1) & F.col("piece").isNull())
+    either = StructType([*flagged.schema, *schema[1:]]).toNullable()
+    no_rows = to_arrow_schema(either).empty_table()
+
+    def describe_or_set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = [*describe_all([batch.filter(batch["is_whole"])]), batch.filter(pc.invert(batch["is_whole"]))]
+            yield from pa.concat_tables([no_rows, *map(pa.table, done)], promote_options="permissive").to_batches()
+
+    read = materialize(flagged.mapInArrow(describe_or_set_aside, either))
+    in_parts = read.where("n_turns IS NULL").repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return read.where("n_turns IS NOT NULL").select(*schema.names).union(in_parts.mapInArrow(describe_all, schema))
