@@ -1,11 +1,12 @@
 """A full outer join that shows an unmatched row at once, retracts it on a match, and forgets idle orders.
 
 Spark's stream joins cannot retract, so this one is keyed state with a timer per order. Its clock is the time of
-arrival. What a row says about its own time plays no part, and no row is ever dropped. Rows of one order meet in one
-task, since each depends on all that came before it.
+arrival, which a replay takes from the rows, so that neither its speed nor its batches show in the result. No row is
+ever dropped. Rows of one order meet in one task, since each depends on all that came before it.
 """
 
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from itertools import islice
 
@@ -13,13 +14,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.times import millis
+from tillhouse.functions.documents import decode
+from tillhouse.functions.times import millis, parse_datetime
 from tillhouse.operators.pairs import shown_header, shown_line
+from tillhouse.operators.timeline import Timeline, highest
 from tillhouse.schemas import HEADER_ARRIVALS, LINE_ARRIVALS, ORDER_DETAIL, ORDER_INFO
-from tillhouse.sources.topics import to_json_records
+from tillhouse.sources.folders import materialize
+from tillhouse.sources.topics import is_topic, to_json_records
 from tillhouse.streaming import names
-from tillhouse.streaming.runner import Job, Runner, retimed
+from tillhouse.streaming.runner import Job, Mode, Runner, retimed
 
 _TEN_SECONDS = timedelta(seconds=10)
 _CHANGES_PER_FRAME = 10_000
@@ -35,12 +40,21 @@ def pair_orders_eagerly(
     output: str = names.ORDER_PAIR_CHANGES,
     forget_after: timedelta = _TEN_SECONDS,
 ) -> None:
-    """Publish the changelog of an eager full join of headers and lines. A row arrives when the job reads it."""
+    """Publish the changelog of an eager full join of headers and lines, whose ``seq`` is that of one common feed.
+
+    A row arrives when the job reads it, or in a replay at the latest ``create_time`` that the feed has reached with
+    it. Rows that arrive together are taken by ``seq``.
+    """
     job = runner.job("pair-orders-eagerly", inputs_in_step=True)
-    now = F.unix_millis(F.current_timestamp()).alias("ts")
-    header_rows = job.rows(headers, ORDER_INFO).select("id", "seq", now, shown_header())
-    line_rows = job.rows(lines, ORDER_DETAIL).select("order_id", "seq", now, shown_line())
-    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after), output))
+    if runner.mode == Mode.REPLAY:
+        stored = _stored(job, headers, ORDER_INFO), _stored(job, lines, ORDER_DETAIL)
+        sides = [job.replayed(side, F.col("ts")) for side in _with_feed_clock(*stored, runner.max_clock_lead)]
+    else:
+        live = job.rows(headers, ORDER_INFO), job.rows(lines, ORDER_DETAIL)
+        sides = [side.withColumn("ts", F.unix_millis(F.current_timestamp())) for side in live]
+    header_rows = sides[0].select("id", "seq", "ts", shown_header())
+    line_rows = sides[1].select("order_id", "seq", "ts", shown_line())
+    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after, ("seq", "is_line")), output))
 
 
 def pair_arrivals_eagerly(
@@ -58,14 +72,38 @@ def pair_arrivals_eagerly(
     line = F.struct(F.col("seq").alias("line_seq"), F.col("order_id").alias("line_order_id"), "detail_id", "sku_name")
     header_rows = job.rows(headers, HEADER_ARRIVALS, received).select("order_id", "seq", received, header)
     line_rows = job.rows(lines, LINE_ARRIVALS, received).select("order_id", "seq", received, line)
-    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after), output))
+    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after, ("is_line", "seq")), output))
+
+
+def _stored(job: Job, address: str, schema: StructType) -> DataFrame:
+    rows = job.stored(address, schema)
+    return decode(rows, schema) if is_topic(address) else rows
+
+
+def _with_feed_clock(headers: DataFrame, lines: DataFrame, max_lead: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``ts``: the latest ``create_time`` of either side so far, in the order of ``seq``.
+
+    An invalid time does not move this clock. Nor does one more than ``max_lead`` in the future, which would stop it
+    for good. Rows that come before its first reading arrive at that reading.
+    """
+    claimed = parse_datetime(F.col("create_time"))
+    reading = F.when(claimed <= time.time_ns() // 1_000_000 + millis(max_lead), claimed)
+    common = ("id", "seq", "create_time", reading.alias("reading"), F.lit(0).alias("feed"))
+    rows = headers.select(*common, F.lit(False).alias("is_line")).unionByName(
+        lines.select(*common, F.lit(True).alias("is_line"), "order_id"), allowMissingColumns=True
+    )
+    feed = Timeline.of(rows, ["feed"], ["seq", "is_line", "reading"]).with_earlier(reached=highest(F.col("reading")))
+    ts = F.greatest("reached", "reading").alias("ts")
+    clocked = materialize(feed.rows.select("id", "order_id", "seq", "create_time", "is_line", ts))
+    clocked = clocked.withColumn("ts", F.coalesce("ts", F.lit(clocked.agg(F.min("ts")).first()[0] or 0)))
+    return clocked.where(~F.col("is_line")), clocked.where("is_line")
 
 
-def _changes(job: Job, headers: DataFrame, lines: DataFrame, forget_after: timedelta) -> DataFrame:
+def _changes(job: Job, headers: DataFrame, lines: DataFrame, forget_after: timedelta, ties: Sequence[str]) -> DataFrame:
     """The rows to add and to retract (``is_add``), each with the moment ``changed_at``.
 
-    A side's columns are the order, ``seq``, the moment of arrival and a struct of what it shows. Of rows that arrive
-    together, headers come first.
+    A side's columns are the order, ``seq``, the moment of arrival and a struct of what it shows. Rows that arrive
+    together are ordered by ``ties``, which names ``seq`` and ``is_line``.
     """
     idle_ms = millis(forget_after)
 
@@ -83,13 +121,13 @@ def _changes(job: Job, headers: DataFrame, lines: DataFrame, forget_after: timed
         if state.hasTimedOut:
             state.remove()
             return
-        fields = ("ts", "is_line", "seq", "shown", "deadline")
+        fields = ("ts", *ties, "is_line", "shown", "deadline")
         rows = sorted(row for frame in frames for row in zip(*(frame[name].tolist() for name in fields)))
         last_seen, *held = state.get if state.exists else (rows[0][0], [], [])
 
         def take_rows() -> Iterator[tuple]:
             nonlocal last_seen, held
-            for ts, is_line, _, shown, _ in rows:
+            for ts, *_, is_line, shown, _ in rows:
                 if ts - last_seen >= idle_ms:
                     held = [[], []]
                 last_seen = max(last_seen, ts)

@@ -201,6 +201,10 @@ class Job:
         typed = partial(decode, schema=schema) if is_topic(address) else unchanged
         return self.in_order(address, schema, lambda rows: prepare(typed(rows)), time)
 
+    def replayed(self, stored: DataFrame, time: Column) -> DataFrame:
+        """For a replay only: rows that were worked out from whole inputs, in the order of ``time`` and ``seq``."""
+        return self._deliveries.stream(stored, unchanged, time)
+
     def files(self, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
         """The rows of a table to which files are added, read in place, for a job that needs no order."""
         most_bytes = _STORED_ROW_BYTES * batch_rows(self.spark) if self.runner.mode == Mode.REPLAY else None
