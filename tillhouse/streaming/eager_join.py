@@ -2,7 +2,10 @@
 
 Spark's stream joins cannot retract, so this one is keyed state with a timer per order. Its clock is the time of
 arrival, which a replay takes from the rows, so that neither its speed nor its batches show in the result. No row is
-ever dropped. Rows of one order meet in one task, since each depends on all that came before it.
+ever dropped.
+
+An order that is hot at the job's first start is spread over lanes, each with a state of its own: the rows of its
+larger side are dealt to them, and the others wait in all. ``lanes`` spreads every other order as well.
 """
 
 import time
@@ -10,20 +13,25 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from itertools import islice
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.documents import decode
 from tillhouse.functions.times import millis, parse_datetime
+from tillhouse.operators.orders import Lanes
 from tillhouse.operators.pairs import shown_header, shown_line
 from tillhouse.operators.timeline import Timeline, highest
-from tillhouse.schemas import HEADER_ARRIVALS, LINE_ARRIVALS, ORDER_DETAIL, ORDER_INFO
+from tillhouse.schemas import HEADER_ARRIVALS, LINE_ARRIVALS, LONG, ORDER_DETAIL, ORDER_INFO
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.topics import is_topic, to_json_records
 from tillhouse.streaming import names
+from tillhouse.streaming.lanes import plan_lanes
 from tillhouse.streaming.runner import Job, Mode, Runner, retimed
 
 _TEN_SECONDS = timedelta(seconds=10)
@@ -39,6 +47,7 @@ def pair_orders_eagerly(
     lines: str = names.ORDER_DETAIL,
     output: str = names.ORDER_PAIR_CHANGES,
     forget_after: timedelta = _TEN_SECONDS,
+    lanes: int = 1,
 ) -> None:
     """Publish the changelog of an eager full join of headers and lines, whose ``seq`` is that of one common feed.
 
@@ -54,7 +63,8 @@ def pair_orders_eagerly(
         sides = [side.withColumn("ts", F.unix_millis(F.current_timestamp())) for side in live]
     header_rows = sides[0].select("id", "seq", "ts", shown_header())
     line_rows = sides[1].select("order_id", "seq", "ts", shown_line())
-    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after, ("seq", "is_line")), output))
+    plan = plan_lanes(job, headers, lines, lanes, by_size=True)
+    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after, ("seq", "is_line"), plan), output))
 
 
 def pair_arrivals_eagerly(
@@ -64,15 +74,18 @@ def pair_arrivals_eagerly(
     lines: str,
     output: str = names.ORDER_PAIR_CHANGES,
     forget_after: timedelta = _TEN_SECONDS,
+    lanes: int = 1,
 ) -> None:
     """Publish the changelog of an eager full join of two tables that record when each row was received."""
     job = runner.job("pair-arrivals-eagerly", inputs_in_step=True)
     received = F.unix_millis("received_at")
     header = F.struct(F.col("seq").alias("header_seq"), "order_id", "total_amount")
     line = F.struct(F.col("seq").alias("line_seq"), F.col("order_id").alias("line_order_id"), "detail_id", "sku_name")
-    header_rows = job.rows(headers, HEADER_ARRIVALS, received).select("order_id", "seq", received, header)
-    line_rows = job.rows(lines, LINE_ARRIVALS, received).select("order_id", "seq", received, line)
-    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after, ("is_line", "seq")), output))
+    # A replay may cut within one millisecond, and must then hand over its headers before its lines.
+    header_rows = job.rows(headers, HEADER_ARRIVALS, 2 * received).select("order_id", "seq", received, header)
+    line_rows = job.rows(lines, LINE_ARRIVALS, 2 * received + 1).select("order_id", "seq", received, line)
+    plan = plan_lanes(job, headers, lines, lanes, left_key="order_id", by_size=True)
+    job.publish(to_json_records(_changes(job, header_rows, line_rows, forget_after, ("is_line", "seq"), plan), output))
 
 
 def _stored(job: Job, address: str, schema: StructType) -> DataFrame:
@@ -99,55 +112,107 @@ def _with_feed_clock(headers: DataFrame, lines: DataFrame, max_lead: timedelta)
     return clocked.where(~F.col("is_line")), clocked.where("is_line")
 
 
-def _changes(job: Job, headers: DataFrame, lines: DataFrame, forget_after: timedelta, ties: Sequence[str]) -> DataFrame:
+def _with_run_ends(rows: DataFrame, idle_ms: int) -> DataFrame:
+    """Give the first row of each run of an order's rows without an idle pause the moment of the last, as ``run_end``.
+
+    Runs are found within the rows that a task holds at a time, without a shuffle, and so may overlap.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by([("order_id", "ascending"), ("ts", "ascending")])
+            orders, ts = batch["order_id"], batch["ts"]
+            goes_on = pc.and_(pc.equal(orders[1:], orders[:-1]), pc.less(pc.subtract(ts[1:], ts[:-1]), idle_ms))
+            breaks = np.flatnonzero(~goes_on.fill_null(False).to_numpy(zero_copy_only=False))
+            last = np.full(len(batch), -1)
+            last[np.r_[0, breaks + 1]] = np.r_[breaks, len(batch) - 1]
+            yield batch.append_column("run_end", ts.take(pa.array(last, mask=last < 0)))
+
+    return rows.mapInArrow(mark, StructType([*rows.schema, StructField("run_end", LONG)]))
+
+
+def _in_lanes(rows: DataFrame, lanes: Lanes, is_line: bool) -> DataFrame:
+    """Add ``lane``. A dealt row that begins a run goes to the order's other lanes too, with nothing ``shown``.
+
+    Every lane thus knows when the order was idle and when each side first came, without getting all its rows.
+    """
+    order_id, own_lane = F.col("order_id"), F.col("own_lane")
+    lane_ct = F.when(order_id.isin(*lanes.hot_on_left, *lanes.hot_on_right), lanes.hot).otherwise(lanes.usual)
+    tells_all = (F.col("deals_headers") != is_line) & F.col("run_end").isNotNull()
+    reached = F.when(tells_all, F.sequence(F.lit(0), lane_ct - 1)).otherwise(F.array(own_lane))
+    return (
+        lanes.assign(rows, is_left=not is_line)
+        .withColumnRenamed("lane", "own_lane")
+        .withColumn("deals_headers", order_id.isin(*lanes.hot_on_left).eqNullSafe(True))
+        .withColumn("lane", F.explode(reached))
+        .withColumn("shown", F.when(F.col("lane") == own_lane, F.col("shown")).otherwise(""))
+        .withColumn("run_end", F.coalesce("run_end", "ts"))
+        .drop("own_lane", "lane_ct")
+    )
+
+
+def _changes(
+    job: Job, headers: DataFrame, lines: DataFrame, forget_after: timedelta, ties: Sequence[str], lanes: Lanes
+) -> DataFrame:
     """The rows to add and to retract (``is_add``), each with the moment ``changed_at``.
 
     A side's columns are the order, ``seq``, the moment of arrival and a struct of what it shows. Rows that arrive
     together are ordered by ``ties``, which names ``seq`` and ``is_line``.
     """
     idle_ms = millis(forget_after)
+    is_spread = lanes.usual > 1 or lanes.hot_on_left or lanes.hot_on_right
 
     def arrivals(side: DataFrame, is_line: bool) -> DataFrame:
         arrived = F.timestamp_millis(F.least("ts", F.lit(_NEVER_MS - 1)))
-        clocked = job.expiring(side.toDF("order_id", "seq", "ts", "shown"), timedelta(0), by=arrived)
+        rows = side.toDF("order_id", "seq", "ts", "shown").withColumn("shown", F.to_json("shown"))
+        rows = _with_run_ends(rows, idle_ms) if is_spread else rows.withColumn("run_end", F.col("ts"))
+        clocked = job.expiring(rows, timedelta(0), by=arrived)
         # A row without an order matches nothing, and gets a key of its own.
         loner = F.when(F.col("order_id").isNull(), F.concat_ws("/", F.lit(is_line), "seq"))
         deadline = F.unix_millis("event_time") + idle_ms
-        columns = {"loner": loner, "is_line": F.lit(is_line), "shown": F.to_json("shown"), "deadline": deadline}
+        columns = {"loner": loner, "is_line": F.lit(is_line), "deadline": deadline}
         # The watermark only fires timers. With a time so far off, no row is ever behind it.
-        return retimed(clocked.withColumns(columns), F.timestamp_millis(F.lit(_NEVER_MS)))
+        return retimed(_in_lanes(clocked.withColumns(columns), lanes, is_line), F.timestamp_millis(F.lit(_NEVER_MS)))
 
-    def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        fields = ("ts", *ties, "is_line", "shown", "deadline")
+        *_, deals_headers, lane = key
+        # Of a row that waits in all lanes, only the first shows and retracts the unmatched form.
+        shows_unmatched = (lane == 0 or deals_headers, lane == 0 or not deals_headers)
+        fields = ("ts", *ties, "is_line", "shown", "run_end", "deadline")
         rows = sorted(row for frame in frames for row in zip(*(frame[name].tolist() for name in fields)))
-        last_seen, *held = state.get if state.exists else (rows[0][0], [], [])
+        last_seen, came, *held = state.get if state.exists else (rows[0][0], [False, False], [], [])
 
         def take_rows() -> Iterator[tuple]:
-            nonlocal last_seen, held
-            for ts, *_, is_line, shown, _ in rows:
+            nonlocal last_seen, came, held
+            for ts, *_, is_line, shown, run_end, _ in rows:
                 if ts - last_seen >= idle_ms:
-                    held = [[], []]
-                last_seen = max(last_seen, ts)
-                own, others = held[is_line], held[not is_line]
-                changes = [(False, None, other) for other in others if not own]
-                changes += [(True, shown, other) for other in others or [None]]
+                    came, held = [False, False], [[], []]
+                last_seen = max(last_seen, run_end)
+                others, changes = held[not is_line], []
+                if not came[is_line] and shows_unmatched[not is_line]:
+                    changes += [(False, None, other) for other in others]
+                came[is_line] = True
+                if shown:
+                    held[is_line].append(shown)
+                    changes += [(True, shown, other) for other in others]
+                    if not came[not is_line] and shows_unmatched[is_line]:
+                        changes.append((True, shown, None))
                 yield from ((ts, is_add, *(pair[::-1] if is_line else pair)) for is_add, *pair in changes)
-                own.append(shown)
 
         pending = take_rows()
         while changes := list(islice(pending, _CHANGES_PER_FRAME)):
             yield pd.DataFrame(changes, columns=["changed_at", "is_add", "header", "line"])
-        state.update((last_seen, *held))
+        state.update((last_seen, came, *held))
         state.setTimeoutTimestamp(max(rows[-1][-1] + last_seen - rows[-1][0], state.getCurrentWatermarkMs() + 1))
 
-    by_order = arrivals(headers, False).unionByName(arrivals(lines, True)).groupBy("order_id", "loner")
-    changed = by_order.applyInPandasWithState(
+    both = arrivals(headers, False).unionByName(arrivals(lines, True))
+    changed = both.groupBy("order_id", "loner", "deals_headers", "lane").applyInPandasWithState(
         update,
         "changed_at long, is_add boolean, header string, line string",
-        "last_seen long, headers array<string>, lines array<string>",
+        "last_seen long, came array<boolean>, headers array<string>, lines array<string>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
