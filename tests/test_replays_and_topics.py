@@ -142,6 +142,19 @@ def test_the_keyword_summary_is_the_same_in_sql(spark, folder, tmp_path):
     assert_same_rows(*[Table(folder / name).read().drop("ts") for name in ("plain", "sql")])
 
 
+def test_the_keyword_summary_in_sql_takes_a_lexicon_of_any_size_at_any_start(spark, runner, folder, tmp_path):
+    small, large = deliver(tmp_path, "lexicon", {"word": "手机"}), (folder / "large").path
+    fillers = F.translate(F.format_string("%010d", "id"), "0123456789", "零一二三四五六七八九")
+    spark.range(500_001).select(fillers.alias("word")).union(spark.sql("VALUES '手机', '电视'")).write.parquet(large)
+    starts = [(small, 0, "TV手机壳"), (large, 1, "tv电视手机 tv"), (large, 11, "手机壳"), (small, 30, "!")]
+    for seq, (lexicon, at, phrase) in enumerate(starts):
+        send(runner, names.PAGE_LOG, seq, {"page": {"last_page_id": "search", "item": phrase}, "ts": moment(at)})
+        sql_jobs.summarize_keywords_in_sql(runner, lexicon=lexicon, table=(folder / "sql").path)
+    expected = [(0, "tv", 3), (0, "手机", 2), (0, "壳", 1), (0, "电视", 1), (10, "手机", 1), (10, "壳", 1)]
+    stored = Table(folder / "sql").read().select("stt", "keyword", "ct")
+    assert_same_rows(stored, [(time_text(at), *counted) for at, *counted in expected])
+
+
 def test_any_json_topic_can_be_a_table(runner):
     readings = [{"at": time_text(1), "value": 1.5, "tags": {"on": True}}, {"at": time_text(2), "value": "2.5"}]
     send(runner, "sensors", 1, *readings, {"at": "never"}, {"at": time_text(3), "value": {}}, {"at": time_text(61)})

@@ -136,16 +136,17 @@ def unknown_terms(searches: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def register_split_words(
     lexicon: DataFrame, name: str = "split_words", max_characters: int = _MAX_SHIPPED_CHARACTERS
-) -> None:
+) -> bool:
     """Offer :func:`cut_longest_first` to SQL: ``SELECT pos, word FROM t, LATERAL split_words(t.phrase)``.
 
     A stream cannot join and regroup inside a table function, so the lexicon travels with a small Python one. A
     lexicon of more than ``max_characters`` is too large for that, and gives a function for batch SQL only.
+    Tells whether streams can use the function.
     """
     words = _han_words(lexicon)
     if (words.agg(F.sum(F.length("word"))).first()[0] or 0) > max_characters:
         _register_as_join(words, name)
-        return
+        return False
     known = frozenset(row.word for row in words.collect())
     sizes = sorted({len(word) for word in known}, reverse=True)
 
@@ -165,6 +166,7 @@ def register_split_words(
 
     function = F.udtf(SplitWords, returnType="pos INT, word STRING", useArrow=False)
     lexicon.sparkSession.udtf.register(name, function.asDeterministic())
+    return True
 
 
 def _register_as_join(words: DataFrame, name: str) -> None:

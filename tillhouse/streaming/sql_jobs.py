@@ -7,6 +7,7 @@ milliseconds, the shop's day ``dt`` and hour ``hr``, and the watermarked ``rowti
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tillhouse.functions.times import (
 from tillhouse.operators import summaries
 from tillhouse.operators.words import register_split_words
 from tillhouse.schemas import LEXICON
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import is_topic, to_json_records
 from tillhouse.streaming import names
@@ -32,15 +34,21 @@ from tillhouse.streaming.runner import Job, Runner
 from tillhouse.streaming.summaries import store_windows
 
 _PAGE_VIEW = "common MAP<STRING, STRING>, page MAP<STRING, STRING>, ts BIGINT"
-_SEARCHED_WORDS = """
+_SEARCHES = """
 WITH search AS (
     SELECT page['item'] AS phrase, rowtime FROM page_view
     WHERE page['last_page_id'] = 'search' AND page['item'] IS NOT NULL
-)
+)"""
+_SEARCHED_WORDS = _SEARCHES + """
 SELECT window, word AS keyword, count(*) AS ct
 FROM search, LATERAL split_words(phrase)
 GROUP BY window(rowtime, '{window}'), word
 """
+_SEARCHED_PHRASES = _SEARCHES + """
+SELECT window, phrase AS text, count(*) AS ct
+FROM search
+GROUP BY window(rowtime, '{window}'), phrase
+"""
 
 _ORDER_WIDE = """province_id BIGINT, province_name STRING, province_area_code STRING, province_iso_code STRING,
     province_3166_2_code STRING, total_amount DECIMAL(16, 2), create_time STRING"""
@@ -156,12 +164,22 @@ def summarize_keywords_in_sql(
     window: timedelta = summaries.WINDOW,
     allowed_disorder: timedelta = timedelta(0),
 ) -> None:
-    """Keep the keyword summary with streaming SQL. The lexicon is read once, at the start."""
+    """Keep the keyword summary with streaming SQL. The lexicon is read once, at the start.
+
+    If it is too large to travel with ``split_words``, the stream counts whole phrases, and a join with the lexicon
+    cuts them as their windows close. The job then keeps to that after restarts, since its open windows hold phrases.
+    """
     job = runner.job("summarize-keywords-in-sql")
     declare_table(job, "page_view", views, _PAGE_VIEW, "ts", allowed_disorder)
-    register_split_words(runner.spark.read.schema(LEXICON).parquet(lexicon))
-    counts = _with_bounds(runner.spark.sql(_SEARCHED_WORDS.format(window=interval(window))))
-    store_windows(job, counts, summaries.keyword_rows, table, ["keyword"])
+    words = runner.spark.read.schema(LEXICON).parquet(lexicon)
+    counts_phrases = job.folder / "counts-phrases"
+    if not counts_phrases.exists() and register_split_words(words):
+        statement, finish = _SEARCHED_WORDS, summaries.keyword_rows
+    else:
+        counts_phrases.make_folder()
+        statement, finish = _SEARCHED_PHRASES, partial(summaries.keyword_stats, lexicon=materialize(words))
+    counts = _with_bounds(runner.spark.sql(statement.format(window=interval(window))))
+    store_windows(job, counts, finish, table, ["keyword"])
 
 
 def summarize_provinces_in_sql(
