@@ -1,22 +1,26 @@
 """A full outer join that shows an unmatched row at once, retracts it on a match, and forgets idle orders.
 
-Spark's stream joins cannot retract, so this one is keyed state with a timer per order. Its clock is the time of
+Spark's stream joins cannot retract, so this one is keyed state with a deadline per order. Its clock is the time of
 arrival, which a replay takes from the rows, so that neither its speed nor its batches show in the result. No row is
-ever dropped.
+ever dropped. Handing Python a key costs far more than handing it a row, so orders share keys, in buckets.
 
 An order that is hot at the job's first start is spread over lanes, each with a state of its own: the rows of its
 larger side are dealt to them, and the others wait in all. ``lanes`` spreads every other order as well.
 """
 
+import sys
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,13 +35,29 @@ from tillhouse.schemas import HEADER_ARRIVALS, LINE_ARRIVALS, LONG, ORDER_DETAIL
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.topics import is_topic, to_json_records
 from tillhouse.streaming import names
+from tillhouse.streaming.deliveries import batch_rows
 from tillhouse.streaming.lanes import plan_lanes
 from tillhouse.streaming.runner import Job, Mode, Runner, retimed
 
+# Tasks carry this module's code with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TEN_SECONDS = timedelta(seconds=10)
 _CHANGES_PER_FRAME = 10_000
 # A moment in the year 2255, near the last that pandas can hold.
 _NEVER_MS = 9 * 10**12
+_LOWEST_SEQ = -(2**63)
+
+_ROWS_PER_BUCKET = 4_000
+_FEWEST_BUCKETS = 64
+# Outside a replay, one micro-batch may hold a backlog of any size.
+_BUCKETS_FOR_ANY_BATCH = 1 << 16
+
+# A bucket's headers and lines are those of its first order, then those of its second, and so on.
+_BUCKET_STATE = (
+    "orders array<struct<id:long,last_seen:long,deadline:long,came:array<boolean>,header_ct:int,line_ct:int>>, "
+    "headers array<string>, lines array<string>"
+)
 
 
 def pair_orders_eagerly(
@@ -151,6 +171,57 @@ def _in_lanes(rows: DataFrame, lanes: Lanes, is_line: bool) -> DataFrame:
     )
 
 
+@dataclass
+class _Order:
+    """What a lane knows of an order since it was last idle. ``came`` and ``held`` are for headers, then for lines."""
+
+    last_seen: int
+    deadline: int = 0
+    came: list[bool] = field(default_factory=lambda: [False, False])
+    held: list[list[str]] = field(default_factory=lambda: [[], []])
+
+    def take(self, rows: Iterable[tuple], shows_unmatched: tuple[bool, bool], idle_ms: int) -> Iterator[tuple]:
+        """The changes that the order's next rows cause."""
+        for _, ts, *_, is_line, shown, run_end in rows:
+            if ts - self.last_seen >= idle_ms:
+                self.came, self.held = [False, False], [[], []]
+            self.last_seen = max(self.last_seen, run_end)
+            others, changes = self.held[not is_line], []
+            if not self.came[is_line] and shows_unmatched[not is_line]:
+                changes += [(False, None, other) for other in others]
+            self.came[is_line] = True
+            if shown:
+                self.held[is_line].append(shown)
+                changes += [(True, shown, other) for other in others]
+                if not self.came[not is_line] and shows_unmatched[is_line]:
+                    changes.append((True, shown, None))
+            for is_add, own, other in changes:
+                yield (ts, is_add, other, own) if is_line else (ts, is_add, own, other)
+
+
+def _packed(orders: Mapping[int, _Order]) -> tuple[list, list[str], list[str]]:
+    """A bucket's orders as ``_BUCKET_STATE``."""
+    listed = [(order_id, o.last_seen, o.deadline, o.came, *map(len, o.held)) for order_id, o in orders.items()]
+    headers, lines = ([shown for order in orders.values() for shown in order.held[side]] for side in (0, 1))
+    return listed, headers, lines
+
+
+def _unpacked(listed: Iterable[tuple], headers: Iterable[str], lines: Iterable[str]) -> dict[int, _Order]:
+    """The inverse of :func:`_packed`."""
+    headers, lines = iter(headers), iter(lines)
+    return {
+        order_id: _Order(last_seen, deadline, came, [list(islice(headers, header_ct)), list(islice(lines, line_ct))])
+        for order_id, last_seen, deadline, came, header_ct, line_ct in listed
+    }
+
+
+def _bucket_count(job: Job) -> int:
+    """How many buckets the orders are hashed to. They stay where they are, so a restart keeps the number."""
+    by_delivery = max(batch_rows(job.spark) // _ROWS_PER_BUCKET, _FEWEST_BUCKETS)
+    wanted = by_delivery if job.runner.mode == Mode.REPLAY else _BUCKETS_FOR_ANY_BATCH
+    return int(job.decide_once("buckets", lambda: str(wanted)))
+
+
 def _changes(
     job: Job, headers: DataFrame, lines: DataFrame, forget_after: timedelta, ties: Sequence[str], lanes: Lanes
 ) -> DataFrame:
@@ -159,7 +230,7 @@ def _changes(
     A side's columns are the order, ``seq``, the moment of arrival and a struct of what it shows. Rows that arrive
     together are ordered by ``ties``, which names ``seq`` and ``is_line``.
     """
-    idle_ms = millis(forget_after)
+    idle_ms, bucket_ct, is_replay = millis(forget_after), _bucket_count(job), job.runner.mode == Mode.REPLAY
     is_spread = lanes.usual > 1 or lanes.hot_on_left or lanes.hot_on_right
 
     def arrivals(side: DataFrame, is_line: bool) -> DataFrame:
@@ -167,52 +238,57 @@ def _changes(
         rows = side.toDF("order_id", "seq", "ts", "shown").withColumn("shown", F.to_json("shown"))
         rows = _with_run_ends(rows, idle_ms) if is_spread else rows.withColumn("run_end", F.col("ts"))
         clocked = job.expiring(rows, timedelta(0), by=arrived)
-        # A row without an order matches nothing, and gets a key of its own.
-        loner = F.when(F.col("order_id").isNull(), F.concat_ws("/", F.lit(is_line), "seq"))
-        deadline = F.unix_millis("event_time") + idle_ms
-        columns = {"loner": loner, "is_line": F.lit(is_line), "deadline": deadline}
+        columns = {
+            "is_line": F.lit(is_line),
+            # A row without an order may go to any bucket, where it is kept apart from the other side's rows.
+            "loner": F.when(F.col("order_id").isNull(), "line" if is_line else "header").otherwise(""),
+            "bucket": F.pmod(F.xxhash64(F.coalesce("order_id", "seq")), F.lit(bucket_ct)),
+            # One null would make pandas round a whole column to floats.
+            "order_id": F.coalesce("order_id", F.lit(0)),
+            "seq": F.coalesce("seq", F.lit(_LOWEST_SEQ)),
+        }
         # The watermark only fires timers. With a time so far off, no row is ever behind it.
-        return retimed(_in_lanes(clocked.withColumns(columns), lanes, is_line), F.timestamp_millis(F.lit(_NEVER_MS)))
+        return retimed(_in_lanes(clocked, lanes, is_line).withColumns(columns), F.timestamp_millis(F.lit(_NEVER_MS)))
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        *_, deals_headers, lane = key
-        # Of a row that waits in all lanes, only the first shows and retracts the unmatched form.
-        shows_unmatched = (lane == 0 or deals_headers, lane == 0 or not deals_headers)
-        fields = ("ts", *ties, "is_line", "shown", "run_end", "deadline")
-        rows = sorted(row for frame in frames for row in zip(*(frame[name].tolist() for name in fields)))
-        last_seen, came, *held = state.get if state.exists else (rows[0][0], [False, False], [], [])
+        _, lane = key
+        orders, watermark = _unpacked(*state.get) if state.exists else {}, state.getCurrentWatermarkMs()
+        rows = []
+        for frame in () if state.hasTimedOut else frames:
+            owners = zip(*(frame[name].tolist() for name in ("loner", "order_id", "deals_headers")))
+            rows += zip(owners, *(frame[name].tolist() for name in ("ts", *ties, "is_line", "shown", "run_end")))
+        rows.sort()
 
         def take_rows() -> Iterator[tuple]:
-            nonlocal last_seen, came, held
-            for ts, *_, is_line, shown, run_end, _ in rows:
-                if ts - last_seen >= idle_ms:
-                    came, held = [False, False], [[], []]
-                last_seen = max(last_seen, run_end)
-                others, changes = held[not is_line], []
-                if not came[is_line] and shows_unmatched[not is_line]:
-                    changes += [(False, None, other) for other in others]
-                came[is_line] = True
-                if shown:
-                    held[is_line].append(shown)
-                    changes += [(True, shown, other) for other in others]
-                    if not came[not is_line] and shows_unmatched[is_line]:
-                        changes.append((True, shown, None))
-                yield from ((ts, is_add, *(pair[::-1] if is_line else pair)) for is_add, *pair in changes)
+            for (loner, order_id, deals_headers), group in groupby(rows, itemgetter(0)):
+                own_rows = list(group)
+                order = _Order(last_seen=own_rows[0][1])
+                if not loner:
+                    order = orders.setdefault(order_id, order)
+                # Of a row that waits in all lanes, only the first shows and retracts the unmatched form.
+                yield from order.take(own_rows, (lane == 0 or deals_headers, lane == 0 or not deals_headers), idle_ms)
+                order.deadline = max(order.last_seen + idle_ms, watermark + 1)
 
         pending = take_rows()
         while changes := list(islice(pending, _CHANGES_PER_FRAME)):
             yield pd.DataFrame(changes, columns=["changed_at", "is_add", "header", "line"])
-        state.update((last_seen, came, *held))
-        state.setTimeoutTimestamp(max(rows[-1][-1] + last_seen - rows[-1][0], state.getCurrentWatermarkMs() + 1))
+
+        waiting = {order_id: order for order_id, order in orders.items() if order.deadline >= watermark}
+        if is_replay and rows:
+            # No later delivery holds an earlier row, so what is idle by now need not wait for the watermark.
+            now = max(map(itemgetter(1), rows))
+            waiting = {order_id: order for order_id, order in waiting.items() if now - order.last_seen < idle_ms}
+        if waiting:
+            state.update(_packed(waiting))
+            state.setTimeoutTimestamp(min(order.deadline for order in waiting.values()))
+        else:
+            state.remove()
 
     both = arrivals(headers, False).unionByName(arrivals(lines, True))
-    changed = both.groupBy("order_id", "loner", "deals_headers", "lane").applyInPandasWithState(
+    changed = both.groupBy("bucket", "lane").applyInPandasWithState(
         update,
         "changed_at long, is_add boolean, header string, line string",
-        "last_seen long, came array<boolean>, headers array<string>, lines array<string>",
+        _BUCKET_STATE,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
