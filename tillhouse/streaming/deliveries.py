@@ -37,6 +37,11 @@ def batch_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_ROWS_SETTING, None) or _ROWS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
+def batch_partitions(spark: SparkSession) -> int:
+    """How many tasks one delivery keeps busy, however long the history is."""
+    return max(ceil(batch_rows(spark) / _ROWS_PER_CORE), spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class _Input:
     stored: DataFrame

@@ -26,7 +26,7 @@ from tillhouse.sources.folders import Location, scratch_folder, unique_name
 from tillhouse.sources.inputs import stream_files
 from tillhouse.sources.tables import Commit
 from tillhouse.sources.topics import Broker, FolderBroker, is_topic
-from tillhouse.streaming.deliveries import Deliveries, Preparation, batch_rows
+from tillhouse.streaming.deliveries import Deliveries, Preparation, batch_partitions, batch_rows
 from tillhouse.streaming.settings import streaming_defaults
 
 logger = logging.getLogger(__name__)
@@ -396,7 +396,8 @@ class Job:
         return stream_files(self.spark, self._heartbeat_folder.make_folder().path, struct_of("value"), "text")
 
     def _start(self, writer: DataStreamWriter) -> None:
-        with streaming_defaults(self.folder):
+        most_partitions = batch_partitions(self.spark) if self.runner.mode == Mode.REPLAY else None
+        with streaming_defaults(self.folder, most_partitions):
             self.query = writer.start()
         if self not in self.runner.jobs:
             self.runner.jobs.append(self)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from tillhouse.session import configured, is_local
 from tillhouse.sources.folders import Location
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # State is kept on disk, where it may outgrow the heap, in one store per join and partition.
@@ -34,8 +35,12 @@ _STARTING = threading.Lock()
 
 
 @contextmanager
-def streaming_defaults(checkpoint: Location) -> Iterator[None]:
-    """Hold the defaults while a query starts. It copies the session's settings then, so none stays changed."""
+def streaming_defaults(checkpoint: Location, most_partitions: int | None = None) -> Iterator[None]:
+    """Hold the defaults while a query starts. It copies the session's settings then, so none stays changed.
+
+    A query whose batches are bounded names the ``most_partitions`` that it can fill. More are not just idle: each
+    commits its state in every micro-batch, and each task reports metrics for all of them, which is their square.
+    """
     spark = checkpoint.spark
     with _STARTING:
         defaults = {}
@@ -44,7 +49,8 @@ def streaming_defaults(checkpoint: Location) -> Iterator[None]:
         if checkpoint.is_posix():
             defaults |= _POSIX
         if is_local(spark):
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
         unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        with configured(spark, unset | _JSON):
+        is_too_fine = most_partitions and int(unset.get(_PARTITIONS) or spark.conf.get(_PARTITIONS)) > most_partitions
+        with configured(spark, unset | _JSON | ({_PARTITIONS: str(most_partitions)} if is_too_fine else {})):
             yield
