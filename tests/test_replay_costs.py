@@ -1,9 +1,14 @@
 """What a replay spends on each delivery must not grow with the history. All rows are made up."""
 
+from pyspark.sql import functions as F
+
 from tests.comparing import published_seqs
 from tests.rows import deliver, view
+from tillhouse.schemas import PAGE_LOG
 from tillhouse.session import configured
+from tillhouse.sources.folders import materialize
 from tillhouse.streaming import names, traffic
+from tillhouse.streaming.deliveries import BATCH_ROWS_SETTING
 from tillhouse.streaming.runner import Mode, Runner
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,3 +23,18 @@ def test_only_a_replay_keeps_its_state_in_no_more_partitions_than_a_delivery_fil
             assert spark.conf.get(PARTITIONS) == str(core_ct + 3)
         assert published_seqs(runner, names.UNIQUE_VISITS) == [1]
         assert runner.jobs[0].query.lastProgress.stateOperators[0].numShufflePartitions == expected
+
+
+def test_a_dimension_of_megabytes_is_not_broadcast_again_for_every_delivery(spark, tmp_path):
+    views = deliver(tmp_path, "page_log", *[view(seq, seq) for seq in range(40)])
+    small, large = (materialize(spark.range(ct).select(F.xxhash64("id").alias("seq"))) for ct in (100, 600_000))
+    plans = []
+
+    def look_up(batch):
+        joined = batch["rows"].join(small, "seq", "left").join(large, "seq", "left")
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+
+    job = Runner.scratch(spark).job("look-up")
+    with configured(spark, {BATCH_ROWS_SETTING: "10"}):
+        job.each_batch(look_up, rows=job.in_order(views, PAGE_LOG))
+    assert [plan.count("BroadcastHashJoin") for plan in plans] == [1] * 4
