@@ -91,6 +91,8 @@ class Deliveries:
 
     def hand_over(self, waiting: str, delivery: int) -> bool:
         """Show the job all inputs of a delivery in one move, once. Tells whether each of them has rows."""
+        if (self.folder / "read" / str(delivery)).exists():
+            return len((self.folder / "read" / str(delivery)).names()) == len(self.inputs)
         gathered, arrived = self.folder / waiting / f"delivery-{delivery}", self.folder / "arrived" / str(delivery)
         if self.inputs and not arrived.exists():
             gathered.make_folder()
@@ -101,6 +103,12 @@ class Deliveries:
             gathered.move_to(arrived)
         return len(arrived.names()) == len(self.inputs)
 
+    def set_aside(self, before: int) -> None:
+        """Take earlier deliveries out of the streams' sight. The job must have read them, and must not be running."""
+        for name in (self.folder / "arrived").names():
+            if int(name) < before:
+                (self.folder / "arrived" / name).move_to((self.folder / "read").make_folder() / name)
+
     def _cut_points(self, row_ct: int, rows_each: int) -> list[dict]:
         """Evenly spaced places of a sample. It decides only how large the deliveries are."""
         delivery_ct = min(ceil(row_ct / rows_each), _MAX_DELIVERIES)

@@ -39,6 +39,9 @@ _END_MARK = "end"
 # Turns a replay's rows per batch into a limit for inputs that are read in place.
 _STORED_ROW_BYTES = 100
 
+# A stream lists all deliveries in its sight whenever it looks for a new one; over 32 of them, with a task for each.
+_DELIVERIES_PER_START = 24
+
 
 class Mode(StrEnum):
     """How long a job runs."""
@@ -375,16 +378,18 @@ class Job:
         rows_each = batch_rows(self.spark)
         plan = json.loads(self.decide_once("deliveries", lambda: json.dumps(self._deliveries.cut(rows_each))))
         self._batch_settings |= shared_broadcast_limit(self.spark, len(plan["times"]) + 1)
+        # A running query lists its inputs one after another, and may see a delivery in only some of them.
+        per_start = 1 if self.inputs_in_step else _DELIVERIES_PER_START
         try:
             for number, next_time in enumerate(plan["times"]):
                 is_full = self._deliveries.hand_over(plan["waiting"], number)
-                if number == 0 or self.inputs_in_step:
+                if number % per_start == 0:
                     self._start(writer.trigger(processingTime="0 seconds"))
                 self.query.processAllAvailable()
                 self.report_dropped_rows()
-                # A running query lists its inputs one after another, and may see a delivery in only some of them.
-                if self.inputs_in_step:
+                if (number + 1) % per_start == 0:
                     self.query.stop()
+                    self._deliveries.set_aside(before=number)
                 # An input that had no row in this delivery would otherwise hold the watermark back.
                 if self.takes_heartbeats and not is_full and next_time is not None:
                     self.heartbeat(next_time)
