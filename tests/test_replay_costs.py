@@ -64,3 +64,12 @@ def test_a_long_replay_lists_only_its_latest_deliveries_and_resumes_after_a_fail
         replay()
     assert sorted(seqs) == list(range(80))
     assert max(in_sight) == 3
+
+
+def test_dropping_a_few_resent_views_broadcasts_only_those(spark, tmp_path, monkeypatch):
+    views = deliver(tmp_path, "page_log", *[view(seq, seq % 97) for seq in range(100)], view(None, 500))
+    runner, broadcast, sizes = Runner.scratch(spark), F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    traffic.drop_resent_views(runner, views=views)
+    assert published_seqs(runner, names.DISTINCT_PAGE_LOG) == list(range(97))
+    assert sum(sizes) == 3

@@ -9,7 +9,7 @@ A job runs it beside its rows, in update mode, and matches the two by ``seq``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import broadcast_if_few
+from tillhouse.operators.relational import broadcast_if_few, present
 from tillhouse.streaming.runner import MicroBatch
 
 
@@ -29,5 +29,12 @@ def announced(batch: MicroBatch) -> DataFrame:
 
 
 def first_rows(batch: MicroBatch) -> DataFrame:
-    """Those of a micro-batch's ``rows`` that its ``firsts`` announce."""
-    return batch["rows"].join(announced(batch), "seq", "left_semi")
+    """Those of a micro-batch's ``rows`` that its ``firsts`` announce.
+
+    Where most rows are firsts, the others are found and left out, so that not nearly every ``seq`` is broadcast.
+    """
+    rows, most_repeats = batch["rows"].where(present("seq")), batch.counts["rows"] - batch.counts["firsts"]
+    if batch.counts["firsts"] <= most_repeats:
+        return rows.join(announced(batch), "seq", "left_semi")
+    repeats = rows.select("seq").join(batch["firsts"].hint("merge"), "seq", "left_anti")
+    return rows.join(broadcast_if_few(repeats, most_repeats), "seq", "left_anti")
