@@ -1,19 +1,22 @@
 """Properties of physical plans that decide whether a query holds up at scale."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import captured, frame, header, line
+from tests.rows import captured, frame, header, line, view
 from tillhouse import backfill
 from tillhouse.analytics.baskets import pairs_within
+from tillhouse.analytics.journeys import traffic_cube
 from tillhouse.operators import orders
 from tillhouse.operators.changes import normalize
 from tillhouse.operators.dimension_store import DimensionStore
 from tillhouse.operators.dimensions import USERS, lookup, needed_by, stored_dimensions
 from tillhouse.operators.relational import join_summary, top_rows
+from tillhouse.operators.timeline import SLICE_ROWS_SETTING
 from tillhouse.session import configured
 
 # What a cluster sees when a side is too large to broadcast and one key is far larger than the rest.
@@ -108,3 +111,11 @@ def test_the_pairs_of_one_large_basket_are_made_by_many_tasks(spark):
         made = pairs_within(basket, ["order_id"], 100).groupBy(F.spark_partition_id()).count()
         total, most = made.agg(F.sum("count"), F.max("count")).first()
     assert total == 1_000 * 999 / 2 and most < total / 10
+
+
+@pytest.mark.parametrize("view_ct", [500, 5_000])
+def test_the_cube_multiplies_a_bounded_number_of_views_in_each_task(spark, view_ct):
+    views = frame(spark, "page_log", [view(seq, 0, mid=str(seq)) for seq in range(view_ct)])
+    with configured(spark, {SLICE_ROWS_SETTING: "10"}):
+        dealt = re.search(r"mid#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(traffic_cube(views)))
+    assert dealt and view_ct / int(dealt[1]) <= 10

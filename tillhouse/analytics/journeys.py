@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import total
 from tillhouse.functions.times import local_day, millis, step_number
 from tillhouse.functions.views import SEGMENT, clicked_sku, displayed_sku, is_entry, segment
 from tillhouse.operators.relational import broadcast_if_few, join_summary
-from tillhouse.operators.timeline import Timeline, descending, highest, summed
+from tillhouse.operators.timeline import Timeline, descending, highest, slice_rows, summed
 from tillhouse.operators.visitors import judge_entries, timed_views
 from tillhouse.sources.folders import materialize
 
@@ -180,8 +180,11 @@ def traffic_cube(views: DataFrame) -> DataFrame:
     """Each day's traffic for every subset of the segment columns; ``rolled_up`` has a bit for each left out.
 
     ``cube`` with a distinct count would shuffle sixteen copies of every device's day. Here each device's
-    day is brought together once, and the subsets are formed and made distinct where it lies.
+    day is brought together once, and the subsets are formed and made distinct where it lies. The number of tasks
+    for that follows the views: Spark would size them by the shuffled bytes, before those grow sixteenfold.
     """
+    spark = views.sparkSession
+    task_ct = max(views.count() // slice_rows(spark) + 1, spark.sparkContext.defaultParallelism)
     sums = [F.sum(name).alias(name) for name in ("pv_ct", "sv_ct", "dur_sum")]
     device_days = (
         timed_views(views)
@@ -191,7 +194,7 @@ def traffic_cube(views: DataFrame) -> DataFrame:
             F.count_if(is_entry()).alias("sv_ct"),
             total("page.during_time").alias("dur_sum"),
         )
-        .repartition("dt", "mid")
+        .repartition(task_ct, "dt", "mid")
     )
     subsets = device_days.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(SEGMENT)))))).withColumns(
         {name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(SEGMENT[::-1])}
