@@ -27,8 +27,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.documents import decode
-from tillhouse.functions.times import millis, parse_datetime
-from tillhouse.operators.orders import Lanes
+from tillhouse.functions.times import millis
+from tillhouse.operators.orders import STAMP, Lanes, stamped
 from tillhouse.operators.pairs import shown_header, shown_line
 from tillhouse.operators.timeline import Timeline, highest
 from tillhouse.schemas import HEADER_ARRIVALS, LINE_ARRIVALS, LONG, ORDER_DETAIL, ORDER_INFO
@@ -119,12 +119,13 @@ def _with_feed_clock(headers: DataFrame, lines: DataFrame, max_lead: timedelta)
     An invalid time does not move this clock. Nor does one more than ``max_lead`` in the future, which would stop it
     for good. Rows that come before its first reading arrive at that reading.
     """
-    claimed = parse_datetime(F.col("create_time"))
-    reading = F.when(claimed <= time.time_ns() // 1_000_000 + millis(max_lead), claimed)
-    common = ("id", "seq", "create_time", reading.alias("reading"), F.lit(0).alias("feed"))
+    reading = F.when(F.col(STAMP) <= time.time_ns() // 1_000_000 + millis(max_lead), F.col(STAMP))
+    common = ("id", "seq", "create_time", F.lit(0).alias("feed"))
     rows = headers.select(*common, F.lit(False).alias("is_line")).unionByName(
         lines.select(*common, F.lit(True).alias("is_line"), "order_id"), allowMissingColumns=True
     )
+    # A timeline goes over its rows several times, and parsing them costs more than storing them.
+    rows = materialize(stamped(rows).withColumn("reading", reading).drop(STAMP))
     feed = Timeline.of(rows, ["feed"], ["seq", "is_line", "reading"]).with_earlier(reached=highest(F.col("reading")))
     ts = F.greatest("reached", "reading").alias("ts")
     clocked = materialize(feed.rows.select("id", "order_id", "seq", "create_time", "is_line", ts))
