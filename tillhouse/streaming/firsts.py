@@ -9,7 +9,7 @@ A job runs it beside its rows, in update mode, and matches the two by ``seq``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import broadcast_if_few, present
+from tillhouse.operators.relational import MAX_BROADCAST_ROWS, present
 from tillhouse.streaming.runner import MicroBatch
 
 
@@ -23,9 +23,14 @@ def first_arrivals(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return seen.where("is_new_key").select(F.col("first_seq").alias("seq"))
 
 
+def _are_few(batch: MicroBatch, row_ct: int) -> bool:
+    """Whether to broadcast so many rows. A replay's deliveries share one bound, or their sum would have none."""
+    return row_ct * batch.delivery_ct <= MAX_BROADCAST_ROWS
+
+
 def announced(batch: MicroBatch) -> DataFrame:
     """A micro-batch's ``firsts``, ready to be joined."""
-    return broadcast_if_few(batch["firsts"], batch.counts["firsts"])
+    return batch["firsts"].hint("broadcast" if _are_few(batch, batch.counts["firsts"]) else "merge")
 
 
 def first_rows(batch: MicroBatch) -> DataFrame:
@@ -34,7 +39,7 @@ def first_rows(batch: MicroBatch) -> DataFrame:
     Where most rows are firsts, the others are found and left out, so that not nearly every ``seq`` is broadcast.
     """
     rows, most_repeats = batch["rows"].where(present("seq")), batch.counts["rows"] - batch.counts["firsts"]
-    if batch.counts["firsts"] <= most_repeats:
+    if batch.counts["firsts"] <= most_repeats or not _are_few(batch, most_repeats):
         return rows.join(announced(batch), "seq", "left_semi")
     repeats = rows.select("seq").join(batch["firsts"].hint("merge"), "seq", "left_anti")
-    return rows.join(broadcast_if_few(repeats, most_repeats), "seq", "left_anti")
+    return rows.join(F.broadcast(repeats), "seq", "left_anti")

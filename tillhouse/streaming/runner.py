@@ -144,11 +144,15 @@ class Runner:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows that each of a job's streams produced in one trigger, computed once and counted."""
+    """The rows that each of a job's streams produced in one trigger, computed once and counted.
+
+    ``delivery_ct`` is the number of deliveries in the whole replay, and otherwise one.
+    """
 
     commit: Commit
     parts: Mapping[str, DataFrame]
     counts: Mapping[str, int]
+    delivery_ct: int = 1
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.parts[name]
@@ -180,6 +184,7 @@ class Job:
         self.takes_heartbeats = False
         self._heartbeat_folder = self.folder / "heartbeats"
         self._deliveries = Deliveries(self.folder / "deliveries")
+        self._delivery_ct = 1
         self._batch_settings = {"spark.sql.adaptive.enabled": "true"}
         self._observations = count(1)
         self._reported_batch = -1
@@ -290,7 +295,8 @@ class Job:
             try:
                 counts = rows.agg(*[F.count_if(F.col("part") == name).alias(name) for name in streams]).first()
                 if any(counts):
-                    handle(MicroBatch(commit, {name: unpack(rows, name) for name in streams}, counts.asDict()))
+                    parts = {name: unpack(rows, name) for name in streams}
+                    handle(MicroBatch(commit, parts, counts.asDict(), self._delivery_ct))
             finally:
                 rows.unpersist()
 
@@ -377,7 +383,8 @@ class Job:
         """Run the query through all deliveries but the last, and hand that over. After a failure it resumes."""
         rows_each = batch_rows(self.spark)
         plan = json.loads(self.decide_once("deliveries", lambda: json.dumps(self._deliveries.cut(rows_each))))
-        self._batch_settings |= shared_broadcast_limit(self.spark, len(plan["times"]) + 1)
+        self._delivery_ct = len(plan["times"]) + 1
+        self._batch_settings |= shared_broadcast_limit(self.spark, self._delivery_ct)
         # A running query lists its inputs one after another, and may see a delivery in only some of them.
         per_start = 1 if self.inputs_in_step else _DELIVERIES_PER_START
         try:
