@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.comparing import published_seqs
-from tests.rows import deliver, view
+from tests.comparing import published, published_seqs
+from tests.rows import deliver, moment, raw_line, view
 from tillhouse.session import configured
 from tillhouse.sources.topics import FolderBroker
 from tillhouse.streaming import names, traffic
@@ -33,3 +33,13 @@ def test_unique_visits_are_broadcast_only_if_the_whole_replay_has_few(spark, tmp
     traffic.find_unique_visits(runner, views=deliver(tmp_path, "page_log", *views))
     assert published_seqs(runner, names.UNIQUE_VISITS) == [seq for seq in range(180) if seq % of < firsts]
     assert broadcasts == [are_few] * 3
+
+
+def test_log_cleaning_does_not_broadcast_all_new_devices_of_a_long_replay(spark, tmp_path, broadcasts):
+    events = [{"common": {"mid": str(n // 2), "is_new": "1"}, "page": {}, "ts": moment(n)} for n in range(120)]
+    lines = deliver(tmp_path, "app_log", *[raw_line(seq, event) for seq, event in enumerate(events)])
+    runner = Runner.scratch(spark)
+    traffic.clean_log(runner, lines=lines)
+    flags = sorted((row["ts"], row["common"]["is_new"]) for row in published(runner, names.PAGE_LOG))
+    assert flags == [(moment(n), "0" if n % 2 else "1") for n in range(120)]
+    assert broadcasts == [False] * 2
