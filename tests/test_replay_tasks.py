@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.rows import action, click, deliver, header, line, payment, time_text
+from tests.rows import action, click, deliver, header, line, payment, time_text, view
 from tillhouse.session import configured
 from tillhouse.streaming.deliveries import BATCH_ROWS_SETTING
 from tillhouse.streaming.runner import Job
@@ -48,3 +48,11 @@ def test_product_windows_close_without_a_batch_of_their_own(spark, answer, batch
         rows = answer("product_stats_line_basis", "stt", "click_ct", "cart_ct", "order_amount", "payment_amount")
     assert_same_rows(rows, [(time_text(at), 1, 1, 10, 10) for at in TIMES])
     assert_all_but_the_last_read_rows(batches("summarize-products"))
+
+
+def test_bounces_keep_their_state_in_no_more_partitions_than_a_delivery_fills(spark, answer, batches, tmp_path):
+    deliver(tmp_path, "page_log", view(1, 0), view(2, 5, "home"), view(3, 60))
+    core_ct = spark.sparkContext.defaultParallelism
+    with configured(spark, {"spark.sql.shuffle.partitions": str(core_ct + 3)}):
+        assert_same_rows(answer("bounce_stream", "seq"), [(3,)])
+    assert [state.numShufflePartitions for state in batches("find-bounces")[-1].stateOperators] == [core_ct] * 2
