@@ -56,3 +56,12 @@ def test_bounces_keep_their_state_in_no_more_partitions_than_a_delivery_fills(sp
     with configured(spark, {"spark.sql.shuffle.partitions": str(core_ct + 3)}):
         assert_same_rows(answer("bounce_stream", "seq"), [(3,)])
     assert [state.numShufflePartitions for state in batches("find-bounces")[-1].stateOperators] == [core_ct] * 2
+
+
+def test_hot_skus_are_forgotten_without_a_batch_of_their_own(answer, batches, tmp_path):
+    times = range(0, 15_000, 300)
+    deliver(tmp_path, "page_log", *[click(at, at, 1) for at in times])
+    counts = {start: sum(start <= at < start + 3_600 for at in times) for start in range(-3_000, 15_000, 600)}
+    rows = answer("hot_sku_sliding_stream", "stt", "click_ct")
+    assert_same_rows(rows, [(time_text(start), ct) for start, ct in counts.items()])
+    assert_all_but_the_last_read_rows(batches("rank-hot-skus"))
