@@ -1,14 +1,17 @@
 """A replay spends no micro-batches or tasks on nothing, since each task sends its metrics. All rows are made up."""
 
 from collections import defaultdict
+from math import ceil
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, published_seqs
 from tests.rows import action, click, deliver, header, line, payment, time_text, view
 from tillhouse.session import configured
+from tillhouse.sources.topics import FolderBroker
+from tillhouse.streaming import names, orders
 from tillhouse.streaming.deliveries import BATCH_ROWS_SETTING
-from tillhouse.streaming.runner import Job
+from tillhouse.streaming.runner import Job, Runner
 
 TIMES = range(0, 300, 10)
 
@@ -65,3 +68,20 @@ def test_hot_skus_are_forgotten_without_a_batch_of_their_own(answer, batches, tm
     rows = answer("hot_sku_sliding_stream", "stt", "click_ct")
     assert_same_rows(rows, [(time_text(start), ct) for start, ct in counts.items()])
     assert_all_but_the_last_read_rows(batches("rank-hot-skus"))
+
+
+def test_the_quarantine_does_not_take_a_task_for_each_file(spark, tmp_path, monkeypatch):
+    core_ct = spark.sparkContext.defaultParallelism
+    for n in range(core_ct):
+        payments = deliver(tmp_path, "payment_info", payment(n, n, n, create_time="never"), payment(-1 - n, n, n))
+    runner, publish, task_cts = Runner.scratch(spark), FolderBroker.publish, []
+
+    def noting(broker, records, commit):
+        task_cts.append(records.rdd.getNumPartitions())
+        publish(broker, records, commit)
+
+    monkeypatch.setattr(FolderBroker, "publish", noting)
+    orders.widen_payments(runner, payments=payments)
+    assert published_seqs(runner, names.DIRTY_FACTS) == list(range(core_ct))
+    join_task_ct = runner.jobs[0].query.lastProgress.stateOperators[0].numShufflePartitions
+    assert max(task_cts) - join_task_ct == ceil(core_ct / 4)
