@@ -85,3 +85,10 @@ def test_the_quarantine_does_not_take_a_task_for_each_file(spark, tmp_path, monk
     assert published_seqs(runner, names.DIRTY_FACTS) == list(range(core_ct))
     join_task_ct = runner.jobs[0].query.lastProgress.stateOperators[0].numShufflePartitions
     assert max(task_cts) - join_task_ct == ceil(core_ct / 4)
+
+
+def test_province_windows_close_without_a_batch_of_their_own(answer, batches, tmp_path):
+    deliver_orders(tmp_path)
+    rows = answer("province_stats_stream", "stt", "province_id", "order_amount", "order_count")
+    assert_same_rows(rows, [(time_text(at), 7, 100, 1) for at in TIMES])
+    assert_all_but_the_last_read_rows(batches("summarize-provinces"))
