@@ -6,7 +6,7 @@ from math import ceil
 import pytest
 
 from tests.comparing import assert_same_rows, published_seqs
-from tests.rows import action, click, deliver, header, line, payment, time_text, view
+from tests.rows import DAY, action, click, deliver, header, line, moment, payment, raw_line, time_text, view
 from tillhouse.session import configured
 from tillhouse.sources.topics import FolderBroker
 from tillhouse.streaming import names, orders
@@ -92,3 +92,12 @@ def test_province_windows_close_without_a_batch_of_their_own(answer, batches, tm
     rows = answer("province_stats_stream", "stt", "province_id", "order_amount", "order_count")
     assert_same_rows(rows, [(time_text(at), 7, 100, 1) for at in TIMES])
     assert_all_but_the_last_read_rows(batches("summarize-provinces"))
+
+
+def test_visits_and_their_summary_need_no_batch_between_deliveries(answer, batches, tmp_path):
+    times = [day * DAY + minute * 60 for day in range(3) for minute in range(10)]
+    events = [{"common": {"mid": "m", "is_new": "0"}, "page": {}, "ts": moment(at)} for at in times]
+    deliver(tmp_path, "app_log", *[raw_line(seq, event) for seq, event in enumerate(events)])
+    assert_same_rows(answer("traffic_layers_end_to_end", "hr", "uv_ct", "pv_ct", "uj_ct"), [(12, 1, 10, 10)] * 3)
+    assert_all_but_the_last_read_rows(batches("find-unique-visits"))
+    assert_all_but_the_last_read_rows(batches("summarize-visitors"))
