@@ -73,3 +73,21 @@ def test_dropping_a_few_resent_views_broadcasts_only_those(spark, tmp_path, monk
     traffic.drop_resent_views(runner, views=views)
     assert published_seqs(runner, names.DISTINCT_PAGE_LOG) == list(range(97))
     assert sum(sizes) == 3
+
+
+def test_a_dimension_that_is_small_only_on_disk_is_not_broadcast_for_every_delivery(spark, tmp_path):
+    views = deliver(tmp_path, "page_log", *[view(seq, seq) for seq in range(20)])
+    name = F.repeat(F.lit("name "), 40).alias("name")
+    dimension = materialize(spark.range(100_000).select(F.col("id").alias("seq"), name))
+    named, plans = [], []
+
+    def look_up(batch):
+        joined = batch["rows"].join(dimension, "seq", "left")
+        named.extend(row.seq for row in joined.collect() if row.name)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+
+    job = Runner.scratch(spark).job("look-up")
+    with configured(spark, {BATCH_ROWS_SETTING: "10"}):
+        job.each_batch(look_up, rows=job.in_order(views, PAGE_LOG))
+    assert sorted(named) == list(range(20))
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False] * 2

@@ -101,3 +101,20 @@ def test_visits_and_their_summary_need_no_batch_between_deliveries(answer, batch
     assert_same_rows(answer("traffic_layers_end_to_end", "hr", "uv_ct", "pv_ct", "uj_ct"), [(12, 1, 10, 10)] * 3)
     assert_all_but_the_last_read_rows(batches("find-unique-visits"))
     assert_all_but_the_last_read_rows(batches("summarize-visitors"))
+
+
+def test_wide_orders_are_not_read_again_for_rejects_that_a_batch_lacks(spark, odd_dir, tmp_path, monkeypatch):
+    inputs = deliver_orders(tmp_path)
+    deliver(tmp_path, "order_detail", line(1, 0, 0, create_time="never"))
+    runner, publish, has_two_passes = Runner.scratch(spark), FolderBroker.publish, []
+
+    def noting(broker, records, commit):
+        has_two_passes.append(records._jdf.queryExecution().optimizedPlan().nodeName() == "Union")
+        publish(broker, records, commit)
+
+    monkeypatch.setattr(FolderBroker, "publish", noting)
+    with configured(spark, {BATCH_ROWS_SETTING: "40"}):
+        orders.widen_orders(runner, **inputs, dimensions=odd_dir)
+    assert published_seqs(runner, names.ORDER_WIDE) == list(TIMES)
+    assert published_seqs(runner, names.DIRTY_FACTS) == [1]
+    assert has_two_passes == [True, False]
