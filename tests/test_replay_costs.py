@@ -66,6 +66,17 @@ def test_a_long_replay_lists_only_its_latest_deliveries_and_resumes_after_a_fail
     assert max(in_sight) == 3
 
 
+def test_a_delivery_reaches_all_inputs_in_one_batch(spark, tmp_path, monkeypatch):
+    # Long enough for a hand-over on a busy machine.
+    monkeypatch.setattr("tillhouse.streaming.runner._HAND_OVER_PAUSE", "2s", raising=False)
+    views = deliver(tmp_path, "page_log", *[view(seq, seq) for seq in range(30)])
+    job, counts = Runner.scratch(spark).job("count-views"), []
+    inputs = {name: job.in_order(views, PAGE_LOG).select("seq") for name in "abcdef"}
+    with configured(spark, {BATCH_ROWS_SETTING: "30"}):
+        job.each_batch(lambda batch: counts.append(batch.counts), **inputs)
+    assert counts == [dict.fromkeys(inputs, 5)] * 6
+
+
 def test_dropping_a_few_resent_views_broadcasts_only_those(spark, tmp_path, monkeypatch):
     views = deliver(tmp_path, "page_log", *[view(seq, seq % 97) for seq in range(100)], view(None, 500))
     runner, broadcast, sizes = Runner.scratch(spark), F.broadcast, []

@@ -61,6 +61,15 @@ def test_bounces_keep_their_state_in_no_more_partitions_than_a_delivery_fills(sp
     assert [state.numShufflePartitions for state in batches("find-bounces")[-1].stateOperators] == [core_ct] * 2
 
 
+def test_bounces_are_judged_without_a_batch_of_their_own(answer, batches, tmp_path):
+    waits = dict(enumerate([9.999, 10] * 20))
+    entries = [view(at, at, mid=f"m{at}") for at in waits]
+    further_pages = [view(100 + at, at + wait, "home", mid=f"m{at}") for at, wait in waits.items()]
+    deliver(tmp_path, "page_log", *entries, *further_pages, view(200, 50))
+    assert_same_rows(answer("bounce_stream", "seq"), [(at,) for at, wait in waits.items() if wait == 10] + [(200,)])
+    assert_all_but_the_last_read_rows(batches("find-bounces"))
+
+
 def test_hot_skus_are_forgotten_without_a_batch_of_their_own(answer, batches, tmp_path):
     times = range(0, 15_000, 300)
     deliver(tmp_path, "page_log", *[click(at, at, 1) for at in times])

@@ -44,6 +44,10 @@ _DELIVERIES_PER_START = 24
 
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# An idle query lists its inputs almost without a break. A delivery that arrives meanwhile is seen in only some of them
+# and takes two micro-batches, so the query pauses for the hand-over. No result depends on that being long enough.
+_HAND_OVER_PAUSE = "250ms"
+
 
 class Mode(StrEnum):
     """How long a job runs."""
@@ -187,7 +191,7 @@ class Job:
         self._heartbeat_folder = self.folder / "heartbeats"
         self._deliveries = Deliveries(self.folder / "deliveries")
         self._delivery_ct = 1
-        self._delivery_settings: dict[str, str] = {}
+        self._delivery_settings = {"spark.sql.streaming.pollingDelay": _HAND_OVER_PAUSE}
         self._batch_settings = {"spark.sql.adaptive.enabled": "true"}
         self._observations = count(1)
         self._reported_batch = -1
@@ -403,10 +407,12 @@ class Job:
                 is_full = self._deliveries.hand_over(plan["waiting"], number)
                 if number % per_start == 0:
                     self._start(writer.trigger(processingTime="0 seconds"), self._delivery_settings)
-                self.query.processAllAvailable()
+                # Earlier deliveries are reported while this one runs, which keeps the pause free for the hand-over.
                 self.report_dropped_rows()
+                self.query.processAllAvailable()
                 if (number + 1) % per_start == 0:
                     self.query.stop()
+                    self.report_dropped_rows()
                     self._deliveries.set_aside(before=number)
                 # An input that had no row in this delivery would otherwise hold the watermark back.
                 if self.takes_heartbeats and not is_full and next_time is not None:
@@ -414,6 +420,7 @@ class Job:
         finally:
             if self.query:
                 self.query.stop()
+                self.report_dropped_rows()
         self._deliveries.hand_over(plan["waiting"], len(plan["times"]))
 
     @cached_property
